@@ -60,7 +60,10 @@ class Config:
 
     @classmethod
     def load(cls, path: str | Path) -> Config:
-        return cls(json.loads(Path(path).read_text(encoding="utf-8")))
+        try:
+            return cls(json.loads(Path(path).read_text(encoding="utf-8")))
+        except json.JSONDecodeError as error:
+            raise ConfigError(f"{path} is not valid JSON: {error}") from None
 
     def bronze(self, *kinds: Kind) -> dict[str, TableSpec]:
         """The bronze tables of the given kinds, or of both, in declared order."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ MONTHS = (
 )
 
 
+def date_literal(day: dt.date | None) -> Column:
+    """A date taken from the data as a constant; ``lit`` fails on years below 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
@@ -37,7 +44,7 @@ def calendar_attributes(day: Column) -> list[Column]:
     return [
         (F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).cast("long").alias("date_id"),
         day.cast("string").alias("date"),
-        F.element_at(F.lit(list(WEEKDAYS)), F.weekday(day) + 1).alias("day_of_week"),
-        F.element_at(F.lit(list(MONTHS)), F.month(day)).alias("month"),
+        F.get(F.lit(list(WEEKDAYS)), F.weekday(day)).alias("day_of_week"),
+        F.get(F.lit(list(MONTHS)), F.month(day) - 1).alias("month"),
         F.year(day).alias("year"),
     ]

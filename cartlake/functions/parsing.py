@@ -53,6 +53,11 @@ def date_in_file_name(path: Column) -> Column:
     return F.regexp_substr(F.substring_index(path, "/", -1), F.lit(DATE_SHAPE)).try_cast("date")
 
 
+def decode_uri(uri: Column) -> Column:
+    """Undo the percent escapes of a file's URI, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def split_fields(line: Column) -> Column:
     """All fields of a CSV line, however many, without the quotes around them."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({CSV_FIELD_SHAPE})"))

@@ -25,6 +25,11 @@ class MissingColumnError(ValueError):
     """A declared column is absent from the input and has no default."""
 
 
+def pick(rows: DataFrame, *names: str) -> DataFrame:
+    """``rows.select(*names)``, in one call to the JVM where ``select`` makes several per name."""
+    return rows if list(names) == rows.columns else rows.selectExpr(*[f"`{name}`" for name in names])
+
+
 def stamp_lineage(rows: DataFrame, table: str, at: dt.datetime | None = None) -> DataFrame:
     """Add or replace the lineage columns. Without ``at``, the time is that of the query."""
     time = F.current_timestamp() if at is None else F.lit(at)
@@ -58,9 +63,8 @@ def column_as(rows: DataFrame, name: str, data_type: T.DataType) -> Column:
 
 def cast_with_default(rows: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
     """Give numeric columns their types; a null, or a value that does not fit, becomes 0."""
-    return rows.withColumns(
-        {name: F.coalesce(column_as(rows, name, data_type), F.lit(0)) for name, data_type in types.items()}
-    )
+    typed = {name: F.coalesce(column_as(rows, name, data_type), F.lit(0)) for name, data_type in types.items()}
+    return rows.withColumns(typed) if typed else rows
 
 
 def conform_to_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -71,9 +75,9 @@ def conform_to_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
         for field in schema
         if rows.schema[field.name].dataType != field.dataType
     }
-    return rows.withColumns(retyped).select(*schema.names)
+    return pick(rows.withColumns(retyped) if retyped else rows, *schema.names)
 
 
 def project_rename(rows: DataFrame, *kept: str, **renamed: str) -> DataFrame:
     """Keep the columns ``kept`` as they are, followed by ``new_name="old_name"`` pairs."""
-    return rows.select(*kept, *renamed.values()).toDF(*kept, *renamed)
+    return rows.selectExpr(*[f"`{name}`" for name in kept], *[f"`{old}` AS `{new}`" for new, old in renamed.items()])

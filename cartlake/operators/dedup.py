@@ -17,22 +17,25 @@ def dedup_by_key(rows: DataFrame, *keys: str, newest: str | None = None) -> Data
     It is the row with the latest date or time in the column ``newest``. Ties go to the smallest
     values of the other columns, in column order. Nulls always lose.
     """
-    return rows.groupBy(*keys).agg(*surviving_values(rows.schema, *keys, newest=newest)).select(*rows.columns)
+    survivors = rows.groupBy(*keys).agg(F.expr(f"{_survivor(rows.schema, keys, newest)} AS _survivor"))
+    return survivors.selectExpr(*[f"`{name}`" if name in keys else f"_survivor.`{name}`" for name in rows.columns])
 
 
 def surviving_values(schema: T.StructType, *keys: str, newest: str | None = None) -> list[Column]:
-    """The aggregates behind :func:`dedup_by_key`, one for each column that is no key."""
-    values = [field for field in schema if field.name not in keys]
-    ranking: list[Column | str] = [] if newest is None else [_age(schema[newest]).alias("_age")]
-    for field in values:
-        if field.nullable and field.name != newest:
-            ranking.append(F.isnull(field.name).alias(f"_no_{field.name}"))
-        ranking.append(field.name)
-    survivor = F.min(F.struct(*ranking))
-    return [survivor[field.name].alias(field.name) for field in values]
-
-
-def _age(field: T.StructField) -> Column:
-    """A number that is smaller for a later date or time, and largest for null."""
-    ticks = F.unix_date(field.name) if field.dataType == T.DateType() else F.unix_micros(field.name)
-    return F.coalesce(-ticks, F.lit(2**63 - 1))
+    """What :func:`dedup_by_key` keeps, as one aggregate for each column that is no key."""
+    survivor = _survivor(schema, keys, newest)
+    return [F.expr(f"{survivor}.`{name}` AS `{name}`") for name in schema.names if name not in keys]
+
+
+def _survivor(schema: T.StructType, keys: tuple[str, ...], newest: str | None) -> str:
+    """SQL for the smallest struct of a row's age and values, each value after a flag for null."""
+    ranking = []
+    if newest is not None:
+        ticks = "unix_date" if schema[newest].dataType == T.DateType() else "unix_micros"
+        ranking.append(f"coalesce(-{ticks}(`{newest}`), {2**63 - 1})")
+    for field in schema:
+        if field.name not in keys:
+            if field.nullable and field.name != newest:
+                ranking.append(f"`{field.name}` IS NULL")
+            ranking.append(f"`{field.name}`")
+    return f"min(struct({', '.join(ranking)}))"

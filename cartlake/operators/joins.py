@@ -9,7 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.cleaning import pick
 from cartlake.operators.skew import broadcast_largest, hot_group_rows
+from cartlake.session import shuffle_partitions
 
 _SIGHTINGS_PER_SIDE = 10
 
@@ -28,7 +30,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], ho
     route = F.hash(*keys)
     joined = left.withColumn("_route", route).join(right.withColumn("_route", route), [*keys, "_route"], how)
     added = [] if how in ("left_semi", "left_anti") else [name for name in right.columns if name not in keys]
-    return joined.select(*left.columns, *added)
+    return pick(joined, *left.columns, *added)
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
@@ -55,7 +57,7 @@ def measure_fan_out(required: DataFrame, optional: DataFrame, key: str) -> DataF
     """
     spark = required.sparkSession
     limit = hot_group_rows(spark)
-    most_cells = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_cells = 4 * shuffle_partitions(spark)
     # A result above the limit has a side above the limit's square root, which this sample sees.
     fraction = min(1.0, _SIGHTINGS_PER_SIDE / math.sqrt(limit))
     sides = stack([required.select(key, F.lit(1).alias("r")), optional.select(key, F.lit(1).alias("o"))])

@@ -7,34 +7,63 @@ a row, and publishes the result in one step, so a run that stops can simply be r
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import drop_matching, keep_matching, stack
-from cartlake.sources.scratch import materialize, materialize_counted
-from cartlake.sources.tables import Notes, Table
+from cartlake.operators.cleaning import pick
+from cartlake.operators.joins import balanced_join, keep_matching, stack
+from cartlake.session import together
+from cartlake.sources.scratch import materialize_counted, materialize_measured
+from cartlake.sources.tables import Notes, Staged, Table
+
+MAX_BROADCAST_KEYS = 5_000_000
+
+
+@dataclass(frozen=True)
+class _Outdated:
+    """The ``count`` distinct ``keys`` whose stored rows must go, and the ``partitions`` they lie in."""
+
+    keys: DataFrame
+    count: int
+    partitions: list[str]
+
+    def stage_other_rows(self, table: Table) -> list[Staged]:
+        """Copy those partitions without the keys; unless there are very many, without a shuffle."""
+        if not self.count:
+            return []
+        stored = table.read(self.partitions)
+        if self.count > MAX_BROADCAST_KEYS:
+            return [table.stage(balanced_join(stored, self.keys, self.keys.columns, "left_anti"))]
+        others = stored.join(F.broadcast(self.keys), self.keys.columns, "left_anti")
+        return [table.stage(pick(others, *stored.columns), arranged=True)]
 
 
 def merge_by_key(
-    table: Table, rows: DataFrame, *keys: str, deleted: DataFrame | None = None, notes: Notes | None = None
+    table: Table, rows: DataFrame, *keys: str, scope: DataFrame | None = None, notes: Notes | None = None
 ) -> int:
     """Put ``rows`` in the place of all stored rows with their keys, and return their number.
 
-    A key may have many rows on either side. Keys in ``deleted`` lose their stored rows even if
-    ``rows`` has none for them. An absent table is created.
+    A key may have many rows on either side. An absent table is created. ``scope`` holds the keys
+    of ``rows`` and any others, which are then deleted.
     """
-    added = table.stage(rows)
-    staged, touched = [added], []
-    if table.partitions and (added.row_count or deleted is not None):
-        replaced = table.read_staged(added).select(*keys)
-        if deleted is not None:
-            replaced = replaced.unionByName(deleted.select(*keys))
-        touched = table.partitions_of(keep_matching(table.read(), replaced, *keys))
-        if touched:
-            staged.append(table.stage(drop_matching(table.read(touched), replaced, *keys)))
+
+    def clear(replaced: DataFrame) -> tuple[list[str], list[Staged]]:
+        if not table.partitions:
+            return [], []
+        placed = table.read().select(*keys, table.partition_label().alias("_partition"))
+        found, seen = materialize_measured(keep_matching(placed, replaced, *keys).distinct(), held=_labels("_partition"))
+        outdated = _Outdated(found.drop("_partition"), seen["row_count"], seen["held"].split())
+        return outdated.partitions, outdated.stage_other_rows(table)
+
+    if scope is None:
+        added = table.stage(rows)
+        touched, kept = clear(table.read_staged(added)) if added.row_count else ([], [])
+    else:
+        added, (touched, kept) = together(table.spark, lambda: table.stage(rows), lambda: clear(scope))
     if added.row_count or touched or notes or not table.exists:
-        table.publish(*staged, dropping=touched, notes=notes)
+        table.publish(added, *kept, dropping=touched, notes=notes)
     return added.row_count
 
 
@@ -69,11 +98,10 @@ def restate(
     ``scope`` includes every key of ``fresh``, which is read twice. Keys without a difference keep
     their stored rows.
     """
-    holding = table.partitions_of(keep_matching(table.read(), scope, key))
-    stale = keep_matching(table.read(holding), scope, key)
+    stale = keep_matching(table.read(table.partitions_of(keep_matching(table.read(), scope, key))), scope, key)
     feed, changes = materialize_counted(change_feed(stale, fresh, key, ignoring))
     if changes:
-        merge_by_key(table, keep_matching(fresh, feed, key), key, deleted=feed)
+        merge_by_key(table, keep_matching(fresh, feed, key), key, scope=feed)
     return feed
 
 
@@ -82,29 +110,38 @@ class Upsert:
 
     ``merged`` are the aggregates that fold a key's stored row and its batch rows into its new row,
     one for each other column. ``changes`` has the key, its number of ``batch_rows`` and the structs
-    ``before``, null for a new key, and ``after``.
+    ``before``, null for a new key, and ``after``. ``measured`` has ``measures`` of those changes.
     """
 
-    def __init__(self, table: Table, batch: DataFrame, key: str, merged: Sequence[Column]) -> None:
+    def __init__(self, table: Table, batch: DataFrame, key: str, merged: Sequence[Column], **measures: Column) -> None:
         self._table = table
         self._key = key
-        self._schema = batch.schema
+        self._columns = batch.columns
         stored = keep_matching(table.read_or_empty(batch.schema), batch, key)
-        values = [name for name in batch.columns if name != key]
-        rows = stack([batch, stored.withColumn("_stored", F.struct(*values))])
-        self.changes = materialize(
-            rows.groupBy(key).agg(
-                F.count_if(F.isnull("_stored")).alias("batch_rows"),
-                F.max("_stored").alias("before"),
+        origin = {"_stored": F.struct(*batch.drop(key).columns), "_partition": table.partition_label()}
+        changes = (
+            stack([batch, stored.withColumns(origin)])
+            .groupBy(key)
+            .agg(
+                F.expr("count_if(_stored IS NULL) AS batch_rows"),
+                F.expr("max(_partition) AS _partition"),
+                F.expr("max(_stored) AS before"),
                 F.struct(*merged).alias("after"),
             )
         )
+        left_behind = F.expr("CASE WHEN before <> after THEN _partition END")
+        self.changes, self.measured = materialize_measured(
+            changes, outdated=F.count(left_behind), held=_labels(left_behind), **measures
+        )
 
     def apply(self, notes: Notes | None = None) -> None:
-        changed = self.changes.where(~F.col("before").eqNullSafe(F.col("after")))
-        outdated = changed.where(F.col("before").isNotNull()).select(self._key, "before.*")
-        rows = changed.select(self._key, "after.*").select(*self._schema.names)
-        touched = self._table.partitions_of(outdated) if self._table.partitions else []
-        if touched:
-            rows = rows.unionByName(drop_matching(self._table.read(touched), outdated, self._key))
-        self._table.publish(self._table.stage(rows), dropping=touched, notes=notes)
+        table, key = self._table, self._key
+        rows = pick(self.changes.where("NOT before <=> after").select(key, "after.*"), *self._columns)
+        replaced = self.changes.where("before <> after").select(key)
+        outdated = _Outdated(replaced, self.measured["outdated"], self.measured["held"].split())
+        added, kept = together(table.spark, lambda: table.stage(rows), lambda: outdated.stage_other_rows(table))
+        table.publish(added, *kept, dropping=outdated.partitions, notes=notes)
+
+
+def _labels(partition: Column | str) -> Column:
+    return F.array_join(F.collect_set(partition), " ")

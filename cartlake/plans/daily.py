@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from cartlake.config import DEFAULT_CONFIG, Config, Kind
+from cartlake.config import DEFAULT_CONFIG, Config, ConfigError, Kind
 from cartlake.plans.bronze import run_bronze
 from cartlake.plans.gold import run_gold
 from cartlake.plans.runs import JobFailed, Outcome, Run, RunError
@@ -58,7 +58,7 @@ def run_all(
 def _ingestion_jobs(spark: SparkSession, landing: str, warehouse: str, config: Config, run: Run) -> list[Job]:
     steps = [f"bronze.{name}" for name in config.bronze()] + [f"silver.{name}" for name in config.silver()]
     if run.stop_before not in (None, *steps):
-        raise ValueError(f"cannot stop before {run.stop_before}; the steps are {', '.join(steps)}")
+        raise ConfigError(f"cannot stop before {run.stop_before}; the steps are {', '.join(steps)}")
     bronze, silver = f"{warehouse}/bronze", f"{warehouse}/silver"
     return [
         *(partial(run_bronze, spark, landing, bronze, kind, config, run) for kind in Kind),

@@ -9,16 +9,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlake.functions.dates import month_text
-from cartlake.operators.cleaning import LINEAGE, UNKNOWN_ID, column_as
+from cartlake.functions.dates import date_literal, month_text
+from cartlake.operators.cleaning import LINEAGE, column_as, fill_nulls_by_type
 from cartlake.operators.joins import keep_matching, stack
 from cartlake.operators.merge import merge_by_key, restate
 from cartlake.plans import star
-from cartlake.plans.silver import RULES
+from cartlake.plans.silver import AMOUNTS, RULES
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import Table
 
@@ -43,7 +43,7 @@ def past_high_water(orders: DataFrame, table: Table, lookback_days: int = 0) ->
     if lookback_days < 0:
         raise ValueError("lookback_days must not be negative")
     mark = high_water_mark(table).first()[0]
-    cutoff = F.lit(EARLIEST_MARK) if mark is None else F.date_sub(F.lit(mark), lookback_days)
+    cutoff = F.lit(EARLIEST_MARK) if mark is None else F.date_sub(date_literal(mark), lookback_days)
     return orders.where(F.col("order_date") > cutoff)
 
 
@@ -90,26 +90,18 @@ def affected_orders(table: Table, arrivals: Mapping[str, DataFrame]) -> DataFram
     These are the orders that the rows name, and those stored with one of the items, payments,
     products, customers or days. The latter also finds the order that an item has moved away from.
     """
-    orders = [rows.select(_known("order_id")) for rows in arrivals.values() if "order_id" in rows.columns]
-    references = [name for name in arrivals if name != "orders"]
-    if references and table.partitions:
-        changed = stack(_references(arrivals[name], name) for name in references)
-        held = [
-            F.struct(F.lit(name).alias("source"), _stored_reference(name).alias("key")) for name in references
-        ]
-        stored = table.read().select("order_id", F.inline(F.array(*held)))
-        orders.append(keep_matching(stored, changed, "source", "key").select("order_id"))
-    return materialize(stack(orders).distinct())
-
-
-def _known(key: str) -> Column:
-    return F.coalesce(key, F.lit(UNKNOWN_ID)).alias(key)
-
-
-def _references(rows: DataFrame, name: str) -> DataFrame:
-    key = F.unix_date(column_as(rows, "date", T.DateType())) if name == "dates" else _known(RULES[name].key)
-    return rows.select(F.lit(name).alias("source"), key.cast("long").alias("key"))
-
-
-def _stored_reference(name: str) -> Column:
-    return (F.unix_date("order_date") if name == "dates" else F.col(RULES[name].key)).cast("long")
+    orders = [_keys(rows, "order_id") for name, rows in arrivals.items() if name in AMOUNTS]
+    if table.partitions:
+        stored = table.read()
+        for name, rows in arrivals.items():
+            if name != "orders":
+                changed = _keys(rows, RULES[name].key)
+                orders.append(keep_matching(stored.select("order_id", *changed.columns), changed, *changed.columns))
+    return materialize(stack(rows.select("order_id") for rows in orders).distinct())
+
+
+def _keys(bronze: DataFrame, column: str) -> DataFrame:
+    """A key column of bronze rows as the fact table holds and names it."""
+    if column == "date":
+        return bronze.select(column_as(bronze, column, T.DateType()).alias("order_date"))
+    return fill_nulls_by_type(bronze.select(column))

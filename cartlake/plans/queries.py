@@ -23,12 +23,12 @@ from cartlake.operators.calendars import calendar_covering
 from cartlake.operators.cleaning import stamp_lineage
 from cartlake.operators.joins import stack
 from cartlake.plans import customers, export, fact_loads, gold, silver, upserts
-from cartlake.plans.bronze import bronze_schema, run_bronze
+from cartlake.plans.bronze import bronze_schema, read_stacked, run_bronze
 from cartlake.plans.daily import run_all, run_ingestion
 from cartlake.plans.runs import ChecksFailed, Run, RunStopped, reload_tables
 from cartlake.quality import quarantine
+from cartlake.session import concurrently, together
 from cartlake.shop import BRONZE, FACTS, SILVER, Shop
-from cartlake.sources.landing_lines import restore_landing
 from cartlake.sources.scratch import local_frame, scratch_folder
 from cartlake.sources.tables import Table
 
@@ -148,46 +148,45 @@ def customer_history(spark: SparkSession, folder: str, first_run: dt.date = MID_
 def dim_customers_inferred_members(spark: SparkSession, folder: str, first_run: dt.date = MID_YEAR) -> DataFrame:
     """Customers, with placeholders for buyers who were not delivered in time, after two runs."""
     table = Table(spark, scratch_folder(spark, "dim_customers"))
-    for until in (first_run, None):
-        tables = Shop(spark, folder).stored_silver("customers", "orders", until=until)
+    for tables in _silver_runs(spark, folder, first_run, "customers", "orders"):
         customers.merge_with_inferred_members(table, tables["customers"], tables["orders"])
     return table.read()
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The wide order fact table, built in full: one row per item and payment of an order."""
-    return loaded_facts(spark, folder, [None]).read()
+    return Shop(spark, folder).replayed_facts([None]).read()
 
 
 def fact_orders_incremental(
     spark: SparkSession, folder: str, earlier_runs: Sequence[dt.date] = QUARTER_ENDS
 ) -> DataFrame:
     """The fact table as successive loads past the high-water mark leave it."""
-    return loaded_facts(spark, folder, [*earlier_runs, None]).read()
+    return Shop(spark, folder).replayed_facts([*earlier_runs, None]).read()
 
 
 def fact_orders_lookback(
     spark: SparkSession, folder: str, earlier_runs: Sequence[dt.date] = QUARTER_ENDS, lookback_days: int = 30
 ) -> DataFrame:
     """The fact table as successive loads leave it when each also reloads the most recent days."""
-    return loaded_facts(spark, folder, [*earlier_runs, None], lookback_days).read()
+    return Shop(spark, folder).replayed_facts([*earlier_runs, None], lookback_days).read()
 
 
 def fact_orders_backfill(
     spark: SparkSession, folder: str, first: dt.date = dt.date(2023, 4, 1), last: dt.date = MID_YEAR
 ) -> DataFrame:
     """The fact table as built on ``last``, with the orders from ``first`` on restated from all drops."""
-    table = loaded_facts(spark, folder, [last])
-    fact_loads.backfill(table, Shop(spark, folder).stored_silver(), first, last)
+    shop = Shop(spark, folder)
+    table, current = together(spark, lambda: shop.replayed_facts([last]), shop.stored_silver)
+    fact_loads.backfill(table, current, first, last)
     return table.read()
 
 
 def fact_orders_change_merge(spark: SparkSession, folder: str, built_on: dt.date = dt.date(2023, 11, 30)) -> DataFrame:
     """Apply all later drops to the fact table as built on ``built_on``; the orders that changed."""
-    table = loaded_facts(spark, folder, [built_on])
-    later = F.col("drop_date") > built_on
-    arrivals = {name: rows.where(later) for name, rows in Shop(spark, folder).raw_tables().items()}
-    return fact_loads.apply_changes(table, Shop(spark, folder).stored_silver(), arrivals)
+    shop = Shop(spark, folder)
+    table, current = together(spark, lambda: shop.replayed_facts([built_on]), shop.stored_silver)
+    return fact_loads.apply_changes(table, current, shop.raw_tables(after=built_on))
 
 
 def fact_orders_validated(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +213,7 @@ def gold_build_and_test(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingestion_run_with_restart(spark: SparkSession, folder: str, stop_before: str = "silver.order_items") -> DataFrame:
     """Stop an ingestion run midway and restart it; rows and keys of each stored table."""
-    landing, warehouse = _landed(spark, folder), scratch_folder(spark, "warehouse")
+    landing, warehouse = Shop(spark, folder).restored_landing(), scratch_folder(spark, "warehouse")
     run = Run()
     with suppress(RunStopped):
         run_ingestion(spark, landing, warehouse, run=replace(run, stop_before=stop_before))
@@ -231,7 +230,7 @@ def landing_to_gold_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every job from landed CSV files to the checks; the fact table that results."""
     warehouse = scratch_folder(spark, "warehouse")
     try:
-        run_all(spark, _landed(spark, folder), warehouse)
+        run_all(spark, Shop(spark, folder).restored_landing(), warehouse)
     except ChecksFailed as failure:
         log.warning("%s", failure)
     return fact_loads.fact_table(spark, f"{warehouse}/gold").read()
@@ -243,37 +242,23 @@ def csv_drop_export(spark: SparkSession, folder: str, day: dt.date = dt.date(202
     return export.receipts(spark, landing, export.export_drops(spark, Shop(spark, folder).raw_tables(), landing, day))
 
 
-def loaded_facts(spark: SparkSession, folder: str, runs: Sequence[dt.date | None], lookback_days: int = 0) -> Table:
-    """A new fact table after one load for each of ``runs``: the last drop it sees, or None for all."""
-    table = fact_loads.fact_table(spark, scratch_folder(spark, "gold"))
-    for until in runs:
-        fact_loads.load(table, Shop(spark, folder).stored_silver(until=until), lookback_days=lookback_days)
-    return table
-
-
-def stacked_bronze(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Bronze tables as one, with the columns of the others null."""
-    declared = dict.fromkeys(column for name in tables for column in BRONZE[name].schema.names)
-    return stack(tables.values()).select("source_table", *declared, "source_file", "ingestion_timestamp")
-
-
-def _landed(spark: SparkSession, folder: str) -> str:
-    landing = scratch_folder(spark, "landing")
-    restore_landing(Shop(spark, folder).landing_lines(), landing)
-    return landing
-
-
 def _ingest(spark: SparkSession, folder: str, kind: Kind) -> DataFrame:
     bronze = scratch_folder(spark, "bronze")
-    names = [outcome.step for outcome in run_bronze(spark, _landed(spark, folder), bronze, kind)]
-    return stacked_bronze({n: Table(spark, f"{bronze}/{n}").read_or_empty(bronze_schema(BRONZE[n])) for n in names})
+    run_bronze(spark, Shop(spark, folder).restored_landing(), bronze, kind)
+    return read_stacked(spark, bronze, kind)
 
 
 def _rebuilt_dimension(spark: SparkSession, folder: str, name: str, first_run: dt.date) -> DataFrame:
     layer = scratch_folder(spark, "gold")
     source, _ = gold.DIMENSIONS[name]
-    gold.refresh_dimension(spark, Shop(spark, folder).stored_silver(source, until=first_run), layer, name)
-    return gold.refresh_dimension(spark, Shop(spark, folder).stored_silver(source), layer, name).read()
+    for tables in _silver_runs(spark, folder, first_run, source):
+        table = gold.refresh_dimension(spark, tables, layer, name)
+    return table.read()
+
+
+def _silver_runs(spark: SparkSession, folder: str, first_run: dt.date, *names: str) -> list[dict[str, DataFrame]]:
+    shop = Shop(spark, folder)
+    return concurrently(spark, lambda until: shop.stored_silver(*names, until=until), (first_run, None))
 
 
 def _silver_job(

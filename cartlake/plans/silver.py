@@ -140,7 +140,7 @@ def versions(spec: TableSpec, bronze: DataFrame) -> DataFrame:
     needed = [rules.key, *rules.tie_breakers, *spec.schema.names, recency_column(bronze)]
     if spec.kind is Kind.DIMENSION:
         needed.append("ingestion_timestamp")
-    return rows.select(*[name for name in dict.fromkeys(needed) if name in present])
+    return cleaning.pick(rows, *[name for name in dict.fromkeys(needed) if name in present])
 
 
 def survivors(spec: TableSpec, bronze: DataFrame, *also_per: str) -> DataFrame:

@@ -1,0 +1 @@
+SELECT $date(raw_dates.date) AS date, day_of_week, month, year FROM raw_dates

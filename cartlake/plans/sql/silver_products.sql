@@ -1,7 +1,3 @@
 SELECT * EXCLUDE (drop_date), 'products' AS source_table
-FROM (
-    SELECT coalesce(product_id, 0) AS product_id, coalesce(lower(product_name), 'na') AS product_name,
-           coalesce(lower(category), 'na') AS category, price, drop_date
-    FROM raw_products
-)
+FROM ($product_versions)
 QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY drop_date DESC, product_name, category, price) = 1

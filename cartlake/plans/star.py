@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from cartlake.operators.cleaning import LINEAGE, project_rename
+from cartlake.operators.cleaning import LINEAGE, pick, project_rename
 from cartlake.operators.joins import balanced_join, join_children, keep_matching, measure_fan_out
 
 Silver = Mapping[str, DataFrame]
@@ -114,4 +114,4 @@ def fact_orders(silver: Silver, only: DataFrame | None = None) -> DataFrame:
         orders, items = only, keep_matching(items, only, "order_id")
     headers = lookup_date(lookup_customer(order_headers(orders), silver["customers"]), silver["dates"])
     lines = lookup_product(order_lines(items), silver["products"])
-    return join_children(headers, lines, order_payments(payments), "order_id", grid).select(*FACT_COLUMNS)
+    return pick(join_children(headers, lines, order_payments(payments), "order_id", grid), *FACT_COLUMNS)

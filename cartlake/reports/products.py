@@ -6,11 +6,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.dates import date_literal
 from cartlake.functions.money import cents, money
 from cartlake.operators.baskets import Baskets
 from cartlake.operators.joins import balanced_join, keep_matching
 from cartlake.operators.ordered import sum_before
 from cartlake.reports.grains import dated, known
+from cartlake.session import shuffle_partitions
 from cartlake.sources.scratch import local_frame, materialize, materialize_counted
 
 # Length of the calendar blocks in which a sale looks for its price.
@@ -77,7 +79,7 @@ def list_price_as_of(orders: DataFrame, items: DataFrame, raw_products: DataFram
 
     listed = raw_products.dropna(subset=["product_id", "price"])
     # No price starts after this day, so any later sale can look in its block.
-    horizon = F.lit(listed.agg(F.max("drop_date")).first()[0]).cast("date")
+    horizon = date_literal(listed.agg(F.max("drop_date")).first()[0])
     prices = (
         listed.groupBy("product_id", F.col("drop_date").alias("list_price_date"))
         .agg(F.min("price").alias("list_price"))
@@ -145,8 +147,8 @@ def frequent_sets(items: DataFrame, at_least: int = 5, one_in: int = 1000) -> Da
     )
     if count:
         # Half a basket less keeps the library's rounding up from missing the exact threshold.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        sets = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=partitions).fit(baskets).freqItemsets
+        growth = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=shuffle_partitions(spark))
+        sets = growth.fit(baskets).freqItemsets
     else:
         sets = local_frame(spark, [], "items array<long>, freq long")
     return sets.select(

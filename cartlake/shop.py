@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from pyspark.sql import types as T
 
 from cartlake.config import DEFAULT_CONFIG, Kind, TableSpec
 from cartlake.operators.cleaning import conform_to_schema
+from cartlake.plans import fact_loads
 from cartlake.plans.silver import clean, store_silver
+from cartlake.session import concurrently
 from cartlake.sources import landing_lines
 from cartlake.sources.files import Files
 from cartlake.sources.scratch import scratch_folder
-from cartlake.sources.tables import read_layer_table
+from cartlake.sources.tables import Table, read_layer_table
 
 BRONZE = DEFAULT_CONFIG.bronze()
 SILVER = DEFAULT_CONFIG.silver()
@@ -46,12 +49,16 @@ class Shop:
             return conform_to_schema(self._stored("bronze", name), schema)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/raw_{name}.parquet")
 
-    def raw_tables(self, *names: str, until: dt.date | None = None) -> dict[str, DataFrame]:
-        """The named raw tables, or all six, as they stood at the end of the day ``until``."""
+    def raw_tables(
+        self, *names: str, after: dt.date | None = None, until: dt.date | None = None
+    ) -> dict[str, DataFrame]:
+        """The named raw tables, or all six, with the drops later than ``after`` and up to ``until``."""
         tables = {name: self.raw(name) for name in names or BRONZE}
-        if until is None:
-            return tables
-        return {name: rows.where(F.col("drop_date") <= until) for name, rows in tables.items()}
+        if after:
+            tables = {name: rows.where(F.col("drop_date") > after) for name, rows in tables.items()}
+        if until:
+            tables = {name: rows.where(F.col("drop_date") <= until) for name, rows in tables.items()}
+        return tables
 
     def silver(self, name: str) -> DataFrame:
         return self._stored("silver", name) if self._is_warehouse else clean(SILVER[name], self.raw(name))
@@ -70,8 +77,24 @@ class Shop:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def landing_lines(self) -> DataFrame:
+        """The table ``landing_lines.parquet``, or the folder's own lines if it is a landing folder."""
+        if Files(self.spark, self.folder).names(f"{self.folder}/{{dim,fact}}"):
+            return landing_lines.read_landing(self.spark, self.folder)
         return self.spark.read.schema(landing_lines.SCHEMA).parquet(f"{self.folder}/landing_lines.parquet")
 
+    def restored_landing(self) -> str:
+        """A new landing folder in scratch space with the CSV files of :meth:`landing_lines`."""
+        landing = scratch_folder(self.spark, "landing")
+        landing_lines.restore_landing(self.landing_lines(), landing)
+        return landing
+
+    def replayed_facts(self, runs: Sequence[dt.date | None], lookback_days: int = 0) -> Table:
+        """A new fact table after one load for each of ``runs``: the last drop it sees, or None for all."""
+        table = fact_loads.fact_table(self.spark, scratch_folder(self.spark, "gold"))
+        for silver in concurrently(self.spark, lambda until: self.stored_silver(until=until), runs):
+            fact_loads.load(table, silver, lookback_days=lookback_days)
+        return table
+
     @cached_property
     def _is_warehouse(self) -> bool:
         return Files(self.spark, self.folder).exists(f"{self.folder}/bronze")

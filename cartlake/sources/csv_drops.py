@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlake.config import Kind, TableSpec
-from cartlake.functions.parsing import date_in_file_name, parse_text
+from cartlake.functions.parsing import date_in_file_name, decode_uri, parse_text
 from cartlake.sources.files import Files
 
 FOLDERS = {Kind.DIMENSION: "dim", Kind.FACT: "fact"}
@@ -79,10 +79,8 @@ def _as_text(spec: TableSpec) -> T.StructType:
 def _typed(fields: DataFrame, spec: TableSpec) -> DataFrame:
     prefix = drop_prefix(spec)
     rest = F.substring_index(F.substring_index("_metadata.file_path", f"/{prefix}", -1), "/", 1)
-    # The path is a URI: undo its percent escapes, but keep a literal plus sign.
-    decoded = F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
     typed = fields.select(
         *[parse_text(F.col(field.name), field.dataType).alias(field.name) for field in spec.schema],
-        F.concat(F.lit(prefix), decoded).alias("source_file"),
+        F.concat(F.lit(prefix), decode_uri(rest)).alias("source_file"),
     )
     return typed.withColumn("drop_date", date_in_file_name(F.col("source_file")))

@@ -21,6 +21,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """``path`` from the file system's root, without scheme and host."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath().rstrip("/")
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the files and folders that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -6,42 +6,70 @@ import uuid
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.session import concurrently
+from cartlake.functions.parsing import decode_uri
+from cartlake.operators.joins import balanced_join
+from cartlake.operators.ordered import sum_before
+from cartlake.session import concurrently, shuffle_partitions
 from cartlake.sources.files import Files
+from cartlake.sources.scratch import materialize
 
 SCHEMA = "file_path string, line_no long, line_text string"
-LINES_PER_PART = 500_000
+LINES_PER_RUN = 500_000
 
 # Stands in for a missing or blank line 1, since a CSV reader would skip a data line instead.
 _NO_HEADER = "no header"
 
 
-def restore_landing(lines: DataFrame, landing: str, lines_per_part: int = LINES_PER_PART) -> None:
+def read_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """Every line of every file under ``landing``. A drop that is a folder reads as one file.
+
+    The lines of each split are counted first and then numbered where they are read, so only one
+    row per split is ever ordered.
+    """
+    root = Files(spark, landing).absolute(landing)
+    path = decode_uri(F.col("_metadata.file_path"))
+    lines = spark.read.text(landing, recursiveFileLookup=True).select(
+        F.substr(path, F.instr(path, f"{root}/") + len(root) + 1).alias("part"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    )
+    splits = materialize(
+        lines.groupBy("part", "split")
+        .agg(F.min("position").alias("start"), F.count("*").alias("lines"))
+        .withColumn("file_path", F.regexp_replace("part", r"(?<=\.csv)/[^/]*\z", ""))
+    )
+    headers = (F.col("split") == 0).cast("int")
+    offsets = sum_before(splits, ["file_path"], ["part", "split"], above=F.col("lines") - headers, parts=headers)
+    in_split = F.col("position") - F.col("start") - headers
+    line_no = F.when(in_split >= 0, F.col("above") + in_split + 2).when(F.col("parts") == 0, 1)
+    numbered = balanced_join(lines, offsets, ["part", "split"]).select("file_path", line_no.alias("line_no"), "line_text")
+    return numbered.where(F.isnotnull("line_no"))
+
+
+def restore_landing(lines: DataFrame, landing: str, lines_per_run: int = LINES_PER_RUN) -> None:
     """Lay ``lines`` out as CSV drops under ``landing``, each of which appears whole.
 
-    A drop is a folder of files of at most ``lines_per_part`` data lines under a copy of the
-    header, so a huge file is written, and later read, by many tasks.
+    A drop is a folder of files with a header each. Runs of ``lines_per_run`` lines are dealt to
+    different tasks, so a huge file is written, and later read, in parallel.
     """
     spark = lines.sparkSession
-    part = F.floor(F.greatest(F.col("line_no") - 2, F.lit(0)) / lines_per_part)
-    numbered = lines.select("file_path", part.alias("part"), "line_no", "line_text")
-    header = F.max(F.when((F.col("line_no") == 1) & (F.trim("line_text") != ""), F.col("line_text")))
-    headers = (
-        numbered.groupBy("file_path")
-        .agg(F.collect_set("part").alias("parts"), F.coalesce(header, F.lit(_NO_HEADER)).alias("line_text"))
-        .select("file_path", F.explode("parts").alias("part"), F.lit(1).alias("line_no"), "line_text")
-    )
+    tasks = shuffle_partitions(spark)
+    task = F.pmod(F.hash("file_path") + F.floor(F.col("line_no") / lines_per_run), tasks).cast("int")
+    dealt = lines.select("file_path", task.alias("task"), "line_no", "line_text")
+    headers = lines.where((F.col("line_no") == 1) & (F.trim("line_text") != "")).select("file_path", "line_text")
+    first_lines = dealt.select("file_path", "task").distinct().join(headers, "file_path", "left")
     staging = f"{landing}/_restore-{uuid.uuid4().hex}"
     (
-        numbered.where(F.col("line_no") > 1)
-        .unionByName(headers)
-        .repartition("file_path", "part")
-        .sortWithinPartitions("file_path", "part", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file_path", "part")
+        dealt.where(F.col("line_no") > 1)
+        .unionByName(first_lines.fillna({"line_text": _NO_HEADER}).withColumn("line_no", F.lit(1)))
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions("file_path", "line_no")
+        .select("file_path", "line_text")
+        .write.partitionBy("file_path")
         .option("maxRecordsPerFile", 0)
         .text(staging)
     )
@@ -51,11 +79,6 @@ def restore_landing(lines: DataFrame, landing: str, lines_per_part: int = LINES_
         path = PurePosixPath(unquote(written.removeprefix("file_path=")))
         if path.is_absolute() or ".." in path.parts:
             raise ValueError(f"{path} lies outside the landing folder")
-        folder = f"{staging}/{written}"
-        for part_folder in files.names(f"{folder}/part=*"):
-            number = int(part_folder.removeprefix("part="))
-            (name,) = files.names(f"{folder}/{part_folder}/part-*")
-            files.move(f"{folder}/{part_folder}/{name}", f"{folder}/drop/part-{number:06d}.csv")
-        files.move(f"{folder}/drop", f"{landing}/{path}")
+        files.move(f"{staging}/{written}", f"{landing}/{path}")
 
     concurrently(spark, publish, files.names(f"{staging}/file_path=*"))

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,18 +29,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/cartlake/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_counted(rows: DataFrame, folder: str, *partition_by: str) -> int:
-    """Write Parquet to a new folder and return the number of rows, counted during the write."""
+def write_measured(rows: DataFrame, folder: str, *partition_by: str, **measures: Column) -> dict[str, Any]:
+    """Write Parquet to a new folder; return ``row_count`` and the aggregates ``measures``.
+
+    They are taken from the rows as these are written, so they cost no further pass.
+    """
     audit = Observation()
-    rows.observe(audit, F.count("*").alias("rows")).write.partitionBy(*partition_by).parquet(folder)
-    return audit.get["rows"]
+    observed = rows.observe(audit, F.expr("count(*) AS row_count"), *[m.alias(name) for name, m in measures.items()])
+    observed.write.parquet(folder, partitionBy=list(partition_by) or None)
+    return audit.get
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and also return what :func:`write_measured` does."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    measured = write_measured(rows, folder, **measures)
+    return rows.sparkSession.read.schema(rows.schema).load(folder, "parquet"), measured
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and also return the number of rows."""
-    folder = scratch_folder(rows.sparkSession, "step")
-    count = write_counted(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), count
+    rows, measured = materialize_measured(rows)
+    return rows, measured["row_count"]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later plans prune columns and choose joins by the real size.
     """
-    return materialize_counted(rows)[0]
+    return materialize_measured(rows)[0]
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: T.StructType | str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlake.sources.files import Files
-from cartlake.sources.scratch import local_frame, write_counted
+from cartlake.sources.scratch import local_frame, write_measured
 
 Notes = Mapping[str, Any]
 
@@ -84,9 +84,15 @@ class Table:
         """Like :meth:`read`, but an absent table gives no rows of ``schema``."""
         return self.read(partitions) if self.exists else local_frame(self.spark, [], schema)
 
+    def partition_label(self) -> Column:
+        """The label of the partition that a row belongs to."""
+        if self._partition_by is None:
+            return F.lit(_NO_PARTITION)
+        return F.coalesce(self._partition_by.cast("string"), F.lit(_NO_PARTITION))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions that ``rows`` belong to."""
-        return [row[0] for row in rows.select(self._label()).distinct().collect()]
+        return [row[0] for row in rows.select(self.partition_label()).distinct().collect()]
 
     def replace(self, rows: DataFrame, notes: Notes | None = None, *, unless_empty: bool = False) -> int:
         """Make ``rows`` the whole table and return their number.
@@ -103,15 +109,20 @@ class Table:
         self.publish(staged, notes=notes)
         return staged.row_count
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write ``rows`` where readers of the table do not see them yet."""
+    def stage(self, rows: DataFrame, *, arranged: bool = False) -> Staged:
+        """Write ``rows`` where readers of the table do not see them yet.
+
+        They are rebalanced so that a small partition gets one file and a large one many tasks,
+        unless they are still ``arranged`` as they were read from this table.
+        """
         folder = f"data-{uuid.uuid4().hex}"
         if self._partition_by is None:
-            count = write_counted(rows, f"{self.path}/{folder}")
+            count = write_measured(rows, f"{self.path}/{folder}")["row_count"]
             return Staged(rows.schema, {_NO_PARTITION: folder} if count else {}, count)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        labelled = rows.withColumn(_PARTITION, self._label()).hint("rebalance", _PARTITION)
-        count = write_counted(labelled, f"{self.path}/{folder}", _PARTITION)
+        labelled = rows.withColumn(_PARTITION, self.partition_label())
+        if not arranged:
+            labelled = labelled.hint("rebalance", _PARTITION)
+        count = write_measured(labelled, f"{self.path}/{folder}", _PARTITION)["row_count"]
         names = self._files.names(f"{self.path}/{folder}/{_PARTITION}=*")
         return Staged(rows.schema, {name.split("=", 1)[1]: f"{folder}/{name}" for name in names}, count)
 
@@ -155,11 +166,6 @@ class Table:
         self._schema = T.StructType.fromJson(state["schema"])
         self._folders = state["folders"]
 
-    def _label(self) -> Column:
-        if self._partition_by is None:
-            return F.lit(_NO_PARTITION)
-        return F.coalesce(self._partition_by.cast("string"), F.lit(_NO_PARTITION))
-
     def _scan(self, schema: T.StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], schema)

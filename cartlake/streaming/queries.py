@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.config import Kind
 from cartlake.functions.parsing import date_in_file_name
 from cartlake.plans import fact_loads, star
-from cartlake.plans.bronze import bronze_schema
-from cartlake.plans.queries import stacked_bronze
+from cartlake.plans.bronze import read_stacked
 from cartlake.shop import BRONZE, DIMENSIONS, FACTS, Shop
 from cartlake.sources.landing_lines import restore_landing
 from cartlake.sources.scratch import local_frame, scratch_folder
@@ -31,7 +31,7 @@ def stream_bronze_fact_ingest(spark: SparkSession, folder: str) -> DataFrame:
     for number in range(DELIVERIES):
         restore_landing(lines.where(delivery == number), landing)
         drain(*jobs)
-    return stacked_bronze({n: Table(spark, f"{bronze}/{n}").read_or_empty(bronze_schema(BRONZE[n])) for n in FACTS})
+    return read_stacked(spark, bronze, Kind.FACT)
 
 
 def stream_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
