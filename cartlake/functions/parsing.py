@@ -10,18 +10,18 @@ from pyspark.sql import types as T
 
 # Shapes of acceptable text. Spark's casts alone would also take "2022-1-5", "NaN" or "12d".
 DATE_SHAPE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-INTEGER_SHAPE = r" *[+-]?[0-9]+ *"
+INTEGER_SHAPE = r"[+-]?[0-9]+"
 DOUBLE_SHAPE = r" *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 CSV_FIELD_SHAPE = r'"(?:[^"]++|"")*+(?:"[^,]*)?|[^,]*'
 
 
-def _cast_if_shaped(text: Column, shape: str, data_type: T.DataType | str) -> Column:
-    return F.when(text.rlike(rf"\A{shape}\z"), text).try_cast(data_type)
+def _if_shaped(text: Column, shape: str) -> Column:
+    return F.when(text.rlike(rf"\A{shape}\z"), text)
 
 
 def parse_date(text: Column) -> Column:
     """The date that ``text`` spells as exactly ``yyyy-MM-dd``, or null."""
-    return _cast_if_shaped(text, DATE_SHAPE, "date")
+    return F.try_to_date(_if_shaped(text, DATE_SHAPE))
 
 
 def parse_text(text: Column, data_type: T.DataType) -> Column:
@@ -31,9 +31,9 @@ def parse_text(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DateType):
         return parse_date(text)
     if isinstance(data_type, T.IntegralType):
-        return _cast_if_shaped(text, INTEGER_SHAPE, data_type)
+        return _if_shaped(text, INTEGER_SHAPE).try_cast(data_type)
     if isinstance(data_type, T.DoubleType):
-        number = _cast_if_shaped(text, DOUBLE_SHAPE, data_type)
+        number = _if_shaped(text, DOUBLE_SHAPE).try_cast(data_type)
         return F.when(F.abs(number) < math.inf, number)
     return text.try_cast(data_type)
 
@@ -50,7 +50,7 @@ def convert(field: T.StructField, data_type: T.DataType) -> Column:
 
 def date_in_file_name(path: Column) -> Column:
     """The first ``yyyy-MM-dd`` date in the last segment of ``path``, or null."""
-    return F.regexp_substr(F.substring_index(path, "/", -1), F.lit(DATE_SHAPE)).try_cast("date")
+    return F.try_to_date(F.regexp_extract(F.substring_index(path, "/", -1), DATE_SHAPE, 0))
 
 
 def decode_uri(uri: Column) -> Column:

@@ -34,8 +34,8 @@ def export_drops(
             rows, dirty = quarantine.split(rows, name)
             drops[drop_path(spec, day, dirty=True)] = dirty.select(*spec.schema.names)
         drops[drop_path(spec, day)] = rows.select(*spec.schema.names)
-    written = concurrently(spark, lambda path: write_drop(drops[path], f"{landing}/{path}"), drops)
-    return {path: rows.schema for (path, rows), has_rows in zip(drops.items(), written) if has_rows}
+    counts = concurrently(spark, lambda path: write_drop(drops[path], landing, path), drops)
+    return {path: rows.schema for (path, rows), count in zip(drops.items(), counts) if count}
 
 
 def receipts(spark: SparkSession, landing: str, drops: Mapping[str, T.StructType]) -> DataFrame:

@@ -8,7 +8,7 @@ WITH split AS (
     WHERE table_name IS NOT NULL AND line_no > 1 AND replace(line_text, ' ', '') <> ''
 ), whole AS (
     SELECT *, list_transform(
-        texts, lambda f: CASE WHEN regexp_full_match(f, ' *[+-]?[0-9]+ *') THEN try_cast(f AS BIGINT) END
+        texts, lambda f: CASE WHEN regexp_full_match(f, '[+-]?[0-9]+') THEN try_cast(f AS BIGINT) END
     ) AS longs
     FROM split
 )

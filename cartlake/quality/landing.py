@@ -5,7 +5,6 @@ Both reports read the landing folder as a table of ``file_path``, ``line_no`` an
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +16,15 @@ from cartlake.functions.parsing import date_in_file_name, parse_text, split_fiel
 from cartlake.sources.csv_drops import drop_prefix
 from cartlake.sources.tables import Table
 
+# Fields that are certain to fit their type: too short to overflow, or a day that every month has.
+_PLAIN_FIELDS = {
+    T.IntegerType(): r"-?[0-9]{1,9}",
+    T.LongType(): r"-?[0-9]{1,18}",
+    T.DoubleType(): r"-?[0-9]{1,18}(?:\.[0-9]+)?",
+    T.DateType(): r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+}
+_PLAIN_TEXT = r'[^,"]++'
+
 
 def audit_files(lines: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """One row per file: its table, date and line counts, and whether its header is as declared.
@@ -49,33 +57,21 @@ def malformed_lines(lines: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFr
     """Each faulty data line with its ``reason`` and, for a bad value, the leftmost ``bad_column``.
 
     A wrong number of fields comes before a bad number, and that before a bad date. Dates that
-    bronze keeps as text are tested too, since silver will null them.
+    bronze keeps as text are tested too, since silver will null them. One pattern match clears the
+    great majority of lines, and only the rest are split and examined field by field.
     """
-    fields = F.col("fields")
-    silver = config.silver()
+    line = F.col("line_text")
 
-    def fault(reason: str, column: str | None = None) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("bad_column"))
+    def is_plain(spec: TableSpec) -> Column:
+        fields = [_PLAIN_FIELDS.get(field.dataType, _PLAIN_TEXT) for field in _tested_schema(spec, config)]
+        return line.rlike(r"\A" + ",".join(f"(?:{field})?" for field in fields) + r"\z")
 
-    def first_fault(spec: TableSpec) -> Column:
-        later = silver[spec.name].schema if spec.name in silver else []
-        dates = {field.name for field in [*spec.schema, *later] if field.dataType == T.DateType()}
-        placed = list(enumerate(spec.schema))
-        tests = [("bad_number", i, f.name, f.dataType) for i, f in placed if isinstance(f.dataType, T.NumericType)]
-        tests += [("bad_date", i, f.name, T.DateType()) for i, f in placed if f.name in dates]
-        verdict = F.when(F.size(fields) < len(placed), fault("too_few_fields"))
-        verdict = verdict.when(F.size(fields) > len(placed), fault("too_many_fields"))
-        for reason, position, name, data_type in tests:
-            text = fields[position]
-            verdict = verdict.when((text != "") & parse_text(text, data_type).isNull(), fault(reason, name))
-        return verdict
-
-    data = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
-    split = data.withColumns({"table_name": _table_of_file(config), "fields": split_fields(F.col("line_text"))})
+    data = lines.where((F.col("line_no") > 1) & (F.trim(line) != "")).withColumn("table_name", _table_of_file(config))
+    suspects = data.where(~_by_table(config, is_plain)).withColumn("fields", split_fields(line))
+    fault = _by_table(config, lambda spec: _first_fault(F.col("fields"), _tested_schema(spec, config)))
     # A generator gives no row for a sound line. A filter would be pushed below the split and
     # repeat it for every field.
-    faults = F.inline(F.array_compact(F.array(_by_table(config, first_fault))))
-    return split.select("file_path", "line_no", "table_name", "line_text", faults)
+    return suspects.select("file_path", "line_no", "table_name", line, F.inline(F.array_compact(F.array(fault))))
 
 
 def malformed_line_table(spark: SparkSession, output: str) -> Table:
@@ -83,9 +79,32 @@ def malformed_line_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/malformed_lines", partition_by=F.col("table_name"))
 
 
+def _tested_schema(spec: TableSpec, config: Config) -> T.StructType:
+    """A drop's columns, with those that silver parses as dates typed as dates."""
+    cleaned = config.silver().get(spec.name, spec).schema
+    dates = {field.name: field for field in cleaned if field.dataType == T.DateType()}
+    return T.StructType([dates.get(field.name, field) for field in spec.schema])
+
+
+def _first_fault(fields: Column, schema: T.StructType) -> Column:
+    def fault(reason: str, column: str | None = None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("bad_column"))
+
+    verdict = F.when(F.size(fields) < len(schema), fault("too_few_fields"))
+    verdict = verdict.when(F.size(fields) > len(schema), fault("too_many_fields"))
+    for reason, kind in (("bad_number", T.NumericType), ("bad_date", T.DateType)):
+        for position, field in enumerate(schema):
+            if isinstance(field.dataType, kind):
+                unreadable = (fields[position] != "") & parse_text(fields[position], field.dataType).isNull()
+                verdict = verdict.when(unreadable, fault(reason, field.name))
+    return verdict
+
+
 def _table_of_file(config: Config) -> Column:
-    patterns = {name: rf"\A{re.escape(drop_prefix(spec))}[^/]*\.csv\z" for name, spec in config.bronze().items()}
-    return F.coalesce(*[F.when(F.col("file_path").rlike(pattern), name) for name, pattern in patterns.items()])
+    path = F.col("file_path")
+    is_drop = path.endswith(".csv") & (F.substring_index(path, "/", 2) == path)
+    names = [F.when(path.startswith(drop_prefix(spec)), name) for name, spec in config.bronze().items()]
+    return F.when(is_drop, F.coalesce(*names))
 
 
 def _by_table(config: Config, value: Callable[[TableSpec], Column]) -> Column:

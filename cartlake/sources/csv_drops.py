@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlake.config import Kind, TableSpec
-from cartlake.functions.parsing import date_in_file_name, decode_uri, parse_text
+from cartlake.functions.parsing import convert, date_in_file_name, decode_uri
 from cartlake.sources.files import Files
 
 FOLDERS = {Kind.DIMENSION: "dim", Kind.FACT: "fact"}
+STAGING, SUPERSEDED = "_staging", "_superseded"
 ORIGIN = T.StructType().add("source_file", T.StringType()).add("drop_date", T.DateType())
 
 # Quotes are doubled inside a quoted field, spaces are data, and null is an empty field.
@@ -47,40 +48,49 @@ def read_drops(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame
     pattern = _pattern(landing, spec)
     if Files(spark, landing).last_name(pattern) is None:
         return None
-    return _typed(spark.read.schema(_as_text(spec)).options(**DIALECT).csv(pattern), spec)
+    return _typed(spark.read.schema(_reader_schema(spec)).options(**DIALECT).csv(pattern), spec)
 
 
 def stream_drops(spark: SparkSession, landing: str, spec: TableSpec, **options: str) -> DataFrame:
     """The rows of :func:`read_drops` as a stream; ``options`` go to the file source."""
-    reader = spark.readStream.schema(_as_text(spec)).options(**DIALECT, **options)
+    reader = spark.readStream.schema(_reader_schema(spec)).options(**DIALECT, **options)
     return _typed(reader.csv(_pattern(landing, spec)), spec)
 
 
-def write_drop(rows: DataFrame, path: str) -> bool:
-    """Write ``rows`` as the drop ``path``, in place of an earlier one, and tell if there were any.
+def write_drop(rows: DataFrame, landing: str, drop: str) -> int:
+    """Write ``rows`` as the drop with the relative path ``drop``, and return their number.
 
-    No rows make no drop. If an earlier run left one, only its header remains, so that its rows
-    are not loaded again.
+    The drop appears whole, and no rows make none. An earlier one of that name is kept for audits
+    under ``_superseded``, where no job loads it.
     """
-    has_rows = not rows.isEmpty()
-    if has_rows or Files(rows.sparkSession, path).exists(path):
-        rows.write.mode("overwrite").options(**DIALECT).csv(path)
-    return has_rows
+    files, target, audit = Files(rows.sparkSession, landing), f"{landing}/{drop}", Observation()
+    with files.temporary_folder(f"{landing}/{STAGING}") as staging:
+        rows.observe(audit, F.count("*").alias("rows")).write.options(**DIALECT).csv(f"{staging}/drop")
+        count = audit.get["rows"]
+        if files.exists(target):
+            files.move(target, f"{landing}/{SUPERSEDED}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}/{drop}")
+        if count:
+            files.move(f"{staging}/drop", target)
+    return count
 
 
 def _pattern(landing: str, spec: TableSpec) -> str:
     return f"{landing}/{drop_prefix(spec)}*.csv"
 
 
-def _as_text(spec: TableSpec) -> T.StructType:
-    return T.StructType([T.StructField(name, T.StringType()) for name in spec.schema.names])
+def _reader_schema(spec: TableSpec) -> T.StructType:
+    """The CSV reader is strict about integers only, so the other types are parsed from text."""
+    schema = T.StructType()
+    for field in spec.schema:
+        schema.add(field.name, field.dataType if isinstance(field.dataType, T.IntegralType) else T.StringType())
+    return schema
 
 
 def _typed(fields: DataFrame, spec: TableSpec) -> DataFrame:
     prefix = drop_prefix(spec)
     rest = F.substring_index(F.substring_index("_metadata.file_path", f"/{prefix}", -1), "/", 1)
     typed = fields.select(
-        *[parse_text(F.col(field.name), field.dataType).alias(field.name) for field in spec.schema],
+        *[convert(fields.schema[field.name], field.dataType).alias(field.name) for field in spec.schema],
         F.concat(F.lit(prefix), decode_uri(rest)).alias("source_file"),
     )
     return typed.withColumn("drop_date", date_in_file_name(F.col("source_file")))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
@@ -13,6 +12,7 @@ from cartlake.functions.parsing import decode_uri
 from cartlake.operators.joins import balanced_join
 from cartlake.operators.ordered import sum_before
 from cartlake.session import concurrently, shuffle_partitions
+from cartlake.sources.csv_drops import STAGING
 from cartlake.sources.files import Files
 from cartlake.sources.scratch import materialize
 
@@ -62,23 +62,23 @@ def restore_landing(lines: DataFrame, landing: str, lines_per_run: int = LINES_P
     dealt = lines.select("file_path", task.alias("task"), "line_no", "line_text")
     headers = lines.where((F.col("line_no") == 1) & (F.trim("line_text") != "")).select("file_path", "line_text")
     first_lines = dealt.select("file_path", "task").distinct().join(headers, "file_path", "left")
-    staging = f"{landing}/_restore-{uuid.uuid4().hex}"
-    (
+    in_order = (
         dealt.where(F.col("line_no") > 1)
         .unionByName(first_lines.fillna({"line_text": _NO_HEADER}).withColumn("line_no", F.lit(1)))
         .repartitionById(tasks, "task")
         .sortWithinPartitions("file_path", "line_no")
         .select("file_path", "line_text")
-        .write.partitionBy("file_path")
-        .option("maxRecordsPerFile", 0)
-        .text(staging)
     )
     files = Files(spark, landing)
+    with files.temporary_folder(f"{landing}/{STAGING}") as staging:
+        in_order.write.partitionBy("file_path").option("maxRecordsPerFile", 0).text(f"{staging}/drops")
+        drops = {name: _drop_in_folder(name) for name in files.names(f"{staging}/drops/file_path=*")}
+        concurrently(spark, lambda name: files.move(f"{staging}/drops/{name}", f"{landing}/{drops[name]}"), drops)
 
-    def publish(written: str) -> None:
-        path = PurePosixPath(unquote(written.removeprefix("file_path=")))
-        if path.is_absolute() or ".." in path.parts:
-            raise ValueError(f"{path} lies outside the landing folder")
-        files.move(f"{staging}/{written}", f"{landing}/{path}")
 
-    concurrently(spark, publish, files.names(f"{staging}/file_path=*"))
+def _drop_in_folder(name: str) -> PurePosixPath:
+    """The path of the drop that Spark wrote to the partition folder ``name``."""
+    path = PurePosixPath(unquote(name.removeprefix("file_path=")))
+    if path.is_absolute() or ".." in path.parts:
+        raise ValueError(f"{path} lies outside the landing folder")
+    return path

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -13,20 +15,44 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cartlake.sources.files import Files
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
+    return f"{_scope.get() or _scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data of a ``with`` block when it ends.
+
+    DataFrames that were built inside may read that data, so they must be used up inside. Outside
+    any scope, scratch data stays until the cluster expires it.
+    """
+    root = _scratch_root(spark)
+    with Files(spark, root).temporary_folder(root) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cartlake-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/cartlake/{purpose}-{uuid.uuid4().hex}"
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/cartlake"
 
 
 def write_measured(rows: DataFrame, folder: str, *partition_by: str, **measures: Column) -> dict[str, Any]:

@@ -94,12 +94,14 @@ class Table:
         """The labels of the partitions that ``rows`` belong to."""
         return [row[0] for row in rows.select(self.partition_label()).distinct().collect()]
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None, *, unless_empty: bool = False) -> int:
+    def replace(
+        self, rows: DataFrame, notes: Notes | None = None, *, unless_empty: bool = False, arranged: bool = False
+    ) -> int:
         """Make ``rows`` the whole table and return their number.
 
-        With ``unless_empty``, no rows leave the table as it is.
+        With ``unless_empty``, no rows leave the table as it is. For ``arranged``, see :meth:`stage`.
         """
-        staged = self.stage(rows)
+        staged = self.stage(rows, arranged=arranged)
         if staged.row_count or not unless_empty:
             self.publish(staged, dropping=self.partitions, notes=notes)
         return staged.row_count
@@ -113,7 +115,7 @@ class Table:
         """Write ``rows`` where readers of the table do not see them yet.
 
         They are rebalanced so that a small partition gets one file and a large one many tasks,
-        unless they are still ``arranged`` as they were read from this table.
+        unless they are ``arranged`` that way already.
         """
         folder = f"data-{uuid.uuid4().hex}"
         if self._partition_by is None:
