@@ -33,6 +33,19 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], ho
     return pick(joined, *left.columns, *added)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within its threshold for broadcasting."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Add the other columns of ``dimension`` to ``rows``, null where it lacks the key."""
+    if not is_small(dimension):
+        return balanced_join(rows, dimension, key, "left")
+    return pick(rows.join(dimension, key, "left"), *dict.fromkeys([*rows.columns, *dimension.columns]))
+
+
 def keep_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``others``; repeats there multiply nothing."""
     return balanced_join(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -7,61 +7,46 @@ a row, and publishes the result in one step, so a run that stops can simply be r
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.cleaning import pick
-from cartlake.operators.joins import balanced_join, keep_matching, stack
+from cartlake.operators.joins import stack
+from cartlake.operators.keys import KeySet, find_matching
 from cartlake.session import together
 from cartlake.sources.scratch import materialize_counted, materialize_measured
 from cartlake.sources.tables import Notes, Staged, Table
 
-MAX_BROADCAST_KEYS = 5_000_000
-
-
-@dataclass(frozen=True)
-class _Outdated:
-    """The ``count`` distinct ``keys`` whose stored rows must go, and the ``partitions`` they lie in."""
-
-    keys: DataFrame
-    count: int
-    partitions: list[str]
-
-    def stage_other_rows(self, table: Table) -> list[Staged]:
-        """Copy those partitions without the keys; unless there are very many, without a shuffle."""
-        if not self.count:
-            return []
-        stored = table.read(self.partitions)
-        if self.count > MAX_BROADCAST_KEYS:
-            return [table.stage(balanced_join(stored, self.keys, self.keys.columns, "left_anti"))]
-        others = stored.join(F.broadcast(self.keys), self.keys.columns, "left_anti")
-        return [table.stage(pick(others, *stored.columns), arranged=True)]
-
 
 def merge_by_key(
-    table: Table, rows: DataFrame, *keys: str, scope: DataFrame | None = None, notes: Notes | None = None
+    table: Table,
+    rows: DataFrame,
+    *keys: str,
+    scope: KeySet | None = None,
+    notes: Notes | None = None,
+    arranged: bool = False,
 ) -> int:
     """Put ``rows`` in the place of all stored rows with their keys, and return their number.
 
     A key may have many rows on either side. An absent table is created. ``scope`` holds the keys
-    of ``rows`` and any others, which are then deleted.
+    of ``rows`` and any others, which are then deleted. For ``arranged``, see :meth:`Table.stage`.
     """
 
-    def clear(replaced: DataFrame) -> tuple[list[str], list[Staged]]:
-        if not table.partitions:
-            return [], []
-        placed = table.read().select(*keys, table.partition_label().alias("_partition"))
-        found, seen = materialize_measured(keep_matching(placed, replaced, *keys).distinct(), held=_labels("_partition"))
-        outdated = _Outdated(found.drop("_partition"), seen["row_count"], seen["held"].split())
-        return outdated.partitions, outdated.stage_other_rows(table)
-
-    if scope is None:
-        added = table.stage(rows)
-        touched, kept = clear(table.read_staged(added)) if added.row_count else ([], [])
+    def clear(replaced: KeySet) -> tuple[list[str], list[Staged]]:
+        touched = table.partitions_of(replaced.keep(table.read())) if replaced.count else []
+        return touched, _stage_other_rows(table, touched, replaced)
+
+    def stage() -> Staged:
+        return table.stage(rows, arranged=arranged)
+
+    if not table.partitions:
+        added, touched, kept = stage(), [], []
+    elif scope is None:
+        added = stage()
+        touched, kept = clear(KeySet.of(table.read_staged(added), *keys))
     else:
-        added, (touched, kept) = together(table.spark, lambda: table.stage(rows), lambda: clear(scope))
+        added, (touched, kept) = together(table.spark, stage, lambda: clear(scope))
     if added.row_count or touched or notes or not table.exists:
         table.publish(added, *kept, dropping=touched, notes=notes)
     return added.row_count
@@ -90,18 +75,18 @@ def change_feed(before: DataFrame, after: DataFrame, key: str, ignoring: Collect
     return per_key.where("differs").select(key, change_type.alias("change_type"), "rows_before", "rows_after")
 
 
-def restate(
-    table: Table, scope: DataFrame, fresh: DataFrame, key: str, ignoring: Collection[str] = ()
-) -> DataFrame:
+def restate(table: Table, scope: KeySet, fresh: DataFrame, ignoring: Collection[str] = ()) -> DataFrame:
     """Give the keys in ``scope`` the rows that ``fresh`` has for them; return the :func:`change_feed`.
 
-    ``scope`` includes every key of ``fresh``, which is read twice. Keys without a difference keep
-    their stored rows.
+    ``scope`` has one column and includes every key of ``fresh``, which is read twice. Keys without
+    a difference keep their stored rows.
     """
-    stale = keep_matching(table.read(table.partitions_of(keep_matching(table.read(), scope, key))), scope, key)
-    feed, changes = materialize_counted(change_feed(stale, fresh, key, ignoring))
+    (key,) = scope.rows.columns
+    held = table.partitions_of(scope.keep(table.read()))
+    feed, changes = materialize_counted(change_feed(scope.keep(table.read(held)), fresh, key, ignoring))
     if changes:
-        merge_by_key(table, keep_matching(fresh, feed, key), key, scope=feed)
+        changed = KeySet(feed.select(key), changes)
+        merge_by_key(table, changed.keep(fresh), key, scope=changed)
     return feed
 
 
@@ -117,7 +102,9 @@ class Upsert:
         self._table = table
         self._key = key
         self._columns = batch.columns
-        stored = keep_matching(table.read_or_empty(batch.schema), batch, key)
+        stored = table.read_or_empty(batch.schema)
+        if table.partitions:
+            stored = find_matching(stored, batch, key)
         origin = {"_stored": F.struct(*batch.drop(key).columns), "_partition": table.partition_label()}
         changes = (
             stack([batch, stored.withColumns(origin)])
@@ -131,17 +118,22 @@ class Upsert:
         )
         left_behind = F.expr("CASE WHEN before <> after THEN _partition END")
         self.changes, self.measured = materialize_measured(
-            changes, outdated=F.count(left_behind), held=_labels(left_behind), **measures
+            changes, outdated=F.count(left_behind), held=F.array_join(F.collect_set(left_behind), " "), **measures
         )
 
     def apply(self, notes: Notes | None = None) -> None:
         table, key = self._table, self._key
         rows = pick(self.changes.where("NOT before <=> after").select(key, "after.*"), *self._columns)
-        replaced = self.changes.where("before <> after").select(key)
-        outdated = _Outdated(replaced, self.measured["outdated"], self.measured["held"].split())
-        added, kept = together(table.spark, lambda: table.stage(rows), lambda: outdated.stage_other_rows(table))
-        table.publish(added, *kept, dropping=outdated.partitions, notes=notes)
+        replaced = KeySet(self.changes.where("before <> after").select(key), self.measured["outdated"])
+        touched = self.measured["held"].split()
+        added, kept = together(
+            table.spark, lambda: table.stage(rows), lambda: _stage_other_rows(table, touched, replaced)
+        )
+        table.publish(added, *kept, dropping=touched, notes=notes)
 
 
-def _labels(partition: Column | str) -> Column:
-    return F.array_join(F.collect_set(partition), " ")
+def _stage_other_rows(table: Table, partitions: Sequence[str], replaced: KeySet) -> list[Staged]:
+    """Copy ``partitions`` without the rows of the ``replaced`` keys."""
+    if not partitions:
+        return []
+    return [table.stage(replaced.drop(table.read(partitions)), arranged=replaced.is_broadcast)]

@@ -15,10 +15,12 @@ from pyspark.sql import types as T
 
 from cartlake.functions.dates import date_literal, month_text
 from cartlake.operators.cleaning import LINEAGE, column_as, fill_nulls_by_type
-from cartlake.operators.joins import keep_matching, stack
+from cartlake.operators.joins import stack
+from cartlake.operators.keys import KeySet, find_matching
 from cartlake.operators.merge import merge_by_key, restate
 from cartlake.plans import star
 from cartlake.plans.silver import AMOUNTS, RULES
+from cartlake.session import concurrently
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import Table
 
@@ -54,9 +56,9 @@ def load(table: Table, silver: star.Silver, *, lookback_days: int = 0, full_refr
     or before the mark. A lookback catches the recent ones and :func:`apply_changes` all of them.
     """
     if full_refresh or not table.exists:
-        return table.replace(star.fact_orders(silver))
+        return table.replace(star.fact_orders(silver), arranged=True)
     orders = past_high_water(silver["orders"], table, lookback_days)
-    return merge_by_key(table, star.fact_orders(silver, only=orders), "order_id")
+    return merge_by_key(table, _rows_of(orders, silver), "order_id", arranged=True)
 
 
 def backfill(table: Table, silver: star.Silver, first: dt.date, last: dt.date) -> DataFrame:
@@ -67,10 +69,10 @@ def backfill(table: Table, silver: star.Silver, first: dt.date, last: dt.date) -
     if first > last:
         raise ValueError(f"the range {first} to {last} is empty")
     in_range = F.col("order_date").between(first, last)
-    fresh = materialize(star.fact_orders(silver, only=silver["orders"].where(in_range)))
+    fresh = materialize(_rows_of(silver["orders"].where(in_range), silver))
     months = [month for month in table.partitions if first.isoformat()[:7] <= month <= last.isoformat()[:7]]
     orders = stack(rows.select("order_id") for rows in (table.read(months).where(in_range), fresh))
-    return restate(table, orders, fresh, "order_id", ignoring=LINEAGE.names)
+    return restate(table, KeySet.of(orders, "order_id"), fresh, ignoring=LINEAGE.names)
 
 
 def apply_changes(table: Table, silver: star.Silver, arrivals: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,24 +82,29 @@ def apply_changes(table: Table, silver: star.Silver, arrivals: Mapping[str, Data
     the orders they can affect are rebuilt, and only those that really differ are written.
     """
     affected = affected_orders(table, arrivals)
-    fresh = materialize(star.fact_orders(silver, only=keep_matching(silver["orders"], affected, "order_id")))
-    return restate(table, affected, fresh, "order_id", ignoring=LINEAGE.names)
+    return restate(table, affected, materialize(star.fact_orders(silver, only=affected)), ignoring=LINEAGE.names)
 
 
-def affected_orders(table: Table, arrivals: Mapping[str, DataFrame]) -> DataFrame:
+def affected_orders(table: Table, arrivals: Mapping[str, DataFrame]) -> KeySet:
     """The ``order_id`` of every order whose fact rows the bronze rows ``arrivals`` may change.
 
     These are the orders that the rows name, and those stored with one of the items, payments,
     products, customers or days. The latter also finds the order that an item has moved away from.
     """
+
+    def stored_with(name: str) -> DataFrame:
+        changed = _keys(arrivals[name], RULES[name].key)
+        return find_matching(stored.select("order_id", *changed.columns), changed, *changed.columns)
+
     orders = [_keys(rows, "order_id") for name, rows in arrivals.items() if name in AMOUNTS]
     if table.partitions:
         stored = table.read()
-        for name, rows in arrivals.items():
-            if name != "orders":
-                changed = _keys(rows, RULES[name].key)
-                orders.append(keep_matching(stored.select("order_id", *changed.columns), changed, *changed.columns))
-    return materialize(stack(rows.select("order_id") for rows in orders).distinct())
+        orders += concurrently(table.spark, stored_with, [name for name in arrivals if name != "orders"])
+    return KeySet.of(stack(rows.select("order_id") for rows in orders), "order_id")
+
+
+def _rows_of(orders: DataFrame, silver: star.Silver) -> DataFrame:
+    return star.fact_orders({**silver, "orders": orders}, only=KeySet.of(orders, "order_id"))
 
 
 def _keys(bronze: DataFrame, column: str) -> DataFrame:

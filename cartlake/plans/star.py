@@ -10,8 +10,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from cartlake.functions.dates import month_number
 from cartlake.operators.cleaning import LINEAGE, pick, project_rename
-from cartlake.operators.joins import balanced_join, join_children, keep_matching, measure_fan_out
+from cartlake.operators.joins import is_small, join_children, lookup, measure_fan_out
+from cartlake.operators.keys import KeySet
 
 Silver = Mapping[str, DataFrame]
 
@@ -85,12 +87,12 @@ def order_payments(payments: DataFrame) -> DataFrame:
 
 def lookup_product(rows: DataFrame, products: DataFrame) -> DataFrame:
     details = dim_products(products).withColumnRenamed("product_price", "product_list_price")
-    return balanced_join(rows, details, "product_id", "left")
+    return lookup(rows, details, "product_id")
 
 
 def lookup_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
     details = project_rename(customers, "customer_id", **{f"customer_{name}": name for name in CUSTOMER_ATTRIBUTES})
-    return balanced_join(rows, details, "customer_id", "left")
+    return lookup(rows, details, "customer_id")
 
 
 def lookup_date(rows: DataFrame, dates: DataFrame) -> DataFrame:
@@ -98,20 +100,36 @@ def lookup_date(rows: DataFrame, dates: DataFrame) -> DataFrame:
     details = project_rename(
         dates, order_date="date", order_day_of_week="day_of_week", order_month="month", order_year="year"
     )
-    return balanced_join(rows, details, "order_date", "left")
+    return lookup(rows, details, "order_date")
 
 
-def fact_orders(silver: Silver, only: DataFrame | None = None) -> DataFrame:
-    """The wide fact rows of all silver orders, or of ``only`` some of them.
+_LOOKUPS = {"customers": lookup_customer, "dates": lookup_date, "products": lookup_product}
 
-    An order with i items and p payments gives i * max(p, 1) rows. Each side picks up its
-    dimensions while it is still narrow, and the rows multiply last, in a single stage on
-    ``order_id``. Items and payments are scanned twice, so they should be stored tables.
+
+def fact_orders(silver: Silver, only: KeySet | None = None) -> DataFrame:
+    """The wide fact rows of all silver orders, or of ``only`` some order ids, arranged by month.
+
+    An order with i items and p payments gives i * max(p, 1) rows, in a single stage on
+    ``order_id``. A dimension that Spark will broadcast is looked up last, so that its text goes
+    through no shuffle. A larger one is looked up first, before the rows multiply. Items and
+    payments are scanned twice, so they should be stored tables.
     """
-    orders, items, payments = silver["orders"], silver["order_items"], silver["payments"]
-    grid = measure_fan_out(items, payments, "order_id")
+    headers, lines = order_headers(silver["orders"]), order_lines(silver["order_items"])
+    payments = order_payments(silver["payments"])
+    # When orders and payments are both broadcast, the items of an order never meet in one task.
+    grid = None if is_small(headers) and is_small(payments) else measure_fan_out(lines, payments, "order_id")
     if only is not None:
-        orders, items = only, keep_matching(items, only, "order_id")
-    headers = lookup_date(lookup_customer(order_headers(orders), silver["customers"]), silver["dates"])
-    lines = lookup_product(order_lines(items), silver["products"])
-    return pick(join_children(headers, lines, order_payments(payments), "order_id", grid), *FACT_COLUMNS)
+        headers, lines, payments = map(only.keep, (headers, lines, payments))
+
+    small = {name for name in _LOOKUPS if is_small(silver[name])}
+    headers = _look_up(headers, silver, {"customers", "dates"} - small)
+    lines = _look_up(lines, silver, {"products"} - small)
+    rows = join_children(headers, lines, payments, "order_id", grid)
+    by_month = rows.withColumn("_month", month_number("order_date")).hint("rebalance", "_month")
+    return pick(_look_up(by_month, silver, small), *FACT_COLUMNS)
+
+
+def _look_up(rows: DataFrame, silver: Silver, dimensions: set[str]) -> DataFrame:
+    for name in sorted(dimensions):
+        rows = _LOOKUPS[name](rows, silver[name])
+    return rows

@@ -14,7 +14,7 @@ from cartlake.config import DEFAULT_CONFIG, Config, Kind
 from cartlake.functions.money import cents, line_total, total_money
 from cartlake.operators.cleaning import UNKNOWN_ID
 from cartlake.operators.dedup import dedup_by_key
-from cartlake.operators.joins import keep_matching
+from cartlake.operators.keys import find_matching
 from cartlake.plans.upserts import silver_upsert, upserted_table
 from cartlake.reports.grains import with_category
 from cartlake.sources.tables import Table
@@ -70,7 +70,7 @@ def maintain_window_totals(items: DataFrame, products: DataFrame, output: str, w
         delivered = batch.where(F.isnotnull("order_item_id")).fillna(0)
         fresh = dedup_by_key(delivered.select("order_item_id", "drop_date", "product_id", "quantity", "price"), "order_item_id")
         if counted.exists:
-            resent = keep_matching(counted.read().select("order_item_id"), delivered, "order_item_id")
+            resent = find_matching(counted.read().select("order_item_id"), delivered, "order_item_id")
             fresh = fresh.join(resent, "order_item_id", "left_anti")
         staged = counted.stage(fresh)
         weekly = (

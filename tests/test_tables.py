@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators import merge
+from cartlake.operators import keys, merge
 from cartlake.sources.scratch import materialize, scratch_folder
 from cartlake.sources.tables import Table, read_layer_table
 from tests.helpers import failing_publish, frame, values
@@ -85,7 +85,7 @@ def test_a_layer_also_reads_plain_parquet_but_no_unpublished_write(spark, tmp_pa
 
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_a_merge_replaces_all_rows_of_a_key_and_leaves_other_partitions(spark, table, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", broadcast_limit)
     untouched = table.folders(["none", "b", "c"])
     delta = [(1, "b", 7), (1, "b", 8), (1, "b", 9), (5, "c", 1)]
     for _ in range(2):
@@ -101,7 +101,7 @@ def test_new_keys_rewrite_nothing(spark, table):
 
 
 def test_a_stopped_merge_loses_nothing_and_can_be_repeated(spark, table):
-    rows, scope = frame(spark, SCHEMA, (2, "b", 0)), frame(spark, "k int", (1,), (2,))
+    rows, scope = frame(spark, SCHEMA, (2, "b", 0)), keys.KeySet.of(frame(spark, "k int", (1,), (2,)), "k")
     with failing_publish("t"), pytest.raises(OSError):
         merge.merge_by_key(table, rows, "k", scope=scope)
     assert values(reopened(table).read()) == STORED
