@@ -50,11 +50,15 @@ def repair_line_total(billed: Column, quantity: Column, price: Column) -> Column
 
 
 def prorate(amount: Column, part: Column, whole: Column) -> Column:
-    """``amount * part / whole`` on integers, exact, with halves rounded away from zero.
+    """``amount * part / whole`` on 64-bit integers, exact, with halves rounded away from zero.
 
-    ``part`` is at least 0 and ``whole`` is positive.
+    ``part`` is at least 0 and ``whole`` is positive. Decimals are used only where 64 bits overflow.
     """
-    whole = whole.cast(_WHOLE)
-    doubled = F.abs(amount).cast(_WHOLE) * part.cast(_WHOLE) * 2
-    magnitude = F.call_function("div", doubled + whole, whole * 2)
-    return F.when(amount < 0, -magnitude).otherwise(magnitude)
+
+    def rounded(size: Column, part: Column, whole: Column) -> Column:
+        return F.call_function("div", size * part * 2 + whole, whole * 2)
+
+    operands = (F.abs(amount), part, whole)
+    fits = F.greatest(*operands) < 2**31
+    magnitude = F.when(fits, rounded(*operands)).otherwise(rounded(*[operand.cast(_WHOLE) for operand in operands]))
+    return magnitude * F.when(amount < 0, -1).otherwise(1)

@@ -1,8 +1,9 @@
-"""Product suggestions from an item-to-item neighbour model.
+"""Product suggestions from association rules over purchase histories.
 
-Two products are related when customers first bought them close to each other in their purchase
-history. Every purchase is linked to the few that follow it, so the work is linear in the purchases
-even for a reseller who has bought the whole catalogue.
+A history lists a customer's products in the order of their first purchase. The rule "a suggests b"
+holds when b stands near a in enough histories; its confidence is b's share of all that stands near
+a. Learning is linear in the purchases, even for a reseller who has bought the whole catalogue. A
+product's confidences add up to at most 1, so the least confidence also bounds its number of rules.
 """
 
 from __future__ import annotations
@@ -17,81 +18,95 @@ from cartlake.operators.ordered import sum_before
 from cartlake.reports.grains import known
 from cartlake.sources.scratch import materialize
 
-_CONTEXT = 6
-_NEIGHBOURS = 20
-_STRETCH = 4096
-# Scores are summed as integers, so that row order cannot change a ranking.
+# Long histories and long lists are worked on in blocks of this length, each by any task.
+BLOCK_LENGTH = 4096
+# Confidences are summed as integers, so that row order cannot change a ranking.
 _UNIT = 10**9
 
 
 def recommend(
     orders: DataFrame, items: DataFrame, cutoff: dt.date, picks: int = 10, best_sellers: int = 20
 ) -> DataFrame:
-    """For each buyer up to ``cutoff``, the ``picks`` best products that they have not bought.
+    """For each buyer up to ``cutoff``, the ``picks`` best of all products that they have not bought.
 
     The ``best_sellers`` with the most buyers need no suggesting and are left out. A product's score
-    is what the buyer's own products pass on to it as their neighbour. Popularity breaks ties, and
-    fills the list when the neighbours run out.
+    sums the confidence of the rules that lead to it from the buyer's own products. Popularity
+    breaks ties, also among the products that no rule suggests.
     """
-    buyers = known(orders, "order_id", "customer_id").where(F.col("order_date") <= cutoff)
-    lines = known(items, "product_id").where(F.col("quantity") > 0).select("order_id", "product_id")
-    purchases = materialize(
-        balanced_join(lines, buyers, "order_id").groupBy("customer_id", "product_id").agg(F.min("order_date").alias("day"))
+    purchases = materialize(_first_purchases(orders, items, cutoff))
+    ranked = sum_before(purchases.groupBy("product_id").count(), [], [F.desc("count"), "product_id"], ahead=F.lit(1))
+    # From here on, an item is a candidate's place by popularity. Best sellers have none.
+    candidates = ranked.select("product_id", (F.col("ahead") - best_sellers).alias("item")).where("item >= 0")
+    histories = materialize(balanced_join(purchases, candidates, "product_id", "left").drop("product_id"))
+    owned = histories.where(F.isnotnull("item"))
+
+    suggested = balanced_join(owned, learn_rules(owned), "item").select(
+        "customer_id", F.col("suggests").alias("item"), F.ceil(F.col("confidence") * _UNIT).alias("weight")
     )
-    popularity = purchases.groupBy("product_id").count()
-    ranked = sum_before(popularity, [], [F.desc("count"), "product_id"], ahead=F.lit(1))
-    candidates = materialize(ranked.select("product_id", (F.col("ahead") - best_sellers).alias("place")).where("place >= 0"))
-    histories = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"))
-
-    own = balanced_join(purchases, candidates.select("product_id"), "product_id")
-    related = balanced_join(purchases, _neighbours(balanced_join(own, histories, "customer_id")), "product_id")
-    proposals = stack(
-        [
-            related.select("customer_id", F.col("neighbour").alias("product_id"), "weight"),
-            _popular(histories, candidates, picks),
-            purchases.select("customer_id", "product_id", F.lit(1).alias("owned")),
-        ]
+    scored = (
+        stack([suggested, _most_popular(histories, picks), owned.withColumn("owned", F.lit(1))])
+        .groupBy("customer_id", "item")
+        .agg(F.sum("weight").alias("weight"), F.count("owned").alias("owned"))
+        .where(F.col("owned") == 0)
     )
-    scored = proposals.groupBy("customer_id", "product_id").agg(F.sum("weight").alias("weight"), F.count("owned").alias("owned"))
-    return _heaviest(scored.where(F.col("owned") == 0), "customer_id", "product_id", picks).select(
-        "customer_id", F.col("rank").alias("pick_rank"), "product_id", (F.col("weight") / _UNIT).alias("score")
+    # Spark cuts every task's rows to the best of each customer before it shuffles them.
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("weight"), "item"))
+    best = scored.withColumn("pick_rank", rank).where(F.col("pick_rank") <= picks)
+    return balanced_join(best, candidates, "item").select(
+        "customer_id", "pick_rank", "product_id", (F.col("weight") / _UNIT).alias("score")
     )
 
 
-def _heaviest(rows: DataFrame, group: str, tie_breaker: str, count: int) -> DataFrame:
-    """The top rows of each group by ``weight``; Spark cuts every task's rows before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("weight"), tie_breaker))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
-
+def learn_rules(histories: DataFrame, window: int = 6, min_support: int = 2, min_confidence: float = 0.01) -> DataFrame:
+    """Every rule ``item`` ``suggests``, with its ``confidence``, that reaches both minimums.
 
-def _neighbours(purchases: DataFrame) -> DataFrame:
-    """Each product's strongest neighbours, weighted by their share of its links."""
-    strand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("bought") / _STRETCH))
-    history = Window.partitionBy("customer_id", strand).orderBy("day", F.xxhash64("customer_id", "product_id"))
-    following = F.array(*[F.lead("product_id", step).over(history) for step in range(1, _CONTEXT + 1)])
+    ``histories`` has distinct ``customer_id`` and ``item``, with the ``day`` of purchase. Two items
+    stand near each other when they are at most ``window`` steps apart.
+    """
 
     def link(source: str, target: str) -> Column:
-        return F.struct(F.col(source).alias("product_id"), F.col(target).alias("neighbour"))
+        return F.struct(F.col(source).alias("item"), F.col(target).alias("suggests"))
+
+    both_ways = F.inline(F.array(link("item", "earlier"), link("earlier", "item")))
+    links = materialize(_near_pairs(histories, window).select(both_ways).groupBy("item", "suggests").count())
+    totals = links.groupBy("item").agg(F.sum("count").alias("total"))
+    return (
+        balanced_join(links.where(F.col("count") >= min_support), totals, "item")
+        .select("item", "suggests", (F.col("count") / F.col("total")).alias("confidence"))
+        .where(F.col("confidence") >= min_confidence)
+    )
+
 
-    links = materialize(
-        purchases.withColumn("following", following)
-        .select("product_id", F.explode("following").alias("next"))
+def _first_purchases(orders: DataFrame, items: DataFrame, cutoff: dt.date) -> DataFrame:
+    buyers = known(orders, "order_id", "customer_id").where(F.col("order_date") <= cutoff)
+    lines = known(items, "product_id").where(F.col("quantity") > 0).select("order_id", "product_id")
+    bought = balanced_join(lines, buyers, "order_id")
+    return bought.groupBy("customer_id", "product_id").agg(F.min("order_date").alias("day"))
+
+
+def _near_pairs(histories: DataFrame, window: int) -> DataFrame:
+    """Each ``item`` with the ``earlier`` ones in its window. Blocks overlap, so that none is lost."""
+    length = max(BLOCK_LENGTH, window)
+    in_time = ["day", F.xxhash64("customer_id", "item"), "item"]
+    placed = sum_before(histories, ["customer_id"], in_time, position=F.lit(1))
+    home, reached = F.floor(F.col("position") / length), F.floor((F.col("position") + window) / length)
+    block = Window.partitionBy("customer_id", "block").orderBy("position")
+    return (
+        placed.withColumn("block", F.explode(F.sequence(home, reached)))
+        .withColumn("earlier", F.array(*[F.lag("item", steps).over(block) for steps in range(1, window + 1)]))
+        .where(F.col("block") == home)
+        .select("item", F.explode("earlier").alias("earlier"))
         .dropna()
-        .select(F.inline(F.array(link("product_id", "next"), link("next", "product_id"))))
-        .groupBy("product_id", "neighbour")
-        .agg(F.count("*").alias("weight"))
     )
-    totals = links.groupBy("product_id").agg(F.sum("weight").alias("total"))
-    strongest = _heaviest(links, "product_id", "neighbour", _NEIGHBOURS).join(totals, "product_id")
-    return strongest.select("product_id", "neighbour", F.ceil(F.col("weight") / F.col("total") * _UNIT).alias("weight"))
 
 
-def _popular(histories: DataFrame, candidates: DataFrame, picks: int) -> DataFrame:
-    """So many of the most popular candidates that ``picks`` remain whatever the buyer owns."""
-    last, start = F.col("bought") + picks - 1, F.col("start")
-    places = (
-        histories.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_STRETCH))))
-        .select("customer_id", F.explode(F.sequence(start, F.least(start + _STRETCH - 1, last))).alias("place"))
-    )
-    nudge = F.floor(_UNIT / 10_000 / (F.col("place") + 1))
-    return balanced_join(places, candidates, "place").select("customer_id", "product_id", nudge.alias("weight"))
+def _most_popular(histories: DataFrame, picks: int) -> DataFrame:
+    """So many of the most popular items that ``picks`` remain whatever the buyer owns.
+
+    A less popular one can only be among the picks if a rule suggests it.
+    """
+    lists = histories.groupBy("customer_id").agg((F.count("item") + picks - 1).alias("last"))
+    start = F.col("start")
+    items = F.explode(F.sequence(start, F.least(start + BLOCK_LENGTH - 1, "last")))
+    blocks = lists.withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(BLOCK_LENGTH))))
+    return blocks.hint("rebalance").select("customer_id", items.alias("item"), F.lit(0).alias("weight"))

@@ -22,9 +22,11 @@ def buyer_summaries(orders: DataFrame, items: DataFrame, products: DataFrame, pr
     buyers = known(dated(orders), "customer_id").select(
         "order_id", "customer_id", month_text("order_date").alias("order_month")
     )
-    lines = balanced_join(with_category(items.select("order_id", "product_id"), products), buyers, "order_id")
-    return lines.groupBy("order_month", "category").agg(
-        F.count("*").alias("line_count"), F.hll_sketch_agg("customer_id", precision).alias("sketch")
+    lines = with_category(items.select("order_id", "product_id"), products).groupBy("order_id", "category").count()
+    return (
+        balanced_join(lines, buyers, "order_id")
+        .groupBy("order_month", "category")
+        .agg(F.sum("count").alias("line_count"), F.hll_sketch_agg("customer_id", precision).alias("sketch"))
     )
 
 

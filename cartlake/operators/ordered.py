@@ -9,25 +9,32 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import balanced_join
 from cartlake.operators.skew import hot_groups
 from cartlake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
+Values = Mapping[str, Column]
 Aggregate = Callable[[Column], Column]
 Combine = Callable[[Column, Column], Column]
 
+_SLICE = ("_group", "_slice")
+
 
 def sum_before(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
     """Add the sum of each value over the earlier rows of the group, 0 for its first row.
 
     ``order`` must tell all rows of a group apart. Without ``keys`` the table is one group.
     """
-    summed = _before(rows, keys, order, values, F.sum, lambda a, b: F.coalesce(a + b, a, b))
-    return summed.fillna(dict.fromkeys(values, 0))
+    return group_sums(rows, keys, order, before=values, overall={})
+
+
+def group_sums(rows: DataFrame, keys: Sequence[str], order: Order, *, before: Values, overall: Values) -> DataFrame:
+    """:func:`sum_before` for the values ``before``, and the whole group's sum of those ``overall``."""
+    summed = _running(rows, keys, order, before, overall, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    return summed.fillna(dict.fromkeys([*before, *overall], 0))
 
 
 def max_before(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
@@ -35,7 +42,7 @@ def max_before(rows: DataFrame, keys: Sequence[str], order: Order, **values: Col
 
     For a struct of the ascending order columns, that is the previous row.
     """
-    return _before(rows, keys, order, values, F.max, F.greatest)
+    return _running(rows, keys, order, values, {}, F.max, F.greatest)
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
@@ -44,45 +51,42 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     Equal values are counted before they are ordered. Neither keys nor values may be null.
     """
     histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_equal")))
-    sizes = histogram.groupBy(*keys).agg(F.sum("_equal").alias("row_count"))
-    ranked = balanced_join(sum_before(histogram, keys, [value], _below=F.col("_equal")), sizes, keys)
-    reached = (F.col("_below") + F.col("_equal")) * 100
+    equal = F.col("_equal")
+    ranked = group_sums(histogram, keys, [value], before={"_below": equal}, overall={"row_count": equal})
+    reached = (F.col("_below") + equal) * 100
     return ranked.groupBy(*keys, "row_count").agg(
         *[F.min(F.when(reached >= F.col("row_count") * p, F.col(value))).alias(f"p{p}") for p in percents]
     )
 
 
-def _earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _before(
+def _running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    values: Mapping[str, Column],
+    before: Values,
+    overall: Values,
     aggregate: Aggregate,
     combine: Combine,
 ) -> DataFrame:
+    values = {**before, **overall}
+
+    def over(name: str, value: Column, within: Sequence[str], sorted_by: Order) -> Column:
+        last = -1 if name in before else Window.unboundedFollowing
+        frame = Window.partitionBy(*within).orderBy(*sorted_by).rowsBetween(Window.unboundedPreceding, last)
+        return aggregate(value).over(frame)
+
     def whole(groups: DataFrame) -> DataFrame:
-        window = _earlier_rows(keys, order)
-        return groups.withColumns({name: aggregate(value).over(window) for name, value in values.items()})
+        return groups.withColumns({name: over(name, value, keys, order) for name, value in values.items()})
 
     def sliced(groups: DataFrame) -> DataFrame:
         # Writing the slices fixes their bounds, also when an executor is lost and tasks run again.
-        ranged = groups.repartitionByRange("_group", *order).withColumn("_slice", F.spark_partition_id())
-        slices = materialize(ranged)
-        totals = slices.groupBy("_group", "_slice").agg(*[aggregate(v).alias(n) for n, v in values.items()])
-        earlier_slices = _earlier_rows(["_group"], ["_slice"])
-        carried = [aggregate(F.col(name)).over(earlier_slices).alias(f"_carried{name}") for name in values]
+        slices = materialize(groups.repartitionByRange("_group", *order).withColumn("_slice", F.spark_partition_id()))
+        totals = slices.groupBy(*_SLICE).agg(*[aggregate(value).alias(name) for name, value in values.items()])
+        carried = {name: over(name, F.col(name), ["_group"], ["_slice"]) for name in values}
         # Slices are consecutive, so this has at most one row per partition plus one per hot group.
-        carry = F.broadcast(totals.select("_group", "_slice", *carried))
-        window = _earlier_rows(["_group", "_slice"], order)
-        results = [
-            combine(aggregate(value).over(window), F.col(f"_carried{name}")).alias(name)
-            for name, value in values.items()
-        ]
-        return slices.join(carry, ["_group", "_slice"]).select(*rows.columns, *results)
+        carry = F.broadcast(totals.withColumns(carried))
+        results = {name: combine(over(name, value, _SLICE, order), F.col(name)) for name, value in before.items()}
+        return slices.join(carry, list(_SLICE)).withColumns(results).select(*rows.columns, *values)
 
     if not keys:
         return sliced(rows.withColumn("_group", F.lit(0)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.dates import month_from_number, month_number
 from cartlake.functions.money import cents, money, prorate, total_money
 from cartlake.operators.joins import stack
-from cartlake.operators.ordered import max_before, sum_before
+from cartlake.operators.ordered import group_sums, max_before
 from cartlake.reports.grains import dated, items_per_order, known, payments_per_order
 
 # Age buckets of open orders, each with the age in days at which it begins.
@@ -52,18 +52,15 @@ def allocate_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
     """
     lines = known(items, "order_id").where(F.col("item_total") > 0)
     lines = lines.select("order_id", "order_item_id", "product_id", cents("item_total").alias("value"))
-    amounts = stack([lines, payments.select("order_id", cents("payment_amount").alias("paid"))])
-    totals = amounts.groupBy("order_id").agg(F.sum("value").alias("whole"), F.sum("paid").alias("paid"))
-    # An order's totals have no item id and sort first, so the running sums carry them to its items.
-    running = sum_before(
-        stack([lines, totals]),
+    receipts = payments.select("order_id", "payment_id", cents("payment_amount").alias("received"))
+    running = group_sums(
+        stack([lines, receipts]),
         ["order_id"],
-        ["order_item_id"],
-        before=F.col("value"),
-        order_value=F.col("whole"),
-        order_paid=F.col("paid"),
+        ["order_item_id", "payment_id"],
+        before={"before": F.col("value")},
+        overall={"whole": F.col("value"), "paid": F.col("received")},
     )
-    paid, before, whole = F.col("order_paid"), F.col("before"), F.col("order_value")
+    paid, before, whole = F.col("paid"), F.col("before"), F.col("whole")
     share = prorate(paid, before + F.col("value"), whole) - prorate(paid, before, whole)
     return running.where(F.isnotnull("order_item_id")).select(
         "order_item_id",

@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import date_literal
 from cartlake.functions.money import cents, money
+from cartlake.operators.as_of import join_as_of
 from cartlake.operators.baskets import Baskets
 from cartlake.operators.joins import balanced_join, keep_matching
-from cartlake.operators.ordered import sum_before
+from cartlake.operators.ordered import group_sums, sum_before
 from cartlake.reports.grains import dated, known
 from cartlake.session import shuffle_partitions
 from cartlake.sources.scratch import local_frame, materialize, materialize_counted
 
-# Length of the calendar blocks in which a sale looks for its price.
-_PRICE_BLOCK_DAYS = 64
-
 
 def top_by_category(orders: DataFrame, items: DataFrame, products: DataFrame, places: int = 10) -> DataFrame:
     """The best sellers of each category and quarter, with their rank in the quarter before."""
@@ -51,14 +48,20 @@ def abc_classes(items: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     """Rank all products by revenue and class each by the share that those ahead of it hold."""
     revenue = F.col("cents")
     sales = known(items, "product_id").groupBy("product_id").agg(F.sum(cents("item_total")).alias("cents"))
-    ranked = sum_before(sales.where(revenue > 0), [], [revenue.desc(), "product_id"], ahead=F.lit(1), held=revenue)
+    ranked = group_sums(
+        sales.where(revenue > 0),
+        [],
+        [revenue.desc(), "product_id"],
+        before={"ahead": F.lit(1), "held": revenue},
+        overall={"total": revenue},
+    )
     held, total = F.col("held"), F.col("total")
     abc_class = (
         F.when(money(held) * 100 < money(total) * a_percent, "A")
         .when(money(held) * 100 < money(total) * b_percent, "B")
         .otherwise("C")
     )
-    return ranked.withColumn("total", ranked.agg(F.sum(revenue)).scalar()).select(
+    return ranked.select(
         "product_id",
         money(revenue).alias("revenue"),
         (F.col("ahead") + 1).alias("revenue_rank"),
@@ -68,41 +71,24 @@ def abc_classes(items: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 
 
 def list_price_as_of(orders: DataFrame, items: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """Each sold item beside the list price in force on its order date, and the discount given.
-
-    A price is valid until the product's next one. It is filed under each calendar block that it
-    reaches into, so the as-of join is an equi-join in which a sale meets only one block's prices.
-    """
-
-    def block(day: Column | str) -> Column:
-        return F.floor(F.unix_date(day) / _PRICE_BLOCK_DAYS)
-
-    listed = raw_products.dropna(subset=["product_id", "price"])
-    # No price starts after this day, so any later sale can look in its block.
-    horizon = date_literal(listed.agg(F.max("drop_date")).first()[0])
-    prices = (
-        listed.groupBy("product_id", F.col("drop_date").alias("list_price_date"))
-        .agg(F.min("price").alias("list_price"))
-        .withColumn("next_date", F.lead("list_price_date").over(Window.partitionBy("product_id").orderBy("list_price_date")))
-        .withColumn("block", F.explode(F.sequence(block("list_price_date"), block(F.coalesce("next_date", horizon)))))
-        .withColumnRenamed("product_id", "listed_id")
-    )
-    day = F.col("order_date")
-    in_force = [
-        F.col("product_id") == F.col("listed_id"),
-        block(F.least(day, horizon)) == F.col("block"),
-        day >= F.col("list_price_date"),
-        F.isnull("next_date") | (day < F.col("next_date")),
-    ]
+    """Each sold item beside the list price in force on its order date, and the discount given."""
+    sold = balanced_join(items, orders.select("order_id", "order_date"), "order_id")
     discount = F.col("quantity") * (cents("list_price") - cents("price"))
     return (
-        balanced_join(items, orders.select("order_id", "order_date"), "order_id")
-        .join(prices, in_force, "left")
+        join_as_of(sold, list_prices(raw_products), "product_id", "order_date", "list_price_date")
         .select("order_item_id", "product_id", "order_date", "quantity", "price", "list_price", "list_price_date")
         .withColumn("discount_amount", money(discount))
     )
 
 
+def list_prices(raw_products: DataFrame) -> DataFrame:
+    """Each product's ``list_price`` in every drop that gives one; the smallest, if it gives several."""
+    listed = raw_products.dropna(subset=["product_id", "price"])
+    return listed.groupBy("product_id", F.col("drop_date").alias("list_price_date")).agg(
+        F.min("price").alias("list_price")
+    )
+
+
 def basket_members(items: DataFrame) -> DataFrame:
     """The distinct known products (``item``) that each known order (``basket``) really bought."""
     bought = known(items, "order_id", "product_id").where(F.col("quantity") > 0)
