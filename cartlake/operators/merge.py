@@ -52,7 +52,7 @@ def merge_by_key(
     return added.row_count
 
 
-def change_feed(before: DataFrame, after: DataFrame, key: str, ignoring: Collection[str] = ()) -> DataFrame:
+def change_feed(before: DataFrame, after: DataFrame, *keys: str, ignoring: Collection[str] = ()) -> DataFrame:
     """The keys whose rows differ, with ``change_type``, ``rows_before`` and ``rows_after``.
 
     Rows are compared by value, apart from the columns ``ignoring``, and nulls equal each other.
@@ -62,7 +62,7 @@ def change_feed(before: DataFrame, after: DataFrame, key: str, ignoring: Collect
     per_key = (
         sides.groupBy(*compared)
         .agg(F.count("_before").alias("_before"), F.count("_after").alias("_after"))
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(
             F.sum("_before").alias("rows_before"),
             F.sum("_after").alias("rows_after"),
@@ -72,7 +72,7 @@ def change_feed(before: DataFrame, after: DataFrame, key: str, ignoring: Collect
     change_type = (
         F.when(F.col("rows_before") == 0, "insert").when(F.col("rows_after") == 0, "delete").otherwise("update")
     )
-    return per_key.where("differs").select(key, change_type.alias("change_type"), "rows_before", "rows_after")
+    return per_key.where("differs").select(*keys, change_type.alias("change_type"), "rows_before", "rows_after")
 
 
 def restate(table: Table, scope: KeySet, fresh: DataFrame, ignoring: Collection[str] = ()) -> DataFrame:
@@ -83,7 +83,7 @@ def restate(table: Table, scope: KeySet, fresh: DataFrame, ignoring: Collection[
     """
     (key,) = scope.rows.columns
     held = table.partitions_of(scope.keep(table.read()))
-    feed, changes = materialize_counted(change_feed(scope.keep(table.read(held)), fresh, key, ignoring))
+    feed, changes = materialize_counted(change_feed(scope.keep(table.read(held)), fresh, key, ignoring=ignoring))
     if changes:
         changed = KeySet(feed.select(key), changes)
         merge_by_key(table, changed.keep(fresh), key, scope=changed)

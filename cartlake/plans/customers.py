@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.config import DEFAULT_CONFIG, Config, Kind
+from cartlake.operators.as_of import join_as_of
 from cartlake.operators.cleaning import UNKNOWN_TEXT
 from cartlake.operators.joins import drop_matching, keep_matching, stack
 from cartlake.operators.merge import merge_by_key
@@ -56,6 +57,11 @@ def merge_history(table: Table, bronze: DataFrame, config: Config = DEFAULT_CONF
     merge_by_key(table, versions, "customer_id", "version_no", notes=notes)
 
 
+def with_customer_as_of(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Add to each order its customer's version of the order date, or nulls if there was none yet."""
+    return join_as_of(orders, history.drop("valid_to"), "customer_id", "order_date", "valid_from")
+
+
 def merge_with_inferred_members(table: Table, customers: DataFrame, orders: DataFrame) -> None:
     """Upsert silver customers, and add a placeholder for each buyer who has not been delivered.
 

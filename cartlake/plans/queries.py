@@ -20,7 +20,7 @@ from cartlake.config import DEFAULT_CONFIG, Config, Kind
 from cartlake.functions.money import cents, money
 from cartlake.functions.parsing import parse_date
 from cartlake.operators.calendars import calendar_covering
-from cartlake.operators.cleaning import stamp_lineage
+from cartlake.operators.cleaning import LINEAGE, stamp_lineage
 from cartlake.operators.joins import stack
 from cartlake.plans import customers, export, fact_loads, gold, silver, upserts
 from cartlake.plans.bronze import bronze_schema, read_stacked, run_bronze
@@ -145,6 +145,13 @@ def customer_history(spark: SparkSession, folder: str, first_run: dt.date = MID_
     return table.read()
 
 
+def orders_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order with the name and email that its customer had on the order date, not today's."""
+    shop, history = Shop(spark, folder), customers.history_table(spark, scratch_folder(spark, "gold"))
+    customers.merge_history(history, shop.raw("customers"))
+    return customers.with_customer_as_of(shop.silver("orders").drop(*LINEAGE.names), history.read())
+
+
 def dim_customers_inferred_members(spark: SparkSession, folder: str, first_run: dt.date = MID_YEAR) -> DataFrame:
     """Customers, with placeholders for buyers who were not delivered in time, after two runs."""
     table = Table(spark, scratch_folder(spark, "dim_customers"))

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.config import DEFAULT_CONFIG
 from cartlake.operators.checks import check_report
 from cartlake.operators.joins import stack
+from cartlake.plans import fact_loads, star
+from cartlake.plans.queries import QUARTER_ENDS
 from cartlake.plans.silver import RULES
-from cartlake.quality import arrivals, landing, profiles, quarantine, reconciliation
-from cartlake.shop import FACTS, Shop
+from cartlake.quality import arrivals, corrections, dates, landing, profiles, quarantine, reconciliation
+from cartlake.shop import FACTS, SILVER, Shop
 from cartlake.sources.scratch import scratch_folder
 
+# The column of each table that holds a date as text.
+DATE_COLUMNS = {"customers": "join_date", "dates": "date", "orders": "order_date", "payments": "payment_date"}
+
 
 def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Store orders without a customer or with a negative total apart; both sides, with the reason."""
@@ -97,9 +105,10 @@ def drop_volume_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """How late orders and payments first arrive, as a guide to the lookback."""
-    shop = Shop(spark, folder)
-    dated = {"orders": "order_date", "payments": "payment_date"}
-    return stack(arrivals.arrival_delays(shop.raw(name), name, RULES[name].key, day) for name, day in dated.items())
+    tables = Shop(spark, folder).raw_tables("orders", "payments")
+    return stack(
+        arrivals.arrival_delays(rows, name, RULES[name].key, DATE_COLUMNS[name]) for name, rows in tables.items()
+    )
 
 
 def high_water_loss_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +116,52 @@ def high_water_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     return arrivals.high_water_losses(Shop(spark, folder).raw("orders"))
 
 
+def parent_wait_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long rows wait for the order, product or customer that they refer to."""
+    return reconciliation.parent_waits(Shop(spark, folder).raw_tables())
+
+
+def repeated_drop_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each fact drop is new, showing the drops that came twice."""
+    tables = Shop(spark, folder).raw_tables(*FACTS)
+    return stack(corrections.repeats_per_drop(rows, name) for name, rows in tables.items())
+
+
+def correction_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fact columns later drops correct, how often and how late."""
+    tables = Shop(spark, folder).raw_tables(*FACTS)
+    return stack(corrections.corrections_per_column(SILVER[name], rows) for name, rows in tables.items())
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How late orders and corrections changed each month's figures after it had been reported."""
+    return corrections.revenue_restatements(SILVER["orders"], Shop(spark, folder).raw("orders"))
+
+
+def date_repair_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The date texts that silver nulls, with the date that each probably means."""
+    shop = Shop(spark, folder)
+    return stack(dates.unreadable_dates(shop.raw(name), name, column) for name, column in DATE_COLUMNS.items())
+
+
+def calendar_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The days that the delivered calendar lacks or gets wrong, with the orders this affects."""
+    shop = Shop(spark, folder)
+    return dates.audit_calendar(shop.silver("dates"), shop.silver("orders"))
+
+
+def fact_drift_report(spark: SparkSession, folder: str, earlier_runs: Sequence[dt.date] = QUARTER_ENDS) -> DataFrame:
+    """Per month, the orders that the incrementally loaded fact table lacks, or holds out of date.
+
+    A warehouse's own fact table is examined. For a folder of raw tables, the loads are replayed.
+    """
+    shop = Shop(spark, folder)
+    table = fact_loads.fact_table(spark, f"{folder}/gold")
+    if not table.exists:
+        table = shop.replayed_facts([*earlier_runs, None])
+    return reconciliation.fact_drift(table.read(), star.fact_orders(shop.silver_tables()))
+
+
 def _both_sides(spark: SparkSession, folder: str, name: str) -> DataFrame:
     clean, dirty = quarantine.store_split(Shop(spark, folder).raw(name), name, scratch_folder(spark, "quarantine"))
     return stack([clean.withColumn("is_dirty", F.lit(False)), dirty.withColumn("is_dirty", F.lit(True))])

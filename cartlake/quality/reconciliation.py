@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.dates import month_start
 from cartlake.functions.money import cents, line_total, total_money
-from cartlake.operators.cleaning import UNKNOWN_ID
+from cartlake.operators.cleaning import LINEAGE, UNKNOWN_ID
 from cartlake.operators.joins import stack
+from cartlake.operators.merge import change_feed
 from cartlake.plans.silver import AMOUNTS
 
 
@@ -36,6 +38,31 @@ def referential_integrity(silver: Mapping[str, DataFrame]) -> DataFrame:
     return stack(_integrity(silver[link.child], silver[link.parent], link) for link in LINKS)
 
 
+def parent_waits(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Per join on an id: how long after an id is first referred to its own row is delivered.
+
+    Until then a load finds no match, so this tells how long it has to keep looking.
+    """
+    return stack(_waits(raw[link.child], raw[link.parent], link) for link in LINKS if link.parent != "dates")
+
+
+def fact_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The months in which a stored ``fact_orders`` differs from a full build, and so needs a backfill.
+
+    An order that has changed its month is ``surplus`` in the old one and ``missing`` in the new one.
+    """
+    sides = [rows.withColumn("month_start", month_start("order_date")) for rows in (stored, rebuilt)]
+    kinds = {"missing_orders": "insert", "stale_orders": "update", "surplus_orders": "delete"}
+    return (
+        change_feed(*sides, "month_start", "order_id", ignoring=LINEAGE.names)
+        .groupBy("month_start")
+        .agg(
+            *[F.count_if(F.col("change_type") == change).alias(name) for name, change in kinds.items()],
+            F.sum(F.col("rows_after") - F.col("rows_before")).alias("rows_short"),
+        )
+    )
+
+
 def reconcile_layers(raw: Mapping[str, DataFrame], silver: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and money of each fact table in bronze, in silver and in ``fact_orders``.
 
@@ -98,3 +125,26 @@ def _integrity(children: DataFrame, parents: DataFrame, link: Link) -> DataFrame
         F.count_if(orphaned).alias("orphan_keys"),
         _total(F.when(~missing & (F.col("children") == 0), F.col("parents"))).alias("unused_parents"),
     )
+
+
+def _waits(children: DataFrame, parents: DataFrame, link: Link) -> DataFrame:
+    sightings = stack(
+        [
+            children.select(F.col(link.column).alias("key"), F.col("drop_date").alias("named")),
+            parents.select(F.col(link.key).alias("key"), F.col("drop_date").alias("delivered")),
+        ]
+    )
+    firsts = sightings.where(F.isnotnull("key")).groupBy("key")
+    firsts = firsts.agg(F.min("named").alias("named"), F.min("delivered").alias("delivered"))
+    wait = F.datediff("delivered", "named")
+    return firsts.where(F.isnotnull("named")).agg(
+        F.lit(link.child).alias("child_table"),
+        F.lit(link.parent).alias("parent_table"),
+        F.count("*").alias("named_keys"),
+        F.count_if(wait <= 0).alias("in_time"),
+        F.count_if(wait.between(1, 7)).alias("within_week"),
+        F.count_if(wait.between(8, 30)).alias("within_month"),
+        F.count_if(wait > 30).alias("later"),
+        F.count_if(wait.isNull()).alias("never"),
+        F.max(F.when(wait > 0, wait)).alias("max_wait_days"),
+    )

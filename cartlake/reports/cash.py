@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import month_from_number, month_number
 from cartlake.functions.money import cents, money, prorate, total_money
-from cartlake.operators.joins import stack
+from cartlake.operators.joins import balanced_join, stack
 from cartlake.operators.ordered import group_sums, max_before
 from cartlake.reports.grains import dated, items_per_order, known, payments_per_order
 
@@ -45,30 +46,60 @@ def settle_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> D
 
 
 def allocate_payments(items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Spread each order's payments over its items of positive value, in proportion and to the cent.
+    """The items of positive value in known orders, each with its :func:`with_allocated_cash`."""
+    lines = known(items, "order_id").where(F.col("item_total") > 0)
+    allocated = with_allocated_cash(lines.select("order_item_id", "order_id", "product_id", "item_total"), payments)
+    return allocated.withColumn("item_total", money(cents("item_total")))
+
+
+def with_allocated_cash(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add ``allocated_amount``: each order's payments, spread over its items of positive value.
 
     An item gets the rounded share of everything up to it, less that of everything before it, so
-    rounding errors never add up.
+    the shares add up to the cent.
     """
-    lines = known(items, "order_id").where(F.col("item_total") > 0)
-    lines = lines.select("order_id", "order_item_id", "product_id", cents("item_total").alias("value"))
-    receipts = payments.select("order_id", "payment_id", cents("payment_amount").alias("received"))
+    value = F.greatest(cents("item_total"), F.lit(0))
     running = group_sums(
-        stack([lines, receipts]),
+        stack([items, payments.select("order_id", "payment_id", "payment_amount")]),
         ["order_id"],
         ["order_item_id", "payment_id"],
-        before={"before": F.col("value")},
-        overall={"whole": F.col("value"), "paid": F.col("received")},
+        before={"before": value},
+        overall={"whole": value, "paid": cents("payment_amount")},
+    )
+    paid, before, whole = F.col("paid"), F.col("before"), F.greatest("whole", F.lit(1))
+    share = prorate(paid, before + value, whole) - prorate(paid, before, whole)
+    return running.where(F.isnotnull("order_item_id")).select(*items.columns, money(share).alias("allocated_amount"))
+
+
+def order_line_facts(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per item of ``fact_orders``, with the keys of all dimensions and amounts that are safe to sum."""
+    lines = items.select("order_item_id", "order_id", "product_id", "quantity", "item_total")
+    lines = with_allocated_cash(lines, payments).withColumn("item_total", money(cents("item_total")))
+    return balanced_join(lines, orders.select("order_id", "order_date", "customer_id"), "order_id")
+
+
+def days_to_full_payment(orders: DataFrame, payments: DataFrame, day: dt.date) -> DataFrame:
+    """For each quarter's orders, the share that is paid in full within so many ``days``, as of ``day``.
+
+    This is the Kaplan-Meier estimate: an order that is ``still_open`` counts only for as long as it
+    could be watched, so young quarters do not look worse than old ones.
+    """
+    billed = known(orders, "order_id").where((F.col("order_date") <= day) & (F.col("total_amount") > 0))
+    received = payments.where(F.col("payment_date") <= day).groupBy("order_id", "payment_date")
+    so_far = F.sum(F.sum(cents("payment_amount"))).over(Window.partitionBy("order_id").orderBy("payment_date"))
+    outcomes = (
+        billed.join(received.agg(so_far.alias("paid")), "order_id", "left")
+        .groupBy("order_id", "order_date")
+        .agg(F.min(F.when(F.col("paid") >= cents("total_amount"), F.col("payment_date"))).alias("paid_on"))
     )
-    paid, before, whole = F.col("paid"), F.col("before"), F.col("whole")
-    share = prorate(paid, before + F.col("value"), whole) - prorate(paid, before, whole)
-    return running.where(F.isnotnull("order_item_id")).select(
-        "order_item_id",
-        "order_id",
-        "product_id",
-        money("value").alias("item_total"),
-        money(share).alias("allocated_amount"),
+    days = F.greatest(F.datediff(F.coalesce("paid_on", F.lit(day)), "order_date"), F.lit(0))
+    exits = outcomes.groupBy(F.trunc("order_date", "quarter").alias("quarter_start"), days.alias("days")).agg(
+        F.count("paid_on").alias("paid"), F.count_if(F.isnull("paid_on")).alias("still_open")
     )
+    quarter = Window.partitionBy("quarter_start")
+    waiting = F.sum(F.col("paid") + F.col("still_open")).over(quarter.orderBy(F.desc("days")))
+    unpaid_share = F.product(1 - F.col("paid") / F.col("waiting")).over(quarter.orderBy("days"))
+    return exits.withColumn("waiting", waiting).withColumn("paid_share", 1 - unpaid_share)
 
 
 def double_charges(payments: DataFrame, within_days: int = 3) -> DataFrame:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import cents, money
 from cartlake.operators.as_of import join_as_of
 from cartlake.operators.baskets import Baskets
-from cartlake.operators.joins import balanced_join, keep_matching
+from cartlake.operators.joins import balanced_join, keep_matching, stack
 from cartlake.operators.ordered import group_sums, sum_before
 from cartlake.reports.grains import dated, known
 from cartlake.session import shuffle_partitions
@@ -89,6 +89,34 @@ def list_prices(raw_products: DataFrame) -> DataFrame:
     )
 
 
+def price_change_effects(orders: DataFrame, items: DataFrame, raw_products: DataFrame, days: int = 28) -> DataFrame:
+    """Every change of a list price, with the units sold in the ``days`` before it and from it on.
+
+    Sales are summed per day first, so the calendar bounds the window of even the best seller.
+    """
+    previous = F.lag("list_price").over(Window.partitionBy("product_id").orderBy("list_price_date"))
+    prices = list_prices(raw_products).select(
+        "product_id", F.col("list_price_date").alias("day"), previous.alias("old_price"), "list_price"
+    )
+    order_days = dated(orders).select("order_id", F.col("order_date").alias("day"))
+    sold = balanced_join(items.where(F.col("quantity") > 0), order_days, "order_id")
+    sales = sold.groupBy("product_id", "day").agg(F.sum("quantity").alias("units"))
+    timeline = Window.partitionBy("product_id").orderBy(F.unix_date("day"))
+    return (
+        stack([sales, prices.where(F.col("old_price") != F.col("list_price"))])
+        .select(
+            "product_id",
+            F.col("day").alias("changed_on"),
+            "old_price",
+            F.col("list_price").alias("new_price"),
+            F.sum("units").over(timeline.rangeBetween(-days, -1)).alias("units_before"),
+            F.sum("units").over(timeline.rangeBetween(0, days - 1)).alias("units_after"),
+        )
+        .where(F.isnotnull("new_price"))
+        .fillna(0, ["units_before", "units_after"])
+    )
+
+
 def basket_members(items: DataFrame) -> DataFrame:
     """The distinct known products (``item``) that each known order (``basket``) really bought."""
     bought = known(items, "order_id", "product_id").where(F.col("quantity") > 0)

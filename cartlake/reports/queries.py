@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.functions.dates import month_text
 from cartlake.reports import cash, customers, products, revenue
-from cartlake.shop import Shop
+from cartlake.shop import FACTS, Shop
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.tables import Table
 
@@ -125,3 +126,27 @@ def product_copurchase_rank(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Sets of products that are often ordered together, as candidates for bundles."""
     return products.frequent_sets(Shop(spark, folder).silver("order_items"))
+
+
+def fact_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a fact table at the grain of the item, whose revenue and cash are safe to sum."""
+    table = Table(spark, scratch_folder(spark, "fact_order_lines"), partition_by=month_text("order_date"))
+    table.replace(cash.order_line_facts(*Shop(spark, folder).stored_silver(*FACTS).values()))
+    return table.read()
+
+
+def days_to_full_payment(spark: SparkSession, folder: str, day: dt.date = YEAR_END) -> DataFrame:
+    """How fast each quarter's orders get paid in full, allowing for those that are still open."""
+    shop = Shop(spark, folder)
+    return cash.days_to_full_payment(shop.silver("orders"), shop.silver("payments"), day)
+
+
+def revenue_bridge(spark: SparkSession, folder: str, year: int = YEAR_END.year) -> DataFrame:
+    """A year's change in revenue per category, split into volume, price, new and lost products."""
+    return revenue.bridge(*map(Shop(spark, folder).silver, ("orders", "order_items", "products")), year)
+
+
+def price_change_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a list price, with the units sold in the four weeks before and after."""
+    shop = Shop(spark, folder)
+    return products.price_change_effects(shop.silver("orders"), shop.silver("order_items"), shop.raw("products"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -9,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.dates import month_start
-from cartlake.functions.money import cents, money, total_money
+from cartlake.functions.money import cents, money, prorate, total_money
 from cartlake.operators.calendars import fill_missing_days
 from cartlake.operators.cleaning import UNKNOWN_ID, UNKNOWN_TEXT
 from cartlake.operators.dedup import dedup_by_key
-from cartlake.operators.joins import stack
+from cartlake.operators.joins import balanced_join, stack
 from cartlake.operators.ordered import exact_percentiles
 from cartlake.plans.star import lookup_date
 from cartlake.reports.grains import NO_MATCH, TOTAL, dated, items_per_order, known, with_category
@@ -128,6 +129,36 @@ def cube(orders: DataFrame, items: DataFrame, products: DataFrame, dates: DataFr
     )
 
 
+def bridge(orders: DataFrame, items: DataFrame, products: DataFrame, year: int) -> DataFrame:
+    """Per category, why revenue in ``year`` differs from the year before; the parts add up to the cent.
+
+    For a product sold in both years, ``volume_effect`` values its change in units at the old mean
+    price, and ``price_effect`` is the rest. Only lines with a positive quantity count.
+    """
+    in_range = F.col("order_date").between(dt.date(year - 1, 1, 1), dt.date(year, 12, 31))
+    periods = orders.where(in_range).select("order_id", (F.year("order_date") == year).alias("is_current"))
+    sums = [
+        F.sum(F.when(F.col("is_current") == is_current, value)).alias(f"{period}_{name}")
+        for period, is_current in (("old", False), ("new", True))
+        for name, value in (("units", F.col("quantity")), ("cents", cents("item_total")))
+    ]
+    sales = balanced_join(items.where(F.col("quantity") > 0), periods, "order_id").groupBy("product_id").agg(*sums)
+    old, new = F.col("old_cents"), F.col("new_cents")
+    at_old_price = prorate(old, F.col("new_units"), F.col("old_units"))
+    return (
+        with_category(sales, products)
+        .groupBy("category")
+        .agg(
+            total_money(old).alias("prior_revenue"),
+            total_money(at_old_price - old).alias("volume_effect"),
+            total_money(new - at_old_price).alias("price_effect"),
+            total_money(F.when(old.isNull(), new)).alias("new_products"),
+            total_money(F.when(new.isNull(), -old)).alias("lost_products"),
+            total_money(new).alias("revenue"),
+        )
+    )
+
+
 def by_state_and_city(orders: DataFrame, profiles: DataFrame) -> DataFrame:
     """Yearly orders, buyers and order value at each customer's most recently loaded address."""
     place, nowhere = ("state", "city"), UNKNOWN_TEXT.lower()
