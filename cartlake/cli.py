@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.catalog import QUERIES
 from cartlake.config import DEFAULT_CONFIG, Config, ConfigError, Kind
-from cartlake.plans import fact_loads
+from cartlake.plans import customers, fact_loads
 from cartlake.plans.bronze import run_bronze
 from cartlake.plans.daily import run_all, run_ingestion
 from cartlake.plans.export import export_drops, receipts
@@ -27,10 +27,13 @@ from cartlake.plans.runs import Outcome, Run, RunError
 from cartlake.plans.silver import run_silver
 from cartlake.session import start_session
 from cartlake.shop import Shop
-from cartlake.sources.files import Files
-from cartlake.sources.tables import Table
+from cartlake.sources.scratch import scratch_scope
+from cartlake.sources.warehouse import create_views, tables_in
+from cartlake.streaming import live
+from cartlake.streaming.batches import drain, keep_running
 
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], list[Outcome]]
 
 
 def _bronze(spark: SparkSession, args: Arguments) -> list[Outcome]:
@@ -40,7 +43,9 @@ def _bronze(spark: SparkSession, args: Arguments) -> list[Outcome]:
 
 def _silver(spark: SparkSession, args: Arguments) -> list[Outcome]:
     """Rebuild silver dimensions or facts from bronze."""
-    return run_silver(spark, f"{args.warehouse}/bronze", f"{args.warehouse}/silver", Kind(args.kind), _config(args))
+    bronze, silver = f"{args.warehouse}/bronze", f"{args.warehouse}/silver"
+    quarantine = f"{args.warehouse}/quarantine" if args.validate else None
+    return run_silver(spark, bronze, silver, Kind(args.kind), _config(args), quarantine=quarantine)
 
 
 def _gold(spark: SparkSession, args: Arguments) -> list[Outcome]:
@@ -50,12 +55,12 @@ def _gold(spark: SparkSession, args: Arguments) -> list[Outcome]:
 
 def _ingest(spark: SparkSession, args: Arguments) -> list[Outcome]:
     """Run the bronze and silver jobs in order."""
-    return run_ingestion(spark, args.landing, args.warehouse, _config(args), **_attempts(args))
+    return run_ingestion(spark, args.landing, args.warehouse, _config(args), **_ingestion(args))
 
 
 def _run(spark: SparkSession, args: Arguments) -> list[Outcome]:
     """Run everything from the landing folder to the checks."""
-    return run_all(spark, args.landing, args.warehouse, _config(args), **_attempts(args), **_loading(args))
+    return run_all(spark, args.landing, args.warehouse, _config(args), **_ingestion(args), **_loading(args))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> list[Outcome]:
@@ -73,6 +78,16 @@ def _catch_up(spark: SparkSession, args: Arguments) -> list[Outcome]:
     return _changed_orders("catch_up", feed)
 
 
+def _history(spark: SparkSession, args: Arguments) -> list[Outcome]:
+    """Merge new drops into the customer history, and into the dimension with placeholders for buyers."""
+    shop, gold = Shop(spark, args.warehouse), f"{args.warehouse}/gold"
+    history, members = customers.history_table(spark, gold), customers.members_table(spark, gold)
+    customers.merge_history(history, shop.stored("bronze", "customers"), _config(args))
+    customers.merge_with_inferred_members(members, shop.stored("silver", "customers"), shop.stored("silver", "orders"))
+    tables = {"customer_history": history, "customer_members": members}
+    return [Outcome("history", name, "built", table.row_count) for name, table in tables.items()]
+
+
 def _export(spark: SparkSession, args: Arguments) -> list[Outcome]:
     """Write the raw tables as the CSV drops of a day."""
     drops = export_drops(spark, Shop(spark, args.data).raw_tables(), args.landing, args.day)
@@ -80,72 +95,98 @@ def _export(spark: SparkSession, args: Arguments) -> list[Outcome]:
     return [Outcome("export", drop.drop_path, "written", drop.row_count) for drop in totals]
 
 
-def _query(spark: SparkSession, args: Arguments) -> list[Outcome]:
-    """Run a named query and show its first rows, or write it to a new Parquet folder."""
-    rows = QUERIES[args.name](spark, args.data)
-    if args.output:
-        rows.write.parquet(args.output)
+def _stream(spark: SparkSession, args: Arguments) -> list[Outcome]:
+    """Run a streaming job on the drops that have landed since it last ran, or keep it running."""
+    writers = live.writers_of(args.job, live.Feeds(spark, args.landing, args.warehouse, _config(args)))
+    if args.every is None:
+        drain(*writers)
     else:
-        rows.show(truncate=40)
+        keep_running(*writers, every_seconds=args.every)
     return []
 
 
+def _query(spark: SparkSession, args: Arguments) -> list[Outcome]:
+    """Run a named query and show its first rows, or write it to a new Parquet folder."""
+    return _deliver(QUERIES[args.name](spark, args.data), args)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> list[Outcome]:
+    """Run Spark SQL over views of the warehouse's tables, named like gold_fact_orders."""
+    create_views(spark, args.warehouse)
+    return _deliver(spark.sql(args.statement), args)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> list[Outcome]:
+    """Merge the small files that repeated loads leave. No other job may be writing meanwhile."""
+    tables = tables_in(spark, args.warehouse)
+    return [Outcome("compact", name, "written", table.row_count) for name, table in tables.items() if table.compact()]
+
+
 def _retired(spark: SparkSession, args: Arguments) -> list[Outcome]:
     """List the folders that no table of the warehouse uses any more."""
-    files = Files(spark, args.warehouse)
-    for layer in ("bronze", "silver", "gold"):
-        for name in files.names(f"{args.warehouse}/{layer}/*"):
-            for folder in Table(spark, f"{args.warehouse}/{layer}/{name}").retired_folders():
-                print(folder)
+    for table in tables_in(spark, args.warehouse).values():
+        for folder in table.retired_folders():
+            print(folder)
     return []
 
 
 _DAY = {"type": dt.date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "kind": {"choices": [kind.value for kind in Kind]},
+    "job": {"choices": list(live.JOBS)},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the command 'queries'"},
+    "statement": {"help": "a SELECT statement"},
     "--landing": {"required": True, "help": "folder with the dim/ and fact/ CSV drops"},
     "--warehouse": {"required": True, "help": "folder for the bronze, silver and gold layers"},
     "--data": {"required": True, "help": "a warehouse, or a folder of raw_<table>.parquet"},
-    "--config": {"help": "JSON file that declares the tables and checks"},
+    "--config": {"action": "append", "metavar": "FILE", "help": "JSON that declares tables and checks; repeatable"},
     "--output": {"help": "folder to create for the result"},
     "--run-id": {"help": "give the id of an unfinished run to continue it"},
     "--stop-before": {"metavar": "LAYER.TABLE", "help": "end the run ahead of this table"},
     "--retry-delay": {"type": float, "default": 0, "metavar": "SECONDS", "help": "pause before a job's second try"},
+    "--validate": {"action": "store_true", "help": "send dirty and orphaned fact rows to the quarantine layer"},
     "--lookback-days": {"type": int, "default": 0, "help": "also reload so many days before the high-water mark"},
-    "--full-refresh": {"action": "store_true", "help": "rebuild the fact table from all of silver"},
-    "--first": _DAY,
-    "--last": _DAY,
-    "--after": _DAY,
-    "--day": _DAY,
+    "--full-refresh": {"action": "store_true", "help": "rebuild incremental tables from all of silver"},
+    "--every": {"type": int, "metavar": "SECONDS", "help": "keep running, with a batch at this interval"},
+    "--first": _DAY | {"help": "first order date to restate"},
+    "--last": _DAY | {"help": "last order date to restate"},
+    "--after": _DAY | {"help": "the last drop with which the fact table was complete"},
+    "--day": _DAY | {"help": "the date in the names of the drops"},
 }
-_ATTEMPTS = "--run-id --stop-before --retry-delay"
-_LOADING = "--lookback-days --full-refresh"
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], list[Outcome]], str]] = {
-    "run": (_run, f"--landing --warehouse --config {_ATTEMPTS} {_LOADING}"),
-    "ingest": (_ingest, f"--landing --warehouse --config {_ATTEMPTS}"),
-    "bronze": (_bronze, "kind --landing --warehouse --config"),
-    "silver": (_silver, "kind --warehouse --config"),
-    "gold": (_gold, f"--warehouse --config {_LOADING}"),
-    "backfill": (_backfill, "--warehouse --config --first --last"),
-    "catch-up": (_catch_up, "--warehouse --after"),
-    "export": (_export, "--data --landing --day"),
-    "query": (_query, "name --data --output"),
-    "retired": (_retired, "--warehouse"),
+_INGESTION = ("--run-id", "--stop-before", "--retry-delay", "--validate")
+_LOADING = ("--lookback-days", "--full-refresh")
+_COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
+    "run": (_run, ("--landing", "--warehouse", "--config", *_INGESTION, *_LOADING)),
+    "ingest": (_ingest, ("--landing", "--warehouse", "--config", *_INGESTION)),
+    "bronze": (_bronze, ("kind", "--landing", "--warehouse", "--config")),
+    "silver": (_silver, ("kind", "--warehouse", "--config", "--validate")),
+    "gold": (_gold, ("--warehouse", "--config", *_LOADING)),
+    "backfill": (_backfill, ("--warehouse", "--config", "--first", "--last")),
+    "catch-up": (_catch_up, ("--warehouse", "--after")),
+    "history": (_history, ("--warehouse", "--config")),
+    "stream": (_stream, ("job", "--landing", "--warehouse", "--config", "--every")),
+    "export": (_export, ("--data", "--landing", "--day")),
+    "query": (_query, ("name", "--data", "--output")),
+    "sql": (_sql, ("statement", "--warehouse", "--output")),
+    "compact": (_compact, ("--warehouse",)),
+    "retired": (_retired, ("--warehouse",)),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Perform one command and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "queries":
         for name, query in QUERIES.items():
-            print(f"{name}: {query.__doc__}")
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     perform, _ = _COMMANDS[args.command]
+    spark = start_session(f"cartlake {args.command}")
     try:
-        outcomes, status = perform(start_session(f"cartlake {args.command}"), args), 0
+        with scratch_scope(spark):
+            outcomes, status = perform(spark, args), 0
     except RunError as error:
         print(error, file=sys.stderr)
         outcomes, status = error.outcomes, 1
@@ -162,20 +203,28 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (perform, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=perform.__doc__, description=perform.__doc__)
-        for option in options.split():
+        for option in options:
             command.add_argument(option, **_OPTIONS[option])
     commands.add_parser("queries", help="List the named queries.")
     return parser
 
 
+def _deliver(rows: DataFrame, args: Arguments) -> list[Outcome]:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(truncate=40)
+    return []
+
+
 def _config(args: Arguments) -> Config:
-    return Config.load(args.config) if args.config else DEFAULT_CONFIG
+    return Config.load(*args.config) if args.config else DEFAULT_CONFIG
 
 
-def _attempts(args: Arguments) -> dict[str, Any]:
+def _ingestion(args: Arguments) -> dict[str, Any]:
     run = Run(args.run_id or Run().id, stop_before=args.stop_before)
     logging.getLogger(__name__).info("run id %s", run.id)
-    return {"run": run, "retry_delay_seconds": args.retry_delay}
+    return {"run": run, "retry_delay_seconds": args.retry_delay, "validate": args.validate}
 
 
 def _loading(args: Arguments) -> dict[str, Any]:

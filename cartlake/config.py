@@ -4,7 +4,8 @@ The sections ``dimensions`` and ``facts`` declare the CSV drops, and so bronze;
 ``silver_dimensions`` and ``silver_facts`` declare silver. Each maps table names to
 ``{column: type}``. The long forms ``[{"table_name", "schema"}]`` and
 ``[{"column_name", "data_type"}]`` mean the same. ``checks`` maps a table and a column to the
-names of its checks. A job only needs the sections it reads; ``tables.json`` is the default.
+names of its checks, and the optional ``models`` declares further gold tables in SQL. A job only
+needs the sections it reads; ``tables.json`` is the default.
 """
 
 from __future__ import annotations
@@ -37,33 +38,62 @@ class ConfigError(ValueError):
 
 
 class Kind(Enum):
+    """The two families of tables, named as their sections of the configuration are."""
+
     DIMENSION = "dimensions"
     FACT = "facts"
 
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A table's declared columns in one layer, without lineage."""
+
     name: str
     kind: Kind
     schema: T.StructType
 
 
 class Check(NamedTuple):
+    """One of :data:`CHECK_NAMES`, on one column of a table."""
+
     table: str
     column: str
     name: str
 
 
+@dataclass(frozen=True)
+class Model:
+    """A gold table declared in Spark SQL, in which ``{name}`` stands for a silver or gold table.
+
+    It is rebuilt on every run, unless it has a ``unique_key``: its rows are then merged by that
+    column, and with ``high_water`` only those beyond the greatest stored value of that one.
+    """
+
+    name: str
+    sql: str
+    unique_key: str | None = None
+    high_water: str | None = None
+
+
 @dataclass(frozen=True)
 class Config:
+    """A parsed configuration. Each section is validated when a job asks for it."""
+
     document: Mapping[str, Any]
 
     @classmethod
-    def load(cls, path: str | Path) -> Config:
-        try:
-            return cls(json.loads(Path(path).read_text(encoding="utf-8")))
-        except json.JSONDecodeError as error:
-            raise ConfigError(f"{path} is not valid JSON: {error}") from None
+    def load(cls, *paths: str | Path) -> Config:
+        """Read JSON files; a section of a later one replaces that of an earlier one."""
+        document = {}
+        for path in paths:
+            try:
+                sections = json.loads(Path(path).read_text(encoding="utf-8"))
+            except json.JSONDecodeError as error:
+                raise ConfigError(f"{path} is not valid JSON: {error}") from None
+            if not isinstance(sections, Mapping):
+                raise ConfigError(f"{path} must hold an object")
+            document |= sections
+        return cls(document)
 
     def bronze(self, *kinds: Kind) -> dict[str, TableSpec]:
         """The bronze tables of the given kinds, or of both, in declared order."""
@@ -74,6 +104,7 @@ class Config:
         return self._tables("silver_", kinds)
 
     def checks(self) -> list[Check]:
+        """The checks in declared order."""
         checks = [
             Check(table, column, name)
             for table, columns in self._section("checks").items()
@@ -85,6 +116,19 @@ class Config:
                 raise ConfigError(f"unknown check {check.name!r} on {check.table}.{check.column}")
         return checks
 
+    def models(self) -> list[Model]:
+        """The SQL models in declared order, which is the order in which they are built."""
+        models = []
+        for name, settings in self.document.get("models", {}).items():
+            try:
+                model = Model(name, **settings)
+            except TypeError:
+                raise ConfigError(f"model {name!r} takes sql, and optionally unique_key and high_water") from None
+            if model.high_water and not model.unique_key:
+                raise ConfigError(f"model {name!r} has a high_water column but no unique_key")
+            models.append(model)
+        return models
+
     def with_table(self, section: str, name: str, columns: Mapping[str, str], *, after: str) -> Config:
         """A copy that declares one more table in ``section``."""
         tables = _entries(self._section(section), "table_name", "schema", section)

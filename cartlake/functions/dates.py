@@ -21,6 +21,7 @@ def date_literal(day: dt.date | None) -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of the month of ``day``."""
     return F.trunc(day, "month")
 
 

@@ -8,6 +8,7 @@ zero, such as the gap between an order's total and its items.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +37,14 @@ def score_orders(settlement: DataFrame, rare_one_in: int = 2000) -> DataFrame:
     """
     as_delivered = settlement.withColumn("customer_id", F.nullif("customer_id", F.lit(UNKNOWN_ID)))
     bins = [_bin(F.expr(trait).cast("double")).alias(name) for name, trait in TRAITS.items()]
-    orders = materialize(as_delivered.select("order_id", quarantine.reason("orders").isNull().alias("passes_rules"), *bins))
-    normal = orders.where("passes_rules")
-    # A double has at most a few thousand logarithmic bins, which bounds what is broadcast.
-    histograms = materialize(normal.unpivot([], list(TRAITS), "trait", "bin").groupBy("trait", "bin").count())
-    scale = math.log(normal.count() + 1)
-    for name in TRAITS:
-        histogram = histograms.where(F.col("trait") == name).select(F.col("bin").alias(name), "count")
-        surprise = scale - F.log1p(F.coalesce("count", F.lit(0)))
-        orders = orders.join(F.broadcast(histogram), name, "left").withColumn(name, surprise).drop("count")
+    passes_rules = quarantine.reason("orders").isNull().alias("passes_rules")
+    binned = materialize(as_delivered.select("order_id", passes_rules, *bins))
+    normal = binned.where("passes_rules").unpivot([], list(TRAITS), "trait", "bin")
+    # A double has at most a few thousand logarithmic bins, which bounds the size of the model.
+    histograms = {name: {} for name in TRAITS}
+    for name, number, count in normal.groupBy("trait", "bin").count().collect():
+        histograms[name][number] = count
+    orders = binned.withColumns({name: _surprise(F.col(name), histogram) for name, histogram in histograms.items()})
     oddest = F.greatest(*[F.struct(F.col(name).alias("surprise"), F.lit(name).alias("trait")) for name in TRAITS])
     return orders.select(
         "order_id",
@@ -58,3 +58,9 @@ def score_orders(settlement: DataFrame, rare_one_in: int = 2000) -> DataFrame:
 def _bin(value: Column) -> Column:
     """0 for zero, then one bin for each doubling, with the value's sign."""
     return (F.signum(value) * F.ceil(F.log2(1 + F.abs(value)))).cast("int")
+
+
+def _surprise(number: Column, histogram: Mapping[int, int]) -> Column:
+    """Minus the logarithm of the smoothed share of normal orders in the bin ``number``."""
+    counts = F.create_map(*[F.lit(value) for entry in (histogram or {0: 0}).items() for value in entry])
+    return math.log1p(sum(histogram.values())) - F.log1p(F.coalesce(F.try_element_at(counts, number), F.lit(0)))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.reports.customers import rfm_measures
@@ -67,7 +67,7 @@ def _fit_logistic(examples: DataFrame, traits: list[Column], outcome: Column) ->
     seen, positive = examples.agg(F.count("*"), F.count_if(outcome)).first()
     if positive in (0, seen):
         return F.lit((positive + 1) / (seen + 2))
-    labelled = examples.select(array_to_vector(F.array(*traits)).alias("features"), outcome.cast("double").alias("label"))
+    labelled = examples.select(array_to_vector(F.array(*traits)), outcome.cast("double")).toDF("features", "label")
     model = LogisticRegression(regParam=1 / seen, maxIter=25, tol=1e-5).fit(labelled)
     terms = [trait * weight for trait, weight in zip(traits, model.coefficients.toArray().tolist())]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

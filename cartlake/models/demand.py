@@ -36,9 +36,8 @@ def forecast_units(orders: DataFrame, items: DataFrame, products: DataFrame, cut
     last_year = history.where(ahead > -YEAR_OF_WEEKS - 7 * _LEVEL_WEEKS).groupBy("ahead").sum("units")
     shares = _shares_of_a_week(Counter(dict(last_year.collect())))
 
-    weeks = [
-        F.sum(F.when(ahead.between(-7 * back - 6, -7 * back), F.col("units")).otherwise(0)) for back in range(_LEVEL_WEEKS)
-    ]
+    weeks_back = F.floor(-ahead / 7)
+    weeks = [F.sum(F.when(weeks_back == week, F.col("units")).otherwise(0)) for week in range(_LEVEL_WEEKS)]
     ranked = F.sort_array(F.array(*weeks))
     typical_week = (ranked[(_LEVEL_WEEKS - 1) // 2] + ranked[_LEVEL_WEEKS // 2]) / 2
     return (
@@ -56,7 +55,9 @@ def forecast_units(orders: DataFrame, items: DataFrame, products: DataFrame, cut
     )
 
 
-def discount_response(priced: DataFrame, products: DataFrame, min_items: int = 30, min_span: float = 0.001) -> DataFrame:
+def discount_response(
+    priced: DataFrame, products: DataFrame, min_items: int = 30, min_span: float = 0.001
+) -> DataFrame:
     """Per category, the least-squares line of quantity on the discount off ``list_price``.
 
     There is no line for too few items, or for discounts that hardly vary.

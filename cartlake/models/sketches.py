@@ -53,9 +53,9 @@ def hot_keys(rows: DataFrame, table: str, columns: Sequence[str], share: float =
     The frequent-items sketch errs by less than a twentieth of ``share``. Reporting from three
     quarters of it therefore finds every key with that share and none with under half of it.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(80 / share)
+    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(80 / share))
     sketches = [
-        F.call_function("approx_top_k", F.coalesce(name, F.lit(UNKNOWN_ID)), F.lit(reported), F.lit(tracked)).alias(name)
+        F.call_function("approx_top_k", F.coalesce(name, F.lit(UNKNOWN_ID)), reported, tracked).alias(name)
         for name in columns
     ]
     return (

@@ -19,6 +19,8 @@ _ITERATIONS_PER_CHECKPOINT = 5
 
 
 class Baskets:
+    """Stores ``members`` once, each with its basket's ``size``, for the measures below."""
+
     def __init__(self, members: DataFrame, bulk_size: int = BULK_SIZE) -> None:
         sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
         self.members = materialize(balanced_join(members, sizes, "basket"))

@@ -51,6 +51,7 @@ def default_missing_columns(rows: DataFrame, defaults: Mapping[str, Column]) ->
 
 
 def require_columns(rows: DataFrame, *names: str) -> None:
+    """Raise :class:`MissingColumnError` unless ``rows`` has all of ``names``."""
     if missing := [name for name in names if name not in rows.columns]:
         raise MissingColumnError(f"no default for the absent columns {', '.join(missing)}")
 

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartlake.operators.cleaning import pick
 from cartlake.operators.skew import broadcast_largest, hot_group_rows
@@ -27,7 +28,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], ho
     An inner join may have hot keys on either side, any other join on the left only.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys)
+    route = F.hash(*[_hashable(left.schema[key], right.schema[key]) for key in keys])
     joined = left.withColumn("_route", route).join(right.withColumn("_route", route), [*keys, "_route"], how)
     added = [] if how in ("left_semi", "left_anti") else [name for name in right.columns if name not in keys]
     return pick(joined, *left.columns, *added)
@@ -112,3 +113,12 @@ def join_children(
     joined = parents.join(required, [key, "_cell"]).join(optional, [key, "_cell"], "left")
     # A key is only sliced if it has optional rows, so an empty slice is no missing match.
     return joined.where(~F.col("_sliced") | F.col("_matched")).drop("_cell", "_sliced", "_matched")
+
+
+def _hashable(left: T.StructField, right: T.StructField) -> Column:
+    """A join key in a type that both sides share, because equal values of two types hash differently."""
+    if left.dataType.simpleString() == right.dataType.simpleString():
+        return F.col(left.name)
+    if isinstance(left.dataType, T.IntegralType) and isinstance(right.dataType, T.IntegralType):
+        return F.col(left.name).cast("long")
+    raise TypeError(f"cannot join {left.simpleString()} with {right.simpleString()}")

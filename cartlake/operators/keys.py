@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlake.operators.cleaning import pick
-from cartlake.operators.joins import balanced_join, is_small, keep_matching
+from cartlake.operators.joins import balanced_join, is_small
 from cartlake.sources.scratch import materialize_counted
 
 MAX_BROADCAST_KEYS = 5_000_000
@@ -18,25 +18,32 @@ _FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType)
 
 @dataclass(frozen=True)
 class KeySet:
-    """Stored ``rows`` that hold only key columns, and their ``count``.
+    """Distinct ``rows`` of key columns, and whether they are known to be few enough to broadcast.
 
     Adaptive execution learns that one side of a join is small only after it has begun to shuffle
-    the other. Counting the keys first leaves the large table where it is whenever they are few
-    enough to broadcast. Beyond that, both sides are shuffled.
+    the other. Sizing the keys first leaves the large table where it is whenever they are few.
+    Otherwise both sides are shuffled, and hot keys are split.
     """
 
     rows: DataFrame
-    count: int
+    is_broadcast: bool
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> KeySet:
-        """The distinct values of ``keys`` in ``rows``."""
-        return cls(*materialize_counted(pick(rows, *keys).distinct()))
+        """The values of ``keys`` in ``rows``. They are only counted if ``rows`` is not plainly small."""
+        distinct = pick(rows, *keys).distinct()
+        return cls(distinct, is_broadcast=True) if is_small(distinct) else cls.stored(rows, *keys)
 
-    @property
-    def is_broadcast(self) -> bool:
-        fixed_width = all(isinstance(field.dataType, _FIXED_WIDTH) for field in self.rows.schema)
-        return fixed_width and self.count <= MAX_BROADCAST_KEYS
+    @classmethod
+    def stored(cls, rows: DataFrame, *keys: str) -> KeySet:
+        """The values of ``keys`` in ``rows``, computed once and counted."""
+        return cls.counted(*materialize_counted(pick(rows, *keys).distinct()))
+
+    @classmethod
+    def counted(cls, keys: DataFrame, at_most: int) -> KeySet:
+        """Distinct keys with a known bound on their number. Text, whose length has none, is shuffled."""
+        fits = at_most <= MAX_BROADCAST_KEYS and all(isinstance(key.dataType, _FIXED_WIDTH) for key in keys.schema)
+        return cls(F.broadcast(keys) if fits else keys, is_broadcast=fits)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the keys."""
@@ -48,12 +55,5 @@ class KeySet:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if self.is_broadcast:
-            return pick(rows.join(F.broadcast(self.rows), self.rows.columns, how), *rows.columns)
+            return pick(rows.join(self.rows, self.rows.columns, how), *rows.columns)
         return balanced_join(rows, self.rows, self.rows.columns, how)
-
-
-def find_matching(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
-    """The stored rows with a key of ``batch``. A batch that is plainly small is not counted first."""
-    if is_small(pick(batch, *keys)):
-        return keep_matching(stored, batch, *keys)
-    return KeySet.of(batch, *keys).keep(stored)

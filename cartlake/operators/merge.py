@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.cleaning import pick
 from cartlake.operators.joins import stack
-from cartlake.operators.keys import KeySet, find_matching
+from cartlake.operators.keys import KeySet
 from cartlake.session import together
 from cartlake.sources.scratch import materialize_counted, materialize_measured
 from cartlake.sources.tables import Notes, Staged, Table
@@ -33,10 +33,6 @@ def merge_by_key(
     of ``rows`` and any others, which are then deleted. For ``arranged``, see :meth:`Table.stage`.
     """
 
-    def clear(replaced: KeySet) -> tuple[list[str], list[Staged]]:
-        touched = table.partitions_of(replaced.keep(table.read())) if replaced.count else []
-        return touched, _stage_other_rows(table, touched, replaced)
-
     def stage() -> Staged:
         return table.stage(rows, arranged=arranged)
 
@@ -44,9 +40,10 @@ def merge_by_key(
         added, touched, kept = stage(), [], []
     elif scope is None:
         added = stage()
-        touched, kept = clear(KeySet.of(table.read_staged(added), *keys))
+        new_keys = KeySet.counted(pick(table.read_staged(added), *keys).distinct(), added.row_count)
+        touched, kept = _stage_without(table, new_keys) if added.row_count else ([], [])
     else:
-        added, (touched, kept) = together(table.spark, stage, lambda: clear(scope))
+        added, (touched, kept) = together(table.spark, stage, lambda: _stage_without(table, scope))
     if added.row_count or touched or notes or not table.exists:
         table.publish(added, *kept, dropping=touched, notes=notes)
     return added.row_count
@@ -85,7 +82,7 @@ def restate(table: Table, scope: KeySet, fresh: DataFrame, ignoring: Collection[
     held = table.partitions_of(scope.keep(table.read()))
     feed, changes = materialize_counted(change_feed(scope.keep(table.read(held)), fresh, key, ignoring=ignoring))
     if changes:
-        changed = KeySet(feed.select(key), changes)
+        changed = KeySet.counted(feed.select(key), changes)
         merge_by_key(table, changed.keep(fresh), key, scope=changed)
     return feed
 
@@ -104,7 +101,7 @@ class Upsert:
         self._columns = batch.columns
         stored = table.read_or_empty(batch.schema)
         if table.partitions:
-            stored = find_matching(stored, batch, key)
+            stored = KeySet.of(batch, key).keep(stored)
         origin = {"_stored": F.struct(*batch.drop(key).columns), "_partition": table.partition_label()}
         changes = (
             stack([batch, stored.withColumns(origin)])
@@ -118,13 +115,14 @@ class Upsert:
         )
         left_behind = F.expr("CASE WHEN before <> after THEN _partition END")
         self.changes, self.measured = materialize_measured(
-            changes, outdated=F.count(left_behind), held=F.array_join(F.collect_set(left_behind), " "), **measures
+            changes, outdated=F.count(left_behind), held=_labels(left_behind), **measures
         )
 
     def apply(self, notes: Notes | None = None) -> None:
+        """Write the new and changed rows, and publish them together with ``notes``."""
         table, key = self._table, self._key
         rows = pick(self.changes.where("NOT before <=> after").select(key, "after.*"), *self._columns)
-        replaced = KeySet(self.changes.where("before <> after").select(key), self.measured["outdated"])
+        replaced = KeySet.counted(self.changes.where("before <> after").select(key), self.measured["outdated"])
         touched = self.measured["held"].split()
         added, kept = together(
             table.spark, lambda: table.stage(rows), lambda: _stage_other_rows(table, touched, replaced)
@@ -132,8 +130,24 @@ class Upsert:
         table.publish(added, *kept, dropping=touched, notes=notes)
 
 
+def _stage_without(table: Table, keys: KeySet) -> tuple[list[str], list[Staged]]:
+    """The partitions that hold any of ``keys``, and a copy of their other rows.
+
+    Most keys of a load are new, so those found can often be broadcast even if all of them cannot.
+    """
+    placed = table.read().select(*keys.rows.columns, table.partition_label().alias("_partition"))
+    found, measured = materialize_measured(keys.keep(placed).distinct(), held=_labels("_partition"))
+    replaced, touched = KeySet.counted(found.drop("_partition"), measured["row_count"]), measured["held"].split()
+    return touched, _stage_other_rows(table, touched, replaced)
+
+
 def _stage_other_rows(table: Table, partitions: Sequence[str], replaced: KeySet) -> list[Staged]:
     """Copy ``partitions`` without the rows of the ``replaced`` keys."""
     if not partitions:
         return []
     return [table.stage(replaced.drop(table.read(partitions)), arranged=replaced.is_broadcast)]
+
+
+def _labels(partition: Column | str) -> Column:
+    """Aggregate: the distinct partition labels, joined by spaces, since observed values must be scalars."""
+    return F.array_join(F.collect_set(partition), " ")

@@ -62,6 +62,11 @@ def with_customer_as_of(orders: DataFrame, history: DataFrame) -> DataFrame:
     return join_as_of(orders, history.drop("valid_to"), "customer_id", "order_date", "valid_from")
 
 
+def members_table(spark: SparkSession, gold: str) -> Table:
+    """The dimension that :func:`merge_with_inferred_members` maintains."""
+    return Table(spark, f"{gold}/customer_members")
+
+
 def merge_with_inferred_members(table: Table, customers: DataFrame, orders: DataFrame) -> None:
     """Upsert silver customers, and add a placeholder for each buyer who has not been delivered.
 

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from cartlake.config import DEFAULT_CONFIG, Config, ConfigError, Kind
 from cartlake.plans.bronze import run_bronze
-from cartlake.plans.gold import run_gold
-from cartlake.plans.runs import JobFailed, Outcome, Run, RunError
+from cartlake.plans.gold import declared_work, run_gold
+from cartlake.plans.runs import Job, JobFailed, Outcome, Run, in_order
 from cartlake.plans.silver import run_silver
 
 log = logging.getLogger(__name__)
 
-Job = Callable[[], list[Outcome]]
-
 
 def run_ingestion(
     spark: SparkSession,
@@ -28,13 +25,23 @@ def run_ingestion(
     run: Run | None = None,
     *,
     retry_delay_seconds: float = 0,
+    validate: bool = False,
 ) -> list[Outcome]:
     """Run bronze dimensions, bronze facts, silver dimensions and silver facts, in that order.
 
     A job that fails is tried once more, for the tables it has not stored yet, and a second failure
-    ends the run. After any stop, a ``run`` with the same id continues where that one ended.
+    ends the run. After any stop, a ``run`` with the same id continues where that one ended. With
+    ``validate``, invalid fact rows go to the layer ``quarantine`` instead of to silver.
     """
-    return _in_order(_ingestion_jobs(spark, landing, warehouse, config, run or Run()), retry_delay_seconds)
+    run = run or Run()
+    steps = [f"bronze.{name}" for name in config.bronze()] + [f"silver.{name}" for name in config.silver()]
+    if run.stop_before not in (None, *steps):
+        raise ConfigError(f"cannot stop before {run.stop_before}; the steps are {', '.join(steps)}")
+    bronze, silver = f"{warehouse}/bronze", f"{warehouse}/silver"
+    quarantine = f"{warehouse}/quarantine" if validate else None
+    jobs = [partial(run_bronze, spark, landing, bronze, kind, config, run) for kind in Kind]
+    jobs += [partial(run_silver, spark, bronze, silver, kind, config, run, quarantine=quarantine) for kind in Kind]
+    return in_order(partial(_with_one_retry, job, retry_delay_seconds) for job in jobs)
 
 
 def run_all(
@@ -45,36 +52,25 @@ def run_all(
     run: Run | None = None,
     *,
     retry_delay_seconds: float = 0,
+    validate: bool = False,
     lookback_days: int = 0,
     full_refresh: bool = False,
 ) -> list[Outcome]:
-    """:func:`run_ingestion`, followed by the gold job and its checks."""
-    config.checks()
-    loading = {"lookback_days": lookback_days, "full_refresh": full_refresh, "allow_absent": True}
-    gold = partial(run_gold, spark, f"{warehouse}/silver", f"{warehouse}/gold", config, **loading)
-    return _in_order([*_ingestion_jobs(spark, landing, warehouse, config, run or Run()), gold], retry_delay_seconds)
+    """:func:`run_ingestion`, followed by the gold job, whose configuration is checked at the start."""
+    declared_work(config)
 
+    def ingest() -> list[Outcome]:
+        return run_ingestion(
+            spark, landing, warehouse, config, run, retry_delay_seconds=retry_delay_seconds, validate=validate
+        )
 
-def _ingestion_jobs(spark: SparkSession, landing: str, warehouse: str, config: Config, run: Run) -> list[Job]:
-    steps = [f"bronze.{name}" for name in config.bronze()] + [f"silver.{name}" for name in config.silver()]
-    if run.stop_before not in (None, *steps):
-        raise ConfigError(f"cannot stop before {run.stop_before}; the steps are {', '.join(steps)}")
-    bronze, silver = f"{warehouse}/bronze", f"{warehouse}/silver"
-    return [
-        *(partial(run_bronze, spark, landing, bronze, kind, config, run) for kind in Kind),
-        *(partial(run_silver, spark, bronze, silver, kind, config, run) for kind in Kind),
-    ]
+    def build() -> list[Outcome]:
+        silver, gold = f"{warehouse}/silver", f"{warehouse}/gold"
+        return run_gold(
+            spark, silver, gold, config, lookback_days=lookback_days, full_refresh=full_refresh, allow_absent=True
+        )
 
-
-def _in_order(jobs: Iterable[Job], retry_delay_seconds: float) -> list[Outcome]:
-    outcomes: list[Outcome] = []
-    try:
-        for job in jobs:
-            outcomes += _with_one_retry(job, retry_delay_seconds)
-    except RunError as error:
-        error.outcomes = outcomes + error.outcomes
-        raise
-    return outcomes
+    return in_order([ingest, partial(_with_one_retry, build, retry_delay_seconds)])
 
 
 def _with_one_retry(job: Job, delay_seconds: float) -> list[Outcome]:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from cartlake.functions.dates import date_literal, month_text
 from cartlake.operators.cleaning import LINEAGE, column_as, fill_nulls_by_type
 from cartlake.operators.joins import stack
-from cartlake.operators.keys import KeySet, find_matching
+from cartlake.operators.keys import KeySet
 from cartlake.operators.merge import merge_by_key, restate
 from cartlake.plans import star
 from cartlake.plans.silver import AMOUNTS, RULES
@@ -29,6 +29,7 @@ EARLIEST_MARK = dt.date(1900, 1, 1)
 
 
 def fact_table(spark: SparkSession, gold: str) -> Table:
+    """The table ``fact_orders`` of the layer ``gold``, which need not exist yet."""
     return Table(spark, f"{gold}/fact_orders", partition_by=month_text("order_date"))
 
 
@@ -72,7 +73,7 @@ def backfill(table: Table, silver: star.Silver, first: dt.date, last: dt.date) -
     fresh = materialize(_rows_of(silver["orders"].where(in_range), silver))
     months = [month for month in table.partitions if first.isoformat()[:7] <= month <= last.isoformat()[:7]]
     orders = stack(rows.select("order_id") for rows in (table.read(months).where(in_range), fresh))
-    return restate(table, KeySet.of(orders, "order_id"), fresh, ignoring=LINEAGE.names)
+    return restate(table, KeySet.stored(orders, "order_id"), fresh, ignoring=LINEAGE.names)
 
 
 def apply_changes(table: Table, silver: star.Silver, arrivals: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,13 +95,13 @@ def affected_orders(table: Table, arrivals: Mapping[str, DataFrame]) -> KeySet:
 
     def stored_with(name: str) -> DataFrame:
         changed = _keys(arrivals[name], RULES[name].key)
-        return find_matching(stored.select("order_id", *changed.columns), changed, *changed.columns)
+        return KeySet.of(changed, *changed.columns).keep(stored.select("order_id", *changed.columns))
 
     orders = [_keys(rows, "order_id") for name, rows in arrivals.items() if name in AMOUNTS]
     if table.partitions:
         stored = table.read()
         orders += concurrently(table.spark, stored_with, [name for name in arrivals if name != "orders"])
-    return KeySet.of(stack(rows.select("order_id") for rows in orders), "order_id")
+    return KeySet.stored(stack(rows.select("order_id") for rows in orders), "order_id")
 
 
 def _rows_of(orders: DataFrame, silver: star.Silver) -> DataFrame:

@@ -30,7 +30,7 @@ from cartlake.quality import quarantine
 from cartlake.session import concurrently, together
 from cartlake.shop import BRONZE, FACTS, SILVER, Shop
 from cartlake.sources.scratch import local_frame, scratch_folder
-from cartlake.sources.tables import Table
+from cartlake.sources.tables import Table, require_layer_table
 
 log = logging.getLogger(__name__)
 
@@ -154,7 +154,7 @@ def orders_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customers_inferred_members(spark: SparkSession, folder: str, first_run: dt.date = MID_YEAR) -> DataFrame:
     """Customers, with placeholders for buyers who were not delivered in time, after two runs."""
-    table = Table(spark, scratch_folder(spark, "dim_customers"))
+    table = customers.members_table(spark, scratch_folder(spark, "gold"))
     for tables in _silver_runs(spark, folder, first_run, "customers", "orders"):
         customers.merge_with_inferred_members(table, tables["customers"], tables["orders"])
     return table.read()
@@ -251,7 +251,7 @@ def csv_drop_export(spark: SparkSession, folder: str, day: dt.date = dt.date(202
 
 def _ingest(spark: SparkSession, folder: str, kind: Kind) -> DataFrame:
     bronze = scratch_folder(spark, "bronze")
-    run_bronze(spark, Shop(spark, folder).restored_landing(), bronze, kind)
+    run_bronze(spark, Shop(spark, folder).restored_landing(kind), bronze, kind)
     return read_stacked(spark, bronze, kind)
 
 
@@ -274,20 +274,27 @@ def _silver_job(
     """Run a silver job on the raw tables as bronze; ``figure`` sums each table's term over silver."""
     warehouse, load = scratch_folder(spark, "warehouse"), Run()
     bronze_layer, silver_layer = f"{warehouse}/bronze", f"{warehouse}/silver"
-    raw = Shop(spark, folder).raw_tables(*terms)
-    reload_tables(spark, "bronze", bronze_layer, raw, lambda name: stamp_lineage(raw[name], name, load.started_at), load)
+    bronze = {name: stamp_lineage(Shop(spark, folder).raw(name), name, load.started_at) for name in terms}
+    reload_tables(spark, "bronze", bronze_layer, bronze, bronze.get, load)
     outcomes = silver.run_silver(spark, bronze_layer, silver_layer, kind, config)
 
+    def measure(name: str) -> DataFrame:
+        read = require_layer_table(spark, bronze_layer, name).agg(
+            F.count("*").alias("rows_read"), F.count_if(F.isnull(silver.RULES[name].key)).alias("null_keys_read")
+        )
+        written = require_layer_table(spark, silver_layer, name).agg(
+            F.count("*").alias("rows_written"), F.sum(terms[name]).alias(figure)
+        )
+        return stack([read, written]).withColumn("table_name", F.lit(name))
+
     counts = ("rows_read", "null_keys_read", "rows_written", figure)
-    schema = ", ".join(["table_name string, status string", *(f"{count} long" for count in counts)])
-    parts = [local_frame(spark, [(o.step, o.status, 0, 0, o.row_count, 0) for o in outcomes], schema)]
-    for name in (outcome.step for outcome in outcomes if outcome.status == "written"):
-        table_name = F.lit(name).alias("table_name")
-        no_key = F.isnull(silver.RULES[name].key).cast("long").alias("null_keys_read")
-        parts.append(Table(spark, f"{bronze_layer}/{name}").read().select(table_name, F.lit(1).alias("rows_read"), no_key))
-        parts.append(Table(spark, f"{silver_layer}/{name}").read().select(table_name, terms[name].alias(figure)))
-    totals = [F.sum(count).alias(count) for count in counts]
-    return stack(parts).groupBy("table_name").agg(F.max("status").alias("status"), *totals)
+    statuses = local_frame(spark, [(o.step, o.status) for o in outcomes], "table_name string, status string")
+    measured = [measure(outcome.step) for outcome in outcomes if outcome.status == "written"]
+    return (
+        stack([statuses.withColumns(dict.fromkeys(counts, F.lit(0))), *measured])
+        .groupBy("table_name")
+        .agg(F.max("status").alias("status"), *[F.sum(count).alias(count) for count in counts])
+    )
 
 
 def _key_census(rows: DataFrame, layer: str, name: str) -> DataFrame:

@@ -64,6 +64,21 @@ class RunStopped(RunError):
     """The run ended at its ``stop_before`` table."""
 
 
+Job = Callable[[], list[Outcome]]
+
+
+def in_order(jobs: Iterable[Job]) -> list[Outcome]:
+    """Run jobs one after the other. A :class:`RunError` ends the run and reports all steps so far."""
+    outcomes: list[Outcome] = []
+    try:
+        for job in jobs:
+            outcomes += job()
+    except RunError as error:
+        error.outcomes = outcomes + error.outcomes
+        raise
+    return outcomes
+
+
 def run_steps(
     spark: SparkSession, job: str, steps: Iterable[str], perform: Callable[[str], tuple[str, int]]
 ) -> list[Outcome]:
@@ -103,7 +118,7 @@ def reload_tables(
     def reload(name: str) -> tuple[str, int]:
         table = Table(spark, f"{layer}/{name}")
         if table.notes.get("run_id") == run.id:
-            return "resumed", table.read().count()
+            return "resumed", table.row_count
         rows = rows_of(name)
         count = 0 if rows is None else table.replace(rows, {"run_id": run.id}, unless_empty=True)
         return "written" if count else "skipped", count

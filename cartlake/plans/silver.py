@@ -3,7 +3,7 @@
 The order of the steps matters. Nulls are filled first, so all rows without an id compete for id 0.
 Values are normalised next, so that ties between versions are broken on what readers will see. Then
 the latest drop's version survives, derived columns are added, and the declared schema is applied.
-Nothing is filtered: negative amounts and undated rows stay.
+Unless a quarantine is asked for, nothing is filtered: negative amounts and undated rows stay.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from cartlake.functions.names import compose_full_name, split_name
 from cartlake.operators import cleaning
 from cartlake.operators.dedup import dedup_by_key
 from cartlake.plans.runs import Outcome, Run, reload_tables
-from cartlake.sources.tables import Table, read_layer_table
+from cartlake.quality import quarantine as validation
+from cartlake.sources.tables import Table, read_layer_table, require_layer_table
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -118,6 +119,7 @@ AMOUNTS = {"orders": "total_amount", "order_items": "item_total", "payments": "p
 
 
 def silver_schema(spec: TableSpec) -> T.StructType:
+    """A stored silver table's columns: the declared ones and the lineage."""
     return T.StructType([*spec.schema, *cleaning.LINEAGE])
 
 
@@ -171,14 +173,23 @@ def run_silver(
     kind: Kind,
     config: Config = DEFAULT_CONFIG,
     run: Run | None = None,
+    *,
+    quarantine: str | None = None,
 ) -> list[Outcome]:
-    """Rebuild the configured dimension or fact tables in ``silver`` from those in ``bronze``."""
+    """Rebuild the configured dimension or fact tables in ``silver`` from those in ``bronze``.
+
+    Given the folder ``quarantine``, dirty and orphaned fact rows go there instead of to silver.
+    """
     specs = config.silver(kind)
     run = run or Run()
 
     def rows_of(name: str) -> DataFrame | None:
         rows = read_layer_table(spark, bronze, name)
-        return None if rows is None else clean(specs[name], rows, run.started_at)
+        if rows is None:
+            return None
+        if quarantine and name in validation.RULES:
+            rows = validation.validate(rows, name, require_layer_table(spark, bronze, "orders"), quarantine)
+        return clean(specs[name], rows, run.started_at)
 
     return reload_tables(spark, f"silver_{kind.value}", silver, specs, rows_of, run)
 

@@ -13,6 +13,7 @@ WITH split AS (
     FROM split
 )
 SELECT *, list_transform(longs, lambda n: try_cast(n AS INTEGER)) AS ints,
-       list_transform(texts, lambda f: CASE WHEN isfinite(try_cast(f AS DOUBLE)) THEN try_cast(f AS DOUBLE) END) AS doubles,
+       list_transform(texts, lambda f: CASE WHEN isfinite(try_cast(f AS DOUBLE)) THEN try_cast(f AS DOUBLE) END)
+           AS doubles,
        list_transform(texts, lambda f: $date(f)) AS dates
 FROM whole

@@ -52,10 +52,12 @@ FACT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in FACT_COLUMN
 
 
 def dim_customers(customers: DataFrame) -> DataFrame:
+    """The only dimension that keeps its lineage columns."""
     return customers.select("customer_id", *CUSTOMER_ATTRIBUTES, *LINEAGE.names)
 
 
 def dim_products(products: DataFrame) -> DataFrame:
+    """Products under the column names that dashboards use."""
     return project_rename(products, "product_id", "product_name", product_category="category", product_price="price")
 
 
@@ -65,11 +67,13 @@ def dim_dates(dates: DataFrame) -> DataFrame:
 
 
 def order_headers(orders: DataFrame) -> DataFrame:
+    """What an order contributes to its fact rows, the lineage included."""
     kept = ("order_id", "order_date", "customer_id", *LINEAGE.names)
     return project_rename(orders, *kept, order_total_amount="total_amount")
 
 
 def order_lines(items: DataFrame) -> DataFrame:
+    """What an item contributes to its fact rows."""
     return project_rename(
         items,
         "order_id",
@@ -82,15 +86,18 @@ def order_lines(items: DataFrame) -> DataFrame:
 
 
 def order_payments(payments: DataFrame) -> DataFrame:
+    """What a payment contributes to its fact rows."""
     return payments.select("order_id", "payment_id", "payment_date", "payment_amount")
 
 
 def lookup_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the product's name, category and list price; null for an unlisted one."""
     details = dim_products(products).withColumnRenamed("product_price", "product_list_price")
     return lookup(rows, details, "product_id")
 
 
 def lookup_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the customer's attributes, each prefixed ``customer_``; null for an unknown one."""
     details = project_rename(customers, "customer_id", **{f"customer_{name}": name for name in CUSTOMER_ATTRIBUTES})
     return lookup(rows, details, "customer_id")
 

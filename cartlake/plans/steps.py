@@ -24,8 +24,9 @@ from cartlake.sources.tables import Table, read_layer_table
 
 def csv_glob_scan(spark: SparkSession, folder: str, table: str = "orders") -> DataFrame:
     """The typed rows of all of a table's CSV drops, dirty ones included."""
-    rows = csv_drops.read_drops(spark, Shop(spark, folder).restored_landing(), BRONZE[table])
-    return local_frame(spark, [], T.StructType([*BRONZE[table].schema, *csv_drops.ORIGIN])) if rows is None else rows
+    spec = BRONZE[table]
+    rows = csv_drops.read_drops(spark, Shop(spark, folder).restored_landing(spec.kind), spec)
+    return local_frame(spark, [], T.StructType([*spec.schema, *csv_drops.ORIGIN])) if rows is None else rows
 
 
 def layer_scan(spark: SparkSession, folder: str, table: str = "payments") -> DataFrame:
@@ -35,7 +36,9 @@ def layer_scan(spark: SparkSession, folder: str, table: str = "payments") -> Dat
     return read_layer_table(spark, layer, table)
 
 
-def overwrite_sink(spark: SparkSession, folder: str, table: str = "products", first_run: dt.date = MID_YEAR) -> DataFrame:
+def overwrite_sink(
+    spark: SparkSession, folder: str, table: str = "products", first_run: dt.date = MID_YEAR
+) -> DataFrame:
     """A raw table after a second reload has replaced the first."""
     stored = Table(spark, scratch_folder(spark, table))
     for until in (first_run, None):
@@ -161,14 +164,16 @@ def lookup_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """One row per item of a silver order; orders without items and orphaned items have none."""
-    return joins.balanced_join(_headers(Shop(spark, folder).silver("orders")), project_rename(spark, folder), "order_id")
+    headers = _headers(Shop(spark, folder).silver("orders"))
+    return joins.balanced_join(headers, project_rename(spark, folder), "order_id")
 
 
 def join_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Orders by items by payments: the fact table's grain, before the dimensions are added."""
     orders, items, payments = Shop(spark, folder).stored_silver(*FACTS).values()
-    grid = joins.measure_fan_out(items, payments, "order_id")
-    return joins.join_children(_headers(orders), star.order_lines(items), star.order_payments(payments), "order_id", grid)
+    lines, payments = star.order_lines(items), star.order_payments(payments)
+    grid = joins.measure_fan_out(lines, payments, "order_id")
+    return joins.join_children(_headers(orders), lines, payments, "order_id", grid)
 
 
 def high_water_mark(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import balanced_join, keep_matching
+from cartlake.operators.joins import keep_matching, lookup
 from cartlake.session import concurrently
 from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import Table
@@ -51,21 +51,25 @@ def keep_valid_parents(children: DataFrame, orders: DataFrame) -> DataFrame:
     return keep_matching(children, split(orders, "orders")[0], "order_id")
 
 
+def validate(rows: DataFrame, table: str, orders: DataFrame, output: str) -> DataFrame:
+    """Store the dirty rows, and those without a clean row in ``orders``, with their ``reason``.
+
+    The other rows are returned unchanged.
+    """
+    if table == "orders":
+        judged = rows.withColumn("reason", reason(table))
+    else:
+        valid = split(orders, "orders")[0].select("order_id", F.lit(True).alias("_valid")).distinct()
+        verdict = F.coalesce(reason(table), F.when(F.isnull("_valid"), ORPHANED))
+        judged = materialize(lookup(rows, valid, "order_id").withColumn("reason", verdict).drop("_valid"))
+    _store(judged.where(F.isnotnull("reason")), f"{output}/{table}")
+    return judged.where(F.isnull("reason")).drop("reason")
+
+
 def validate_facts(spark: SparkSession, facts: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
-    """Store each table's dirty and orphaned rows with their ``reason``, and return the others."""
-    valid_orders = split(facts["orders"], "orders")[0].select("order_id", F.lit(True).alias("_valid")).distinct()
-
-    def validate(name: str) -> DataFrame:
-        if name == "orders":
-            judged = facts[name].withColumn("reason", reason(name))
-        else:
-            linked = balanced_join(facts[name], valid_orders, "order_id", "left")
-            verdict = F.coalesce(reason(name), F.when(F.isnull("_valid"), ORPHANED))
-            judged = materialize(linked.withColumn("reason", verdict).drop("_valid"))
-        _store(judged.where(F.isnotnull("reason")), f"{output}/{name}")
-        return judged.where(F.isnull("reason")).drop("reason")
-
-    return dict(zip(facts, concurrently(spark, validate, facts)))
+    """:func:`validate` for all fact tables, side by side."""
+    kept = concurrently(spark, lambda name: validate(facts[name], name, facts["orders"], output), facts)
+    return dict(zip(facts, kept))
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:

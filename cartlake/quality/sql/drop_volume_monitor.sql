@@ -11,6 +11,7 @@ WITH drops (table_name, drop_date) AS (
 )
 SELECT *, CASE WHEN count(*) OVER w = 28 THEN median(row_count) OVER w END AS usual_count,
        CASE WHEN row_count = 0 THEN 'missing' WHEN usual_count IS NULL THEN 'warming_up'
-            WHEN row_count > 1.75 * usual_count THEN 'high' WHEN row_count < usual_count / 2 THEN 'low' ELSE 'ok' END AS status
+            WHEN row_count > 1.75 * usual_count THEN 'high'
+            WHEN row_count < usual_count / 2 THEN 'low' ELSE 'ok' END AS status
 FROM daily
 WINDOW w AS (PARTITION BY table_name ORDER BY drop_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)

@@ -2,7 +2,8 @@ WITH delivered (table_name, key_value, content, drop_date) AS (
     SELECT 'customers', customer_id::VARCHAR, [customer_name, email, join_date], drop_date FROM raw_customers
     UNION ALL SELECT 'products', product_id, [product_name, category, price::VARCHAR], drop_date FROM raw_products
     UNION ALL SELECT 'dates', date, [date_id::VARCHAR, day_of_week, month, year::VARCHAR], drop_date FROM raw_dates
-    UNION ALL SELECT 'orders', order_id, [order_date, customer_id::VARCHAR, total_amount::VARCHAR], drop_date FROM raw_orders
+    UNION ALL SELECT 'orders', order_id, [order_date, customer_id::VARCHAR, total_amount::VARCHAR], drop_date
+        FROM raw_orders
     UNION ALL SELECT 'order_items', order_item_id,
                      [order_id::VARCHAR, product_id::VARCHAR, quantity::VARCHAR, price::VARCHAR], drop_date
               FROM raw_order_items

@@ -15,8 +15,10 @@ repeated (table_name, id, amount) AS (
     UNION ALL SELECT table_name, 'repeated', amount FROM repeated
 )
 SELECT table_name,
-       count(*) FILTER (layer = 'bronze') AS bronze_rows, sum(if(layer = 'bronze', exact, 0))::DECIMAL(18, 2) AS bronze_amount,
-       count(*) FILTER (layer = 'silver') AS silver_rows, sum(if(layer = 'silver', exact, 0))::DECIMAL(18, 2) AS silver_amount,
+       count(*) FILTER (layer = 'bronze') AS bronze_rows,
+       sum(if(layer = 'bronze', exact, 0))::DECIMAL(18, 2) AS bronze_amount,
+       count(*) FILTER (layer = 'silver') AS silver_rows,
+       sum(if(layer = 'silver', exact, 0))::DECIMAL(18, 2) AS silver_amount,
        count(*) FILTER (layer = 'gold') AS gold_ids, sum(if(layer = 'gold', exact, 0))::DECIMAL(18, 2) AS gold_amount,
        sum(if(layer = 'repeated', exact, 0))::DECIMAL(18, 2) AS gold_repeated_amount
 FROM (SELECT *, amount::DECIMAL(18, 2) AS exact FROM layers)

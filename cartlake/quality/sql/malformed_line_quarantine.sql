@@ -3,7 +3,8 @@ WITH tested AS (
            list_filter(names, lambda name, i: texts[i] IS NOT NULL AND CASE kinds[i]
                WHEN 'long' THEN longs[i] IS NULL WHEN 'int' THEN ints[i] IS NULL WHEN 'double' THEN doubles[i] IS NULL
            END)[1] AS bad_number,
-           list_filter(names, lambda name, i: texts[i] IS NOT NULL AND kinds[i] = 'date' AND dates[i] IS NULL)[1] AS bad_date
+           list_filter(names, lambda name, i: texts[i] IS NOT NULL AND kinds[i] = 'date' AND dates[i] IS NULL)[1]
+               AS bad_date
     FROM ($landed_fields) JOIN ($declared_drops) USING (table_name)
 )
 SELECT file_path, line_no, table_name, line_text,

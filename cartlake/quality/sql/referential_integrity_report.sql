@@ -21,7 +21,8 @@ children (child_table, parent_table, link) AS (
 )
 SELECT child_table, parent_table, count(*) FILTER (finding = 'child') AS child_rows,
        count(*) FILTER (finding = 'child' AND link IS NULL) AS missing_rows,
-       count(*) FILTER (finding = 'orphan') AS orphan_rows, count(DISTINCT link) FILTER (finding = 'orphan') AS orphan_keys,
+       count(*) FILTER (finding = 'orphan') AS orphan_rows,
+       count(DISTINCT link) FILTER (finding = 'orphan') AS orphan_keys,
        count(*) FILTER (finding = 'unused') AS unused_parents
 FROM joins LEFT JOIN findings USING (child_table, parent_table)
 GROUP BY ALL

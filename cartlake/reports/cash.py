@@ -104,8 +104,11 @@ def days_to_full_payment(orders: DataFrame, payments: DataFrame, day: dt.date) -
 
 def double_charges(payments: DataFrame, within_days: int = 3) -> DataFrame:
     """Payments that repeat the previous one of the same order and amount under a new id."""
-    charges = known(payments, "payment_id", "order_id").where(F.isnotnull("payment_date"))
-    charges = charges.where(F.col("payment_amount") > 0).select("payment_id", "order_id", "payment_date", "payment_amount")
+    charges = (
+        known(payments, "payment_id", "order_id")
+        .where(F.isnotnull("payment_date") & (F.col("payment_amount") > 0))
+        .select("payment_id", "order_id", "payment_date", "payment_amount")
+    )
     in_time = ["payment_date", "payment_id"]
     linked = max_before(charges, ["order_id", "payment_amount"], in_time, previous=F.struct(*in_time))
     return linked.select(

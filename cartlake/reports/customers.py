@@ -31,7 +31,11 @@ def lifetime_value(
     days = (
         orders.join(payments_per_order(payments), "order_id", "left")
         .groupBy("customer_id", "order_date")
-        .agg(F.count("*").alias("orders"), F.sum(cents("total_amount")).alias("ordered"), F.sum("paid_cents").alias("paid"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum(cents("total_amount")).alias("ordered"),
+            F.sum("paid_cents").alias("paid"),
+        )
     )
     pause = F.datediff("order_date", F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date")))
     activity = (

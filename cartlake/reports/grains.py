@@ -19,6 +19,7 @@ TOTAL = "ALL"
 
 
 def dated(orders: DataFrame) -> DataFrame:
+    """The orders whose date could be read."""
     return orders.where(F.isnotnull("order_date"))
 
 
@@ -30,6 +31,7 @@ def known(rows: DataFrame, *ids: str) -> DataFrame:
 
 
 def items_per_order(items: DataFrame) -> DataFrame:
+    """Each order's ``item_count``, ``units`` and ``item_cents``."""
     return items.groupBy("order_id").agg(
         F.count("*").alias("item_count"),
         F.sum("quantity").alias("units"),
@@ -38,6 +40,7 @@ def items_per_order(items: DataFrame) -> DataFrame:
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
+    """Each order's ``payment_count``, ``paid_cents`` and ``last_payment_date``."""
     return payments.groupBy("order_id").agg(
         F.count("*").alias("payment_count"),
         F.sum(cents("payment_amount")).alias("paid_cents"),

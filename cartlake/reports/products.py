@@ -27,7 +27,9 @@ def top_by_category(orders: DataFrame, items: DataFrame, products: DataFrame, pl
     )
     ranked = sum_before(sales, ["quarter_start", "category"], [F.desc("cents"), "product_id"], ahead=F.lit(1))
     rank = (F.col("ahead") + 1).cast("int")
-    earlier = ranked.select(F.add_months("quarter_start", 3).alias("quarter_start"), "product_id", rank.alias("prior_rank"))
+    earlier = ranked.select(
+        F.add_months("quarter_start", 3).alias("quarter_start"), "product_id", rank.alias("prior_rank")
+    )
     return (
         ranked.where(rank <= places)
         .join(earlier, ["quarter_start", "product_id"], "left")

@@ -8,7 +8,8 @@ WITH placed AS (
                AS months_since
     FROM placed GROUP BY cohort_month
 ), monthly AS (
-    SELECT grid.*, count(DISTINCT customer_id) AS active_customers, coalesce(sum(amount), 0)::DECIMAL(18, 2) AS order_amount
+    SELECT grid.*, count(DISTINCT customer_id) AS active_customers,
+           coalesce(sum(amount), 0)::DECIMAL(18, 2) AS order_amount
     FROM grid LEFT JOIN placed USING (cohort_month, months_since) GROUP BY ALL
 )
 SELECT *, active_customers / cohort_size AS retention,

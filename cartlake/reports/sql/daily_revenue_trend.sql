@@ -1,5 +1,6 @@
 WITH lines AS ($sold_lines),
-days AS (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date FROM lines),
+days AS (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS order_date
+    FROM lines),
 daily AS (
     SELECT order_date, count(DISTINCT order_id) AS order_count, coalesce(sum(quantity), 0)::BIGINT AS units,
            coalesce(sum(amount), 0)::DECIMAL(18, 2) AS revenue

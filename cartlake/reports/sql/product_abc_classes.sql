@@ -6,5 +6,6 @@ WITH sales AS (
     FROM sales WINDOW w AS (ORDER BY revenue DESC, product_id)
 )
 SELECT product_id, revenue, revenue_rank, held::DOUBLE / total::DOUBLE AS cumulative_share,
-       CASE WHEN held - revenue < 0.8 * total THEN 'A' WHEN held - revenue < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
+       CASE WHEN held - revenue < 0.8 * total THEN 'A'
+            WHEN held - revenue < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
 FROM ranked

@@ -1,6 +1,7 @@
 WITH members AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM ($basket_members)),
 pairs AS (
-    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders, a.n AS orders_a, b.n AS orders_b
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders, a.n AS orders_a,
+           b.n AS orders_b
     FROM members a JOIN members b ON a.order_id = b.order_id AND a.product_id < b.product_id
     GROUP BY ALL HAVING count(*) >= 3
 )

@@ -13,7 +13,8 @@ ends AS (
     GROUP BY month_end, billed.order_id, order_date, total_amount
 )
 SELECT month_end,
-       CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60' WHEN age <= 90 THEN '61-90' ELSE '91+' END AS age_bucket,
+       CASE WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60'
+            WHEN age <= 90 THEN '61-90' ELSE '91+' END AS age_bucket,
        count(*) AS open_orders, sum(balance)::DECIMAL(18, 2) AS open_amount
 FROM balances
 WHERE balance > 0

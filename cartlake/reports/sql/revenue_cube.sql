@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT coalesce(year::VARCHAR, 'UNKNOWN') AS y, coalesce(month, 'UNKNOWN') AS m, coalesce(day_of_week, 'UNKNOWN') AS w,
+    SELECT coalesce(year::VARCHAR, 'UNKNOWN') AS y, coalesce(month, 'UNKNOWN') AS m,
+           coalesce(day_of_week, 'UNKNOWN') AS w,
            coalesce(category, 'UNKNOWN') AS c, order_id, quantity, amount
     FROM ($sold_lines) LEFT JOIN ($silver_dates) ON date = order_date
 )

@@ -45,4 +45,5 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's degree of parallelism for shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

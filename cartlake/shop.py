@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from cartlake.plans import fact_loads
 from cartlake.plans.silver import clean, store_silver
 from cartlake.session import concurrently
 from cartlake.sources import landing_lines
+from cartlake.sources.csv_drops import FOLDERS
 from cartlake.sources.files import Files
 from cartlake.sources.scratch import scratch_folder
-from cartlake.sources.tables import Table, read_layer_table
+from cartlake.sources.tables import Table, require_layer_table
 
 BRONZE = DEFAULT_CONFIG.bronze()
 SILVER = DEFAULT_CONFIG.silver()
@@ -44,9 +46,10 @@ class Shop:
         self.folder = folder
 
     def raw(self, name: str) -> DataFrame:
+        """Every delivered row of a table, in its :func:`raw_schema`."""
         schema = raw_schema(BRONZE[name])
         if self._is_warehouse:
-            return conform_to_schema(self._stored("bronze", name), schema)
+            return conform_to_schema(self.stored("bronze", name), schema)
         return self.spark.read.schema(schema).parquet(f"{self.folder}/raw_{name}.parquet")
 
     def raw_tables(
@@ -61,9 +64,11 @@ class Shop:
         return tables
 
     def silver(self, name: str) -> DataFrame:
-        return self._stored("silver", name) if self._is_warehouse else clean(SILVER[name], self.raw(name))
+        """A cleaned table, for work that scans it once."""
+        return self.stored("silver", name) if self._is_warehouse else clean(SILVER[name], self.raw(name))
 
     def silver_tables(self, *names: str) -> dict[str, DataFrame]:
+        """The named :meth:`silver` tables, or all six."""
         return {name: self.silver(name) for name in names or SILVER}
 
     def stored_silver(self, *names: str, until: dt.date | None = None) -> dict[str, DataFrame]:
@@ -72,6 +77,10 @@ class Shop:
             return self.silver_tables(*names)
         return store_silver(self.spark, self.raw_tables(*names, until=until), scratch_folder(self.spark, "silver"))
 
+    def stored(self, layer: str, name: str) -> DataFrame:
+        """A table of a warehouse's layer, which must exist."""
+        return require_layer_table(self.spark, f"{self.folder}/{layer}", name)
+
     def side_table(self, name: str) -> DataFrame:
         """A further feed, ``<name>.parquet``, in whatever layout it came."""
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
@@ -82,10 +91,15 @@ class Shop:
             return landing_lines.read_landing(self.spark, self.folder)
         return self.spark.read.schema(landing_lines.SCHEMA).parquet(f"{self.folder}/landing_lines.parquet")
 
-    def restored_landing(self) -> str:
-        """A new landing folder in scratch space with the CSV files of :meth:`landing_lines`."""
+    def drop_lines(self, *kinds: Kind) -> DataFrame:
+        """The :meth:`landing_lines` in the folders of the given kinds of table, or of both."""
+        folders = [F.col("file_path").startswith(f"{FOLDERS[kind]}/") for kind in kinds or Kind]
+        return self.landing_lines().where(reduce(or_, folders))
+
+    def restored_landing(self, *kinds: Kind) -> str:
+        """A new landing folder in scratch space with the CSV files of :meth:`drop_lines`."""
         landing = scratch_folder(self.spark, "landing")
-        landing_lines.restore_landing(self.landing_lines(), landing)
+        landing_lines.restore_landing(self.drop_lines(*kinds), landing)
         return landing
 
     def replayed_facts(self, runs: Sequence[dt.date | None], lookback_days: int = 0) -> Table:
@@ -98,9 +112,3 @@ class Shop:
     @cached_property
     def _is_warehouse(self) -> bool:
         return Files(self.spark, self.folder).exists(f"{self.folder}/bronze")
-
-    def _stored(self, layer: str, name: str) -> DataFrame:
-        rows = read_layer_table(self.spark, f"{self.folder}/{layer}", name)
-        if rows is None:
-            raise FileNotFoundError(f"there is no table at {self.folder}/{layer}/{name}")
-        return rows

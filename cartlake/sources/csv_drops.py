@@ -36,6 +36,7 @@ def drop_prefix(spec: TableSpec) -> str:
 
 
 def drop_path(spec: TableSpec, day: dt.date, *, dirty: bool = False) -> str:
+    """The path of a table's drop of ``day``, relative to the landing folder."""
     return f"{drop_prefix(spec)}{'dirty_' if dirty else ''}{day.isoformat()}.csv"
 
 

@@ -20,6 +20,7 @@ class Files:
         self._fs = self._path(location).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
     def absolute(self, path: str) -> str:
@@ -30,12 +31,17 @@ class Files:
         """The sorted names of the files and folders that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def parents(self, pattern: str) -> list[str]:
+        """The :meth:`absolute` paths of the folders that hold the matches of a glob pattern."""
+        return [status.getPath().getParent().toUri().getPath() for status in self._matches(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The last of :meth:`names`, or None, without fetching the others."""
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless it exists."""
         self._fs.mkdirs(self._path(path))
 
     @contextmanager
@@ -57,6 +63,7 @@ class Files:
             raise OSError(f"cannot move {source} to {target}")
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")

@@ -46,8 +46,8 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     offsets = sum_before(splits, ["file_path"], ["part", "split"], above=F.col("lines") - headers, parts=headers)
     in_split = F.col("position") - F.col("start") - headers
     line_no = F.when(in_split >= 0, F.col("above") + in_split + 2).when(F.col("parts") == 0, 1)
-    numbered = balanced_join(lines, offsets, ["part", "split"]).select("file_path", line_no.alias("line_no"), "line_text")
-    return numbered.where(F.isnotnull("line_no"))
+    numbered = balanced_join(lines, offsets, ["part", "split"]).withColumn("line_no", line_no)
+    return numbered.where(F.isnotnull("line_no")).select("file_path", "line_no", "line_text")
 
 
 def restore_landing(lines: DataFrame, landing: str, lines_per_run: int = LINES_PER_RUN) -> None:

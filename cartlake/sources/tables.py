@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlake.session import concurrently
 from cartlake.sources.files import Files
 from cartlake.sources.scratch import local_frame, write_measured
 
@@ -58,11 +59,13 @@ class Table:
         self._files = Files(spark, path)
         self._schema: T.StructType | None = None
         self._folders: dict[str, list[str]] = {}
+        self._row_count: int | None = None
         if newest := self._files.last_name(f"{path}/_versions/*.json"):
             self._adopt(json.loads(self._files.read_text(f"{path}/_versions/{newest}")))
 
     @property
     def exists(self) -> bool:
+        """Whether any version, even an empty one, has been published."""
         return self.version > 0
 
     @property
@@ -70,12 +73,18 @@ class Table:
         """The labels of the partitions that hold rows, sorted; rows without a label come first."""
         return sorted(self._folders, key=lambda label: (label != _NO_PARTITION, label))
 
+    @property
+    def row_count(self) -> int:
+        """The number of rows, which is counted only if the last write did not see them all."""
+        return self.read().count() if self._row_count is None else self._row_count
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The plain Parquet folders that hold the table, or some of its partitions."""
         labels = self._folders if partitions is None else partitions
         return [f"{self.path}/{folder}" for label in labels for folder in self._folders.get(label, ())]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its partitions."""
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self._scan(self._schema, self.folders(partitions))
@@ -107,6 +116,7 @@ class Table:
         return staged.row_count
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
+        """Add ``rows`` and return their number."""
         staged = self.stage(rows)
         self.publish(staged, notes=notes)
         return staged.row_count
@@ -129,6 +139,7 @@ class Table:
         return Staged(rows.schema, {name.split("=", 1)[1]: f"{folder}/{name}" for name in names}, count)
 
     def read_staged(self, staged: Staged) -> DataFrame:
+        """Rows that :meth:`stage` wrote, from their files."""
         return self._scan(staged.schema, [f"{self.path}/{folder}" for folder in staged.folders.values()])
 
     def publish(self, *staged: Staged, dropping: Collection[str] = (), notes: Notes | None = None) -> None:
@@ -137,6 +148,7 @@ class Table:
         schema = staged[0].schema
         if folders and schema.simpleString() != self._schema.simpleString():
             raise ValueError(f"{self.path} holds {self._schema.simpleString()}, not {schema.simpleString()}")
+        row_count = None if folders else sum(addition.row_count for addition in staged)
         for addition in staged:
             for label, folder in addition.folders.items():
                 folders.setdefault(label, []).append(folder)
@@ -144,11 +156,25 @@ class Table:
             "version": self.version + 1,
             "schema": schema.jsonValue(),
             "folders": folders,
+            "row_count": row_count,
             "notes": {**self.notes, **(notes or {})},
         }
         self._files.create_text(f"{self.path}/_versions/{state['version']:010d}.json", json.dumps(state))
         self._adopt(state)
 
+    def compact(self, min_folders: int = 4) -> list[str]:
+        """Rewrite the partitions that appends have spread over ``min_folders``; return their labels."""
+
+        def rewrite(label: str) -> Staged:
+            folder = f"data-{uuid.uuid4().hex}"
+            measured = write_measured(self.read([label]).hint("rebalance"), f"{self.path}/{folder}")
+            return Staged(self._schema, {label: folder}, measured["row_count"])
+
+        scattered = [label for label in self.partitions if len(self._folders[label]) >= min_folders]
+        if scattered:
+            self.publish(*concurrently(self.spark, rewrite, scattered), dropping=scattered)
+        return scattered
+
     def retired_folders(self) -> list[str]:
         """Folders of older versions and broken writes, for a retention job to expire between runs."""
         live = {folder for held in self._folders.values() for folder in held}
@@ -167,6 +193,7 @@ class Table:
         self.notes = state["notes"]
         self._schema = T.StructType.fromJson(state["schema"])
         self._folders = state["folders"]
+        self._row_count = state["row_count"]
 
     def _scan(self, schema: T.StructType, folders: list[str]) -> DataFrame:
         if not folders:
@@ -186,3 +213,11 @@ def read_layer_table(spark: SparkSession, layer: str, name: str) -> DataFrame |
     if Files(spark, path).last_name(f"{path}/{{*.parquet,*=*}}"):
         return spark.read.parquet(path)
     return None
+
+
+def require_layer_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
+    """Like :func:`read_layer_table`, but an absent table raises ``FileNotFoundError``."""
+    rows = read_layer_table(spark, layer, name)
+    if rows is None:
+        raise FileNotFoundError(f"there is no table at {layer}/{name}")
+    return rows

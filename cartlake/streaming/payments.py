@@ -23,6 +23,7 @@ _SECONDS_PER_DAY = 86_400
 
 
 def routed_payments(spark: SparkSession, output: str, side: str) -> Table:
+    """The table of one of the :data:`SIDES` that :func:`route_payments` appends to."""
     return Table(spark, f"{output}/{side}/payments", partition_by=month_text("drop_date"))
 
 
@@ -83,7 +84,8 @@ def match_payments(
 
     ordered = notices(orders.dropna(subset="order_id"), "order", "order_id")
     ordered = ordered.withColumn("order_salt", F.explode(F.lit(list(range(salts)))))
-    paid = notices(payments.dropna(subset=["order_id", "payment_id"]), "payment", "payment_id", "order_id", "payment_amount")
+    identified = payments.dropna(subset=["order_id", "payment_id"])
+    paid = notices(identified, "payment", "payment_id", "order_id", "payment_amount")
     paid = paid.withColumnRenamed("order_id", "paid_order").withColumn("salt", F.pmod(F.hash("payment_id"), salts))
     wait = F.datediff("payment_drop", "order_drop")
     near = [
@@ -104,6 +106,7 @@ def append_matches(matches: DataFrame, output: str) -> DataStreamWriter:
 
 
 def unpaid_alerts(spark: SparkSession, output: str) -> Table:
+    """The table that :func:`raise_unpaid_alerts` appends to."""
     return Table(spark, f"{output}/unpaid_alerts")
 
 

@@ -16,7 +16,7 @@ from cartlake.plans.bronze import read_stacked
 from cartlake.shop import BRONZE, DIMENSIONS, FACTS, Shop
 from cartlake.sources.landing_lines import restore_landing
 from cartlake.sources.scratch import local_frame, scratch_folder
-from cartlake.sources.tables import Table, read_layer_table
+from cartlake.sources.tables import read_layer_table
 from cartlake.streaming import layers, payments, revenue
 from cartlake.streaming.batches import drain
 from cartlake.streaming.replay import DELIVERIES, Replay, in_any_order, in_drop_order
@@ -25,7 +25,7 @@ from cartlake.streaming.replay import DELIVERIES, Replay, in_any_order, in_drop_
 def stream_bronze_fact_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append fact drops to bronze as they land; the three tables, stacked."""
     landing, bronze = scratch_folder(spark, "landing"), scratch_folder(spark, "bronze")
-    lines = Shop(spark, folder).landing_lines().withColumn("drop_date", date_in_file_name(F.col("file_path")))
+    lines = Shop(spark, folder).drop_lines(Kind.FACT).withColumn("drop_date", date_in_file_name(F.col("file_path")))
     delivery = in_drop_order(lines)
     jobs = [layers.append_to_bronze(spark, landing, bronze, BRONZE[name]) for name in FACTS]
     for number in range(DELIVERIES):
@@ -52,7 +52,8 @@ def stream_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Live daily order totals in which corrections retract earlier versions."""
-    replay, output = Replay(spark, Shop(spark, folder).raw_tables("orders")), scratch_folder(spark, "stream")
+    shop, output = Shop(spark, folder), scratch_folder(spark, "stream")
+    replay = Replay(spark, shop.raw_tables("orders"))
     replay.run(revenue.maintain_daily_totals(replay.streams["orders"], output))
     return revenue.daily_totals(spark, output).read_or_empty(revenue.DAILY_SCHEMA)
 
@@ -76,14 +77,16 @@ def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_unpaid_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each order that no payment reached within 30 days."""
-    replay, output = Replay(spark, Shop(spark, folder).raw_tables("orders", "payments")), scratch_folder(spark, "stream")
+    shop, output = Shop(spark, folder), scratch_folder(spark, "stream")
+    replay = Replay(spark, shop.raw_tables("orders", "payments"))
     replay.run(payments.raise_unpaid_alerts(**replay.streams, output=output))
     return payments.unpaid_alerts(spark, output).read_or_empty(payments.ALERT_SCHEMA)
 
 
 def stream_payment_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Route streaming payments to a clean and a dirty table; daily counts measured on the two."""
-    replay, output = Replay(spark, Shop(spark, folder).raw_tables("payments")), scratch_folder(spark, "stream")
+    shop, output = Shop(spark, folder), scratch_folder(spark, "stream")
+    replay = Replay(spark, shop.raw_tables("payments"))
     stream = replay.streams["payments"]
     replay.run(payments.route_payments(stream, output))
     sides = [payments.routed_payments(spark, output, side).read_or_empty(stream.schema) for side in payments.SIDES]

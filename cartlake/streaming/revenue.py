@@ -14,7 +14,7 @@ from cartlake.config import DEFAULT_CONFIG, Config, Kind
 from cartlake.functions.money import cents, line_total, total_money
 from cartlake.operators.cleaning import UNKNOWN_ID
 from cartlake.operators.dedup import dedup_by_key
-from cartlake.operators.keys import find_matching
+from cartlake.operators.keys import KeySet
 from cartlake.plans.upserts import silver_upsert, upserted_table
 from cartlake.reports.grains import with_category
 from cartlake.sources.tables import Table
@@ -25,6 +25,7 @@ WINDOW_SCHEMA = "window_start date, category string, item_count long, units long
 
 
 def daily_totals(spark: SparkSession, output: str) -> Table:
+    """The table that :func:`maintain_daily_totals` keeps current."""
     return Table(spark, f"{output}/daily_revenue")
 
 
@@ -55,6 +56,7 @@ def maintain_daily_totals(orders: DataFrame, output: str, config: Config = DEFAU
 
 
 def window_totals(spark: SparkSession, output: str) -> Table:
+    """The table that :func:`maintain_window_totals` keeps current."""
     return Table(spark, f"{output}/category_revenue")
 
 
@@ -68,9 +70,10 @@ def maintain_window_totals(items: DataFrame, products: DataFrame, output: str, w
         spark = batch.sparkSession
         counted = Table(spark, f"{output}/counted_items")
         delivered = batch.where(F.isnotnull("order_item_id")).fillna(0)
-        fresh = dedup_by_key(delivered.select("order_item_id", "drop_date", "product_id", "quantity", "price"), "order_item_id")
+        earliest_first = delivered.select("order_item_id", "drop_date", "product_id", "quantity", "price")
+        fresh = dedup_by_key(earliest_first, "order_item_id")
         if counted.exists:
-            resent = find_matching(counted.read().select("order_item_id"), delivered, "order_item_id")
+            resent = KeySet.of(delivered, "order_item_id").keep(counted.read().select("order_item_id"))
             fresh = fresh.join(resent, "order_item_id", "left_anti")
         staged = counted.stage(fresh)
         weekly = (

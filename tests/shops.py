@@ -29,8 +29,19 @@ SCHEMAS = {f"raw_{name}": columns | {"drop_date": _DAY} for name, columns in _DE
     "landing_lines": {"file_path": _TEXT, "line_no": _ID, "line_text": _TEXT},
 }
 
-_NAMES = ["ann LEE", "ANN lee", "Cher", " bob lee", "bob ", "bob  lee", "mary o'NEIL-jo", "émile\u00a0zola", "иван ПЕТРОВ", "", "  ", None]
+_NAMES = [
+    "ann LEE", "ANN lee", "Cher", " bob lee", "bob ", "bob  lee",
+    "mary o'NEIL-jo", "émile\u00a0zola", "иван ПЕТРОВ", "", "  ", None,
+]
 _BAD_DATES = ["2023-1-5", "2023-02-30", "0000-01-01", " 2023-05-01", "2023-05-01 10:00:00", "20230501", "Na", "", None]
+_STRAY_FILES = [
+    "fact/orders_2024-02-01.csv.tmp",
+    "fact/preorders_2024-13-01.csv",
+    "fact/Orders_1.csv",
+    "fact/orders_old/orders_2024-02-01.csv",
+    "dim/orders_1.csv",
+    "x.txt",
+]
 _BROKEN_LINES = [
     "",
     "   ",
@@ -43,6 +54,7 @@ _BROKEN_LINES = [
     "3,4,5,3000000000,NaN",
     '"5","2023-05-02","6",1e999',
     "#8,2023-05-03,,12d",
+    "+10,2023-05-31, 6,007",
     '9,"",2023-02-30,-1.5',
 ]
 
@@ -60,7 +72,8 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     """Tables full of nulls, ties, copies and zero ids, where one key of each join holds a third of the rows."""
     rng = random.Random(seed)
     pick = rng.choice
-    drops = [dt.date(2023, 3, 1) + dt.timedelta(days) for days in (0, 7, 8, 30, 31, 37, 60, 121, 122, 213, 240, 274, 275, 320)]
+    offsets = (0, 7, 8, 30, 31, 37, 60, 121, 122, 213, 240, 274, 275, 320)
+    drops = [dt.date(2023, 3, 1) + dt.timedelta(days) for days in offsets]
 
     def key(most: int, hot: bool = False) -> int | None:
         if hot and rng.random() < 1 / 3:
@@ -128,7 +141,7 @@ def _landing_lines(tables: dict[str, list[tuple]]) -> list[tuple]:
         files[f"{prefix}_dirty_2024-02-05_a b+c%é.csv"] = [",".join(reversed(columns)).upper(), *lines[1::3]]
         files[f"{prefix}_2024-02-09_n00.csv"] = [None if name == "orders" else "", *lines[2::3]]
         files[f"{prefix}_2024-02-09_n01.csv"] = [f"{header},note"]
-    for stray in ("fact/orders_2024-02-01.csv.tmp", "fact/preorders_2024-13-01.csv", "fact/Orders_1.csv", "dim/orders_1.csv", "x.txt"):
+    for stray in _STRAY_FILES:
         files[stray] = ["order_id", "77,2023-05-01,1,1.0"]
     return [(path, no, text) for path, texts in files.items() for no, text in enumerate(texts, 1) if text is not None]
 

@@ -15,7 +15,9 @@ def test_the_default_declares_six_tables_and_twelve_checks():
 
 def test_the_long_form_means_the_same_as_the_short_one(tmp_path):
     columns = [{"column_name": "id", "data_type": "INTEGER"}, {"column_name": "fee", "data_type": "Float"}]
-    (tmp_path / "long.json").write_text(json.dumps({"facts": [{"table_name": "fees", "schema": columns, "owner": "x"}]}))
+    (tmp_path / "long.json").write_text(
+        json.dumps({"facts": [{"table_name": "fees", "schema": columns, "owner": "x"}]})
+    )
     short = Config({"facts": {"fees": {"id": "integer", "fee": "double"}}})
     assert Config.load(tmp_path / "long.json").bronze(Kind.FACT) == short.bronze(Kind.FACT)
 
@@ -40,6 +42,15 @@ def test_unknown_checks_are_rejected():
         Config({"checks": {"orders": {"order_id": ["positive"]}}}).checks()
 
 
+def test_several_files_make_one_configuration(tmp_path):
+    documents = {"a.json": {"facts": {"old": {"id": "long"}}, "dimensions": {}}, "b.json": {"facts": {}}, "c.json": []}
+    for name, document in documents.items():
+        (tmp_path / name).write_text(json.dumps(document))
+    assert Config.load(tmp_path / "a.json", tmp_path / "b.json").bronze() == {}
+    with pytest.raises(ConfigError, match="must hold an object"):
+        Config.load(tmp_path / "c.json")
+
+
 def test_adding_a_table_keeps_the_order_and_the_original():
     extended = DEFAULT_CONFIG.with_table("facts", "returns", {"return_id": "long"}, after="orders")
     assert list(extended.bronze(Kind.FACT)) == ["orders", "returns", "order_items", "payments"]

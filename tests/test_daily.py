@@ -11,7 +11,10 @@ from cartlake.cli import main
 from cartlake.plans.daily import run_all, run_ingestion
 from cartlake.plans.gold import run_gold
 from cartlake.plans.runs import JobFailed, Run, RunStopped
+from cartlake.session import concurrently
 from cartlake.sources.tables import Table, read_layer_table
+from cartlake.sources.warehouse import create_views, tables_in
+from cartlake.streaming import live
 from tests.helpers import column, failing_publish, land, values
 
 FIRST_DAY = {
@@ -83,7 +86,8 @@ def test_gold_checks_only_after_its_builds_and_replaces_dimensions_even_by_nothi
 
 def test_two_days_on_the_command_line(spark, command, landing, warehouse, tmp_path):
     def facts():
-        return values(read_layer_table(spark, f"{warehouse}/gold", "fact_orders"), "order_id", "payment_id", "order_month")
+        rows = read_layer_table(spark, f"{warehouse}/gold", "fact_orders")
+        return values(rows, "order_id", "payment_id", "order_month")
 
     assert command(f"run --landing {landing} --warehouse {warehouse}")[0] == 0
     land(tmp_path / "landing", SECOND_DAY)
@@ -103,6 +107,53 @@ def test_two_days_on_the_command_line(spark, command, landing, warehouse, tmp_pa
     assert any("/bronze/orders/data-" in folder for folder in command(f"retired --warehouse {warehouse}")[1])
 
 
+def test_validation_and_history_on_the_command_line(spark, command, landing, warehouse, tmp_path):
+    renamed = {"dim/customers_2024-02-02.csv": "h\n1,ann ROE,ann@example.test,2024-01-01\n"}
+    land(tmp_path / "landing", SECOND_DAY | renamed)
+    assert command(f"ingest --landing {landing} --warehouse {warehouse} --validate")[0] == 0
+    assert command(f"history --warehouse {warehouse}")[0] == 0
+    create_views(spark, warehouse)
+    assert column(spark.table("silver_orders"), "order_id") == [1]
+    assert values(spark.table("quarantine_order_items"), "order_id", "reason") == [(2, "no_valid_order")]
+    statement = "SELECT full_name, is_current FROM gold_customer_history"
+    assert main(["sql", statement, "--warehouse", warehouse, "--output", f"{tmp_path}/names"]) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/names")) == [("Ann Lee", False), ("Ann Roe", True)]
+
+
+def test_every_stream_runs_on_a_landing_folder(spark, command, landing, warehouse, tmp_path):
+    late = {"fact/orders_2024-04-01.csv": "h\n3,2024-04-01,1,5.0\n"}
+    land(tmp_path / "landing", SECOND_DAY | late)
+    places = f"--landing {landing} --warehouse {warehouse}"
+    assert command(f"bronze dimensions {places}")[0] == command(f"silver dimensions --warehouse {warehouse}")[0] == 0
+    assert set(concurrently(spark, lambda job: main(f"stream {job} {places}".split()), live.JOBS)) == {0}
+    expected = {
+        "bronze/orders": 3,
+        "live/silver_orders/orders": 3,
+        "live/fact_orders/fact_orders": 3,
+        "live/daily_revenue/daily_revenue": 3,
+        "live/category_revenue/category_revenue": 4,
+        "live/unpaid_alerts/unpaid_alerts": 1,
+        "live/payment_quarantine/clean/payments": 2,
+    }
+    tables = tables_in(spark, warehouse)
+    assert {name: tables[name].row_count for name in expected} == expected
+    assert column(spark.read.parquet(f"{warehouse}/live/payment_matches/matches"), "wait_days") == [0, 1]
+
+
+def test_appended_drops_can_be_compacted(spark, command, warehouse, tmp_path):
+    for number in range(1, 5):
+        landing = land(tmp_path / "landing", {f"fact/orders_2024-02-0{number}.csv": f"h\n{number}\n"})
+        assert command(f"stream bronze --landing {landing} --warehouse {warehouse}") == (0, [])
+    _, lines = command(f"compact --warehouse {warehouse}")
+    assert [(outcome["step"], outcome["row_count"]) for outcome in map(json.loads, lines)] == [("bronze/orders", 4)]
+    assert len(command(f"retired --warehouse {warehouse}")[1]) == 4
+
+
+def test_a_stream_does_not_append_to_a_reloaded_table(command, landing, warehouse):
+    assert command(f"bronze facts --landing {landing} --warehouse {warehouse}")[0] == 0
+    assert command(f"stream bronze --landing {landing} --warehouse {warehouse}") == (2, [])
+
+
 def test_single_jobs_take_a_configuration_file(spark, command, warehouse, tmp_path):
     landing = land(tmp_path, {"dim/stores_2024-02-01.csv": "h\n1,\n"})
     stores = {"stores": {"store_id": "long", "city": "string"}}

@@ -36,6 +36,13 @@ def test_the_grain_is_items_by_payments(spark):
     assert set(values(facts, "customer_id", "product_id", "product_name", "order_year")) == {(0, 9, None, None)}
 
 
+def test_the_text_of_small_dimensions_goes_through_no_shuffle(spark, awkward_shop):
+    plan = executed_plan(star.fact_orders(Shop(spark, awkward_shop).stored_silver())).splitlines()
+    (shuffle,) = [number for number, line in enumerate(plan) if "Exchange hashpartitioning" in line]
+    shuffled = plan[shuffle + 1]
+    assert "order_item_id" in shuffled and "product_name" not in shuffled and "customer_email" not in shuffled
+
+
 def test_a_load_takes_only_orders_strictly_past_the_mark(spark, table):
     loaded = {1: "2022-06-30", 2: None, 3: "2022-01-01"}
     assert fact_loads.load(table, shop_with(spark, loaded)) == 3
@@ -91,7 +98,8 @@ def test_applied_changes_equal_a_full_build_and_spare_other_orders(spark, table,
     fact_loads.load(table, shop.stored_silver(until=built_on))
     before, silver, arrivals = table.read(), shop.stored_silver(), shop.raw_tables(after=built_on)
     feed = fact_loads.apply_changes(table, silver, arrivals)
-    assert values(table.read().drop("ingestion_timestamp")) == values(star.fact_orders(silver).drop("ingestion_timestamp"))
+    rebuilt = star.fact_orders(silver)
+    assert values(table.read().drop("ingestion_timestamp")) == values(rebuilt.drop("ingestion_timestamp"))
     spared = values(before.join(feed, "order_id", "left_anti"))
     assert spared and values(table.read().join(feed, "order_id", "left_anti")) == spared
 

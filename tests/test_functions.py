@@ -36,7 +36,11 @@ def test_only_exact_real_dates_parse(session):
     [
         (T.IntegerType(), {"-3": -3, "+4": 4, "007": 7}, ["2.5", "2.0", "two", "3000000000", "1e3", ""]),
         (T.LongType(), {"3000000000": 3_000_000_000}, ["9" * 21, "1,000"]),
-        (T.DoubleType(), {"12.50": 12.5, ".5": 0.5, "1.0E7": 1e7}, ["$1.50", "12,50", "NaN", "Infinity", "1e999", "12d"]),
+        (
+            T.DoubleType(),
+            {"12.50": 12.5, ".5": 0.5, "1.0E7": 1e7},
+            ["$1.50", "12,50", "NaN", "Infinity", "1e999", "12d"],
+        ),
     ],
 )
 def test_numbers_that_do_not_fit_are_null(session, data_type, good, bad):
@@ -76,8 +80,8 @@ def test_names_split_at_the_first_space_untrimmed(session):
 
 
 def test_line_totals_round_halves_away_from_zero(session):
-    cases = [(3, 2.5, 7.5), (3, 0.1, 0.3), (1, 1.005, 1.01), (-1, 1.005, -1.01), (1, 400000.01, 400000.01), (None, 1.0, None)]
-    rows = frame(session, "q int, p double, want double", *cases, (-2, 0.0, 0.0))
+    cases = [(3, 2.5, 7.5), (3, 0.1, 0.3), (1, 1.005, 1.01), (-1, 1.005, -1.01), (1, 400000.01, 400000.01)]
+    rows = frame(session, "q int, p double, want double", *cases, (None, 1.0, None), (-2, 0.0, 0.0))
     totals = rows.select(money.line_total(F.col("q"), F.col("p")), "want").collect()
     assert [repr(got) for got, _ in totals] == [repr(want) for _, want in totals]
 
@@ -96,6 +100,7 @@ def test_sums_of_cents_are_exact(session):
 def test_prorating_is_exact_beyond_64_bits(session):
     rng = random.Random(1)
     cases = [(1, 1, 2), (-1, 1, 2), (5, 0, 7), (10**17 + 1, 10**17, 2 * 10**17)]
+    cases += [(size, size, size) for size in (2**31 - 1, 2**31, 2**32)]
     cases += [(rng.randint(-(10**17), 10**17), rng.randint(0, 10**17), 10**17 + rng.randint(0, 99)) for _ in range(50)]
     rows = frame(session, "a long, p long, w long", *cases)
     for a, p, w, share in rows.select("*", money.prorate(F.col("a"), F.col("p"), F.col("w"))).collect():

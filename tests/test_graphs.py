@@ -36,7 +36,9 @@ def baskets():
 
 
 def members_of(spark, baskets):
-    return frame(spark, "basket long, item long", *[(basket, item) for basket, items in baskets.items() for item in items])
+    return frame(
+        spark, "basket long, item long", *[(basket, item) for basket, items in baskets.items() for item in items]
+    )
 
 
 def shared_baskets(baskets):

@@ -13,7 +13,7 @@ from cartlake.plans.runs import JobFailed
 from cartlake.quality import quarantine
 from cartlake.quality.queries import landing_file_audit, malformed_line_quarantine
 from cartlake.shop import BRONZE, FACTS, Shop
-from cartlake.sources.csv_drops import read_drops
+from cartlake.sources.csv_drops import read_drops, write_drop
 from cartlake.sources.landing_lines import SCHEMA, read_landing, restore_landing
 from cartlake.sources.tables import read_layer_table
 from tests.helpers import column, day, failing_publish, frame, land, raw, values
@@ -67,8 +67,9 @@ def test_a_failing_table_does_not_stop_the_others(spark, tmp_path):
 
 def test_a_bad_configuration_is_rejected_before_anything_is_written(spark, tmp_path):
     landing = land(tmp_path, {"fact/a_1.csv": "h\n1\n"})
+    config = Config({"facts": {"a": {"x": "long"}, "b": {"x": "blob"}}})
     with pytest.raises(ConfigError):
-        run_bronze(spark, landing, f"{tmp_path}/bronze", Kind.FACT, Config({"facts": {"a": {"x": "long"}, "b": {"x": "blob"}}}))
+        run_bronze(spark, landing, f"{tmp_path}/bronze", Kind.FACT, config)
     assert not (tmp_path / "bronze").exists()
 
 
@@ -76,8 +77,8 @@ def test_exported_drops_load_back_unchanged(spark, awkward_shop, tmp_path):
     tables = Shop(spark, awkward_shop).raw_tables("customers", "products", "order_items")
     export_drops(spark, tables, str(tmp_path), day("2024-02-01"))
     for name, rows in tables.items():
-        columns = BRONZE[name].schema.names
-        assert values(read_drops(spark, str(tmp_path), BRONZE[name]), *columns) == values(rows.replace("", None), *columns)
+        columns, loaded = BRONZE[name].schema.names, read_drops(spark, str(tmp_path), BRONZE[name])
+        assert values(loaded, *columns) == values(rows.replace("", None), *columns)
 
 
 def test_a_second_export_of_a_day_replaces_its_drops(spark, tmp_path):
@@ -88,6 +89,16 @@ def test_a_second_export_of_a_day_replaces_its_drops(spark, tmp_path):
     assert sorted(f"fact/{path.name}" for path in (tmp_path / "fact").iterdir()) == sorted(drops)
     export_drops(spark, {"orders": raw(spark, "orders", clean)}, str(tmp_path), day("2024-02-01"))
     assert column(read_drops(spark, str(tmp_path), BRONZE["orders"]), "order_id") == [1]
+    assert sorted(f"fact/{path.name}" for path in tmp_path.glob("_superseded/*/fact/*")) == sorted(drops)
+
+
+def test_a_failed_export_leaves_the_earlier_drop_and_no_debris(spark, tmp_path):
+    orders, drop = raw(spark, "orders", (1, None, 7, 1.0, "2024-01-01")), "fact/orders_2024-02-01.csv"
+    assert write_drop(orders, str(tmp_path), drop) == 1
+    with pytest.raises(Exception, match="made up"):
+        write_drop(orders.selectExpr("string(raise_error('made up')) AS order_id"), str(tmp_path), drop)
+    assert column(read_drops(spark, str(tmp_path), BRONZE["orders"]), "order_id") == [1]
+    assert not list((tmp_path / "_staging").iterdir())
 
 
 def test_a_long_file_is_restored_in_parts_with_a_header_each(spark, tmp_path):
@@ -120,13 +131,16 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_a_real_landing_folder_can_be_audited(spark, tmp_path):
     swapped = "order_id,order_date,total_amount,customer_id\n1,2024-01-05,7,2.5\n\n2,2024-01-05,9.5,7\n"
     landing = land(tmp_path, {"fact/orders_2024-02-01.csv": swapped})
-    assert values(landing_file_audit(spark, landing), "data_lines", "blank_lines", "header_status") == [(2, 1, "reordered")]
+    audit = landing_file_audit(spark, landing)
+    assert values(audit, "data_lines", "blank_lines", "header_status") == [(2, 1, "reordered")]
     assert values(malformed_line_quarantine(spark, landing), "line_no", "bad_column") == [(4, "customer_id")]
 
 
 def test_zero_is_a_clean_total_but_a_dirty_quantity_or_payment(spark):
     zeros = {"orders": (1, None, 7, 0.0), "order_items": (1, 1, 1, 0, 1.0), "payments": (1, 1, None, 0.0)}
-    dirty = {name: quarantine.split(raw(spark, name, (*row, "2024-01-01")), name)[1].count() for name, row in zeros.items()}
+    dirty = {
+        name: quarantine.split(raw(spark, name, (*row, "2024-01-01")), name)[1].count() for name, row in zeros.items()
+    }
     assert dirty == {"orders": 0, "order_items": 1, "payments": 1}
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +19,7 @@ from cartlake.reports.cash import settle_orders
 from cartlake.session import concurrently
 from cartlake.shop import FACTS, Shop
 from tests.expectations import ESTIMATED
-from tests.helpers import column, day, run_sql, silver_of, values
+from tests.helpers import column, day, frame, run_sql, silver_of, values
 
 DROP = "2024-01-01"
 
@@ -122,7 +124,8 @@ def test_rate_and_seed_decide_the_sample(spark, awkward_shop):
 
 def test_segments_are_tight_and_ordered_by_spend(spark, large_shop):
     found = result(queries.customer_segments, spark, large_shop)
-    assert_same(found, sql(large_shop, "SELECT customer_id, recency_days, frequency, monetary FROM {customer_rfm_scores}"))
+    expected = sql(large_shop, "SELECT customer_id, recency_days, frequency, monetary FROM {customer_rfm_scores}")
+    assert_same(found, expected)
     measures = found[["recency_days", "frequency", "monetary"]].astype(float)
     logs = np.log1p(measures.clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
@@ -175,12 +178,16 @@ def test_the_forecast_beats_the_recent_mean(spark, large_shop):
     )
     assert_same(found, expected.drop(columns="recent_mean"))
     assert np.isfinite(found.forecast_units).all() and (found.forecast_units >= 0).all()
-    assert (found.forecast_units - found.actual_units).abs().sum() < (expected.recent_mean - expected.actual_units).abs().sum()
+    error = (found.forecast_units - found.actual_units).abs().sum()
+    assert error < (expected.recent_mean - expected.actual_units).abs().sum()
 
 
 def test_categories_are_guessed_from_names_alone(case, large_shop):
     found = result(queries.product_category_imputation, *case)
-    products = sql(case[1], "SELECT product_id, trim(category, ' ') AS category, product_name FROM {silver_products} WHERE product_id <> 0")
+    products = sql(
+        case[1],
+        "SELECT product_id, trim(category, ' ') AS category, product_name FROM {silver_products} WHERE product_id <> 0",
+    )
     assert_same(found, products.drop(columns="product_name"))
     roles = np.select([found.category.isin(["na", ""]), found.product_id % 5 == 0], ["unlabelled", "test"], "train")
     assert (found.role == roles).all()
@@ -220,15 +227,34 @@ def test_a_buyer_of_nearly_everything_gets_what_is_left(spark):
     silver = silver_of(
         spark,
         orders=[(buyer, "2023-01-01", buyer, 1.0, DROP) for buyer in bought],
-        order_items=[(product, buyer, product, 1, 1.0, DROP) for buyer, products in bought.items() for product in products],
+        order_items=[
+            (product, buyer, product, 1, 1.0, DROP) for buyer, products in bought.items() for product in products
+        ],
     )
-    picks = recommendations.recommend(silver["orders"], silver["order_items"], day("2023-12-31"), picks=3, best_sellers=2)
-    assert values(picks, "customer_id", "product_id") == [(1, 29), (1, 30), *[(b, p) for b in (2, 3) for p in (3, 4, 5)]]
+    picks = recommendations.recommend(
+        silver["orders"], silver["order_items"], day("2023-12-31"), picks=3, best_sellers=2
+    )
+    popular = [(buyer, product) for buyer in (2, 3) for product in (3, 4, 5)]
+    assert values(picks, "customer_id", "product_id") == [(1, 29), (1, 30), *popular]
+
+
+def test_every_rule_is_learned_however_a_long_history_is_cut(cramped, monkeypatch):
+    monkeypatch.setattr(recommendations, "BLOCK_LENGTH", 7)
+    rng = random.Random(8)
+    histories = [rng.sample(range(200), 200), *(rng.sample(range(15), rng.randint(1, 6)) for _ in range(60))]
+    near = [(a, b) for history in histories for step, a in enumerate(history) for b in history[step + 1 : step + 4]]
+    links = Counter(near + [(b, a) for a, b in near])
+    totals = Counter(a for a, _ in links.elements())
+    rows = [(buyer, item, step) for buyer, history in enumerate(histories) for step, item in enumerate(history)]
+    bought = frame(cramped, "customer_id long, item long, day int", *rows)
+    for support, confidence in [(1, 0), (2, 0.05)]:
+        rules = [(a, b, n / totals[a]) for (a, b), n in links.items() if n >= support and n / totals[a] >= confidence]
+        assert values(recommendations.learn_rules(bought, 3, support, confidence)) == sorted(rules)
 
 
 def test_nothing_after_the_cutoff_changes_what_is_learned(spark, data_dir):
-    cutoff = day("2023-09-30")
-    orders, items, products = Shop(spark, str(data_dir / "sf0.001")).stored_silver("orders", "order_items", "products").values()
+    cutoff, shop = day("2023-09-30"), Shop(spark, str(data_dir / "sf0.001"))
+    orders, items, products = shop.stored_silver("orders", "order_items", "products").values()
 
     def learned(orders):
         return (
@@ -253,6 +279,7 @@ def test_planted_oddities_score_highest_for_their_own_trait(spark):
         + [(1000 + n, 2, None, 0.0, DROP) for n in range(30)],
     )
     scores = anomalies.score_orders(settle_orders(*[silver[name] for name in FACTS]), rare_one_in=100)
-    assert values(scores.where("is_anomaly"), "order_id", "oddest_trait") == [(1, "total_vs_items"), (2, "payment_count")]
+    flagged = values(scores.where("is_anomaly"), "order_id", "oddest_trait")
+    assert flagged == [(1, "total_vs_items"), (2, "payment_count")]
     assert column(scores.where("NOT passes_rules"), "order_id") == [3]
     assert column(scores.orderBy(scores.anomaly_score.desc()).limit(3), "order_id") == [1, 2, 3]

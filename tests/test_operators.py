@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 from itertools import groupby
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from cartlake.config import Check
 from cartlake.operators import calendars, checks, joins, ordered, skew
+from cartlake.operators.as_of import join_as_of
 from cartlake.operators.dedup import dedup_by_key
+from cartlake.operators.keys import KeySet
 from tests.helpers import column, day, executed_plan, frame, values
 
 
@@ -23,8 +26,8 @@ def largest_task_share(rows):
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_the_same_whole_row_survives_however_rows_are_spread(spark, partitions):
     old, new = day("2023-01-01"), day("2023-01-02")
-    versions = [(1, "a", 0, old), (1, None, 0, new), (1, "c", 1, new), (1, "b", None, new), (1, "b", 2, new), (1, "", 0, None)]
-    versions += [(None, None, None, old)] * 2
+    versions = [(1, "a", 0, old), (1, None, 0, new), (1, "c", 1, new), (1, "b", None, new), (1, "b", 2, new)]
+    versions += [(1, "", 0, None), (None, None, None, old), (None, None, None, old)]
     random.Random(partitions).shuffle(versions)
     rows = frame(spark, "k long, s string, n int, at date", *versions).repartition(partitions)
     once = dedup_by_key(rows, "k", newest="at")
@@ -45,6 +48,37 @@ def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(cramped, how):
     assert values(balanced) == values(plain)
 
 
+def test_keys_of_different_width_match_and_other_types_are_refused(spark):
+    narrow = frame(spark, "k int", (1,), (2,))
+    assert values(joins.balanced_join(narrow, frame(spark, "k long, v int", (1, 5)), "k")) == [(1, 5)]
+    with pytest.raises(TypeError, match="cannot join"):
+        joins.balanced_join(narrow, frame(spark, "k string", ("1",)), "k")
+
+
+def test_counted_keys_spare_a_large_table_its_shuffle(cramped):
+    large, batch = cramped.range(10_000), frame(cramped, "id long", (3,), (3,), (None,), (10_001,))
+    found = KeySet.of(batch, "id").keep(large)
+    assert values(found) == [(3,)]
+    assert "hashpartitioning" not in executed_plan(found)
+    assert not KeySet.of(batch.selectExpr("string(id) AS id"), "id").is_broadcast
+
+
+def test_each_event_gets_the_version_in_force(cramped):
+    rng = random.Random(9)
+    days = [day("1969-06-01") + dt.timedelta(offset) for offset in range(0, 700, 16)]
+    versions = [(key, start, rng.random()) for key in (None, 1, 2, 3) for start in rng.sample(days[5:-9], key or 20)]
+    versions += [(4, start, rng.random()) for start in days[2:30]]
+    events = [(key, on) for key in (None, 1, 2, 3, 4, 5) for on in (None, day("9999-12-31"), *days)]
+
+    def in_force(key, on):
+        earlier = [version[1:] for version in versions if key and on and version[0] == key and version[1] <= on]
+        return max(earlier, default=(None, None))
+
+    sides = frame(cramped, "k long, on date", *events), frame(cramped, "k long, start date, v double", *versions)
+    joined = values(join_as_of(*sides, "k", "on", "start"))
+    assert sorted(joined, key=repr) == sorted(((*event, *in_force(*event)) for event in events), key=repr)
+
+
 def test_children_multiply_exactly_and_a_huge_result_is_spread(cramped):
     sizes = {1: (120, 90), 2: (60, 0), 3: (1, 50), 4: (2, 3), 5: (0, 40), 6: (30, 2), 7: (30, 30)}
     parents = frame(cramped, "k long", *[(key,) for key in range(7)])
@@ -74,16 +108,19 @@ def test_running_aggregates_carry_over_slices(cramped, monkeypatch, keys, most_h
     def group(row):
         return repr(row[0]) if keys else ""
 
-    sums, maxima = {}, {}
-    for _, members in groupby(sorted(data, key=lambda row: (group(row), -row[1])), group):
+    sums, maxima, totals = {}, {}, {}
+    for name, members in groupby(sorted(data, key=lambda row: (group(row), -row[1])), group):
         seen = []
         for _, n, v in members:
             sums[n], maxima[n] = sum(seen), max(seen, default=None)
             seen += [] if v is None else [v]
+        totals[name] = sum(seen)
     summed = ordered.sum_before(rows, keys, [F.desc("n")], out=F.col("v"))
     assert dict(values(summed, "n", "out")) == sums
     assert dict(values(ordered.max_before(rows, keys, [F.desc("n")], out=F.col("v")), "n", "out")) == maxima
     assert "_slice" in executed_plan(summed)
+    overall = ordered.group_sums(rows, keys, ["n"], before={}, overall={"out": F.col("v")})
+    assert dict(values(overall, "n", "out")) == {row[1]: totals[group(row)] for row in data}
 
 
 def test_percentiles_take_the_nearest_rank(cramped):
@@ -97,7 +134,7 @@ def test_percentiles_take_the_nearest_rank(cramped):
 
 def test_every_check_reports_even_when_others_fail(spark):
     rows = frame(spark, "a int, b int", (1, 1), (1, None), (1, 2), (None, 3), (None, 4))
-    declared = [Check("t", "a", "unique"), Check("t", "a", "not_null"), Check("t", "b", "not_null"), Check("u", "b", "unique")]
+    declared = [Check(*name.split(".")) for name in ("t.a.unique", "t.a.not_null", "t.b.not_null", "u.b.unique")]
     assert values(checks.check_report({"t": rows, "u": rows}, declared)) == [
         ("t", "a", "not_null", 2, False),
         ("t", "a", "unique", 1, False),

@@ -107,7 +107,8 @@ def test_upserts_resume_after_a_stop_and_equal_a_full_reload(spark, awkward_shop
     upserts.upsert_items_by_quarter(table, items)
     assert values(table.read(), *columns) == values(shop.silver("order_items"), *columns)
     assert table.version == len(table.notes["batches"]) == 5
-    assert values(upserts.item_batch_log(table))[-1][-2:] == table.read().agg(F.count("*"), total_money(cents("item_total"))).first()
+    measured = table.read().agg(F.count("*"), total_money(cents("item_total"))).first()
+    assert values(upserts.item_batch_log(table))[-1][-2:] == measured
 
     folders = table.folders()
     upserts.silver_upsert(table, SILVER["order_items"], spring).apply()

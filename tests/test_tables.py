@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartlake.operators import keys, merge
-from cartlake.sources.scratch import materialize, scratch_folder
+from cartlake.session import concurrently
+from cartlake.sources.scratch import materialize, scratch_folder, scratch_scope
 from cartlake.sources.tables import Table, read_layer_table
 from tests.helpers import failing_publish, frame, values
 
@@ -75,6 +77,15 @@ def test_retired_folders_are_exactly_those_no_longer_read(spark, table):
     assert not [live for live in table.folders() if live.startswith(tuple(table.retired_folders()))]
 
 
+def test_compaction_rewrites_only_scattered_partitions(spark, table):
+    for key in (7, 8):
+        table.append(frame(spark, SCHEMA, (key, "a", 0)))
+    rows, others = values(table.read()), table.folders(["none", "b", "c"])
+    assert (table.compact(min_folders=3), table.compact(min_folders=3)) == (["a"], [])
+    assert (values(reopened(table).read()), reopened(table).row_count) == (rows, len(rows))
+    assert (len(table.folders(["a"])), table.folders(["none", "b", "c"])) == (1, others)
+
+
 def test_a_layer_also_reads_plain_parquet_but_no_unpublished_write(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/plain")
     Table(spark, f"{tmp_path}/unfinished").stage(spark.range(3))
@@ -122,6 +133,19 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert files and all(root.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_its_own_scratch_data_also_of_other_threads(spark):
+    def folder_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    outside = folder_of(materialize(spark.range(3)))
+    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+        inside = concurrently(spark, lambda count: folder_of(materialize(spark.range(count))), [1, 2])
+        assert all(folder.exists() for folder in inside)
+        raise ZeroDivisionError
+    assert outside.exists() and not any(folder.exists() for folder in inside)
+    assert folder_of(materialize(spark.range(3))).parent == outside.parent
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
