@@ -18,7 +18,7 @@ _FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType)
 
 @dataclass(frozen=True)
 class KeySet:
-    """Distinct ``rows`` of key columns, and whether they are known to be few enough to broadcast.
+    """Some ``rows`` of key columns, and whether they are known to be few enough to broadcast.
 
     Adaptive execution learns that one side of a join is small only after it has begun to shuffle
     the other. Sizing the keys first leaves the large table where it is whenever they are few.
@@ -31,8 +31,8 @@ class KeySet:
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> KeySet:
         """The values of ``keys`` in ``rows``. They are only counted if ``rows`` is not plainly small."""
-        distinct = pick(rows, *keys).distinct()
-        return cls(distinct, is_broadcast=True) if is_small(distinct) else cls.stored(rows, *keys)
+        values = pick(rows, *keys)
+        return cls(values, is_broadcast=True) if is_small(values) else cls.stored(rows, *keys)
 
     @classmethod
     def stored(cls, rows: DataFrame, *keys: str) -> KeySet:
