@@ -26,10 +26,11 @@ def forecast_units(orders: DataFrame, items: DataFrame, products: DataFrame, cut
     sale day from lifting it.
     """
     lines = with_category(items.where(F.col("quantity") > 0), products, "inner")
+    per_order = lines.groupBy("order_id", "category").agg(F.sum("quantity").alias("units"))
     daily = materialize(
-        balanced_join(lines, dated(orders).select("order_id", "order_date"), "order_id")
+        balanced_join(per_order, dated(orders).select("order_id", "order_date"), "order_id")
         .groupBy("category", F.datediff("order_date", F.lit(cutoff)).alias("ahead"))
-        .agg(F.sum("quantity").alias("units"))
+        .agg(F.sum("units").alias("units"))
     )
     ahead = F.col("ahead")
     history = daily.where(ahead <= 0)

@@ -10,7 +10,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartlake.functions import dates, money, names, parsing
 from cartlake.operators import checks, cleaning, dedup, joins, merge
@@ -18,15 +17,14 @@ from cartlake.plans import fact_loads, silver, star
 from cartlake.plans.queries import MID_YEAR
 from cartlake.shop import BRONZE, FACTS, SILVER, Shop
 from cartlake.sources import csv_drops
-from cartlake.sources.scratch import local_frame, scratch_folder
+from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.tables import Table, read_layer_table
 
 
 def csv_glob_scan(spark: SparkSession, folder: str, table: str = "orders") -> DataFrame:
     """The typed rows of all of a table's CSV drops, dirty ones included."""
     spec = BRONZE[table]
-    rows = csv_drops.read_drops(spark, Shop(spark, folder).restored_landing(spec.kind), spec)
-    return local_frame(spark, [], T.StructType([*spec.schema, *csv_drops.ORIGIN])) if rows is None else rows
+    return csv_drops.read_drops(spark, Shop(spark, folder).restored_landing(spec.kind), spec)
 
 
 def layer_scan(spark: SparkSession, folder: str, table: str = "payments") -> DataFrame:

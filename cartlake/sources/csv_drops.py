@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from cartlake.config import Kind, TableSpec
 from cartlake.functions.parsing import convert, date_in_file_name, decode_uri
 from cartlake.sources.files import Files
+from cartlake.sources.scratch import local_frame
 
 FOLDERS = {Kind.DIMENSION: "dim", Kind.FACT: "fact"}
 STAGING, SUPERSEDED = "_staging", "_superseded"
@@ -40,16 +41,20 @@ def drop_path(spec: TableSpec, day: dt.date, *, dirty: bool = False) -> str:
     return f"{drop_prefix(spec)}{'dirty_' if dirty else ''}{day.isoformat()}.csv"
 
 
-def read_drops(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame | None:
-    """Every data line of the table's drops, or None if it has no drop.
+def has_drops(spark: SparkSession, landing: str, spec: TableSpec) -> bool:
+    """Whether any drop of the table has landed."""
+    return Files(spark, landing).last_name(_pattern(landing, spec)) is not None
+
+
+def read_drops(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame:
+    """Every data line of the table's drops, if it has any.
 
     Fields bind by position. Short lines are padded, long ones cut, and a field that does not fit
     its type is null. ``source_file`` and ``drop_date`` follow the declared columns.
     """
-    pattern = _pattern(landing, spec)
-    if Files(spark, landing).last_name(pattern) is None:
-        return None
-    return _typed(spark.read.schema(_reader_schema(spec)).options(**DIALECT).csv(pattern), spec)
+    if not has_drops(spark, landing, spec):
+        return local_frame(spark, [], T.StructType([*spec.schema, *ORIGIN]))
+    return _typed(spark.read.schema(_reader_schema(spec)).options(**DIALECT).csv(_pattern(landing, spec)), spec)
 
 
 def stream_drops(spark: SparkSession, landing: str, spec: TableSpec, **options: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.config import DEFAULT_CONFIG, Config, Kind
 from cartlake.shop import DIMENSIONS, FACTS, Shop
-from cartlake.sources.csv_drops import stream_drops
+from cartlake.sources.csv_drops import read_drops, stream_drops
 from cartlake.streaming import layers, payments, revenue
 
 
@@ -61,7 +61,10 @@ def _category_revenue(feeds: Feeds, output: str) -> list[DataStreamWriter]:
 
 
 def _payment_matches(feeds: Feeds, output: str) -> list[DataStreamWriter]:
-    return [payments.append_matches(payments.match_payments(feeds.stream("orders"), feeds.stream("payments")), output)]
+    landed = read_drops(feeds.spark, feeds.landing, feeds.config.bronze(Kind.FACT)["payments"])
+    hot = payments.hot_orders(landed, output)
+    matches = payments.match_payments(feeds.stream("orders"), feeds.stream("payments"), hot)
+    return [payments.append_matches(matches, output)]
 
 
 def _unpaid_alerts(feeds: Feeds, output: str) -> list[DataStreamWriter]:

@@ -12,8 +12,9 @@ from cartlake.functions.dates import month_text
 from cartlake.functions.money import cents, total_money
 from cartlake.operators.joins import stack
 from cartlake.operators.merge import Upsert
+from cartlake.operators.skew import hot_groups
 from cartlake.quality import quarantine
-from cartlake.session import concurrently
+from cartlake.session import concurrently, shuffle_partitions
 from cartlake.sources.tables import Table
 from cartlake.streaming.batches import for_each_batch
 
@@ -58,44 +59,59 @@ def daily_quality(clean: DataFrame, dirty: DataFrame) -> DataFrame:
     )
 
 
+def hot_orders(history: DataFrame, output: str) -> DataFrame:
+    """The orders with very many payments in ``history``, and the ``salts`` that each is spread over.
+
+    The state of :func:`match_payments` depends on them, so they are fixed at the job's first start.
+    """
+    spark = history.sparkSession
+    table = Table(spark, f"{output}/hot_orders")
+    if not table.exists:
+        found = hot_groups(history, "order_id")
+        keys = history.select("order_id").limit(0) if found is None else found
+        table.replace(keys.withColumn("salts", F.lit(shuffle_partitions(spark))))
+    return table.read()
+
+
 def match_payments(
     orders: DataFrame,
     payments: DataFrame,
+    hot: DataFrame,
     days_before: int = 7,
     days_after: int = 30,
     lateness: str = "2 days",
-    salts: int = 4,
 ) -> DataFrame:
     """Pair each delivery of an order with the deliveries of its payments that lie near it in time.
 
     The wait is bounded, so this is a watermarked stream-to-stream join whose state expires. Rows
-    that trail the newest drop by more than ``lateness`` are dropped. An order's payments are
-    spread over ``salts`` state partitions, each of which holds a copy of the order.
+    that trail the newest drop by more than ``lateness`` are dropped. The payments of the
+    :func:`hot_orders` are spread over many state partitions, each of which holds a copy of the order.
     """
 
     def notices(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
         midnight = F.timestamp_seconds(F.unix_date("drop_date").cast("long") * _SECONDS_PER_DAY)
         timed = rows.select(*columns, F.col("drop_date").alias(f"{kind}_drop"), midnight.alias(f"{kind}_time"))
-        return timed.withWatermark(f"{kind}_time", lateness).dropDuplicates()
+        return timed.withWatermark(f"{kind}_time", lateness).dropDuplicates().join(F.broadcast(hot), "order_id", "left")
 
     def span(days: int) -> Column:
         # The half day keeps the last day in when the session's time zone changes its clocks.
         return F.expr(f"INTERVAL {days} DAYS 12 HOURS")
 
+    salts = F.coalesce("salts", F.lit(1))
     ordered = notices(orders.dropna(subset="order_id"), "order", "order_id")
-    ordered = ordered.withColumn("order_salt", F.explode(F.lit(list(range(salts)))))
+    ordered = ordered.withColumn("order_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
     identified = payments.dropna(subset=["order_id", "payment_id"])
     paid = notices(identified, "payment", "payment_id", "order_id", "payment_amount")
-    paid = paid.withColumnRenamed("order_id", "paid_order").withColumn("salt", F.pmod(F.hash("payment_id"), salts))
-    wait = F.datediff("payment_drop", "order_drop")
+    paid = paid.withColumn("salt", F.pmod(F.hash("payment_id"), salts)).drop("salts")
     near = [
         F.col("order_id") == F.col("paid_order"),
         F.col("order_salt") == F.col("salt"),
         F.col("payment_time") >= F.col("order_time") - span(days_before),
         F.col("payment_time") <= F.col("order_time") + span(days_after),
     ]
-    return ordered.join(paid, near).select(
-        "order_id", "order_drop", "payment_id", "payment_drop", "payment_amount", wait.alias("wait_days")
+    wait = F.datediff("payment_drop", "order_drop").alias("wait_days")
+    return ordered.join(paid.withColumnRenamed("order_id", "paid_order"), near).select(
+        "order_id", "order_drop", "payment_id", "payment_drop", "payment_amount", wait
     )
 
 

@@ -68,8 +68,9 @@ def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
     """Payments matched to their orders as both arrive, within a bounded wait."""
-    replay = Replay(spark, Shop(spark, folder).raw_tables("orders", "payments"))
-    matches, output = payments.match_payments(**replay.streams), scratch_folder(spark, "stream")
+    shop, output = Shop(spark, folder), scratch_folder(spark, "stream")
+    replay = Replay(spark, shop.raw_tables("orders", "payments"))
+    matches = payments.match_payments(**replay.streams, hot=payments.hot_orders(shop.raw("payments"), output))
     replay.run(payments.append_matches(matches, output))
     stored = read_layer_table(spark, output, "matches")
     return local_frame(spark, [], matches.schema) if stored is None else stored
