@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.config import ConfigError
 from cartlake.models import queries as models
 from cartlake.plans import queries as layers
 from cartlake.plans import steps
@@ -22,3 +25,29 @@ QUERIES: dict[str, Query] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def parameters(query: str) -> dict[str, Any]:
+    """The optional parameters of a named query, with their defaults."""
+    declared = inspect.signature(QUERIES[query]).parameters.values()
+    return {parameter.name: parameter.default for parameter in declared if parameter.default is not parameter.empty}
+
+
+def parse_parameters(query: str, settings: Iterable[str]) -> dict[str, Any]:
+    """Keyword arguments for a named query from texts like ``day=2024-01-31``; lists take commas."""
+    defaults, given = parameters(query), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in defaults:
+            raise ConfigError(f"{query} has no parameter {name!r}; it takes {', '.join(defaults) or 'none'}")
+        try:
+            given[name] = _parse_like(defaults[name], text)
+        except ValueError as error:
+            raise ConfigError(f"bad value for {name}: {error}") from None
+    return given
+
+
+def _parse_like(default: Any, text: str) -> Any:
+    if isinstance(default, tuple):
+        return tuple(_parse_like(default[0], part) for part in text.split(","))
+    return dt.date.fromisoformat(text) if isinstance(default, dt.date) else type(default)(text)

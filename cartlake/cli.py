@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.catalog import QUERIES
+from cartlake.catalog import QUERIES, parameters, parse_parameters
 from cartlake.config import DEFAULT_CONFIG, Config, ConfigError, Kind
 from cartlake.plans import customers, fact_loads
 from cartlake.plans.bronze import run_bronze
@@ -107,7 +107,7 @@ def _stream(spark: SparkSession, args: Arguments) -> list[Outcome]:
 
 def _query(spark: SparkSession, args: Arguments) -> list[Outcome]:
     """Run a named query and show its first rows, or write it to a new Parquet folder."""
-    return _deliver(QUERIES[args.name](spark, args.data), args)
+    return _deliver(QUERIES[args.name](spark, args.data, **parse_parameters(args.name, args.set)), args)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> list[Outcome]:
@@ -123,10 +123,10 @@ def _compact(spark: SparkSession, args: Arguments) -> list[Outcome]:
 
 
 def _retired(spark: SparkSession, args: Arguments) -> list[Outcome]:
-    """List the folders that no table of the warehouse uses any more."""
+    """List the folders and version files that no table of the warehouse uses any more."""
     for table in tables_in(spark, args.warehouse).values():
-        for folder in table.retired_folders():
-            print(folder)
+        for path in table.retired_folders() + table.retired_versions():
+            print(path)
     return []
 
 
@@ -140,6 +140,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--warehouse": {"required": True, "help": "folder for the bronze, silver and gold layers"},
     "--data": {"required": True, "help": "a warehouse, or a folder of raw_<table>.parquet"},
     "--config": {"action": "append", "metavar": "FILE", "help": "JSON that declares tables and checks; repeatable"},
+    "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
     "--output": {"help": "folder to create for the result"},
     "--run-id": {"help": "give the id of an unfinished run to continue it"},
     "--stop-before": {"metavar": "LAYER.TABLE", "help": "end the run ahead of this table"},
@@ -166,7 +167,7 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "history": (_history, ("--warehouse", "--config")),
     "stream": (_stream, ("job", "--landing", "--warehouse", "--config", "--every")),
     "export": (_export, ("--data", "--landing", "--day")),
-    "query": (_query, ("name", "--data", "--output")),
+    "query": (_query, ("name", "--data", "--set", "--output")),
     "sql": (_sql, ("statement", "--warehouse", "--output")),
     "compact": (_compact, ("--warehouse",)),
     "retired": (_retired, ("--warehouse",)),
@@ -178,7 +179,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "queries":
         for name, query in QUERIES.items():
-            print(f"{name}: {query.__doc__.splitlines()[0]}")
+            print(f"{name}({', '.join(parameters(name))}): {query.__doc__.splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -88,7 +88,7 @@ def restate(table: Table, scope: KeySet, fresh: DataFrame, ignoring: Collection[
 
 
 class Upsert:
-    """The effect of a batch on a table with one row per key, worked out but not yet applied.
+    """The effect of a batch on a table with one row per non-null key, worked out but not yet applied.
 
     ``merged`` are the aggregates that fold a key's stored row and its batch rows into its new row,
     one for each other column. ``changes`` has the key, its number of ``batch_rows`` and the structs

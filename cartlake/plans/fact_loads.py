@@ -21,7 +21,7 @@ from cartlake.operators.merge import merge_by_key, restate
 from cartlake.plans import star
 from cartlake.plans.silver import AMOUNTS, RULES
 from cartlake.session import concurrently
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import local_frame, materialize
 from cartlake.sources.tables import Table
 
 # The high-water mark of a table without any dated order.
@@ -86,6 +86,12 @@ def apply_changes(table: Table, silver: star.Silver, arrivals: Mapping[str, Data
     return restate(table, affected, materialize(star.fact_orders(silver, only=affected)), ignoring=LINEAGE.names)
 
 
+def rebuild_affected(table: Table, silver: star.Silver, arrivals: Mapping[str, DataFrame]) -> None:
+    """Like :func:`apply_changes`, but every affected order is rewritten, which saves comparing its rows."""
+    affected = affected_orders(table, arrivals)
+    merge_by_key(table, star.fact_orders(silver, only=affected), "order_id", scope=affected, arranged=True)
+
+
 def affected_orders(table: Table, arrivals: Mapping[str, DataFrame]) -> KeySet:
     """The ``order_id`` of every order whose fact rows the bronze rows ``arrivals`` may change.
 
@@ -97,7 +103,8 @@ def affected_orders(table: Table, arrivals: Mapping[str, DataFrame]) -> KeySet:
         changed = _keys(arrivals[name], RULES[name].key)
         return KeySet.of(changed, *changed.columns).keep(stored.select("order_id", *changed.columns))
 
-    orders = [_keys(rows, "order_id") for name, rows in arrivals.items() if name in AMOUNTS]
+    orders = [local_frame(table.spark, [], "order_id long")]
+    orders += [_keys(rows, "order_id") for name, rows in arrivals.items() if name in AMOUNTS]
     if table.partitions:
         stored = table.read()
         orders += concurrently(table.spark, stored_with, [name for name in arrivals if name != "orders"])

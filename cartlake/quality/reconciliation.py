@@ -17,7 +17,7 @@ from cartlake.plans.silver import AMOUNTS
 
 
 class Link(NamedTuple):
-    """A reference from a child table's ``column`` to its parent table's ``key``."""
+    """A join from a child table's ``column`` to its parent table's ``key``."""
 
     child: str
     column: str

@@ -15,7 +15,7 @@ from cartlake.config import DEFAULT_CONFIG, Kind, TableSpec
 from cartlake.operators.cleaning import conform_to_schema
 from cartlake.plans import fact_loads
 from cartlake.plans.silver import clean, store_silver
-from cartlake.session import concurrently
+from cartlake.session import concurrently, together
 from cartlake.sources import landing_lines
 from cartlake.sources.csv_drops import FOLDERS
 from cartlake.sources.files import Files
@@ -105,7 +105,12 @@ class Shop:
     def replayed_facts(self, runs: Sequence[dt.date | None], lookback_days: int = 0) -> Table:
         """A new fact table after one load for each of ``runs``: the last drop it sees, or None for all."""
         table = fact_loads.fact_table(self.spark, scratch_folder(self.spark, "gold"))
-        for silver in concurrently(self.spark, lambda until: self.stored_silver(until=until), runs):
+        _, later = together(
+            self.spark,
+            lambda: fact_loads.load(table, self.stored_silver(until=runs[0])),
+            lambda: concurrently(self.spark, lambda until: self.stored_silver(until=until), runs[1:]),
+        )
+        for silver in later:
             fact_loads.load(table, silver, lookback_days=lookback_days)
         return table
 

@@ -175,6 +175,10 @@ class Table:
             self.publish(*concurrently(self.spark, rewrite, scattered), dropping=scattered)
         return scattered
 
+    def retired_versions(self) -> list[str]:
+        """The JSON files of older versions, which a retention job may expire with their folders."""
+        return [f"{self.path}/_versions/{name}" for name in self._files.names(f"{self.path}/_versions/*.json")[:-1]]
+
     def retired_folders(self) -> list[str]:
         """Folders of older versions and broken writes, for a retention job to expire between runs."""
         live = {folder for held in self._folders.values() for folder in held}

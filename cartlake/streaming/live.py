@@ -1,7 +1,7 @@
 """The streaming jobs, wired to a landing folder and a warehouse.
 
-``bronze`` appends to the warehouse's bronze layer. Every other job keeps its tables and its
-progress in ``live/<job>``, so jobs can be started and stopped independently.
+``warehouse`` and ``bronze`` write to the warehouse's layers. Every other job keeps its tables and
+its progress in ``live/<job>``, so jobs can be started and stopped independently.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from cartlake.config import DEFAULT_CONFIG, Config, Kind
 from cartlake.shop import DIMENSIONS, FACTS, Shop
 from cartlake.sources.csv_drops import read_drops, stream_drops
 from cartlake.streaming import layers, payments, revenue
+from cartlake.streaming.warehouse import maintain_warehouse
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,10 @@ class Feeds:
         return Shop(self.spark, self.warehouse).stored("silver", name)
 
 
+def _warehouse(feeds: Feeds, _output: str) -> list[DataStreamWriter]:
+    return [maintain_warehouse(feeds.spark, feeds.landing, feeds.warehouse, feeds.config)]
+
+
 def _bronze(feeds: Feeds, _output: str) -> list[DataStreamWriter]:
     bronze, specs = f"{feeds.warehouse}/bronze", feeds.config.bronze(Kind.FACT).values()
     return [layers.append_to_bronze(feeds.spark, feeds.landing, bronze, spec) for spec in specs]
@@ -76,6 +81,7 @@ def _payment_quarantine(feeds: Feeds, output: str) -> list[DataStreamWriter]:
 
 
 JOBS: dict[str, Callable[[Feeds, str], list[DataStreamWriter]]] = {
+    "warehouse": _warehouse,
     "bronze": _bronze,
     "silver_orders": _silver_orders,
     "fact_orders": _fact_orders,

@@ -7,33 +7,33 @@ what the job has stored at the end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlake.config import Kind
-from cartlake.functions.parsing import date_in_file_name
 from cartlake.plans import fact_loads, star
 from cartlake.plans.bronze import read_stacked
 from cartlake.shop import BRONZE, DIMENSIONS, FACTS, Shop
-from cartlake.sources.landing_lines import restore_landing
 from cartlake.sources.scratch import local_frame, scratch_folder
 from cartlake.sources.tables import read_layer_table
 from cartlake.streaming import layers, payments, revenue
-from cartlake.streaming.batches import drain
-from cartlake.streaming.replay import DELIVERIES, Replay, in_any_order, in_drop_order
+from cartlake.streaming.replay import Replay, in_any_order, replay_drops
+from cartlake.streaming.warehouse import maintain_warehouse
 
 
 def stream_bronze_fact_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append fact drops to bronze as they land; the three tables, stacked."""
     landing, bronze = scratch_folder(spark, "landing"), scratch_folder(spark, "bronze")
-    lines = Shop(spark, folder).drop_lines(Kind.FACT).withColumn("drop_date", date_in_file_name(F.col("file_path")))
-    delivery = in_drop_order(lines)
     jobs = [layers.append_to_bronze(spark, landing, bronze, BRONZE[name]) for name in FACTS]
-    for number in range(DELIVERIES):
-        restore_landing(lines.where(delivery == number), landing)
-        drain(*jobs)
+    replay_drops(Shop(spark, folder).drop_lines(Kind.FACT), landing, *jobs)
     return read_stacked(spark, bronze, Kind.FACT)
 
 
+def stream_landing_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep all layers current from new CSV drops alone, dimensions included; the fact table that results."""
+    landing, warehouse = scratch_folder(spark, "landing"), scratch_folder(spark, "warehouse")
+    replay_drops(Shop(spark, folder).drop_lines(), landing, maintain_warehouse(spark, landing, warehouse))
+    return fact_loads.fact_table(spark, f"{warehouse}/gold").read_or_empty(star.FACT_SCHEMA)
+
+
 def stream_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Silver orders, upserted from rows that arrive in no particular order."""
     orders, output = Shop(spark, folder).raw("orders"), scratch_folder(spark, "stream")

@@ -20,6 +20,7 @@ ESTIMATED = (
 _DEFINED_AS = {
     "dim_customers": "silver_customers",
     "stream_bronze_fact_ingest": "bronze_fact_ingest",
+    "stream_landing_to_gold": "landing_to_gold_run",
     "stream_fact_orders": "fact_orders",
     "stream_silver_orders": "tracked_orders",
     "stream_daily_revenue": "daily_order_totals",

@@ -6,7 +6,9 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from cartlake.catalog import parse_parameters
 from cartlake.cli import main
 from cartlake.plans.daily import run_all, run_ingestion
 from cartlake.plans.gold import run_gold
@@ -15,7 +17,7 @@ from cartlake.session import concurrently
 from cartlake.sources.tables import Table, read_layer_table
 from cartlake.sources.warehouse import create_views, tables_in
 from cartlake.streaming import live
-from tests.helpers import column, failing_publish, land, values
+from tests.helpers import column, day, failing_publish, land, values
 
 FIRST_DAY = {
     "dim/customers_2024-02-01.csv": "h\n1,ann LEE,ANN@example.test,2024-01-01\n",
@@ -120,12 +122,13 @@ def test_validation_and_history_on_the_command_line(spark, command, landing, war
     assert values(spark.read.parquet(f"{tmp_path}/names")) == [("Ann Lee", False), ("Ann Roe", True)]
 
 
-def test_every_stream_runs_on_a_landing_folder(spark, command, landing, warehouse, tmp_path):
+def test_the_single_streams_run_side_by_side_on_a_landing_folder(spark, command, landing, warehouse, tmp_path):
     late = {"fact/orders_2024-04-01.csv": "h\n3,2024-04-01,1,5.0\n"}
     land(tmp_path / "landing", SECOND_DAY | late)
     places = f"--landing {landing} --warehouse {warehouse}"
     assert command(f"bronze dimensions {places}")[0] == command(f"silver dimensions --warehouse {warehouse}")[0] == 0
-    assert set(concurrently(spark, lambda job: main(f"stream {job} {places}".split()), live.JOBS)) == {0}
+    jobs = live.JOBS.keys() - {"warehouse"}
+    assert set(concurrently(spark, lambda job: main(f"stream {job} {places}".split()), jobs)) == {0}
     expected = {
         "bronze/orders": 3,
         "live/silver_orders/orders": 3,
@@ -146,12 +149,45 @@ def test_appended_drops_can_be_compacted(spark, command, warehouse, tmp_path):
         assert command(f"stream bronze --landing {landing} --warehouse {warehouse}") == (0, [])
     _, lines = command(f"compact --warehouse {warehouse}")
     assert [(outcome["step"], outcome["row_count"]) for outcome in map(json.loads, lines)] == [("bronze/orders", 4)]
-    assert len(command(f"retired --warehouse {warehouse}")[1]) == 4
+    retired = command(f"retired --warehouse {warehouse}")[1]
+    assert [path.endswith(".json") for path in retired] == [False] * 4 + [True] * 4
 
 
 def test_a_stream_does_not_append_to_a_reloaded_table(command, landing, warehouse):
     assert command(f"bronze facts --landing {landing} --warehouse {warehouse}")[0] == 0
-    assert command(f"stream bronze --landing {landing} --warehouse {warehouse}") == (2, [])
+    for job in ("bronze", "warehouse"):
+        assert command(f"stream {job} --landing {landing} --warehouse {warehouse}") == (2, [])
+
+
+def test_the_warehouse_stream_equals_a_reload_after_a_crash_and_an_old_drop(spark, command, tmp_path):
+    landing = f"{tmp_path}/landing"
+    streamed, reloaded = f"{tmp_path}/streamed", f"{tmp_path}/reloaded"
+    stream = f"stream warehouse --landing {landing} --warehouse {streamed}"
+    for folder in ("dim/", "fact/"):
+        land(tmp_path / "landing", {name: text for name, text in FIRST_DAY.items() if name.startswith(folder)})
+        assert command(stream) == (0, [])
+    repriced = {"dim/products_2024-02-02.csv": "h\n1,Pot,Kitchen,6.0\n"}
+    overdue = {"fact/orders_2024-01-15.csv": "h\n1,2024-01-15,1,99.0\n"}
+    land(tmp_path / "landing", SECOND_DAY | repriced | overdue)
+    with failing_publish("fact_orders"), pytest.raises(StreamingQueryException, match="made up"):
+        command(stream)
+    assert command(stream) == (0, [])
+    command(f"run --landing {landing} --warehouse {reloaded}")
+    found, expected = tables_in(spark, streamed), tables_in(spark, reloaded)
+    assert list(found) == list(expected)
+    for name, table in expected.items():
+        rows = table.read().drop("ingestion_timestamp")
+        assert values(found[name].read(), *rows.columns) == values(rows)
+    assert command(f"stream bronze --landing {landing} --warehouse {streamed}") == (2, [])
+
+
+def test_a_query_takes_parameters(spark, command, awkward_shop, tmp_path):
+    query = f"query consistent_order_sample --data {awkward_shop}"
+    assert command(f"{query} --set rate=0 --set seed=3 --output {tmp_path}/none") == (0, [])
+    assert spark.read.parquet(f"{tmp_path}/none").isEmpty()
+    assert command(f"{query} --set rate=half") == command(f"{query} --set size=3") == (2, [])
+    given = parse_parameters("fact_orders_lookback", ["earlier_runs=2024-01-01,2024-02-01"])
+    assert given == {"earlier_runs": (day("2024-01-01"), day("2024-02-01"))}
 
 
 def test_single_jobs_take_a_configuration_file(spark, command, warehouse, tmp_path):
