@@ -11,15 +11,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.config import Model
 from cartlake.functions import dates, money, names, parsing
 from cartlake.operators import checks, cleaning, dedup, joins, merge
 from cartlake.plans import fact_loads, silver, star
 from cartlake.plans.queries import MID_YEAR
+from cartlake.plans.sql_models import build_model
 from cartlake.shop import BRONZE, FACTS, SILVER, Shop
 from cartlake.sources import csv_drops
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.tables import Table, read_layer_table
 
+ORDER_SIZES = "SELECT order_id, count(*) AS item_count, sum(quantity) AS units FROM {order_items} GROUP BY order_id"
+
 
 def csv_glob_scan(spark: SparkSession, folder: str, table: str = "orders") -> DataFrame:
     """The typed rows of all of a table's CSV drops, dirty ones included."""
@@ -45,6 +49,12 @@ def overwrite_sink(
     return stored.read_or_empty(rows.schema)
 
 
+def full_refresh(spark: SparkSession, folder: str, sql: str = ORDER_SIZES) -> DataFrame:
+    """A SQL model on the silver tables, built in full, as a trial before it goes into the configuration."""
+    sources = Shop(spark, folder).silver_tables()
+    return build_model(spark, Model("trial", sql), sources, scratch_folder(spark, "gold"), full_refresh=True).read()
+
+
 def merge_by_key(spark: SparkSession, folder: str, first_run: dt.date = MID_YEAR) -> DataFrame:
     """The items delivered by ``first_run``, after the later ones have replaced those of their order."""
     items = Shop(spark, folder).raw("order_items")
@@ -83,8 +93,13 @@ def default_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw calendar row in silver's columns and types; ``date_id`` is dropped."""
-    return cleaning.conform_to_schema(Shop(spark, folder).raw("dates"), SILVER["dates"].schema)
+    """Every raw order in silver's columns and types, with nothing filled."""
+    return cleaning.conform_to_schema(Shop(spark, folder).raw("orders"), SILVER["orders"].schema)
+
+
+def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered customer in only the columns that deduplication needs; the unsplit name is gone."""
+    return silver.versions(SILVER["customers"], Shop(spark, folder).raw("customers"))
 
 
 def cast_with_default(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.config import Kind
 from cartlake.plans import fact_loads, star
 from cartlake.plans.bronze import read_stacked
+from cartlake.session import stateful_session
 from cartlake.shop import BRONZE, DIMENSIONS, FACTS, Shop
 from cartlake.sources.scratch import local_frame, scratch_folder
 from cartlake.sources.tables import read_layer_table
@@ -68,8 +69,8 @@ def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
     """Payments matched to their orders as both arrive, within a bounded wait."""
-    shop, output = Shop(spark, folder), scratch_folder(spark, "stream")
-    replay = Replay(spark, shop.raw_tables("orders", "payments"))
+    shop, output = Shop(stateful_session(spark), folder), scratch_folder(spark, "stream")
+    replay = Replay(shop.spark, shop.raw_tables("orders", "payments"))
     matches = payments.match_payments(**replay.streams, hot=payments.hot_orders(shop.raw("payments"), output))
     replay.run(payments.append_matches(matches, output))
     stored = read_layer_table(spark, output, "matches")

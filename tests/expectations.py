@@ -31,11 +31,13 @@ _DEFINED_AS = {
     "csv_glob_scan": "scanned_order_drops",
     "layer_scan": "delivered_payments",
     "overwrite_sink": "delivered_products",
+    "full_refresh": "order_sizes",
     "merge_by_key": "items_merged_by_order",
     "stamp_lineage": "stamped_orders",
     "fill_nulls_by_type": "filled_products",
     "default_missing_columns": "completed_profiles",
-    "conform_to_schema": "conformed_dates",
+    "conform_to_schema": "conformed_orders",
+    "drop_columns": "split_customers",
     "cast_with_default": "items_with_default_amounts",
     "dedup_by_key": "latest_raw_items",
     "parse_date": "parsed_order_dates",
