@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.catalog import QUERIES, parameters, parse_parameters
 from cartlake.config import DEFAULT_CONFIG, Config, ConfigError, Kind
+from cartlake.operators.calendars import calendar_between
 from cartlake.plans import customers, fact_loads
 from cartlake.plans.bronze import run_bronze
 from cartlake.plans.daily import run_all, run_ingestion
@@ -27,6 +28,7 @@ from cartlake.plans.runs import Outcome, Run, RunError
 from cartlake.plans.silver import run_silver
 from cartlake.session import start_session
 from cartlake.shop import Shop
+from cartlake.sources.csv_drops import drop_path, write_drop
 from cartlake.sources.scratch import scratch_scope
 from cartlake.sources.warehouse import create_views, tables_in
 from cartlake.streaming import live
@@ -95,6 +97,14 @@ def _export(spark: SparkSession, args: Arguments) -> list[Outcome]:
     return [Outcome("export", drop.drop_path, "written", drop.row_count) for drop in totals]
 
 
+def _calendar(spark: SparkSession, args: Arguments) -> list[Outcome]:
+    """Write a calendar without gaps as the dates drop of a day, for the next run to load."""
+    days = calendar_between(spark, args.first, args.last)
+    drop = drop_path(DEFAULT_CONFIG.bronze()["dates"], args.day)
+    count = write_drop(days.coalesce(1), args.landing, drop)
+    return [Outcome("calendar", drop, "written" if count else "skipped", count)]
+
+
 def _stream(spark: SparkSession, args: Arguments) -> list[Outcome]:
     """Run a streaming job on the drops that have landed since it last ran, or keep it running."""
     writers = live.writers_of(args.job, live.Feeds(spark, args.landing, args.warehouse, _config(args)))
@@ -149,8 +159,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--lookback-days": {"type": int, "default": 0, "help": "also reload so many days before the high-water mark"},
     "--full-refresh": {"action": "store_true", "help": "rebuild incremental tables from all of silver"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep running, with a batch at this interval"},
-    "--first": _DAY | {"help": "first order date to restate"},
-    "--last": _DAY | {"help": "last order date to restate"},
+    "--first": _DAY | {"help": "first day of the range"},
+    "--last": _DAY | {"help": "last day of the range"},
     "--after": _DAY | {"help": "the last drop with which the fact table was complete"},
     "--day": _DAY | {"help": "the date in the names of the drops"},
 }
@@ -167,6 +177,7 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "history": (_history, ("--warehouse", "--config")),
     "stream": (_stream, ("job", "--landing", "--warehouse", "--config", "--every")),
     "export": (_export, ("--data", "--landing", "--day")),
+    "calendar": (_calendar, ("--landing", "--first", "--last", "--day")),
     "query": (_query, ("name", "--data", "--set", "--output")),
     "sql": (_sql, ("statement", "--warehouse", "--output")),
     "compact": (_compact, ("--warehouse",)),

@@ -31,6 +31,7 @@ TYPES = {
     "timestamp": T.TimestampType(),
 }
 CHECK_NAMES = ("unique", "not_null")
+_SECTIONS = {"dimensions", "facts", "silver_dimensions", "silver_facts", "checks", "models"}
 
 
 class ConfigError(ValueError):
@@ -100,7 +101,12 @@ class Config:
         return self._tables("", kinds)
 
     def silver(self, *kinds: Kind) -> dict[str, TableSpec]:
-        """The silver tables of the given kinds, or of both, in declared order."""
+        """The silver tables of the given kinds, or of both, in declared order.
+
+        The file of a single silver job may also hold its tables alone, outside any section.
+        """
+        if len(kinds) == 1 and self.document and _SECTIONS.isdisjoint(self.document):
+            return Config({f"silver_{kinds[0].value}": self.document}).silver(*kinds)
         return self._tables("silver_", kinds)
 
     def checks(self) -> list[Check]:

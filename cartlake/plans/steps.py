@@ -67,7 +67,7 @@ def merge_by_key(spark: SparkSession, folder: str, first_run: dt.date = MID_YEAR
 def row_count_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each table the silver jobs read, and how many they write."""
     shop = Shop(spark, folder)
-    stages = {"rows_read": shop.raw_tables(), "rows_written": shop.stored_silver()}
+    stages = {"rows_read": shop.raw_tables(), "rows_written": shop.silver_tables()}
     counts = joins.stack(
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias(stage))
         for stage, tables in stages.items()

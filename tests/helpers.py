@@ -87,6 +87,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         actual = actual.drop_columns("ingestion_timestamp")
     assert _types(actual) == _types(expected)
     names = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
+    if _sorted_columns(actual, names) == _sorted_columns(expected, names):
+        return
     found, wanted = (Counter(zip(*[table[name].to_pylist() for name in names])) for table in (actual, expected))
     surplus, lacking = (sorted(rows.elements(), key=repr) for rows in (found - wanted, wanted - found))
     assert len(surplus) == len(lacking), (surplus[:3], lacking[:3])
@@ -94,6 +96,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_equal_but_for_rounding, got, want)), (names, got, want)
 
 
+def _sorted_columns(table: pa.Table, names: list[str]) -> list[pa.ChunkedArray]:
+    return table.select(names).sort_by([(name, "ascending") for name in names]).columns
+
+
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: "timestamp" if pa.types.is_timestamp(field.type) else str(field.type) for field in table.schema}
 

@@ -42,6 +42,13 @@ def test_unknown_checks_are_rejected():
         Config({"checks": {"orders": {"order_id": ["positive"]}}}).checks()
 
 
+def test_the_file_of_one_silver_job_needs_no_section():
+    bare = Config({"fees": [{"column_name": "id", "data_type": "long"}]})
+    assert bare.silver(Kind.FACT) == Config({"silver_facts": {"fees": {"id": "long"}}}).silver(Kind.FACT)
+    with pytest.raises(ConfigError, match="no section"):
+        bare.silver()
+
+
 def test_several_files_make_one_configuration(tmp_path):
     documents = {"a.json": {"facts": {"old": {"id": "long"}}, "dimensions": {}}, "b.json": {"facts": {}}, "c.json": []}
     for name, document in documents.items():

@@ -181,6 +181,13 @@ def test_the_warehouse_stream_equals_a_reload_after_a_crash_and_an_old_drop(spar
     assert command(f"stream bronze --landing {landing} --warehouse {streamed}") == (2, [])
 
 
+def test_a_generated_calendar_replaces_the_delivered_days(spark, command, landing, warehouse):
+    assert command(f"calendar --landing {landing} --first 2024-01-31 --last 2024-02-02 --day 2024-02-02")[0] == 0
+    assert command(f"ingest --landing {landing} --warehouse {warehouse}")[0] == 0
+    days = values(read_layer_table(spark, f"{warehouse}/silver", "dates"), "date", "day_of_week", "month")
+    assert [names for _, *names in days] == [["wednesday", "january"], ["thursday", "february"], ["friday", "february"]]
+
+
 def test_a_query_takes_parameters(spark, command, awkward_shop, tmp_path):
     query = f"query consistent_order_sample --data {awkward_shop}"
     assert command(f"{query} --set rate=0 --set seed=3 --output {tmp_path}/none") == (0, [])
