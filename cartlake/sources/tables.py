@@ -30,6 +30,17 @@ Notes = Mapping[str, Any]
 
 _PARTITION = "part"
 _NO_PARTITION = "none"
+_LANES = 4
+
+
+def arrange(rows: DataFrame, partition: Column) -> DataFrame:
+    """Shuffle ``rows`` so that writing them by ``partition`` makes few files and even tasks.
+
+    Each partition is dealt to a few lanes by the first column, since a load may concern a single
+    one. Adaptive execution merges the lanes of small data and splits those of large data further.
+    """
+    placed = rows.withColumns({"_target": partition, "_lane": F.pmod(F.hash(rows.columns[0]), _LANES)})
+    return placed.hint("rebalance", "_target", "_lane").drop("_target", "_lane")
 
 
 @dataclass(frozen=True)
@@ -124,8 +135,8 @@ class Table:
     def stage(self, rows: DataFrame, *, arranged: bool = False) -> Staged:
         """Write ``rows`` where readers of the table do not see them yet.
 
-        They are rebalanced so that a small partition gets one file and a large one many tasks,
-        unless they are ``arranged`` that way already.
+        Rows that come from :func:`arrange`, or straight from this table's files, are ``arranged``
+        and need no shuffle.
         """
         folder = f"data-{uuid.uuid4().hex}"
         if self._partition_by is None:
@@ -133,7 +144,7 @@ class Table:
             return Staged(rows.schema, {_NO_PARTITION: folder} if count else {}, count)
         labelled = rows.withColumn(_PARTITION, self.partition_label())
         if not arranged:
-            labelled = labelled.hint("rebalance", _PARTITION)
+            labelled = arrange(labelled, F.col(_PARTITION))
         count = write_measured(labelled, f"{self.path}/{folder}", _PARTITION)["row_count"]
         names = self._files.names(f"{self.path}/{folder}/{_PARTITION}=*")
         return Staged(rows.schema, {name.split("=", 1)[1]: f"{folder}/{name}" for name in names}, count)
