@@ -18,7 +18,11 @@ from cartlake.plans.fact_loads import EARLIEST_MARK
 def drop_volumes(
     tables: Mapping[str, DataFrame], usual_days: int = 28, high: float = 1.75, low: float = 0.5
 ) -> DataFrame:
-    """Each table's rows per day, judged against the median of the ``usual_days`` days before."""
+    """Each table's rows per day, judged against the median of the ``usual_days`` days before.
+
+    A day without rows is ``missing``. Others are ``warming_up`` until there is a median, and then
+    ``high``, ``low`` or ``ok`` by their ratio to it.
+    """
     drops = stack(rows.select(F.lit(name).alias("table_name"), "drop_date") for name, rows in tables.items())
     daily = drops.groupBy("table_name", "drop_date").agg(F.count("*").alias("row_count"))
     days_before = Window.partitionBy("table_name").orderBy("drop_date").rowsBetween(-usual_days, -1)

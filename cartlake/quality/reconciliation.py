@@ -36,7 +36,11 @@ LINKS = (
 
 
 def referential_integrity(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Per join: children that name no parent or an unknown one, and parents that nobody names."""
+    """Per join: children that name no parent or an unknown one, and parents that nobody names.
+
+    A child that has id 0 or a null date is ``missing`` its parent, and any other without one is an
+    ``orphan``.
+    """
     return stack(_integrity(silver[link.child], silver[link.parent], link) for link in LINKS)
 
 

@@ -19,7 +19,12 @@ AGE_BUCKETS = {"0-30": 0, "31-60": 31, "61-90": 61, "91+": 91}
 
 
 def settle_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per order: its total beside its items and payments, the balance, and a status."""
+    """One row per order: its total beside its items and payments, the balance, and a status.
+
+    The balance is the total less all payments, refunds included. An order is ``settled`` at 0,
+    ``overpaid`` below it, ``unpaid`` if its payments add up to nothing or less, and otherwise
+    ``part_paid``.
+    """
     total, paid = cents("total_amount"), F.col("paid_cents")
     status = (
         F.when(paid == total, "settled").when(paid > total, "overpaid").when(paid <= 0, "unpaid").otherwise("part_paid")
@@ -103,7 +108,11 @@ def days_to_full_payment(orders: DataFrame, payments: DataFrame, day: dt.date) -
 
 
 def double_charges(payments: DataFrame, within_days: int = 3) -> DataFrame:
-    """Payments that repeat the previous one of the same order and amount under a new id."""
+    """Payments that repeat the previous one of the same order and amount under a new id.
+
+    Deduplication by key cannot catch these. Only positive, dated payments of known orders count, and
+    a repeat is one that follows within ``within_days``; it may itself be repeated.
+    """
     charges = (
         known(payments, "payment_id", "order_id")
         .where(F.isnotnull("payment_date") & (F.col("payment_amount") > 0))

@@ -26,7 +26,11 @@ from cartlake.sources.scratch import materialize
 def lifetime_value(
     customers: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """One row per customer: orders, spend, cash paid, longest pause and favourite category."""
+    """One row per customer: orders, spend, cash paid, longest pause and favourite category.
+
+    Customers without orders stay, with zeros. Undated orders count for the sums but not for the
+    dates. The favourite is the listed category with the most spend; ties go to the first by name.
+    """
     orders = known(orders, "customer_id")
     days = (
         orders.join(payments_per_order(payments), "order_id", "left")
@@ -105,7 +109,11 @@ def rfm_scores(orders: DataFrame, day: dt.date) -> DataFrame:
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    """For the buyers who began in each month, how many order in every later one, and for how much."""
+    """For the buyers who began in each month, how many order in every later one, and for how much.
+
+    Every cohort has a row for each month up to the last one with any order, so quiet months show as
+    zeros. Guests and undated orders are left out.
+    """
     buyer_months = (
         known(dated(orders), "customer_id")
         .groupBy("customer_id", month_number("order_date").alias("month"))
@@ -155,7 +163,11 @@ def rolling_active(orders: DataFrame, spans: Sequence[int] = (1, 7, 30, 90)) ->
 
 
 def signup_conversion(customers: DataFrame, orders: DataFrame, payments: DataFrame, days: int = 90) -> DataFrame:
-    """Per month of joining, how many order, then pay, then order again within their first ``days``."""
+    """Per month of joining, how many order, then pay, then order again within their first ``days``.
+
+    Each stage lies within the one before: a payment counts if it is positive and no earlier than its
+    order, and a repeat order if it is dated after the first such payment.
+    """
     members = known(customers, "customer_id").where(F.isnotnull("join_date")).select("customer_id", "join_date")
     last_day = F.date_add("join_date", days)
     early_orders = balanced_join(orders.select("order_id", "customer_id", "order_date"), members, "customer_id").where(

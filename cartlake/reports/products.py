@@ -17,7 +17,11 @@ from cartlake.sources.scratch import local_frame, materialize, materialize_count
 
 
 def top_by_category(orders: DataFrame, items: DataFrame, products: DataFrame, places: int = 10) -> DataFrame:
-    """The best sellers of each category and quarter, with their rank in the quarter before."""
+    """The best sellers of each category and quarter, with their rank in the quarter before.
+
+    Listed products are ranked by revenue, ties going to the smaller id. All of them are ranked,
+    since a best seller may have risen from any place.
+    """
     quarters = dated(orders).select("order_id", F.trunc("order_date", "quarter").alias("quarter_start"))
     sales = materialize(
         balanced_join(known(items, "product_id"), quarters, "order_id")
@@ -47,7 +51,11 @@ def top_by_category(orders: DataFrame, items: DataFrame, products: DataFrame, pl
 
 
 def abc_classes(items: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """Rank all products by revenue and class each by the share that those ahead of it hold."""
+    """Rank all products by revenue and class each by the share that those ahead of it hold.
+
+    A product is ``A`` while that share is below ``a_percent``, ``B`` while it is below
+    ``b_percent``, and otherwise ``C``. Products without positive revenue are left out.
+    """
     revenue = F.col("cents")
     sales = known(items, "product_id").groupBy("product_id").agg(F.sum(cents("item_total")).alias("cents"))
     ranked = group_sums(
@@ -126,7 +134,11 @@ def basket_members(items: DataFrame) -> DataFrame:
 
 
 def pair_affinity(items: DataFrame, at_least: int = 3) -> DataFrame:
-    """Pairs of products in ``at_least`` common orders, with confidence both ways and lift."""
+    """Pairs of products in ``at_least`` common orders, with confidence both ways and lift.
+
+    Confidence is the share of one product's orders that also hold the other. Lift is how many times
+    more often they meet than they would by chance.
+    """
     baskets = Baskets(basket_members(items))
     popularity = baskets.members.groupBy("item").count()
     pairs = baskets.frequent_pairs(at_least).toDF("product_a", "product_b", "pair_orders")
@@ -143,7 +155,11 @@ def pair_affinity(items: DataFrame, at_least: int = 3) -> DataFrame:
 
 
 def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank of products in the network of those bought together."""
+    """Weighted PageRank of products in the network of those bought together.
+
+    A link weighs the number of orders that hold both products. The scores add up to 1, and a product
+    that was never bought with another has none.
+    """
     return Baskets(basket_members(items)).page_rank(iterations, damping).withColumnRenamed("item", "product_id")
 
 

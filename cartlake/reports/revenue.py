@@ -24,7 +24,11 @@ YEAR_OF_WEEKS = 364
 
 
 def daily_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders, units and revenue for every day, with moving, year-to-date and prior-year revenue."""
+    """Orders, units and revenue for every day, with moving, year-to-date and prior-year revenue.
+
+    Revenue is that of the items, not the order totals. Days without sales count as zeros, and the
+    prior year's figure is that of the same weekday, 52 weeks earlier.
+    """
     sold = dated(orders).join(items_per_order(items), "order_id")
     daily = sold.groupBy("order_date").agg(
         F.count("*").alias("order_count"), F.sum("units").alias("units"), F.sum("item_cents").alias("cents")
@@ -54,7 +58,11 @@ def daily_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def monthly_kpis(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Headline figures for each month that has a dated order or payment."""
+    """Headline figures for each month that has a dated order or payment.
+
+    Guests are no buyers, and a buyer is new in the month of their first dated order. Cash counts in
+    the month of the payment, whether or not its order is known.
+    """
     per_buyer = dated(orders).groupBy("customer_id", month_start("order_date").alias("month_start"))
     buyer_months = per_buyer.agg(F.count("*").alias("orders"), F.sum(cents("total_amount")).alias("cents"))
     is_guest = F.col("customer_id") == UNKNOWN_ID
@@ -160,7 +168,11 @@ def bridge(orders: DataFrame, items: DataFrame, products: DataFrame, year: int)
 
 
 def by_state_and_city(orders: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Yearly orders, buyers and order value at each customer's most recently loaded address."""
+    """Yearly orders, buyers and order value at each customer's most recently loaded address.
+
+    Places are trimmed and lower-cased. Guests, and customers without a profile or a place, count
+    under ``na``.
+    """
     place, nowhere = ("state", "city"), UNKNOWN_TEXT.lower()
     tidy = [F.coalesce(F.nullif(F.lower(F.trim(name)), F.lit("")), F.lit(nowhere)).alias(name) for name in place]
     addresses = known(profiles, "customer_id").select("customer_id", *tidy, "ingestion_timestamp")
