@@ -59,8 +59,9 @@ def read_drops(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame:
 
 def stream_drops(spark: SparkSession, landing: str, spec: TableSpec, **options: str) -> DataFrame:
     """The rows of :func:`read_drops` as a stream; ``options`` go to the file source."""
-    reader = spark.readStream.schema(_reader_schema(spec)).options(**DIALECT, **options)
-    return _typed(reader.csv(_pattern(landing, spec)), spec)
+    # By default, Spark would pass over a file that was written a week before the newest it has seen.
+    reader = spark.readStream.schema(_reader_schema(spec)).option("maxFileAge", "36500d")
+    return _typed(reader.options(**DIALECT, **options).csv(_pattern(landing, spec)), spec)
 
 
 def write_drop(rows: DataFrame, landing: str, drop: str) -> int:

@@ -17,7 +17,7 @@ from cartlake.sources.files import Files
 from cartlake.sources.scratch import materialize
 
 SCHEMA = "file_path string, line_no long, line_text string"
-LINES_PER_RUN = 500_000
+LINES_PER_RUN = 100_000
 
 # Stands in for a missing or blank line 1, since a CSV reader would skip a data line instead.
 _NO_HEADER = "no header"

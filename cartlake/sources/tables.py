@@ -157,8 +157,9 @@ class Table:
         """In one step, take the partitions ``dropping`` out of the table and add the staged rows."""
         folders = {label: list(held) for label, held in self._folders.items() if label not in dropping}
         schema = staged[0].schema
-        if folders and schema.simpleString() != self._schema.simpleString():
-            raise ValueError(f"{self.path} holds {self._schema.simpleString()}, not {schema.simpleString()}")
+        for other in [addition.schema for addition in staged] + ([self._schema] if folders else []):
+            if other.simpleString() != schema.simpleString():
+                raise ValueError(f"{self.path} holds {other.simpleString()}, not {schema.simpleString()}")
         row_count = None if folders else sum(addition.row_count for addition in staged)
         for addition in staged:
             for label, folder in addition.folders.items():

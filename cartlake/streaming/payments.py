@@ -63,6 +63,7 @@ def hot_orders(history: DataFrame, output: str) -> DataFrame:
     """The orders with very many payments in ``history``, and the ``salts`` that each is spread over.
 
     The state of :func:`match_payments` depends on them, so they are fixed at the job's first start.
+    :func:`hot_groups` bounds their number, so they are safe to broadcast.
     """
     spark = history.sparkSession
     table = Table(spark, f"{output}/hot_orders")

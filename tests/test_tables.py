@@ -69,6 +69,14 @@ def test_rows_of_another_schema_are_not_added(spark, table):
         table.append(frame(spark, "k string, p string", ("x", "a")))
 
 
+def test_a_merge_that_rewrites_everything_cannot_mix_schemas_either(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(frame(spark, SCHEMA, *STORED))
+    with pytest.raises(ValueError, match="holds"):
+        merge.merge_by_key(table, frame(spark, "k int, v string", (1, "x")), "k")
+    assert values(reopened(table).read()) == STORED
+
+
 def test_retired_folders_are_exactly_those_no_longer_read(spark, table):
     outdated = table.folders(["b"])
     merge.merge_by_key(table, frame(spark, SCHEMA, (3, "a", 5)), "k")
