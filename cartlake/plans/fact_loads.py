@@ -59,7 +59,9 @@ def load(table: Table, silver: star.Silver, *, lookback_days: int = 0, full_refr
     if full_refresh or not table.exists:
         return table.replace(star.fact_orders(silver), arranged=True)
     orders = past_high_water(silver["orders"], table, lookback_days)
-    return merge_by_key(table, _rows_of(orders, silver), "order_id", arranged=True)
+    # An order without items has no rows to replace its stored ones with, so it is not taken.
+    taken = KeySet.of(KeySet.of(orders, "order_id").keep(silver["order_items"]), "order_id")
+    return _rebuild(table, {**silver, "orders": orders}, taken)
 
 
 def backfill(table: Table, silver: star.Silver, first: dt.date, last: dt.date) -> DataFrame:
@@ -70,7 +72,8 @@ def backfill(table: Table, silver: star.Silver, first: dt.date, last: dt.date) -
     if first > last:
         raise ValueError(f"the range {first} to {last} is empty")
     in_range = F.col("order_date").between(first, last)
-    fresh = materialize(_rows_of(silver["orders"].where(in_range), silver))
+    dated = silver["orders"].where(in_range)
+    fresh = materialize(star.fact_orders({**silver, "orders": dated}, only=KeySet.of(dated, "order_id")))
     months = [month for month in table.partitions if first.isoformat()[:7] <= month <= last.isoformat()[:7]]
     orders = stack(rows.select("order_id") for rows in (table.read(months).where(in_range), fresh))
     return restate(table, KeySet.stored(orders, "order_id"), fresh, ignoring=LINEAGE.names)
@@ -88,8 +91,7 @@ def apply_changes(table: Table, silver: star.Silver, arrivals: Mapping[str, Data
 
 def rebuild_affected(table: Table, silver: star.Silver, arrivals: Mapping[str, DataFrame]) -> None:
     """Like :func:`apply_changes`, but every affected order is rewritten, which saves comparing its rows."""
-    affected = affected_orders(table, arrivals)
-    merge_by_key(table, star.fact_orders(silver, only=affected), "order_id", scope=affected, arranged=True)
+    _rebuild(table, silver, affected_orders(table, arrivals))
 
 
 def affected_orders(table: Table, arrivals: Mapping[str, DataFrame]) -> KeySet:
@@ -111,8 +113,9 @@ def affected_orders(table: Table, arrivals: Mapping[str, DataFrame]) -> KeySet:
     return KeySet.stored(stack(rows.select("order_id") for rows in orders), "order_id")
 
 
-def _rows_of(orders: DataFrame, silver: star.Silver) -> DataFrame:
-    return star.fact_orders({**silver, "orders": orders}, only=KeySet.of(orders, "order_id"))
+def _rebuild(table: Table, silver: star.Silver, orders: KeySet) -> int:
+    """Knowing the orders beforehand lets the merge write their new rows while it clears their old ones."""
+    return merge_by_key(table, star.fact_orders(silver, only=orders), "order_id", scope=orders, arranged=True)
 
 
 def _keys(bronze: DataFrame, column: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cartlake.functions.dates import month_number
 from cartlake.operators.cleaning import LINEAGE, pick, project_rename
 from cartlake.operators.joins import is_small, join_children, lookup, measure_fan_out
 from cartlake.operators.keys import KeySet
-from cartlake.sources.tables import arrange
+from cartlake.sources.tables import LANES, arrange
 
 Silver = Mapping[str, DataFrame]
 
@@ -133,7 +133,7 @@ def fact_orders(silver: Silver, only: KeySet | None = None) -> DataFrame:
     headers = _look_up(headers, silver, {"customers", "dates"} - small)
     lines = _look_up(lines, silver, {"products"} - small)
     rows = join_children(headers, lines, payments, "order_id", grid)
-    by_month = arrange(rows, month_number("order_date"))
+    by_month = arrange(rows, month_number("order_date"), lanes=1 if is_small(silver["order_items"]) else LANES)
     return pick(_look_up(by_month, silver, small), *FACT_COLUMNS)
 
 

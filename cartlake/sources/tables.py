@@ -30,16 +30,16 @@ Notes = Mapping[str, Any]
 
 _PARTITION = "part"
 _NO_PARTITION = "none"
-_LANES = 4
+LANES = 4
 
 
-def arrange(rows: DataFrame, partition: Column) -> DataFrame:
+def arrange(rows: DataFrame, partition: Column, lanes: int = LANES) -> DataFrame:
     """Shuffle ``rows`` so that writing them by ``partition`` makes few files and even tasks.
 
-    Each partition is dealt to a few lanes by the first column, since a load may concern a single
+    Each partition is dealt to a few ``lanes`` by the first column, since a load may concern a single
     one. Adaptive execution merges the lanes of small data and splits those of large data further.
     """
-    placed = rows.withColumns({"_target": partition, "_lane": F.pmod(F.hash(rows.columns[0]), _LANES)})
+    placed = rows.withColumns({"_target": partition, "_lane": F.pmod(F.hash(rows.columns[0]), lanes)})
     return placed.hint("rebalance", "_target", "_lane").drop("_target", "_lane")
 
 

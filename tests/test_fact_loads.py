@@ -59,6 +59,12 @@ def test_a_load_takes_only_orders_strictly_past_the_mark(spark, table):
     assert fact_loads.load(table, later, full_refresh=True) == 7
 
 
+def test_an_order_that_returns_without_items_keeps_its_stored_rows(spark, table):
+    fact_loads.load(table, shop_with(spark, {1: "2022-06-30"}))
+    assert fact_loads.load(table, silver_of(spark, orders=[(1, "2022-07-05", 1, 1.0, DROP)])) == 0
+    assert column(table.read(), "order_date") == [day("2022-06-30")]
+
+
 def test_a_table_without_dates_has_the_earliest_mark(spark, table):
     fact_loads.load(table, shop_with(spark, {}))
     fact_loads.load(table, shop_with(spark, {1: "1900-01-01", 2: "1900-01-02", 3: None}), lookback_days=30)
