@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from cartlake.catalog import parse_parameters
 from cartlake.cli import main
+from cartlake.config import DEFAULT_CONFIG, Config
 from cartlake.plans.daily import run_all, run_ingestion
 from cartlake.plans.gold import run_gold
 from cartlake.plans.runs import JobFailed, Run, RunStopped
@@ -181,6 +182,34 @@ def test_the_warehouse_stream_equals_a_reload_after_a_crash_and_an_old_drop(spar
     assert command(f"stream bronze --landing {landing} --warehouse {streamed}") == (2, [])
 
 
+def test_only_real_changes_of_a_dimension_reach_the_streamed_fact_table(spark, command, landing, warehouse, tmp_path):
+    stream, path = f"stream warehouse --landing {landing} --warehouse {warehouse}", f"{warehouse}/gold/fact_orders"
+    command(stream)
+    resent = {name.replace("02-01", "02-02"): text for name, text in FIRST_DAY.items() if name.startswith("dim/")}
+    land(tmp_path / "landing", resent)
+    command(stream)
+    assert Table(spark, path).version == 1
+    land(tmp_path / "landing", {"dim/products_2024-02-03.csv": "h\n1,Pot,Kitchen,6.0\n"})
+    with failing_publish("fact_orders"), pytest.raises(StreamingQueryException, match="made up"):
+        command(stream)
+    command(stream)
+    assert column(Table(spark, path).read(), "product_list_price") == [6.0]
+
+
+def test_a_run_with_narrow_ids_and_dates_as_text_gives_the_same_facts(cramped, landing, tmp_path):
+    narrow = json.loads(json.dumps(DEFAULT_CONFIG.document).replace('"long"', '"integer"'))
+    narrow["facts"]["orders"]["order_date"] = "string"
+    narrow["silver_dimensions"]["products"]["product_id"] = "long"
+
+    def facts(config):
+        warehouse = f"{tmp_path}/{'default' if config is DEFAULT_CONFIG else 'narrow'}"
+        run_all(cramped, landing, warehouse, config)
+        return values(read_layer_table(cramped, f"{warehouse}/gold", "fact_orders").drop("ingestion_timestamp"))
+
+    found, expected = concurrently(cramped, facts, [Config(narrow), DEFAULT_CONFIG])
+    assert found == expected and None not in found[0]
+
+
 def test_a_generated_calendar_replaces_the_delivered_days(spark, command, landing, warehouse):
     assert command(f"calendar --landing {landing} --first 2024-01-31 --last 2024-02-02 --day 2024-02-02")[0] == 0
     assert command(f"ingest --landing {landing} --warehouse {warehouse}")[0] == 0
