@@ -16,7 +16,7 @@ from cartlake.operators.skew import hot_groups
 from cartlake.quality import quarantine
 from cartlake.session import concurrently, shuffle_partitions
 from cartlake.sources.tables import Table
-from cartlake.streaming.batches import for_each_batch
+from cartlake.streaming.batches import for_each_batch, thin_copies
 
 SIDES = ("clean", "dirty")
 ALERT_SCHEMA = "order_id long, first_drop date, deadline date"
@@ -91,7 +91,8 @@ def match_payments(
 
     def notices(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
         midnight = F.timestamp_seconds(F.unix_date("drop_date").cast("long") * _SECONDS_PER_DAY)
-        timed = rows.select(*columns, F.col("drop_date").alias(f"{kind}_drop"), midnight.alias(f"{kind}_time"))
+        thinned = thin_copies(rows.select(*columns, "drop_date"))
+        timed = thinned.select(*columns, F.col("drop_date").alias(f"{kind}_drop"), midnight.alias(f"{kind}_time"))
         return timed.withWatermark(f"{kind}_time", lateness).dropDuplicates().join(F.broadcast(hot), "order_id", "left")
 
     def span(days: int) -> Column:
