@@ -76,6 +76,17 @@ class Mixture:
         used = _with_plan(self.corpus.rows, self.plan).join(taken, "row_id", "left").fillna({"taken": 0})
         return used.select("doc_id", "size", "source_size", "target", "taken", "source")
 
+    def documents(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs``, whole and with all columns, once for each pass that takes half of them or more.
+
+        Rows that share an id share its mean number of passes, and rows without an id are left out.
+        """
+        passes = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
+        counts = materialize(self.usage().groupBy("doc_id").agg(passes.alias("passes")).where("passes > 0"))
+        # Hashing the short side spares the texts a sort.
+        joined = docs.alias("docs").join(counts.alias("counts").hint("shuffle_hash"), F.expr("docs.doc_id = counts.doc_id"))
+        return joined.select(F.inline(F.array_repeat(F.struct("docs.*"), F.col("counts.passes"))))
+
 
 def mix_sources(
     corpus: SizedCorpus,

@@ -8,9 +8,18 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.llm.decontamination import contamination_report
+from cartlake.llm.html_extraction import extract_main_text
+from cartlake.llm.jaccard_join import Similarity, near_duplicate_groups
 from cartlake.llm.line_templates import drop_template_lines
 from cartlake.llm.mixing import Mixture, SizedCorpus, mix_sources
+from cartlake.llm.pii import Tagger, find_personal_data, span_list
+from cartlake.llm.pii_patterns import PATTERN_KINDS
+from cartlake.llm.quality_classifier import QualityModel
 from cartlake.llm.quality_rules import BASE_RULES, assess_quality
+from cartlake.llm.secret_scan import SecretFilter, scan_secrets
+from cartlake.llm.token_store import TokenStore
+from cartlake.sources.scratch import scratch_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +27,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without its host's boilerplate and its furniture."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words and a similarity of 85%."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), Similarity(shingle_words=4, percent=85))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, with up to a tenth of their characters edited, and which."""
+    return contamination_report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def standard_mixture(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: float = 1.5) -> Mixture:
     """A mix of ``volume`` times the corpus's words, with ``weights`` dealt in turn to the sources in order."""
     corpus = SizedCorpus.of(docs)
@@ -30,6 +54,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return standard_mixture(read_table(spark, folder, "documents")).usage()
 
 
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Each document's learned quality and verdict. A quarter of the ids is held out, to measure the model on."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = QualityModel.fit(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, whether it is too short or repetitive, and whether all rules keep it."""
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in BASE_RULES]))
@@ -38,6 +71,34 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return assessed.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "broken_rules")
 
 
+def personal_data_report(docs: DataFrame, annotated: DataFrame) -> DataFrame:
+    """Each document's finds by pattern, counted and hashed, and all its spans, with a tagger fitted on ``annotated``."""
+    fixed = F.col("pattern_spans")
+    counts = [(F.size(fixed) - F.size(F.array_remove(fixed["kind"], kind))).cast("long") for kind in PATTERN_KINDS]
+    return find_personal_data(docs, Tagger.fit(annotated)).select(
+        "doc_id",
+        *[count.alias(f"n_{kind}") for count, kind in zip(counts, PATTERN_KINDS, strict=True)],
+        F.sha2(span_list(fixed), 256).alias("base_sha256"),
+        span_list(F.concat(fixed, "tagged_spans")).alias("spans"),
+    )
+
+
+def token_receipt(docs: DataFrame, folder: str) -> DataFrame:
+    """Write a token store to ``folder``; return each document's place and checksum as read back from it."""
+    stored = TokenStore.write(docs, folder).documents()
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The receipt for all documents, whose token store is written to scratch space."""
+    return token_receipt(read_table(spark, folder, "documents"), scratch_folder(spark, "tokens"))
+
+
+def secret_report(docs: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """Every possible secret, judged by a forest fitted on ``reviewed``. A document's source is its path."""
+    return scan_secrets(docs, SecretFilter.fit(reviewed), path="source")
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines whose template recurs in three documents or more."""
     return drop_template_lines(read_table(spark, folder, "documents"))
