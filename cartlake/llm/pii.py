@@ -57,14 +57,15 @@ class Tagger:
         return cls(kinds, SkipChain.fit(batches, 1 + len(kinds)))
 
     def spans(self, texts: pa.Array, confidence: float) -> list[list[Span]]:
-        """For each text, the runs of tokens with one likeliest kind, of which one reaches ``confidence``."""
+        """For each text, the runs of tokens with one likeliest kind, of which a cued one reaches ``confidence``."""
         tokens = Tokens(texts)
-        nodes, beliefs = self.field.marginals(tokens)
+        nodes, beliefs, cued = self.field.marginals(tokens)
         tagged = beliefs[:, 0] < 0.5
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         if not tagged.any():
             return found
-        nodes, kinds, sure = nodes[tagged], beliefs[tagged, 1:].argmax(1), 1 - beliefs[tagged, 0] >= confidence
+        sure = (cued & (1 - beliefs[:, 0] >= confidence))[tagged]
+        nodes, kinds = nodes[tagged], beliefs[tagged, 1:].argmax(1)
         owner, (starts, ends) = tokens.owner[nodes], _in_code_points(tokens, nodes)
         apart = (np.diff(nodes) > 1) | (np.diff(kinds) != 0) | (np.diff(owner) != 0)
         for run in np.split(np.arange(len(nodes)), np.flatnonzero(apart) + 1):

@@ -23,10 +23,9 @@ Edges = tuple[np.ndarray, np.ndarray]
 _SWEEPS = 10
 _SLOT_BITS = 20
 _MIN_SIGHTINGS = 3
-# Tokens this many nats short of carrying an entity, and farther than _REACH from any that could, are clamped.
-_BEAM = 3.0
-_REACH = 4
-_SIMILAR_BYTES = 6
+_BEAM, _CUE_BEAM = 5.0, 1.0
+_REACH = 6
+_SIMILAR_BYTES = 8
 
 _BLANK, _LOWER, _UPPER, _DIGIT = b" aA0"
 _CLASSES = np.arange(256, dtype=np.uint8)
@@ -77,8 +76,13 @@ class Tokens:
         lengths = self.ends - self.starts
         self._name_like = (lengths >= 3) & ((first != _LOWER) | (last == _DIGIT))
         measured = np.minimum(lengths, np.where(last == _DIGIT, 12, 2)).astype(np.uint8)
-        glued = shown[self.starts - 1].view(np.uint8)
-        self._shapes = np.column_stack([first, last, measured, glued]).view(np.uint32).ravel().astype(np.uint64)
+        self._words = arrays.hash_spans(self._lowered, self.starts, self.ends)
+        # The setting says whether a token touches the one before it, and whether it is part of a stammer.
+        setting, own_words = shown[self.starts - 1].astype(np.uint8), self._words + self.owner.astype(np.uint64)
+        for distance in (1, 2):
+            echoed = np.flatnonzero(own_words[distance:] == own_words[:-distance])
+            setting[np.append(echoed, echoed + distance)] |= 2
+        self._shapes = np.column_stack([first, last, measured, setting]).view(np.uint32).ravel().astype(np.uint64)
 
     def features(self) -> np.ndarray:
         """The 64-bit key of each template for each token. Context ends with the token's text."""
@@ -86,7 +90,7 @@ class Tokens:
         places = np.arange(len(self.starts)) + margin * self.owner
         width = len(self.starts) + margin * len(self.bounds)
         padded = np.zeros((2, width + 2 * margin), np.uint64)
-        padded[0, places + margin] = arrays.hash_spans(self._lowered, self.starts, self.ends)
+        padded[0, places + margin] = self._words
         padded[1, places + margin] = self._shapes
         keys = np.empty((len(_TEMPLATES), len(places)), np.uint64)
         for number, template in enumerate(_TEMPLATES):
@@ -158,28 +162,36 @@ class SkipChain:
             pairwise_squares = 1 + 0.9 * (pairwise_squares - 1)
         return model
 
-    def marginals(self, tokens: Tokens, beam: float = _BEAM) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens that may be part of an entity, and each one's probability of every label.
+    def marginals(self, tokens: Tokens, beam: float = _BEAM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens that may be part of an entity, their probability of every label, and which are cued.
 
-        A run of entity labels can only outweigh none if a token's features, plus the most that an
-        edge can add, favour it. The graph holds such tokens, those similar to them, and their surroundings.
+        The graph holds the tokens whose own evidence, with their half of a chain edge, comes within
+        ``beam`` of favouring an entity; those similar to them; and the surroundings of both. A token
+        is cued if a narrow beam reaches it too, so that its label does not rest on repetition alone.
         """
-        rows, mentions = self._rows(tokens.features()), tokens.mentions()
-        at_best = self.unary[:, 1:].max(1, initial=-np.inf).take(rows).sum(0)
-        open_ = _widened(at_best + self.pairwise.max() > -beam)
-        open_[mentions[0][np.isin(mentions[1], mentions[1][open_[mentions[0]]])]] = True
-        nodes = np.flatnonzero(_widened(open_))
-        beliefs, _ = propagate(self.unary[rows[:, nodes]].sum(0), self.pairwise, tokens.edges(nodes, mentions))
-        return nodes, beliefs
+        scores, (mentioned, groups) = self._scores(self._rows(tokens.features())), tokens.mentions()
+        evidence = np.ascontiguousarray((scores + self.pairwise[0].diagonal() / 2).T[1:]).max(0, initial=-np.inf)
+
+        def within(width: float) -> np.ndarray:
+            reached = _widened(evidence > -width, 1)
+            reached[mentioned[np.isin(groups, groups[reached[mentioned]])]] = True
+            return _widened(reached, _REACH)
+
+        nodes = np.flatnonzero(within(beam))
+        beliefs, _ = propagate(scores[nodes], self.pairwise, tokens.edges(nodes, (mentioned, groups)))
+        return nodes, beliefs, within(_CUE_BEAM)[nodes]
 
     def _rows(self, keys: np.ndarray) -> np.ndarray:
         rows = self.slots.take(_slot(keys))
         rows *= self.keys.take(rows) == keys
         return rows
 
+    def _scores(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self.unary.take(template_rows, 0) for template_rows in rows)
+
     def _gradients(self, rows: np.ndarray, edges: Sequence[Edges], labels: np.ndarray) -> tuple[np.ndarray, ...]:
         """Observed minus expected counts: the feature rows used, their gradient, and that of the edges."""
-        beliefs, expected_pairs = propagate(self.unary[rows].sum(0), self.pairwise, edges)
+        beliefs, expected_pairs = propagate(self._scores(rows), self.pairwise, edges)
         observed = np.eye(beliefs.shape[1], dtype=np.float32)[labels]
         used, places = np.unique(rows.ravel(), return_inverse=True)
         unary = np.column_stack([np.bincount(places, np.tile(error, len(rows))) for error in (observed - beliefs).T])
@@ -226,9 +238,9 @@ def _slot(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
-def _widened(mask: np.ndarray) -> np.ndarray:
+def _widened(mask: np.ndarray, reach: int) -> np.ndarray:
     wide = mask.copy()
-    for distance in range(1, _REACH + 1):
+    for distance in range(1, reach + 1):
         wide[distance:] |= mask[:-distance]
         wide[:-distance] |= mask[distance:]
     return wide
