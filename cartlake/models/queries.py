@@ -49,10 +49,12 @@ def consistent_order_sample(spark: SparkSession, folder: str, rate: float = 0.05
     return rows.groupBy("order_id").agg(*[F.count(count).alias(count) for count in counts.values()])
 
 
-def product_recommendations(spark: SparkSession, folder: str, cutoff: dt.date = THIRD_QUARTER_END) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, folder: str, cutoff: dt.date = THIRD_QUARTER_END, segments: int = 128, passes: int = 3
+) -> DataFrame:
     """Ten products beyond the best sellers to suggest to each customer."""
-    shop = Shop(spark, folder)
-    return recommendations.recommend(shop.silver("orders"), shop.silver("order_items"), cutoff)
+    orders, items = map(Shop(spark, folder).silver, ("orders", "order_items"))
+    return recommendations.recommend(orders, items, cutoff, segments=segments, passes=passes)
 
 
 def customer_segments(spark: SparkSession, folder: str, day: dt.date = YEAR_END) -> DataFrame:

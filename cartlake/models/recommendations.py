@@ -1,16 +1,17 @@
-"""Product suggestions from association rules over purchase histories.
+"""Product suggestions from segments of buyers with a common taste.
 
-A history lists a customer's products in the order of their first purchase. The rule "a suggests b"
-holds when b stands near a in enough histories; its confidence is b's share of all that stands near
-a. Learning is linear in the purchases, even for a reseller who has bought the whole catalogue. A
-product's confidences add up to at most 1, so the least confidence also bounds its number of rules.
+The segments are a mixture model, fitted by hard expectation maximisation: count what each segment
+buys, move every buyer to the segment whose other members explain their purchases best, and repeat.
+A buyer is then offered what their segment buys most. Every purchase is learned from and every
+product is ranked, yet no purchases are paired and no buyer is scored against the catalogue: a pass
+costs at most one row per purchase and segment, also for a reseller who has bought everything.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import balanced_join, stack
@@ -18,95 +19,93 @@ from cartlake.operators.ordered import sum_before
 from cartlake.reports.grains import known
 from cartlake.sources.scratch import materialize
 
-# Long histories and long lists are worked on in blocks of this length, each by any task.
+# Long lists are handed out in blocks of this length, each by any task.
 BLOCK_LENGTH = 4096
-# Confidences are summed as integers, so that row order cannot change a ranking.
-_UNIT = 10**9
+# Evidence is summed as integers, so that row order cannot change a choice.
+_UNIT = 10**6
 
 
 def recommend(
-    orders: DataFrame, items: DataFrame, cutoff: dt.date, picks: int = 10, best_sellers: int = 20
+    orders: DataFrame,
+    items: DataFrame,
+    cutoff: dt.date,
+    picks: int = 10,
+    best_sellers: int = 20,
+    segments: int = 128,
+    passes: int = 3,
 ) -> DataFrame:
     """For each buyer up to ``cutoff``, the ``picks`` best of all products that they have not bought.
 
     The ``best_sellers`` with the most buyers need no suggesting and are left out. A product's score
-    sums the confidence of the rules that lead to it from the buyer's own products. Popularity
-    breaks ties, also among the products that no rule suggests.
+    is the number of its buyers in the customer's :func:`taste_segments`. Overall popularity breaks
+    ties, also among the products that nobody there has bought.
     """
-    purchases = materialize(_first_purchases(orders, items, cutoff))
+    purchases = materialize(_purchases(orders, items, cutoff))
     ranked = sum_before(purchases.groupBy("product_id").count(), [], [F.desc("count"), "product_id"], ahead=F.lit(1))
     # From here on, an item is a candidate's place by popularity. Best sellers have none.
     candidates = ranked.select("product_id", (F.col("ahead") - best_sellers).alias("item")).where("item >= 0")
-    histories = materialize(balanced_join(purchases, candidates, "product_id", "left").drop("product_id"))
+    histories = taste_segments(balanced_join(purchases, candidates, "product_id", "left"), segments, passes)
     owned = histories.where(F.isnotnull("item"))
+    favourites = sum_before(materialize(_buyers(owned)), ["segment"], [F.desc("buyers"), "item"], place=F.lit(1))
 
-    suggested = balanced_join(owned, learn_rules(owned), "item").select(
-        "customer_id", F.col("suggests").alias("item"), F.ceil(F.col("confidence") * _UNIT).alias("weight")
-    )
+    places = _places_needed(histories, picks)
+    offers = [balanced_join(places, favourites, ["segment", "place"]), places.withColumn("item", F.col("place"))]
     scored = (
-        stack([suggested, _most_popular(histories, picks), owned.withColumn("owned", F.lit(1))])
+        stack([*offers, owned.withColumn("owned", F.lit(1))])
         .groupBy("customer_id", "item")
-        .agg(F.sum("weight").alias("weight"), F.count("owned").alias("owned"))
+        .agg(F.coalesce(F.max("buyers"), F.lit(0.0)).alias("score"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
     # Spark cuts every task's rows to the best of each customer before it shuffles them.
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("weight"), "item"))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
     best = scored.withColumn("pick_rank", rank).where(F.col("pick_rank") <= picks)
-    return balanced_join(best, candidates, "item").select(
-        "customer_id", "pick_rank", "product_id", (F.col("weight") / _UNIT).alias("score")
-    )
+    return balanced_join(best, candidates, "item").select("customer_id", "pick_rank", "product_id", "score")
 
 
-def learn_rules(histories: DataFrame, window: int = 6, min_support: int = 2, min_confidence: float = 0.01) -> DataFrame:
-    """Every rule ``item`` ``suggests``, with its ``confidence``, that reaches both minimums.
+def taste_segments(histories: DataFrame, segments: int, passes: int) -> DataFrame:
+    """Add each buyer's ``segment`` to distinct rows of ``customer_id`` and ``item``; null items tell nothing.
 
-    ``histories`` has distinct ``customer_id`` and ``item``, with the ``day`` of purchase. Two items
-    stand near each other when they are at most ``window`` steps apart.
+    Buyers start in a segment by their hash, and stay if nobody else has bought anything of theirs.
     """
-
-    def link(source: str, target: str) -> Column:
-        return F.struct(F.col(source).alias("item"), F.col(target).alias("suggests"))
-
-    both_ways = F.inline(F.array(link("item", "earlier"), link("earlier", "item")))
-    links = materialize(_near_pairs(histories, window).select(both_ways).groupBy("item", "suggests").count())
-    totals = links.groupBy("item").agg(F.sum("count").alias("total"))
-    return (
-        balanced_join(links.where(F.col("count") >= min_support), totals, "item")
-        .select("item", "suggests", (F.col("count") / F.col("total")).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
-    )
-
-
-def _first_purchases(orders: DataFrame, items: DataFrame, cutoff: dt.date) -> DataFrame:
+    start = F.pmod(F.xxhash64("customer_id"), F.lit(segments))
+    histories = materialize(histories.select("customer_id", "item", start.alias("segment")))
+    for _ in range(passes):
+        owned = histories.where(F.isnotnull("item"))
+        # One row per segment, so the parameter bounds this broadcast.
+        sizes = F.broadcast(owned.groupBy("segment").agg(F.count("*").alias("purchases")))
+        tastes = _buyers(owned).join(sizes, "segment").withColumnRenamed("segment", "option")
+        others = F.col("buyers") - (F.col("option") == F.col("segment")).cast("int")
+        mean_size = owned.agg(F.count("*") / segments).scalar()
+        # The log-likelihood ratio against a product new to the segment, with one imagined buyer per mean size.
+        evidence = F.ceil(F.log1p(others * mean_size / F.col("purchases")) * _UNIT)
+        choices = (
+            balanced_join(owned, tastes, "item")
+            .where(others > 0)
+            .select("customer_id", "option", evidence.alias("evidence"))
+            .groupBy("customer_id", "option")
+            .agg(F.sum("evidence").alias("evidence"))
+            .groupBy("customer_id")
+            .agg((F.max(F.col("evidence") * segments + F.col("option")) % segments).alias("choice"))
+        )
+        moved = balanced_join(histories, choices, "customer_id", "left")
+        histories = materialize(moved.select("customer_id", "item", F.coalesce("choice", "segment").alias("segment")))
+    return histories
+
+
+def _purchases(orders: DataFrame, items: DataFrame, cutoff: dt.date) -> DataFrame:
     buyers = known(orders, "order_id", "customer_id").where(F.col("order_date") <= cutoff)
     lines = known(items, "product_id").where(F.col("quantity") > 0).select("order_id", "product_id")
-    bought = balanced_join(lines, buyers, "order_id")
-    return bought.groupBy("customer_id", "product_id").agg(F.min("order_date").alias("day"))
-
-
-def _near_pairs(histories: DataFrame, window: int) -> DataFrame:
-    """Each ``item`` with the ``earlier`` ones in its window. Blocks overlap, so that none is lost."""
-    length = max(BLOCK_LENGTH, window)
-    in_time = ["day", F.xxhash64("customer_id", "item"), "item"]
-    placed = sum_before(histories, ["customer_id"], in_time, position=F.lit(1))
-    home, reached = F.floor(F.col("position") / length), F.floor((F.col("position") + window) / length)
-    block = Window.partitionBy("customer_id", "block").orderBy("position")
-    return (
-        placed.withColumn("block", F.explode(F.sequence(home, reached)))
-        .withColumn("earlier", F.array(*[F.lag("item", steps).over(block) for steps in range(1, window + 1)]))
-        .where(F.col("block") == home)
-        .select("item", F.explode("earlier").alias("earlier"))
-        .dropna()
-    )
+    return balanced_join(lines, buyers, "order_id").select("customer_id", "product_id").distinct()
 
 
-def _most_popular(histories: DataFrame, picks: int) -> DataFrame:
-    """So many of the most popular items that ``picks`` remain whatever the buyer owns.
+def _buyers(owned: DataFrame) -> DataFrame:
+    return owned.groupBy("segment", "item").agg(F.count("*").alias("buyers"))
 
-    A less popular one can only be among the picks if a rule suggests it.
-    """
-    lists = histories.groupBy("customer_id").agg((F.count("item") + picks - 1).alias("last"))
+
+def _places_needed(histories: DataFrame, picks: int) -> DataFrame:
+    """For each buyer, so many first places of any ranking that ``picks`` remain whatever they own."""
+    lists = histories.groupBy("customer_id", "segment").agg((F.count("item") + picks - 1).alias("last"))
     start = F.col("start")
-    items = F.explode(F.sequence(start, F.least(start + BLOCK_LENGTH - 1, "last")))
+    places = F.explode(F.sequence(start, F.least(start + BLOCK_LENGTH - 1, "last")))
     blocks = lists.withColumn("start", F.explode(F.sequence(F.lit(0), "last", F.lit(BLOCK_LENGTH))))
-    return blocks.hint("rebalance").select("customer_id", items.alias("item"), F.lit(0).alias("weight"))
+    return blocks.hint("rebalance").select("customer_id", "segment", places.alias("place"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +18,7 @@ from cartlake.reports.cash import settle_orders
 from cartlake.session import concurrently
 from cartlake.shop import FACTS, Shop
 from tests.expectations import ESTIMATED
-from tests.helpers import column, day, frame, run_sql, silver_of, values
+from tests.helpers import column, day, run_sql, silver_of, values
 
 DROP = "2024-01-01"
 
@@ -238,18 +237,21 @@ def test_a_buyer_of_nearly_everything_gets_what_is_left(spark):
     assert values(picks, "customer_id", "product_id") == [(1, 29), (1, 30), *popular]
 
 
-def test_every_rule_is_learned_however_a_long_history_is_cut(cramped, monkeypatch):
+def test_tastes_are_found_beside_a_reseller_however_the_lists_are_cut(cramped, monkeypatch):
     monkeypatch.setattr(recommendations, "BLOCK_LENGTH", 7)
     rng = random.Random(8)
-    histories = [rng.sample(range(200), 200), *(rng.sample(range(15), rng.randint(1, 6)) for _ in range(60))]
-    near = [(a, b) for history in histories for step, a in enumerate(history) for b in history[step + 1 : step + 4]]
-    links = Counter(near + [(b, a) for a, b in near])
-    totals = Counter(a for a, _ in links.elements())
-    rows = [(buyer, item, step) for buyer, history in enumerate(histories) for step, item in enumerate(history)]
-    bought = frame(cramped, "customer_id long, item long, day int", *rows)
-    for support, confidence in [(1, 0), (2, 0.05)]:
-        rules = [(a, b, n / totals[a]) for (a, b), n in links.items() if n >= support and n / totals[a] >= confidence]
-        assert values(recommendations.learn_rules(bought, 3, support, confidence)) == sorted(rules)
+    bought = {buyer: rng.sample(range(1 + 10 * (buyer % 5), 11 + 10 * (buyer % 5)), 6) for buyer in range(2, 300)}
+    bought[1] = [product for product in range(1, 20_000) if product != 17]
+    lines = [(buyer, product) for buyer, products in bought.items() for product in products]
+    silver = silver_of(
+        cramped,
+        orders=[(buyer, "2023-01-01", buyer, 1.0, DROP) for buyer in bought],
+        order_items=[(number, *line, 1, 1.0, DROP) for number, line in enumerate(lines)],
+    )
+    picks = recommendations.recommend(silver["orders"], silver["order_items"], day("2023-12-31"), 2, 0, segments=16)
+    reseller, *others = values(picks, "customer_id", "product_id")
+    assert reseller == (1, 17) and len(others) == 2 * 298 and not set(others) & set(lines)
+    assert np.mean([(product - 1) // 10 == buyer % 5 for buyer, product in others]) > 0.9
 
 
 def test_nothing_after_the_cutoff_changes_what_is_learned(spark, data_dir):
