@@ -69,7 +69,7 @@ class Baskets:
             scores = scores.withColumn("score", (1 - damping) / max(items, 1) + damping * F.col("score"))
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores)
-        return self._neighbours(edges).join(scores.withColumnRenamed("source", "item"), "item")
+        return self._neighbours(pairs).join(scores.withColumnRenamed("source", "item"), "item")
 
     def _hops(self, edges: DataFrame, weights: DataFrame) -> list[DataFrame]:
         """The links that scores follow in one iteration, as shares from ``source`` to ``target``.
@@ -90,16 +90,45 @@ class Baskets:
         weighted = balanced_join(links, weights.withColumnRenamed("item", "source"), "source")
         return [weighted.withColumn("share", F.col("share") / F.col("weight")).drop("weight"), *onward]
 
-    def _neighbours(self, edges: DataFrame) -> DataFrame:
-        """Distinct neighbours per item. Those in its largest bulk basket are counted, not listed."""
-        if not self._has_bulk:
-            return edges.groupBy("item").agg(F.count("*").alias("neighbours"))
-        largest = self._largest_bulk_baskets(1)
-        elsewhere = self._tiled_partners(drop_matching(self._bulk, largest, "basket", "item"), self._bulk)
-        listed = balanced_join(edges.drop("shared").union(elsewhere).distinct(), largest, "item", "left")
-        further = drop_matching(listed, self._bulk.withColumnRenamed("item", "partner"), "basket", "partner")
-        counts = further.select("item", F.lit(1).alias("count")).union(largest.select("item", F.col("size") - 1))
-        return counts.groupBy("item").agg(F.sum("count").alias("neighbours"))
+    def _neighbours(self, pairs: DataFrame) -> DataFrame:
+        """Distinct neighbours per item, given the ``pairs`` that share an ordinary basket."""
+        counts = [self._bulk_neighbours()] if self._has_bulk else []
+        apart = self._outside_bulk(pairs) if self._has_bulk else pairs
+        counts.append(apart.select(F.explode(F.array("item", "partner")).alias("item"), F.lit(1).alias("count")))
+        return stack(counts).groupBy("item").agg(F.sum("count").alias("neighbours"))
+
+    def _bulk_neighbours(self) -> DataFrame:
+        """The ``count`` of items that each item meets in bulk baskets.
+
+        Items with the same bulk baskets, told by a 128-bit hash, have the same neighbours. So only one
+        delegate of each such class is paired, and those in its largest basket are not even listed.
+        """
+        signature = [F.bit_xor(F.xxhash64("basket", F.lit(half))).alias(f"hash{half}") for half in (0, 1)]
+        signed = materialize(self._bulk.groupBy("item").agg(*signature))
+        classes = signed.groupBy("hash0", "hash1").agg(F.min("item").alias("item"), F.count("*").alias("count"))
+        classes = materialize(classes)
+        places = keep_matching(self._bulk.drop("size"), classes, "item")
+        delegates = materialize(balanced_join(places, places.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
+        largest = materialize(keep_matching(self._largest_bulk_baskets(1), classes, "item"))
+        met = self._tiled_partners(drop_matching(delegates, largest, "basket", "item"), delegates).distinct()
+        partners = delegates.withColumnRenamed("item", "partner")
+        further = drop_matching(balanced_join(met, largest, "item"), partners, "basket", "partner")
+        weighed = balanced_join(further, classes.withColumnRenamed("item", "partner"), "partner").select("item", "count")
+        totals = weighed.union(largest.select("item", F.col("size") - 1)).groupBy("item").agg(F.sum("count").alias("count"))
+        by_class = classes.drop("count").join(totals, "item").drop("item")
+        return balanced_join(signed, by_class, ["hash0", "hash1"]).select("item", "count")
+
+    def _outside_bulk(self, pairs: DataFrame) -> DataFrame:
+        """The ``pairs`` that share no bulk basket. Each is looked up in those of the item that has fewer."""
+        counts, counted = self._bulk.groupBy("item").count(), pairs
+        for end in ("item", "partner"):
+            counted = balanced_join(counted, counts.toDF(end, f"{end}_baskets"), end)
+        swapped, item, partner = F.col("partner_baskets") < F.col("item_baskets"), F.col("item"), F.col("partner")
+        ends = [F.when(swapped, partner).otherwise(item), F.when(swapped, item).otherwise(partner)]
+        asked = balanced_join(counted.select(*ends).toDF("item", "partner"), self._bulk, "item")
+        shared = keep_matching(asked, self._bulk.withColumnRenamed("item", "partner"), "basket", "partner")
+        ordered = shared.select(F.least(item, partner), F.greatest(item, partner)).toDF("item", "partner")
+        return drop_matching(pairs, ordered, "item", "partner")
 
     def _ordinary_pairs(self) -> DataFrame:
         ordinary = self.members.where(F.col("size").between(2, self._bulk_size))
