@@ -61,18 +61,21 @@ def with_allocated_cash(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Add ``allocated_amount``: each order's payments, spread over its items of positive value.
 
     An item gets the rounded share of everything up to it, less that of everything before it, so
-    the shares add up to the cent.
+    the shares add up to the cent. An order without any item of positive value is spread evenly.
     """
-    value = F.greatest(cents("item_total"), F.lit(0))
+    value, is_item = F.greatest(cents("item_total"), F.lit(0)), F.isnotnull("order_item_id").cast("long")
     running = group_sums(
         stack([items, payments.select("order_id", "payment_id", "payment_amount")]),
         ["order_id"],
         ["order_item_id", "payment_id"],
-        before={"before": value},
-        overall={"whole": value, "paid": cents("payment_amount")},
+        before={"before": value, "items_before": is_item},
+        overall={"whole": value, "all_items": is_item, "paid": cents("payment_amount")},
     )
-    paid, before, whole = F.col("paid"), F.col("before"), F.greatest("whole", F.lit(1))
-    share = prorate(paid, before + value, whole) - prorate(paid, before, whole)
+    before, own, whole = (
+        F.when(F.col("whole") > 0, by_value).otherwise(evenly)
+        for by_value, evenly in zip((running.before, value, running.whole), (running.items_before, 1, running.all_items))
+    )
+    share = prorate(running.paid, before + own, whole) - prorate(running.paid, before, whole)
     return running.where(F.isnotnull("order_item_id")).select(*items.columns, money(share).alias("allocated_amount"))
 
 

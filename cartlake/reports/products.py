@@ -29,7 +29,8 @@ def top_by_category(orders: DataFrame, items: DataFrame, products: DataFrame, pl
         .agg(F.sum("quantity").alias("units"), F.sum(cents("item_total")).alias("cents"))
         .join(products.select("product_id", "category", "product_name"), "product_id")
     )
-    ranked = sum_before(sales, ["quarter_start", "category"], [F.desc("cents"), "product_id"], ahead=F.lit(1))
+    by_revenue = [F.desc("cents"), "product_id"]
+    ranked = materialize(sum_before(sales, ["quarter_start", "category"], by_revenue, ahead=F.lit(1)))
     rank = (F.col("ahead") + 1).cast("int")
     earlier = ranked.select(
         F.add_months("quarter_start", 3).alias("quarter_start"), "product_id", rank.alias("prior_rank")
@@ -102,6 +103,8 @@ def list_prices(raw_products: DataFrame) -> DataFrame:
 def price_change_effects(orders: DataFrame, items: DataFrame, raw_products: DataFrame, days: int = 28) -> DataFrame:
     """Every change of a list price, with the units sold in the ``days`` before it and from it on.
 
+    ``days_before`` and ``days_after`` count the days of each window on which the shop sold anything.
+    They fall short at the edges of the data, so compare units per day, not units.
     Sales are summed per day first, so the calendar bounds the window of even the best seller.
     """
     previous = F.lag("list_price").over(Window.partitionBy("product_id").orderBy("list_price_date"))
@@ -110,9 +113,13 @@ def price_change_effects(orders: DataFrame, items: DataFrame, raw_products: Data
     )
     order_days = dated(orders).select("order_id", F.col("order_date").alias("day"))
     sold = balanced_join(items.where(F.col("quantity") > 0), order_days, "order_id")
-    sales = sold.groupBy("product_id", "day").agg(F.sum("quantity").alias("units"))
+    sales = materialize(sold.groupBy("product_id", "day").agg(F.sum("quantity").alias("units")))
+    trading = sales.select("day").distinct().withColumn("gap", F.explode(F.sequence(F.lit(-days), F.lit(days - 1))))
+    observed = trading.groupBy(F.date_sub("day", "gap").alias("changed_on")).agg(
+        F.count_if(F.col("gap") < 0).alias("days_before"), F.count_if(F.col("gap") >= 0).alias("days_after")
+    )
     timeline = Window.partitionBy("product_id").orderBy(F.unix_date("day"))
-    return (
+    effects = (
         stack([sales, prices.where(F.col("old_price") != F.col("list_price"))])
         .select(
             "product_id",
@@ -123,8 +130,9 @@ def price_change_effects(orders: DataFrame, items: DataFrame, raw_products: Data
             F.sum("units").over(timeline.rangeBetween(0, days - 1)).alias("units_after"),
         )
         .where(F.isnotnull("new_price"))
-        .fillna(0, ["units_before", "units_after"])
     )
+    counts = ["units_before", "units_after", "days_before", "days_after"]
+    return balanced_join(effects, observed, "changed_on", "left").fillna(0, counts)
 
 
 def basket_members(items: DataFrame) -> DataFrame:
