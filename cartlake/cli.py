@@ -21,18 +21,20 @@ from cartlake.config import DEFAULT_CONFIG, Config, ConfigError, Kind
 from cartlake.operators.calendars import calendar_between
 from cartlake.plans import customers, fact_loads
 from cartlake.plans.bronze import run_bronze
-from cartlake.plans.daily import run_all, run_ingestion
-from cartlake.plans.export import export_drops, receipts
+from cartlake.plans.daily import run_ingestion, run_logged
+from cartlake.plans.export import export_drops, export_gold, receipts
 from cartlake.plans.gold import read_silver, run_gold
+from cartlake.plans.rollback import withdraw_drops
 from cartlake.plans.runs import Outcome, Run, RunError
 from cartlake.plans.silver import run_silver
 from cartlake.session import start_session
-from cartlake.shop import Shop
+from cartlake.shop import FACTS, Shop
 from cartlake.sources.csv_drops import drop_path, write_drop
 from cartlake.sources.scratch import scratch_scope
 from cartlake.sources.warehouse import create_views, tables_in
 from cartlake.streaming import live
 from cartlake.streaming.batches import drain, keep_running
+from cartlake.streaming.payments import close_alerts
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], list[Outcome]]
@@ -61,8 +63,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> list[Outcome]:
 
 
 def _run(spark: SparkSession, args: Arguments) -> list[Outcome]:
-    """Run everything from the landing folder to the checks."""
-    return run_all(spark, args.landing, args.warehouse, _config(args), **_ingestion(args), **_loading(args))
+    """Run everything from the landing folder to the checks, and add the run to the table logs/runs."""
+    return run_logged(spark, args.landing, args.warehouse, _config(args), **_ingestion(args), **_loading(args))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> list[Outcome]:
@@ -97,6 +99,19 @@ def _export(spark: SparkSession, args: Arguments) -> list[Outcome]:
     return [Outcome("export", drop.drop_path, "written", drop.row_count) for drop in totals]
 
 
+def _publish(spark: SparkSession, args: Arguments) -> list[Outcome]:
+    """Export the star schema as plain Parquet folders, for dashboards and other tools."""
+    counts = export_gold(spark, f"{args.warehouse}/gold", args.to)
+    return [Outcome("publish", name, "written", count) for name, count in counts.items()]
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> list[Outcome]:
+    """Take the fact drops of a range of days out of bronze, silver and the fact table."""
+    layers = [f"{args.warehouse}/{layer}" for layer in ("bronze", "silver", "gold")]
+    report = withdraw_drops(spark, *layers, args.table or FACTS, args.first, args.last, _config(args))
+    return [Outcome("withdraw", *row) for row in sorted(report.groupBy("table_name", "outcome").count().collect())]
+
+
 def _calendar(spark: SparkSession, args: Arguments) -> list[Outcome]:
     """Write a calendar without gaps as the dates drop of a day, for the next run to load."""
     days = calendar_between(spark, args.first, args.last)
@@ -112,6 +127,8 @@ def _stream(spark: SparkSession, args: Arguments) -> list[Outcome]:
         drain(*writers)
     else:
         keep_running(*writers, every_seconds=args.every)
+    if args.complete and args.job == "unpaid_alerts":
+        close_alerts(spark, f"{args.warehouse}/live/{args.job}")
     return []
 
 
@@ -151,6 +168,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--data": {"required": True, "help": "a warehouse, or a folder of raw_<table>.parquet"},
     "--config": {"action": "append", "metavar": "FILE", "help": "JSON that declares tables and checks; repeatable"},
     "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
+    "--to": {"required": True, "help": "folder for the exported tables"},
+    "--table": {"action": "append", "choices": FACTS, "help": "a table whose drops were bad; by default all three"},
+    "--complete": {"action": "store_true", "help": "unpaid_alerts: no payment drop up to the newest order is missing"},
     "--output": {"help": "folder to create for the result"},
     "--run-id": {"help": "give the id of an unfinished run to continue it"},
     "--stop-before": {"metavar": "LAYER.TABLE", "help": "end the run ahead of this table"},
@@ -175,7 +195,9 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "backfill": (_backfill, ("--warehouse", "--config", "--first", "--last")),
     "catch-up": (_catch_up, ("--warehouse", "--after")),
     "history": (_history, ("--warehouse", "--config")),
-    "stream": (_stream, ("job", "--landing", "--warehouse", "--config", "--every")),
+    "stream": (_stream, ("job", "--landing", "--warehouse", "--config", "--every", "--complete")),
+    "withdraw": (_withdraw, ("--warehouse", "--config", "--first", "--last", "--table")),
+    "publish": (_publish, ("--warehouse", "--to")),
     "export": (_export, ("--data", "--landing", "--day")),
     "calendar": (_calendar, ("--landing", "--first", "--last", "--day")),
     "query": (_query, ("name", "--data", "--set", "--output")),

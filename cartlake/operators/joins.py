@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from cartlake.operators.cleaning import pick
 from cartlake.operators.skew import broadcast_largest, hot_group_rows
-from cartlake.session import shuffle_partitions
+from cartlake.session import estimated_bytes, shuffle_partitions
 
 _SIGHTINGS_PER_SIDE = 10
 
@@ -29,7 +29,8 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], ho
     """
     keys = [on] if isinstance(on, str) else list(on)
     route = F.hash(*[_hashable(left.schema[key], right.schema[key]) for key in keys])
-    joined = left.withColumn("_route", route).join(right.withColumn("_route", route), [*keys, "_route"], how)
+    unused = "_route".ljust(1 + max(map(len, [*left.columns, *right.columns])), "_")
+    joined = left.withColumn(unused, route).join(right.withColumn(unused, route), [*keys, unused], how)
     added = [] if how in ("left_semi", "left_anti") else [name for name in right.columns if name not in keys]
     return pick(joined, *left.columns, *added)
 
@@ -37,7 +38,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], ho
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size of ``rows`` is within its threshold for broadcasting."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
@@ -94,7 +95,8 @@ def join_children(
     """``parents`` joined to ``required`` and left-joined to ``optional``, in one shuffle stage.
 
     Keys in ``grid``, which :func:`measure_fan_out` gives, are salted so that every combination of
-    their rows meets in exactly one cell.
+    their rows meets in exactly one cell. The cells are dealt over all shuffle partitions even if
+    the inputs are small, since Spark would size the join by those and not by its result.
     """
     if grid is None:
         return parents.join(required, key).join(optional, key, "left")
@@ -103,7 +105,8 @@ def join_children(
 
     def spread(rows: DataFrame, cells: Column, *marks: Column) -> DataFrame:
         shaped = rows.join(grid, key, "left").fillna({"_height": 1, "_width": 1})
-        return shaped.select(*rows.columns, F.explode(cells).alias("_cell"), *marks)
+        copied = shaped.select(*rows.columns, F.explode(cells).alias("_cell"), *marks)
+        return copied.repartition(shuffle_partitions(rows.sparkSession), key, "_cell")
 
     row_start = F.pmod(F.xxhash64(*required.columns), height) * width
     column = F.pmod(F.xxhash64(*optional.columns), width)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,8 +14,14 @@ from cartlake.operators.cleaning import pick
 from cartlake.operators.joins import balanced_join, is_small
 from cartlake.sources.scratch import materialize_counted
 
-MAX_BROADCAST_KEYS = 5_000_000
+KEY_BROADCAST_BYTES = "spark.cartlake.keyBroadcastBytes"
+DEFAULT_KEY_BROADCAST_BYTES = 32 << 20
+
 _FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampType)
+# A row of a broadcast hash table takes this much, and as much again for each column.
+_ENTRY_BYTES = 16
+_RANGE_BUCKETS = 4096
+_RANGES = 24
 
 
 @dataclass(frozen=True)
@@ -42,17 +50,43 @@ class KeySet:
     @classmethod
     def counted(cls, keys: DataFrame, at_most: int) -> KeySet:
         """Distinct keys with a known bound on their number. Text, whose length has none, is shuffled."""
-        fits = at_most <= MAX_BROADCAST_KEYS and all(isinstance(key.dataType, _FIXED_WIDTH) for key in keys.schema)
+        limit = int(keys.sparkSession.conf.get(KEY_BROADCAST_BYTES, str(DEFAULT_KEY_BROADCAST_BYTES)))
+        is_bounded = all(isinstance(key.dataType, _FIXED_WIDTH) for key in keys.schema)
+        fits = is_bounded and at_most * _ENTRY_BYTES * (1 + len(keys.columns)) <= limit
         return cls(F.broadcast(keys) if fits else keys, is_broadcast=fits)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the keys."""
         return self._join(rows, "left_semi")
 
+    def find(self, stored: DataFrame) -> DataFrame:
+        """Like :meth:`keep`, but a large table's scan skips the row groups and pages far from all keys."""
+        return self.keep(stored if is_small(stored) else stored.where(self.ranges))
+
     def drop(self, rows: DataFrame) -> DataFrame:
         """All other rows, those with a null key included."""
         return self._join(rows, "left_anti")
 
+    @cached_property
+    def ranges(self) -> Column:
+        """A filter that Parquet can apply: a few ranges of the first key column that leave out its widest gaps."""
+        field = self.rows.schema[0]
+        if not isinstance(field.dataType, T.IntegralType | T.DateType):
+            return F.lit(True)
+        key, is_date = F.col(field.name), field.dataType == T.DateType()
+        number = F.unix_date(key) if is_date else key.cast("long")
+        # The commonest of all keys is the sentinel 0, which must not stretch the buckets.
+        least, most = self.rows.where(number != 0).agg(F.min(number), F.max(number)).first()
+        width = ((most or 0) - (least or 0)) // _RANGE_BUCKETS + 1
+        buckets = self.rows.dropna(subset=field.name).groupBy(F.call_function("div", number, F.lit(width)))
+        spans = sorted(row[1:] for row in buckets.agg(F.min(number), F.max(number)).collect())
+        widest = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])[: _RANGES - 1]
+        covered = F.lit(False)
+        for first, end in pairwise([0, *sorted(widest), len(spans)] if spans else []):
+            bounds = [F.lit(spans[first][0]), F.lit(spans[end - 1][1])]
+            covered |= key.between(*(map(F.date_from_unix_date, bounds) if is_date else bounds))
+        return covered
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if self.is_broadcast:
             return pick(rows.join(self.rows, self.rows.columns, how), *rows.columns)

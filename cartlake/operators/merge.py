@@ -1,7 +1,8 @@
 """Keyed changes to a stored table.
 
-Each finds the stored rows it affects by scanning the key, rewrites only the partitions that lose
-a row, and publishes the result in one step, so a run that stops can simply be repeated.
+Each searches the key column within the ranges of the batch's keys, reads whole rows only where it
+found one, rewrites only the partitions that lose a row, and publishes the result in one step, so a
+run that stops can simply be repeated.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.cleaning import pick
-from cartlake.operators.joins import stack
+from cartlake.operators.joins import is_small, stack
 from cartlake.operators.keys import KeySet
 from cartlake.session import together
 from cartlake.sources.scratch import materialize_counted, materialize_measured
@@ -49,6 +50,12 @@ def merge_by_key(
     return added.row_count
 
 
+def stored_rows(table: Table, keys: KeySet) -> DataFrame:
+    """The table's rows with one of ``keys``."""
+    rows = table.read()
+    return keys.find(rows if is_small(rows) else table.read(table.partitions_of(keys.find(rows))))
+
+
 def change_feed(before: DataFrame, after: DataFrame, *keys: str, ignoring: Collection[str] = ()) -> DataFrame:
     """The keys whose rows differ, with ``change_type``, ``rows_before`` and ``rows_after``.
 
@@ -72,18 +79,20 @@ def change_feed(before: DataFrame, after: DataFrame, *keys: str, ignoring: Colle
     return per_key.where("differs").select(*keys, change_type.alias("change_type"), "rows_before", "rows_after")
 
 
-def restate(table: Table, scope: KeySet, fresh: DataFrame, ignoring: Collection[str] = ()) -> DataFrame:
+def restate(
+    table: Table, scope: KeySet, fresh: DataFrame, ignoring: Collection[str] = (), notes: Notes | None = None
+) -> DataFrame:
     """Give the keys in ``scope`` the rows that ``fresh`` has for them; return the :func:`change_feed`.
 
     ``scope`` has one column and includes every key of ``fresh``, which is read twice. Keys without
     a difference keep their stored rows.
     """
     (key,) = scope.rows.columns
-    held = table.partitions_of(scope.keep(table.read()))
-    feed, changes = materialize_counted(change_feed(scope.keep(table.read(held)), fresh, key, ignoring=ignoring))
-    if changes:
+    before = stored_rows(table, scope) if table.exists else table.read_or_empty(fresh.schema)
+    feed, changes = materialize_counted(change_feed(before, fresh, key, ignoring=ignoring))
+    if changes or notes:
         changed = KeySet.counted(feed.select(key), changes)
-        merge_by_key(table, changed.keep(fresh), key, scope=changed)
+        merge_by_key(table, changed.keep(fresh), key, scope=changed, notes=notes)
     return feed
 
 
@@ -99,9 +108,7 @@ class Upsert:
         self._table = table
         self._key = key
         self._columns = batch.columns
-        stored = table.read_or_empty(batch.schema)
-        if table.partitions:
-            stored = KeySet.of(batch, key).keep(stored)
+        stored = stored_rows(table, KeySet.of(batch, key)) if table.partitions else table.read_or_empty(batch.schema)
         origin = {"_stored": F.struct(*batch.drop(key).columns), "_partition": table.partition_label()}
         changes = (
             stack([batch, stored.withColumns(origin)])
@@ -123,7 +130,7 @@ class Upsert:
         table, key = self._table, self._key
         rows = pick(self.changes.where("NOT before <=> after").select(key, "after.*"), *self._columns)
         replaced = KeySet.counted(self.changes.where("before <> after").select(key), self.measured["outdated"])
-        touched = self.measured["held"].split()
+        touched = table.holding(self.measured["held"].split())
         added, kept = together(
             table.spark, lambda: table.stage(rows), lambda: _stage_other_rows(table, touched, replaced)
         )
@@ -135,9 +142,10 @@ def _stage_without(table: Table, keys: KeySet) -> tuple[list[str], list[Staged]]
 
     Most keys of a load are new, so those found can often be broadcast even if all of them cannot.
     """
-    placed = table.read().select(*keys.rows.columns, table.partition_label().alias("_partition"))
-    found, measured = materialize_measured(keys.keep(placed).distinct(), held=_labels("_partition"))
-    replaced, touched = KeySet.counted(found.drop("_partition"), measured["row_count"]), measured["held"].split()
+    placed = keys.find(table.read()).select(*keys.rows.columns, table.partition_label().alias("_partition"))
+    found, measured = materialize_measured(placed.distinct(), held=_labels("_partition"))
+    replaced = KeySet.counted(found.drop("_partition"), measured["row_count"])
+    touched = table.holding(measured["held"].split())
     return touched, _stage_other_rows(table, touched, replaced)
 
 

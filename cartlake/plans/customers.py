@@ -2,59 +2,70 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.config import DEFAULT_CONFIG, Config, Kind
 from cartlake.operators.as_of import join_as_of
 from cartlake.operators.cleaning import UNKNOWN_TEXT
-from cartlake.operators.joins import drop_matching, keep_matching, stack
-from cartlake.operators.merge import merge_by_key
+from cartlake.operators.dedup import dedup_by_key
+from cartlake.operators.joins import drop_matching, stack
+from cartlake.operators.keys import KeySet
+from cartlake.operators.merge import merge_by_key, stored_rows
 from cartlake.plans import silver
-from cartlake.sources.tables import Table
+from cartlake.sources.deliveries import Deliveries
+from cartlake.sources.scratch import materialize
+from cartlake.sources.tables import DatedTable, Table
 
 TRACKED = ("full_name", "email", "join_date")
 
 
-def history_table(spark: SparkSession, gold: str) -> Table:
-    """Closed versions never change, so they are stored apart from the current ones."""
-    state = F.when(F.col("is_current"), "current").otherwise("closed")
-    return Table(spark, f"{gold}/customer_history", partition_by=state)
+def history_table(spark: SparkSession, gold: str) -> DatedTable:
+    """Versions are stored by the date they began, so a new one rewrites only its predecessor's partition."""
+    return DatedTable(spark, f"{gold}/customer_history", "valid_from")
 
 
-def merge_history(table: Table, bronze: DataFrame, config: Config = DEFAULT_CONFIG) -> None:
-    """Add whole drops of bronze customers to a table of versions with their validity periods.
+def merge_history(table: DatedTable, bronze: DataFrame, config: Config = DEFAULT_CONFIG) -> None:
+    """Add bronze customers, in any order and portions, to a table of versions with their validity periods.
 
     A version starts wherever a tracked value differs from the drop before, and is valid up to,
-    but not on, ``valid_to``. Drops no later than the last one merged are passed over.
+    but not on, ``valid_to``. A late drop can split or join versions, so what each drop said about
+    each customer is kept beside the table. The timelines of the customers in new drops are rebuilt
+    from that, and only the versions that differ are written.
     """
-    if "last_drop" in table.notes:
-        bronze = bronze.where(F.col("drop_date") > dt.date.fromisoformat(table.notes["last_drop"]))
-    bronze = bronze.where(F.col("customer_id").isNotNull())
-    last_drop = bronze.agg(F.max("drop_date")).first()[0]
-    per_drop = silver.survivors(config.silver(Kind.DIMENSION)["customers"], bronze, "drop_date")
-    states = per_drop.select(
-        "customer_id", F.lit(1).alias("version_no"), *TRACKED, F.col("drop_date").alias("valid_from")
-    )
-    if table.exists:
-        states = states.union(keep_matching(table.read(["current"]), bronze, "customer_id").select(*states.columns))
-
-    # A customer has one row per drop by now, so the calendar bounds this window.
+    new, spec = Deliveries.new_to(table, bronze), config.silver(Kind.DIMENSION)["customers"]
+    if table.exists and not new.checksums:
+        return
+    sightings = DatedTable(table.spark, f"{table.path}/_sightings", "drop_date")
+    arrived = silver.versions(spec, new.rows().where(F.isnotnull("customer_id"))).drop("ingestion_timestamp")
+    # Repeats do no harm there, so a run that stops after this append can be repeated.
+    staged = sightings.stage(dedup_by_key(arrived, "customer_id", "drop_date"))
+    sightings.publish(staged)
+    named = KeySet.of(sightings.read_staged(staged), "customer_id")
+    versions = _versions(dedup_by_key(named.find(sightings.read()), "customer_id", "drop_date"))
+    if not table.partitions:
+        table.replace(versions, new.notes(table))
+        return
+    versions, keys = materialize(versions), ("customer_id", "version_no")
+    differing = stack([versions, stored_rows(table, named)]).groupBy(*versions.columns).count().where("count = 1")
+    changed = KeySet.stored(differing, *keys)
+    merge_by_key(table, changed.keep(versions), *keys, scope=changed, notes=new.notes(table))
+
+
+def _versions(per_drop: DataFrame) -> DataFrame:
+    """A customer has one row per drop here, so the calendar bounds the window."""
+    states = silver.RULES["customers"].finish(per_drop).withColumnRenamed("drop_date", "valid_from")
     timeline = Window.partitionBy("customer_id").orderBy("valid_from")
-    values = F.struct(*TRACKED)
+    values, valid_to = F.struct(*TRACKED), F.lead("valid_from").over(timeline)
     starts = states.withColumn("is_new", ~values.eqNullSafe(F.lag(values).over(timeline))).where("is_new")
-    valid_to = F.lead("valid_from").over(timeline)
-    versions = starts.drop("is_new").withColumns(
-        {
-            "version_no": F.first("version_no").over(timeline) + F.row_number().over(timeline) - 1,
-            "valid_to": valid_to,
-            "is_current": valid_to.isNull(),
-        }
+    return starts.select(
+        "customer_id",
+        F.row_number().over(timeline).alias("version_no"),
+        *TRACKED,
+        "valid_from",
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
-    notes = None if last_drop is None else {"last_drop": last_drop.isoformat()}
-    merge_by_key(table, versions, "customer_id", "version_no", notes=notes)
 
 
 def with_customer_as_of(orders: DataFrame, history: DataFrame) -> DataFrame:

@@ -5,17 +5,24 @@ from __future__ import annotations
 import logging
 import time
 from functools import partial
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from cartlake.config import DEFAULT_CONFIG, Config, ConfigError, Kind
 from cartlake.plans.bronze import run_bronze
 from cartlake.plans.gold import declared_work, run_gold
-from cartlake.plans.runs import Job, JobFailed, Outcome, Run, in_order
+from cartlake.plans.runs import Job, JobFailed, Outcome, Run, RunError, in_order
 from cartlake.plans.silver import run_silver
+from cartlake.sources.scratch import local_frame
+from cartlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+LOG_SCHEMA = (
+    "run_no int, layer string, table_name string, status string, rows_read long, rows_written long, table_rows long"
+)
+
 
 def run_ingestion(
     spark: SparkSession,
@@ -73,6 +80,36 @@ def run_all(
     return in_order([ingest, partial(_with_one_retry, build, retry_delay_seconds)])
 
 
+def run_log(spark: SparkSession, warehouse: str) -> Table:
+    """The table that :func:`run_logged` appends to, in ``LOG_SCHEMA``."""
+    return Table(spark, f"{warehouse}/logs/runs")
+
+
+def run_logged(
+    spark: SparkSession, landing: str, warehouse: str, config: Config = DEFAULT_CONFIG, **options: Any
+) -> list[Outcome]:
+    """:func:`run_all` with its ``options``; then log what it read and wrote of each table, also if it failed."""
+    try:
+        outcomes = run_all(spark, landing, warehouse, config, **options)
+    except RunError as error:
+        _append_to_log(spark, warehouse, error.outcomes)
+        raise
+    _append_to_log(spark, warehouse, outcomes)
+    return outcomes
+
+
+def _append_to_log(spark: SparkSession, warehouse: str, outcomes: list[Outcome]) -> None:
+    runs, entries = run_log(spark, warehouse), []
+    run_no = runs.notes.get("runs", 0) + 1
+    for outcome in (outcome for outcome in outcomes if outcome.job != "checks"):
+        layer, status = outcome.job.split("_")[0], outcome.status.replace("built", "written")
+        table_rows = outcome.row_count
+        if status != "written" and (untouched := Table(spark, f"{warehouse}/{layer}/{outcome.step}")).exists:
+            table_rows = untouched.row_count
+        entries.append((run_no, layer, outcome.step, status, outcome.rows_read, outcome.rows_written, table_rows))
+    runs.append(local_frame(spark, entries, LOG_SCHEMA).coalesce(1), {"runs": run_no})
+
+
 def _with_one_retry(job: Job, delay_seconds: float) -> list[Outcome]:
     try:
         return job()

@@ -1,4 +1,4 @@
-"""Writing tables as CSV drops that the bronze jobs, here or elsewhere, can load."""
+"""Handing tables on: as CSV drops that bronze jobs can load, and gold as Parquet that any tool can read."""
 
 from __future__ import annotations
 
@@ -10,13 +10,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlake.config import DEFAULT_CONFIG, Config
+from cartlake.functions.dates import month_start, month_text
+from cartlake.functions.money import cents, total_money
 from cartlake.operators.joins import stack
+from cartlake.plans.gold import STAR
 from cartlake.quality import quarantine
 from cartlake.session import concurrently
 from cartlake.sources.csv_drops import DIALECT, drop_path, write_drop
-from cartlake.sources.scratch import local_frame
+from cartlake.sources.files import STAGING, Files
+from cartlake.sources.scratch import local_frame, write_measured
+from cartlake.sources.tables import require_layer_table
 
 RECEIPT_SCHEMA = "drop_path string, header string, row_count long, empty_fields long, text_chars long"
+EXPORT_MONTH = "order_year_month"
+
+# Each gold table's key, and the amount that its receipt sums, if any.
+_CONTROLS = {
+    "dim_customers": ("customer_id", None),
+    "dim_products": ("product_id", "product_price"),
+    "dim_dates": ("date_key", None),
+    "fact_orders": ("order_id", "order_item_total_amount"),
+}
 
 
 def export_drops(
@@ -42,7 +56,7 @@ def receipts(spark: SparkSession, landing: str, drops: Mapping[str, T.StructType
     """Control totals of exported drops, measured on the files, for their receiver to compare."""
 
     def receipt(path: str) -> DataFrame:
-        fields = spark.read.options(**DIALECT, multiLine=True).csv(f"{landing}/{path}")
+        fields = spark.read.options(**DIALECT).csv(f"{landing}/{path}")
         texts = [field.name for field in drops[path] if field.dataType == T.StringType()]
         return fields.agg(
             F.lit(path).alias("drop_path"),
@@ -53,3 +67,43 @@ def receipts(spark: SparkSession, landing: str, drops: Mapping[str, T.StructType
         )
 
     return stack([local_frame(spark, [], RECEIPT_SCHEMA), *concurrently(spark, receipt, drops)])
+
+
+def export_gold(spark: SparkSession, gold: str, target: str) -> dict[str, int]:
+    """Write the current star schema as one plain Parquet folder per table in ``target``; return their row counts.
+
+    The fact table is partitioned by ``order_year_month``, such as ``2023-06`` or ``undated``. It is
+    stored by date already, so nothing is shuffled. No folder is swapped in before all four are written,
+    and a stopped export can be repeated. Earlier exports are kept under ``_superseded`` until they expire.
+    """
+    files, tables = Files(spark, target), {name: require_layer_table(spark, gold, name) for name in STAR}
+
+    def write(name: str, folder: str) -> int:
+        rows = tables[name]
+        # Without rows, a partitioned write would leave no file to tell the columns.
+        if name != "fact_orders" or rows.isEmpty():
+            return write_measured(rows, folder)["row_count"]
+        monthly = rows.withColumn(EXPORT_MONTH, F.coalesce(month_text("order_date"), F.lit("undated")))
+        return write_measured(monthly, folder, EXPORT_MONTH)["row_count"]
+
+    with files.temporary_folder(f"{target}/{STAGING}") as staging:
+        counts = concurrently(spark, lambda name: write(name, f"{staging}/{name}"), STAR)
+        for name in STAR:
+            files.swap_in(f"{staging}/{name}", target, name)
+    return dict(zip(STAR, counts))
+
+
+def gold_receipts(spark: SparkSession, target: str) -> DataFrame:
+    """Control totals of exported gold per table and order month, as a reader without this library finds them."""
+
+    def receipt(name: str) -> DataFrame:
+        rows, (key, amount) = spark.read.parquet(f"{target}/{name}", recursiveFileLookup=True), _CONTROLS[name]
+        month = month_start("order_date") if name == "fact_orders" else F.lit(None).cast("date")
+        return rows.groupBy(F.lit(name).alias("table_name"), month.alias("month_start")).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(key).alias("distinct_keys"),
+            F.sum(sum(F.isnull(column).cast("int") for column in rows.columns)).alias("null_fields"),
+            total_money(cents(amount or F.lit(0))).alias("amount"),
+        )
+
+    return stack(concurrently(spark, receipt, STAR))

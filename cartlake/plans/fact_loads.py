@@ -1,6 +1,6 @@
 """Ways to bring the stored ``fact_orders`` up to date, from the cheapest to the most thorough.
 
-The table is stored by order month. All rows of an order are always replaced together, since
+The table is stored by order date. All rows of an order are always replaced together, since
 ``order_id`` is not unique at the table's grain.
 """
 
@@ -8,37 +8,39 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlake.functions.dates import date_literal, month_text
+from cartlake.functions.dates import date_literal
 from cartlake.operators.cleaning import LINEAGE, column_as, fill_nulls_by_type
-from cartlake.operators.joins import stack
+from cartlake.operators.joins import is_small, stack
 from cartlake.operators.keys import KeySet
 from cartlake.operators.merge import merge_by_key, restate
 from cartlake.plans import star
 from cartlake.plans.silver import AMOUNTS, RULES
 from cartlake.session import concurrently
 from cartlake.sources.scratch import local_frame, materialize
-from cartlake.sources.tables import Table
+from cartlake.sources.tables import DatedTable
 
 # The high-water mark of a table without any dated order.
 EARLIEST_MARK = dt.date(1900, 1, 1)
 
 
-def fact_table(spark: SparkSession, gold: str) -> Table:
+def fact_table(spark: SparkSession, gold: str) -> DatedTable:
     """The table ``fact_orders`` of the layer ``gold``, which need not exist yet."""
-    return Table(spark, f"{gold}/fact_orders", partition_by=month_text("order_date"))
+    return DatedTable(spark, f"{gold}/fact_orders", "order_date")
 
 
-def high_water_mark(table: Table) -> DataFrame:
-    """One row with the table's latest order date, or null. Only the last month is read."""
+def high_water_mark(table: DatedTable) -> DataFrame:
+    """One row with the table's latest order date, or null. Only the last partition is read."""
     return table.read(table.partitions[-1:]).agg(F.max("order_date").alias("high_water_mark"))
 
 
-def past_high_water(orders: DataFrame, table: Table, lookback_days: int = 0) -> DataFrame:
+def past_high_water(orders: DataFrame, table: DatedTable, lookback_days: int = 0) -> DataFrame:
     """The orders dated strictly after the table's mark less ``lookback_days``.
 
     The mark is applied as a literal, so the filter reaches the Parquet scan.
@@ -50,21 +52,26 @@ def past_high_water(orders: DataFrame, table: Table, lookback_days: int = 0) ->
     return orders.where(F.col("order_date") > cutoff)
 
 
-def load(table: Table, silver: star.Silver, *, lookback_days: int = 0, full_refresh: bool = False) -> int:
+def due_orders(table: DatedTable, orders: DataFrame, *, lookback_days: int = 0, full_refresh: bool = False) -> DataFrame:
+    """The silver orders that :func:`load` would read."""
+    return orders if full_refresh or not table.exists else past_high_water(orders, table, lookback_days)
+
+
+def load(table: DatedTable, silver: star.Silver, *, lookback_days: int = 0, full_refresh: bool = False) -> int:
     """Create the table, or merge the orders past its high-water mark; return the rows loaded.
 
     An incremental load does not see undated orders, nor anything that arrives later for orders on
     or before the mark. A lookback catches the recent ones and :func:`apply_changes` all of them.
     """
     if full_refresh or not table.exists:
-        return table.replace(star.fact_orders(silver), arranged=True)
+        return table.replace(_fact_rows(table, silver), arranged=True)
     orders = past_high_water(silver["orders"], table, lookback_days)
+    recent = star.restricted({**silver, "orders": orders}, KeySet.of(orders, "order_id"))
     # An order without items has no rows to replace its stored ones with, so it is not taken.
-    taken = KeySet.of(KeySet.of(orders, "order_id").keep(silver["order_items"]), "order_id")
-    return _rebuild(table, {**silver, "orders": orders}, taken)
+    return _rebuild(table, recent, KeySet.of(recent["order_items"], "order_id"))
 
 
-def backfill(table: Table, silver: star.Silver, first: dt.date, last: dt.date) -> DataFrame:
+def backfill(table: DatedTable, silver: star.Silver, first: dt.date, last: dt.date) -> DataFrame:
     """Restate the orders dated ``first`` to ``last`` from ``silver`` and return the change feed.
 
     An order that has left the range disappears, and one that has entered it leaves its old month.
@@ -73,49 +80,68 @@ def backfill(table: Table, silver: star.Silver, first: dt.date, last: dt.date) -
         raise ValueError(f"the range {first} to {last} is empty")
     in_range = F.col("order_date").between(first, last)
     dated = silver["orders"].where(in_range)
-    fresh = materialize(star.fact_orders({**silver, "orders": dated}, only=KeySet.of(dated, "order_id")))
-    months = [month for month in table.partitions if first.isoformat()[:7] <= month <= last.isoformat()[:7]]
-    orders = stack(rows.select("order_id") for rows in (table.read(months).where(in_range), fresh))
+    fresh = materialize(star.fact_orders(star.restricted({**silver, "orders": dated}, KeySet.of(dated, "order_id"))))
+    orders = stack(rows.select("order_id") for rows in (table.read(table.between(first, last)).where(in_range), fresh))
     return restate(table, KeySet.stored(orders, "order_id"), fresh, ignoring=LINEAGE.names)
 
 
-def apply_changes(table: Table, silver: star.Silver, arrivals: Mapping[str, DataFrame]) -> DataFrame:
+def apply_changes(table: DatedTable, silver: star.Silver, arrivals: Mapping[str, DataFrame]) -> DataFrame:
     """Make the table equal a full build from ``silver`` and return the change feed.
 
     ``arrivals`` are the bronze rows, by table, that came since the table was last complete. Only
     the orders they can affect are rebuilt, and only those that really differ are written.
     """
+    if not table.exists:
+        raise FileNotFoundError(f"there is no table at {table.path}")
     affected = affected_orders(table, arrivals)
-    return restate(table, affected, materialize(star.fact_orders(silver, only=affected)), ignoring=LINEAGE.names)
+    fresh = materialize(star.fact_orders(star.restricted(silver, affected)))
+    return restate(table, affected, fresh, ignoring=LINEAGE.names)
 
 
-def rebuild_affected(table: Table, silver: star.Silver, arrivals: Mapping[str, DataFrame]) -> None:
+def rebuild_affected(table: DatedTable, silver: star.Silver, arrivals: Mapping[str, DataFrame]) -> None:
     """Like :func:`apply_changes`, but every affected order is rewritten, which saves comparing its rows."""
-    _rebuild(table, silver, affected_orders(table, arrivals))
+    affected = affected_orders(table, arrivals)
+    _rebuild(table, star.restricted(silver, affected), affected)
 
 
-def affected_orders(table: Table, arrivals: Mapping[str, DataFrame]) -> KeySet:
+def affected_orders(table: DatedTable, arrivals: Mapping[str, DataFrame]) -> KeySet:
     """The ``order_id`` of every order whose fact rows the bronze rows ``arrivals`` may change.
 
     These are the orders that the rows name, and those stored with one of the items, payments,
     products, customers or days. The latter also finds the order that an item has moved away from.
     """
-
-    def stored_with(name: str) -> DataFrame:
-        changed = _keys(arrivals[name], RULES[name].key)
-        return KeySet.of(changed, *changed.columns).keep(stored.select("order_id", *changed.columns))
-
     orders = [local_frame(table.spark, [], "order_id long")]
     orders += [_keys(rows, "order_id") for name, rows in arrivals.items() if name in AMOUNTS]
-    if table.partitions:
-        stored = table.read()
-        orders += concurrently(table.spark, stored_with, [name for name in arrivals if name != "orders"])
+    changed = [_keys(rows, RULES[name].key) for name, rows in arrivals.items() if name != "orders"]
+    if table.partitions and changed:
+        orders.append(_stored_with_any(table.read(), changed))
     return KeySet.stored(stack(rows.select("order_id") for rows in orders), "order_id")
 
 
-def _rebuild(table: Table, silver: star.Silver, orders: KeySet) -> int:
+def _stored_with_any(stored: DataFrame, changed: list[DataFrame]) -> DataFrame:
+    """The orders with a value from one of the single columns ``changed``, all found in one scan."""
+
+    def entry(place: int) -> Column:
+        (field,) = changed[place].schema
+        value = F.unix_date(field.name) if field.dataType == T.DateType() else F.col(field.name)
+        return F.struct(F.lit(place).alias("place"), value.cast("long").alias("value"))
+
+    places = range(len(changed))
+    wanted = KeySet.of(stack(changed[place].select(F.inline(F.array(entry(place)))) for place in places), "place", "value")
+    if not is_small(stored):
+        ranges = concurrently(stored.sparkSession, lambda keys: KeySet(keys, is_broadcast=False).ranges, changed)
+        stored = stored.where(reduce(or_, ranges))
+    return wanted.keep(stored.select("order_id", F.inline(F.array(*map(entry, places)))))
+
+
+def _fact_rows(table: DatedTable, silver: star.Silver) -> DataFrame:
+    table.expect(silver["order_items"])
+    return star.fact_orders(silver, table.partition_label())
+
+
+def _rebuild(table: DatedTable, silver: star.Silver, orders: KeySet) -> int:
     """Knowing the orders beforehand lets the merge write their new rows while it clears their old ones."""
-    return merge_by_key(table, star.fact_orders(silver, only=orders), "order_id", scope=orders, arranged=True)
+    return merge_by_key(table, _fact_rows(table, silver), "order_id", scope=orders, arranged=True)
 
 
 def _keys(bronze: DataFrame, column: str) -> DataFrame:

@@ -12,6 +12,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +23,24 @@ from cartlake.functions.parsing import parse_date
 from cartlake.operators.calendars import calendar_covering
 from cartlake.operators.cleaning import LINEAGE, stamp_lineage
 from cartlake.operators.joins import stack
+from cartlake.operators.keys import KeySet
 from cartlake.plans import customers, export, fact_loads, gold, silver, upserts
 from cartlake.plans.bronze import bronze_schema, read_stacked, run_bronze
-from cartlake.plans.daily import run_all, run_ingestion
+from cartlake.plans.daily import run_all, run_ingestion, run_log, run_logged
+from cartlake.plans.rollback import withdraw_drops
 from cartlake.plans.runs import ChecksFailed, Run, RunStopped, reload_tables
 from cartlake.quality import quarantine
 from cartlake.session import concurrently, together
 from cartlake.shop import BRONZE, FACTS, SILVER, Shop
-from cartlake.sources.scratch import local_frame, scratch_folder
+from cartlake.sources.landing_lines import restore_landing
+from cartlake.sources.scratch import local_frame, materialize, scratch_folder
 from cartlake.sources.tables import Table, require_layer_table
 
 log = logging.getLogger(__name__)
 
 MID_YEAR = dt.date(2023, 6, 30)
 QUARTER_ENDS = (MID_YEAR, dt.date(2023, 9, 30))
+LANDING_RUNS = (dt.date(2024, 4, 30), dt.date(2024, 6, 30))
 
 
 def bronze_dimension_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,6 +254,46 @@ def csv_drop_export(spark: SparkSession, folder: str, day: dt.date = dt.date(202
     return export.receipts(spark, landing, export.export_drops(spark, Shop(spark, folder).raw_tables(), landing, day))
 
 
+def scheduled_run_log(spark: SparkSession, folder: str, earlier_runs: Sequence[dt.date] = LANDING_RUNS) -> DataFrame:
+    """Run everything again and again as the files of ``landing_history`` land; the rows each run read and wrote."""
+    lines = Shop(spark, folder).side_table("landing_history")
+    arrivals = materialize(lines.groupBy("file_path").agg(F.min("landed_on").alias("landed_on")))
+    runs_missed = sum(((F.col("landed_on") > day).cast("int") for day in earlier_runs), F.lit(0))
+    landing, warehouse = scratch_folder(spark, "landing"), scratch_folder(spark, "warehouse")
+    for number in range(len(earlier_runs) + 1):
+        restore_landing(KeySet.of(arrivals.where(runs_missed == number), "file_path").keep(lines), landing)
+        try:
+            run_logged(spark, landing, warehouse)
+        except ChecksFailed as failure:
+            log.warning("%s", failure)
+    return run_log(spark, warehouse).read()
+
+
+def gold_plain_export(spark: SparkSession, folder: str, first_run: dt.date = MID_YEAR) -> DataFrame:
+    """Build gold and export it as plain Parquet, twice to one place; control totals of what other tools then read."""
+    layer, target = scratch_folder(spark, "gold"), scratch_folder(spark, "export")
+    for tables in _silver_runs(spark, folder, first_run):
+        builds = [partial(gold.refresh_dimension, spark, tables, layer, name) for name in gold.DIMENSIONS]
+        together(spark, partial(fact_loads.load, fact_loads.fact_table(spark, layer), tables, full_refresh=True), *builds)
+        export.export_gold(spark, layer, target)
+    return export.gold_receipts(spark, target)
+
+
+def bad_drop_rollback(
+    spark: SparkSession, folder: str, first: dt.date = dt.date(2023, 11, 24), last: dt.date = dt.date(2023, 11, 30)
+) -> DataFrame:
+    """Store all layers, then withdraw the fact drops from ``first`` to ``last``; what became of each id in them."""
+    shop, warehouse, load = Shop(spark, folder), scratch_folder(spark, "warehouse"), Run()
+    layers = bronze_layer, silver_layer, gold_layer = [f"{warehouse}/{name}" for name in ("bronze", "silver", "gold")]
+    raw = {name: stamp_lineage(rows, name, load.started_at) for name, rows in shop.raw_tables().items()}
+    together(
+        spark,
+        lambda: fact_loads.load(fact_loads.fact_table(spark, gold_layer), silver.store_silver(spark, raw, silver_layer)),
+        lambda: reload_tables(spark, "bronze", bronze_layer, raw, raw.get, load),
+    )
+    return withdraw_drops(spark, *layers, FACTS, first, last)
+
+
 def _ingest(spark: SparkSession, folder: str, kind: Kind) -> DataFrame:
     bronze = scratch_folder(spark, "bronze")
     run_bronze(spark, Shop(spark, folder).restored_landing(kind), bronze, kind)

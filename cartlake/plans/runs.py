@@ -34,13 +34,16 @@ class Outcome(NamedTuple):
     """How one step ended; ``row_count`` is the rows of a table or the failures of a check.
 
     A table is ``written``, ``built``, ``skipped`` for lack of input, ``resumed`` when the same run
-    had stored it already, or ``failed``. A check is ``passed`` or ``failed``.
+    had stored it already, or ``failed``. A check is ``passed`` or ``failed``. The layer jobs also
+    report the rows of a table's input, and how many rows they stored anew.
     """
 
     job: str
     step: str
     status: str
     row_count: int = 0
+    rows_read: int | None = None
+    rows_written: int | None = None
     detail: str | None = None
 
 
@@ -79,10 +82,8 @@ def in_order(jobs: Iterable[Job]) -> list[Outcome]:
     return outcomes
 
 
-def run_steps(
-    spark: SparkSession, job: str, steps: Iterable[str], perform: Callable[[str], tuple[str, int]]
-) -> list[Outcome]:
-    """Perform independent steps side by side, each giving a status and a row count.
+def run_steps(spark: SparkSession, job: str, steps: Iterable[str], perform: Callable[[str], tuple]) -> list[Outcome]:
+    """Perform independent steps side by side, each giving the status and the counts of its :class:`Outcome`.
 
     Raises :class:`JobFailed` once all have ended, if any of them failed.
     """
@@ -109,19 +110,21 @@ def reload_tables(
     names: Iterable[str],
     rows_of: Callable[[str], DataFrame | None],
     run: Run,
+    rows_read: Callable[[str], int] | None = None,
 ) -> list[Outcome]:
     """Replace each named table in the folder ``layer``; absent or empty input keeps the old one.
 
-    ``job`` starts with the layer's name, as in ``silver_facts``.
+    ``job`` starts with the layer's name, as in ``silver_facts``. ``rows_read`` tells the size of a
+    written table's input, where that is not simply its own.
     """
 
-    def reload(name: str) -> tuple[str, int]:
+    def reload(name: str) -> tuple[str, int, int, int]:
         table = Table(spark, f"{layer}/{name}")
         if table.notes.get("run_id") == run.id:
-            return "resumed", table.row_count
+            return "resumed", table.row_count, 0, 0
         rows = rows_of(name)
         count = 0 if rows is None else table.replace(rows, {"run_id": run.id}, unless_empty=True)
-        return "written" if count else "skipped", count
+        return "written" if count else "skipped", count, rows_read(name) if count and rows_read else count, count
 
     names = list(names)
     due = list(takewhile(lambda name: f"{job.split('_')[0]}.{name}" != run.stop_before, names))

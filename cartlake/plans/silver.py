@@ -191,7 +191,11 @@ def run_silver(
             rows = validation.validate(rows, name, require_layer_table(spark, bronze, "orders"), quarantine)
         return clean(specs[name], rows, run.started_at)
 
-    return reload_tables(spark, f"silver_{kind.value}", silver, specs, rows_of, run)
+    def rows_read(name: str) -> int:
+        table = Table(spark, f"{bronze}/{name}")
+        return table.row_count if table.exists else require_layer_table(spark, bronze, name).count()
+
+    return reload_tables(spark, f"silver_{kind.value}", silver, specs, rows_of, run, rows_read)
 
 
 def store_silver(

@@ -8,17 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cartlake.functions.dates import month_number
 from cartlake.operators.cleaning import LINEAGE, pick, project_rename
 from cartlake.operators.joins import is_small, join_children, lookup, measure_fan_out
 from cartlake.operators.keys import KeySet
+from cartlake.session import concurrently
+from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import LANES, arrange
 
 Silver = Mapping[str, DataFrame]
 
-SOURCES = ("customers", "products", "dates", "orders", "order_items", "payments")
+_FACTS = ("orders", "order_items", "payments")
+SOURCES = ("customers", "products", "dates", *_FACTS)
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "full_name", "email", "join_date")
 
 # The columns of fact_orders, in the order that its readers rely on, with their default types.
@@ -114,27 +117,35 @@ def lookup_date(rows: DataFrame, dates: DataFrame) -> DataFrame:
 _LOOKUPS = {"customers": lookup_customer, "dates": lookup_date, "products": lookup_product}
 
 
-def fact_orders(silver: Silver, only: KeySet | None = None) -> DataFrame:
-    """The wide fact rows of all silver orders, or of ``only`` some order ids, arranged by month.
+def restricted(silver: Silver, orders: KeySet) -> Silver:
+    """``silver`` with only the fact rows of some orders. Each table is searched once, and the finds are stored."""
+    found = concurrently(orders.rows.sparkSession, lambda name: materialize(orders.find(silver[name])), _FACTS)
+    return {**silver, **dict(zip(_FACTS, found))}
+
+
+def fact_orders(silver: Silver, partition: Column | None = None) -> DataFrame:
+    """The wide fact rows of all silver orders, arranged for writing if a ``partition`` is given.
 
     An order with i items and p payments gives i * max(p, 1) rows, in a single stage on
-    ``order_id``. A dimension that Spark will broadcast is looked up last, so that its text goes
-    through no shuffle. A larger one is looked up first, before the rows multiply. Items and
-    payments are scanned twice, so they should be stored tables.
+    ``order_id``; one with very many is spread over the cluster, in the join and in the write. A
+    dimension that Spark will broadcast is looked up last, so that its text goes through no shuffle.
+    A larger one is looked up first, before the rows multiply. The keys of items and payments are
+    sampled beforehand, so these should be stored tables.
     """
     headers, lines = order_headers(silver["orders"]), order_lines(silver["order_items"])
     payments = order_payments(silver["payments"])
-    # When orders and payments are both broadcast, the items of an order never meet in one task.
-    grid = None if is_small(headers) and is_small(payments) else measure_fan_out(lines, payments, "order_id")
-    if only is not None:
-        headers, lines, payments = map(only.keep, (headers, lines, payments))
+    grid = measure_fan_out(lines, payments, "order_id")
 
     small = {name for name in _LOOKUPS if is_small(silver[name])}
     headers = _look_up(headers, silver, {"customers", "dates"} - small)
     lines = _look_up(lines, silver, {"products"} - small)
     rows = join_children(headers, lines, payments, "order_id", grid)
-    by_month = arrange(rows, month_number("order_date"), lanes=1 if is_small(silver["order_items"]) else LANES)
-    return pick(_look_up(by_month, silver, small), *FACT_COLUMNS)
+    if partition is not None:
+        lanes = F.lit(1 if is_small(silver["order_items"]) else LANES)
+        if grid is not None:
+            rows, lanes = rows.join(grid, "order_id", "left"), F.greatest(F.col("_height") * F.col("_width"), lanes)
+        rows = arrange(rows, partition, F.pmod(F.hash("order_item_id", "payment_id"), lanes))
+    return pick(_look_up(rows, silver, small), *FACT_COLUMNS)
 
 
 def _look_up(rows: DataFrame, silver: Silver, dimensions: set[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,7 +20,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-STATE_PARTITIONS = "spark.cartlake.statePartitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -29,23 +28,6 @@ def start_session(name: str = "cartlake", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session for a stream that uses Spark's state store and emits rows as they match.
-
-    Every state partition writes files in every batch, and adaptive execution cannot merge them, so
-    the number that suits batch shuffles is far too high. The default is one per core. Batches
-    without input are left out, since the next real one expires the same state.
-    """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        if session.conf.isModifiable(name) or name.startswith("spark.cartlake."):
-            session.conf.set(name, value)
-    per_core = str(spark.sparkContext.defaultParallelism)
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get(STATE_PARTITIONS, per_core))
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    return session
-
-
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to every item from its own thread and return the results in order.
 
@@ -65,3 +47,8 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's degree of parallelism for shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which for a stored table is that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -14,11 +14,10 @@ from pyspark.sql import types as T
 
 from cartlake.config import Kind, TableSpec
 from cartlake.functions.parsing import convert, date_in_file_name, decode_uri
-from cartlake.sources.files import Files
+from cartlake.sources.files import STAGING, Files
 from cartlake.sources.scratch import local_frame
 
 FOLDERS = {Kind.DIMENSION: "dim", Kind.FACT: "fact"}
-STAGING, SUPERSEDED = "_staging", "_superseded"
 ORIGIN = T.StructType().add("source_file", T.StringType()).add("drop_date", T.DateType())
 
 # Quotes are doubled inside a quoted field, spaces are data, and null is an empty field.
@@ -68,17 +67,19 @@ def write_drop(rows: DataFrame, landing: str, drop: str) -> int:
     """Write ``rows`` as the drop with the relative path ``drop``, and return their number.
 
     The drop appears whole, and no rows make none. An earlier one of that name is kept for audits
-    under ``_superseded``, where no job loads it.
+    under ``_superseded``, where no job loads it. Drops are read line by line, so that a large one can
+    be split; a value with a line break therefore raises ``ValueError``, and nothing is published.
     """
-    files, target, audit = Files(rows.sparkSession, landing), f"{landing}/{drop}", Observation()
+    files, audit = Files(rows.sparkSession, landing), Observation()
+    texts = [field.name for field in rows.schema if field.dataType == T.StringType()]
+    breaks = [F.count_if(rows[name].contains("\n") | rows[name].contains("\r")).alias(name) for name in texts]
     with files.temporary_folder(f"{landing}/{STAGING}") as staging:
-        rows.observe(audit, F.count("*").alias("rows")).write.options(**DIALECT).csv(f"{staging}/drop")
-        count = audit.get["rows"]
-        if files.exists(target):
-            files.move(target, f"{landing}/{SUPERSEDED}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}/{drop}")
-        if count:
-            files.move(f"{staging}/drop", target)
-    return count
+        rows.observe(audit, F.count("*").alias("_rows"), *breaks).write.options(**DIALECT).csv(f"{staging}/drop")
+        measured = audit.get
+        if broken := [name for name in texts if measured[name]]:
+            raise ValueError(f"cannot write {drop}: a drop holds one record per line, but {broken} have line breaks")
+        files.swap_in(f"{staging}/drop" if measured["_rows"] else None, landing, drop)
+    return measured["_rows"]
 
 
 def _pattern(landing: str, spec: TableSpec) -> str:

@@ -1,7 +1,13 @@
-"""File metadata through Hadoop, so that every path may be local, on HDFS or in an object store."""
+"""File metadata through Hadoop.
+
+Files and drops are published by renaming them, which is only atomic on a file system with real
+folders: a local or network disk, HDFS, or an object store with a hierarchical namespace. On a flat
+object store a reader may see half a drop, and a second writer of a table may go unnoticed.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
@@ -10,6 +16,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+STAGING, SUPERSEDED = "_staging", "_superseded"
+
 
 class Files:
     """The file system that holds ``location``. It removes nothing but its own temporary folders."""
@@ -62,6 +70,13 @@ class Files:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def swap_in(self, staged: str | None, root: str, name: str) -> None:
+        """Make ``staged``, or nothing, the entry ``name`` of ``root``. An earlier one is kept under ``_superseded``."""
+        if self.exists(f"{root}/{name}"):
+            self.move(f"{root}/{name}", f"{root}/{SUPERSEDED}/{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}/{name}")
+        if staged is not None:
+            self.move(staged, f"{root}/{name}")
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))

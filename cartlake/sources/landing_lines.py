@@ -12,8 +12,7 @@ from cartlake.functions.parsing import decode_uri
 from cartlake.operators.joins import balanced_join
 from cartlake.operators.ordered import sum_before
 from cartlake.session import concurrently, shuffle_partitions
-from cartlake.sources.csv_drops import STAGING
-from cartlake.sources.files import Files
+from cartlake.sources.files import STAGING, Files
 from cartlake.sources.scratch import materialize
 
 SCHEMA = "file_path string, line_no long, line_text string"

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -47,12 +48,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cartlake-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/cartlake"
+    if not shared and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{(shared or _single_machine_folder()).rstrip('/')}/cartlake"
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="cartlake-")
 
 
 def write_measured(rows: DataFrame, folder: str, *partition_by: str, **measures: Column) -> dict[str, Any]:

@@ -12,17 +12,20 @@ Nothing is ever removed, so a DataFrame that was read before a change stays vali
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlake.session import concurrently
+from cartlake.functions.dates import month_text
+from cartlake.session import concurrently, estimated_bytes
 from cartlake.sources.files import Files
 from cartlake.sources.scratch import local_frame, write_measured
 
@@ -32,14 +35,18 @@ _PARTITION = "part"
 _NO_PARTITION = "none"
 LANES = 4
 
+DAY_PARTITION_BYTES = "spark.cartlake.dayPartitionBytes"
+DEFAULT_DAY_PARTITION_BYTES = 256 << 20
 
-def arrange(rows: DataFrame, partition: Column, lanes: int = LANES) -> DataFrame:
+
+def arrange(rows: DataFrame, partition: Column, lane: Column | None = None) -> DataFrame:
     """Shuffle ``rows`` so that writing them by ``partition`` makes few files and even tasks.
 
-    Each partition is dealt to a few ``lanes`` by the first column, since a load may concern a single
-    one. Adaptive execution merges the lanes of small data and splits those of large data further.
+    Each partition is dealt to lanes, by default a few by the first column, since a load may concern a
+    single one. Adaptive execution merges the lanes of small data and splits those of large data further.
     """
-    placed = rows.withColumns({"_target": partition, "_lane": F.pmod(F.hash(rows.columns[0]), lanes)})
+    lane = F.pmod(F.hash(rows.columns[0]), LANES) if lane is None else lane
+    placed = rows.withColumns({"_target": partition, "_lane": lane})
     return placed.hint("rebalance", "_target", "_lane").drop("_target", "_lane")
 
 
@@ -71,6 +78,7 @@ class Table:
         self._schema: T.StructType | None = None
         self._folders: dict[str, list[str]] = {}
         self._row_count: int | None = None
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
         if newest := self._files.last_name(f"{path}/_versions/*.json"):
             self._adopt(json.loads(self._files.read_text(f"{path}/_versions/{newest}")))
 
@@ -98,7 +106,10 @@ class Table:
         """The rows of the table, or of some of its partitions."""
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return self._scan(self._schema, self.folders(partitions))
+        folders = tuple(sorted(self.folders(partitions)))
+        if folders not in self._listed:
+            self._listed[folders] = self._scan(self._schema, list(folders))
+        return self._listed[folders]
 
     def read_or_empty(self, schema: T.StructType | str, partitions: Collection[str] | None = None) -> DataFrame:
         """Like :meth:`read`, but an absent table gives no rows of ``schema``."""
@@ -111,8 +122,12 @@ class Table:
         return F.coalesce(self._partition_by.cast("string"), F.lit(_NO_PARTITION))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that ``rows`` belong to."""
-        return [row[0] for row in rows.select(self.partition_label()).distinct().collect()]
+        """The partitions in which the table holds rows like ``rows``, if it has any."""
+        return self.holding([row[0] for row in rows.select(self.partition_label()).distinct().collect()])
+
+    def holding(self, labels: Collection[str]) -> list[str]:
+        """The partitions that may hold rows with one of these values of :meth:`partition_label`."""
+        return [label for label in self.partitions if label in labels]
 
     def replace(
         self, rows: DataFrame, notes: Notes | None = None, *, unless_empty: bool = False, arranged: bool = False
@@ -135,6 +150,7 @@ class Table:
     def stage(self, rows: DataFrame, *, arranged: bool = False) -> Staged:
         """Write ``rows`` where readers of the table do not see them yet.
 
+        A partition's files are sorted by the first column, so that a search for keys can skip most pages.
         Rows that come from :func:`arrange`, or straight from this table's files, are ``arranged``
         and need no shuffle.
         """
@@ -145,6 +161,7 @@ class Table:
         labelled = rows.withColumn(_PARTITION, self.partition_label())
         if not arranged:
             labelled = arrange(labelled, F.col(_PARTITION))
+        labelled = labelled.sortWithinPartitions(_PARTITION, rows.columns[0])
         count = write_measured(labelled, f"{self.path}/{folder}", _PARTITION)["row_count"]
         names = self._files.names(f"{self.path}/{folder}/{_PARTITION}=*")
         return Staged(rows.schema, {name.split("=", 1)[1]: f"{folder}/{name}" for name in names}, count)
@@ -210,6 +227,7 @@ class Table:
         self._schema = T.StructType.fromJson(state["schema"])
         self._folders = state["folders"]
         self._row_count = state["row_count"]
+        self._listed = {}
 
     def _scan(self, schema: T.StructType, folders: list[str]) -> DataFrame:
         if not folders:
@@ -217,6 +235,44 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders)
 
 
+class DatedTable(Table):
+    """A table that is stored by the day in the column ``date``, so that a change copies only the days it touches.
+
+    While the table and what is about to be loaded are small, it is stored by month instead: copying a
+    month then costs less than handling thirty files. Once it has grown, each month is split into days
+    when it is next rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, date: str) -> None:
+        super().__init__(spark, path, partition_by=F.col(date))
+        self._date = date
+        self._expected_bytes = 0
+
+    def expect(self, *sources: DataFrame) -> None:
+        """Before the first change, name the stored tables that it is made from, so that their size counts too."""
+        self._expected_bytes = sum(map(estimated_bytes, sources))
+
+    def partition_label(self) -> Column:
+        """The day or month that a row is written to."""
+        return super().partition_label() if self._is_daily else F.coalesce(month_text(self._date), F.lit(_NO_PARTITION))
+
+    def holding(self, labels: Collection[str]) -> list[str]:
+        """The days and months that overlap one of ``labels``."""
+        given, months = set(labels), {label[:7] for label in labels}
+        return [label for label in self.partitions if label in given or label in months or label[:7] in given]
+
+    def between(self, first: dt.date, last: dt.date) -> list[str]:
+        """The partitions that overlap a range of days."""
+        return [label for label in self.partitions if first.isoformat()[: len(label)] <= label <= last.isoformat()]
+
+    @cached_property
+    def _is_daily(self) -> bool:
+        if any(len(label) > 7 for label in self.partitions):
+            return True
+        size = self._expected_bytes + (estimated_bytes(self.read()) if self.partitions else 0)
+        return size >= int(self.spark.conf.get(DAY_PARTITION_BYTES, str(DEFAULT_DAY_PARTITION_BYTES)))
+
+
 def read_layer_table(spark: SparkSession, layer: str, name: str) -> DataFrame | None:
     """The table ``name`` of a layer, or None if there is none.
 

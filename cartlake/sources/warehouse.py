@@ -8,7 +8,7 @@ from cartlake.sources.files import Files
 from cartlake.sources.tables import Table
 
 # Tables lie in a layer or in the output of a stream.
-_PLACES = ("{bronze,quarantine,silver,gold}/*", "live/*/*", "live/*/{clean,dirty}/*")
+_PLACES = ("{bronze,quarantine,silver,gold,logs}/*", "live/*/*", "live/*/{clean,dirty}/*")
 
 
 def tables_in(spark: SparkSession, warehouse: str) -> dict[str, Table]:

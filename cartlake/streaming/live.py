@@ -7,15 +7,14 @@ its progress in ``live/<job>``, so jobs can be started and stopped independently
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.config import DEFAULT_CONFIG, Config, Kind
-from cartlake.session import stateful_session
 from cartlake.shop import DIMENSIONS, FACTS, Shop
-from cartlake.sources.csv_drops import read_drops, stream_drops
+from cartlake.sources.csv_drops import stream_drops
 from cartlake.streaming import layers, payments, revenue
 from cartlake.streaming.warehouse import maintain_warehouse
 
@@ -67,11 +66,7 @@ def _category_revenue(feeds: Feeds, output: str) -> list[DataStreamWriter]:
 
 
 def _payment_matches(feeds: Feeds, output: str) -> list[DataStreamWriter]:
-    feeds = replace(feeds, spark=stateful_session(feeds.spark))
-    landed = read_drops(feeds.spark, feeds.landing, feeds.config.bronze(Kind.FACT)["payments"])
-    hot = payments.hot_orders(landed, output)
-    matches = payments.match_payments(feeds.stream("orders"), feeds.stream("payments"), hot)
-    return [payments.append_matches(matches, output)]
+    return [payments.match_payments(feeds.stream("orders"), feeds.stream("payments"), output)]
 
 
 def _unpaid_alerts(feeds: Feeds, output: str) -> list[DataStreamWriter]:

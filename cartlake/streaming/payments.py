@@ -4,44 +4,44 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartlake.functions.dates import month_text
 from cartlake.functions.money import cents, total_money
-from cartlake.operators.joins import stack
-from cartlake.operators.merge import Upsert
-from cartlake.operators.skew import hot_groups
+from cartlake.operators.joins import balanced_join, stack
+from cartlake.operators.keys import KeySet
+from cartlake.operators.merge import Upsert, restate
 from cartlake.quality import quarantine
-from cartlake.session import concurrently, shuffle_partitions
-from cartlake.sources.tables import Table
-from cartlake.streaming.batches import for_each_batch, thin_copies
+from cartlake.session import concurrently, together
+from cartlake.sources.tables import DatedTable, Staged, Table
+from cartlake.streaming.batches import batch_note, for_each_batch, interleave, lacks_batch
 
 SIDES = ("clean", "dirty")
+MATCH_SCHEMA = "order_id long, order_drop date, payment_id long, payment_drop date, payment_amount double, wait_days int"
 ALERT_SCHEMA = "order_id long, first_drop date, deadline date"
-_SECONDS_PER_DAY = 86_400
+_CLOCKS = ("orders_clock", "payments_clock")
+_NEVER = "1900-01-01"
 
 
-def routed_payments(spark: SparkSession, output: str, side: str) -> Table:
+def routed_payments(spark: SparkSession, output: str, side: str) -> DatedTable:
     """The table of one of the :data:`SIDES` that :func:`route_payments` appends to."""
-    return Table(spark, f"{output}/{side}/payments", partition_by=month_text("drop_date"))
+    return DatedTable(spark, f"{output}/{side}/payments", "drop_date")
 
 
 def route_payments(payments: DataFrame, output: str) -> DataStreamWriter:
     """Append each distinct payment row, unchanged, to the clean or the dirty table.
 
-    Copies share their drop, so only the months of a batch are searched for rows already stored.
+    Copies share their drop, so only the dates of a batch are searched for rows already stored.
     That also makes a repeated batch harmless.
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        tables = {side: routed_payments(batch.sparkSession, output, side) for side in SIDES}
         rows = dict(zip(SIDES, quarantine.split(batch, "payments")))
-        months = tables["clean"].partitions_of(batch)
 
         def append(side: str) -> None:
-            tables[side].append(rows[side].distinct().subtract(tables[side].read_or_empty(batch.schema, months)))
+            table = routed_payments(batch.sparkSession, output, side)
+            table.append(rows[side].distinct().subtract(table.read_or_empty(batch.schema, table.partitions_of(batch))))
 
         concurrently(batch.sparkSession, append, SIDES)
 
@@ -59,106 +59,108 @@ def daily_quality(clean: DataFrame, dirty: DataFrame) -> DataFrame:
     )
 
 
-def hot_orders(history: DataFrame, output: str) -> DataFrame:
-    """The orders with very many payments in ``history``, and the ``salts`` that each is spread over.
-
-    The state of :func:`match_payments` depends on them, so they are fixed at the job's first start.
-    :func:`hot_groups` bounds their number, so they are safe to broadcast.
-    """
-    spark = history.sparkSession
-    table = Table(spark, f"{output}/hot_orders")
-    if not table.exists:
-        found = hot_groups(history, "order_id")
-        keys = history.select("order_id").limit(0) if found is None else found
-        table.replace(keys.withColumn("salts", F.lit(shuffle_partitions(spark))))
-    return table.read()
+def payment_matches(spark: SparkSession, output: str) -> Table:
+    """The table that :func:`match_payments` appends to."""
+    return Table(spark, f"{output}/matches")
 
 
 def match_payments(
-    orders: DataFrame,
-    payments: DataFrame,
-    hot: DataFrame,
-    days_before: int = 7,
-    days_after: int = 30,
-    lateness: str = "2 days",
-) -> DataFrame:
-    """Pair each delivery of an order with the deliveries of its payments that lie near it in time.
-
-    The wait is bounded, so this is a watermarked stream-to-stream join whose state expires. Rows
-    that trail the newest drop by more than ``lateness`` are dropped. The payments of the
-    :func:`hot_orders` are spread over many state partitions, each of which holds a copy of the order.
-    """
+    orders: DataFrame, payments: DataFrame, output: str, days_before: int = 7, days_after: int = 30
+) -> DataStreamWriter:
+    """Append each pair of an order's delivery and a delivery of one of its payments that lies near it in time.
 
-    def notices(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
-        midnight = F.timestamp_seconds(F.unix_date("drop_date").cast("long") * _SECONDS_PER_DAY)
-        thinned = thin_copies(rows.select(*columns, "drop_date"))
-        timed = thinned.select(*columns, F.col("drop_date").alias(f"{kind}_drop"), midnight.alias(f"{kind}_time"))
-        return timed.withWatermark(f"{kind}_time", lateness).dropDuplicates().join(F.broadcast(hot), "order_id", "left")
-
-    def span(days: int) -> Column:
-        # The half day keeps the last day in when the session's time zone changes its clocks.
-        return F.expr(f"INTERVAL {days} DAYS 12 HOURS")
-
-    salts = F.coalesce("salts", F.lit(1))
-    ordered = notices(orders.dropna(subset="order_id"), "order", "order_id")
-    ordered = ordered.withColumn("order_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("salts")
-    identified = payments.dropna(subset=["order_id", "payment_id"])
-    paid = notices(identified, "payment", "payment_id", "order_id", "payment_amount")
-    paid = paid.withColumn("salt", F.pmod(F.hash("payment_id"), salts)).drop("salts")
-    near = [
-        F.col("order_id") == F.col("paid_order"),
-        F.col("order_salt") == F.col("salt"),
-        F.col("payment_time") >= F.col("order_time") - span(days_before),
-        F.col("payment_time") <= F.col("order_time") + span(days_after),
-    ]
+    The deliveries, called notices, are kept by drop date and never expire, so none is too late. A
+    batch joins its new notices with the stored ones of the dates within their reach. The calendar
+    bounds an order's own notices, and the join splits the payments of an order that has very many.
+    """
     wait = F.datediff("payment_drop", "order_drop").alias("wait_days")
-    return ordered.join(paid.withColumnRenamed("order_id", "paid_order"), near).select(
-        "order_id", "order_drop", "payment_id", "payment_drop", "payment_amount", wait
-    )
-
-
-def append_matches(matches: DataFrame, output: str) -> DataStreamWriter:
-    """Append each match once to the Parquet folder ``matches``, through Spark's own file sink."""
-    writer = matches.writeStream.format("parquet").option("path", f"{output}/matches")
-    return writer.option("checkpointLocation", f"{output}/_progress")
-
-
-def unpaid_alerts(spark: SparkSession, output: str) -> Table:
-    """The table that :func:`raise_unpaid_alerts` appends to."""
-    return Table(spark, f"{output}/unpaid_alerts")
+    reach = dt.timedelta(max(days_before, days_after))
+    feeds = {
+        "orders": orders.dropna(subset="order_id").select("order_id", "drop_date"),
+        "payments": payments.dropna(subset=["order_id", "payment_id"]).select(
+            "order_id", "payment_id", "payment_amount", "drop_date"
+        ),
+    }
+
+    def paired(ordered: DataFrame, paid: DataFrame) -> DataFrame:
+        paid = paid.withColumnRenamed("drop_date", "payment_drop")
+        pairs = balanced_join(paid, ordered.withColumnRenamed("drop_date", "order_drop"), "order_id")
+        near = pairs.where(wait.between(-days_before, days_after))
+        return near.select("order_id", "order_drop", "payment_id", "payment_drop", "payment_amount", wait)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, day = batch.sparkSession, F.coalesce("orders.drop_date", "payments.drop_date")
+        days = [row[0] for row in batch.where(day.isNotNull()).select(day).distinct().collect()]
+        tables = {name: DatedTable(spark, f"{output}/{name}", "drop_date") for name in feeds}
+
+        def take_in(name: str) -> tuple[DataFrame, Staged]:
+            table, delivered = tables[name], batch.select(f"{name}.*").dropna(subset="drop_date")
+            near = {label for day in days for label in table.between(*_around(day, reach))}
+            known = table.read_or_empty(delivered.schema, near)
+            return known, table.stage(delivered.distinct().subtract(known))
+
+        (known_orders, ordered), (known_payments, paid) = concurrently(spark, take_in, feeds)
+        new_orders, new_payments = tables["orders"].read_staged(ordered), tables["payments"].read_staged(paid)
+        # The matches go first: until the notices are published, a repeated batch finds the same ones new.
+        if lacks_batch(matches := payment_matches(spark, output), batch_id):
+            found = paired(new_orders, known_payments).union(paired(known_orders.union(new_orders), new_payments))
+            matches.append(found, batch_note(batch_id))
+        tables["orders"].publish(ordered)
+        tables["payments"].publish(paid)
+
+    return for_each_batch(interleave(feeds), output, handle)
+
+
+def unpaid_alerts(spark: SparkSession, output: str) -> DatedTable:
+    """The table that :func:`raise_unpaid_alerts` adds to."""
+    return DatedTable(spark, f"{output}/unpaid_alerts", "first_drop")
 
 
 def raise_unpaid_alerts(orders: DataFrame, payments: DataFrame, output: str, days: int = 30) -> DataStreamWriter:
-    """Append one alert for each order that no positive payment has reached ``days`` after its first drop.
+    """Add one alert for each order that no positive payment has reached ``days`` after its first drop.
 
-    The clock is the newest drop of either stream, so drops must arrive in order. A batch alerts on
-    the deadlines that the clock has just passed, and publishes the clock with those alerts.
+    Each feed has its own clock, its newest drop. An order is judged once the payments' clock has
+    passed its deadline, or at once if it arrives after that, so either feed may run ahead. Only a
+    drop that lands out of order and proves an alert wrong changes it. See also :func:`close_alerts`.
     """
     day = F.col("drop_date")
+    first_paid = F.when(F.col("payment_amount") > 0, day).alias("first_paid")
     events = stack(
-        [
-            orders.select("order_id", day, day.alias("first_drop")),
-            payments.select("order_id", day, F.when(F.col("payment_amount") > 0, day).alias("first_paid")),
-        ]
+        [orders.select("order_id", day.alias("first_drop")), payments.select("order_id", first_paid, day.alias("paid"))]
     )
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        ledger = Table(spark, f"{output}/ledger", partition_by=month_text("first_drop"))
         firsts = [F.min(name).alias(name) for name in ("first_drop", "first_paid")]
-        Upsert(ledger, batch.dropna(subset="order_id").drop("drop_date"), "order_id", firsts).apply()
-
+        upsert = Upsert(_ledger(spark, output), batch.dropna(subset="order_id").drop("paid"), "order_id", firsts)
+        _, newest = together(spark, upsert.apply, batch.agg(F.max("first_drop"), F.max("paid")).first)
         alerts = unpaid_alerts(spark, output)
-        now = batch.agg(F.max(day)).first()[0]
-        if now is None:
-            return
-        # Orders first delivered before this day have been judged; so are, now, those before the next.
-        judged, due = alerts.notes.get("judged_before", dt.date.min.isoformat()), str(now - dt.timedelta(days))
-        if due > judged:
-            first_drop, deadline = F.col("first_drop"), F.date_add("first_drop", days)
-            unpaid = F.isnull("first_paid") | (F.col("first_paid") > deadline)
-            recent = ledger.read([month for month in ledger.partitions if judged[:7] <= month <= due[:7]])
-            overdue = recent.where((first_drop >= judged) & (first_drop < due) & unpaid)
-            alerts.append(overdue.select("order_id", first_drop, deadline.alias("deadline")), {"judged_before": due})
+        clocks = {name: max(alerts.notes.get(name, _NEVER), str(drop or _NEVER)) for name, drop in zip(_CLOCKS, newest)}
+        _judge(alerts, _ledger(spark, output), clocks, days, upsert.changes.select("order_id", "after.*"))
 
     return for_each_batch(events, output, handle)
+
+
+def close_alerts(spark: SparkSession, output: str, days: int = 30) -> None:
+    """Declare that the stopped job has seen all payments up to its newest order drop, and judge by that day."""
+    alerts = unpaid_alerts(spark, output)
+    if alerts.exists and alerts.notes["payments_clock"] < alerts.notes["orders_clock"]:
+        _judge(alerts, _ledger(spark, output), dict.fromkeys(_CLOCKS, alerts.notes["orders_clock"]), days)
+
+
+def _ledger(spark: SparkSession, output: str) -> DatedTable:
+    return DatedTable(spark, f"{output}/ledger", "first_drop")
+
+
+def _judge(alerts: DatedTable, ledger: DatedTable, clocks: dict[str, str], days: int, *touched: DataFrame) -> None:
+    """Judge the ledger rows ``touched``, and those whose deadline the payments' clock passes on its way to ``clocks``."""
+    before, now = (dt.date.fromisoformat(notes.get("payments_clock", _NEVER)) for notes in (alerts.notes, clocks))
+    fallen_due = ledger.between(*[_around(clock, dt.timedelta(days))[0] for clock in (before, now)])
+    deadline = F.date_add("first_drop", days).alias("deadline")
+    due = stack([ledger.read(fallen_due).where(deadline >= before), *touched]).where(deadline < now)
+    unpaid = due.where(F.isnull("first_paid") | (F.col("first_paid") > deadline))
+    restate(alerts, KeySet.of(due, "order_id"), unpaid.select("order_id", "first_drop", deadline).distinct(), notes=clocks)
+
+
+def _around(day: dt.date, reach: dt.timedelta) -> tuple[dt.date, dt.date]:
+    return max(day, dt.date.min + reach) - reach, min(day, dt.date.max - reach) + reach

@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.config import Kind
 from cartlake.plans import fact_loads, star
 from cartlake.plans.bronze import read_stacked
-from cartlake.session import stateful_session
 from cartlake.shop import BRONZE, DIMENSIONS, FACTS, Shop
-from cartlake.sources.scratch import local_frame, scratch_folder
-from cartlake.sources.tables import read_layer_table
+from cartlake.sources.scratch import scratch_folder
 from cartlake.streaming import layers, payments, revenue
 from cartlake.streaming.replay import Replay, in_any_order, replay_drops
 from cartlake.streaming.warehouse import maintain_warehouse
@@ -69,12 +67,10 @@ def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_order_payment_match(spark: SparkSession, folder: str) -> DataFrame:
     """Payments matched to their orders as both arrive, within a bounded wait."""
-    shop, output = Shop(stateful_session(spark), folder), scratch_folder(spark, "stream")
-    replay = Replay(shop.spark, shop.raw_tables("orders", "payments"))
-    matches = payments.match_payments(**replay.streams, hot=payments.hot_orders(shop.raw("payments"), output))
-    replay.run(payments.append_matches(matches, output))
-    stored = read_layer_table(spark, output, "matches")
-    return local_frame(spark, [], matches.schema) if stored is None else stored
+    shop, output = Shop(spark, folder), scratch_folder(spark, "stream")
+    replay = Replay(spark, shop.raw_tables("orders", "payments"))
+    replay.run(payments.match_payments(**replay.streams, output=output))
+    return payments.payment_matches(spark, output).read_or_empty(payments.MATCH_SCHEMA)
 
 
 def stream_unpaid_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,6 +78,7 @@ def stream_unpaid_order_alerts(spark: SparkSession, folder: str) -> DataFrame:
     shop, output = Shop(spark, folder), scratch_folder(spark, "stream")
     replay = Replay(spark, shop.raw_tables("orders", "payments"))
     replay.run(payments.raise_unpaid_alerts(**replay.streams, output=output))
+    payments.close_alerts(spark, output)
     return payments.unpaid_alerts(spark, output).read_or_empty(payments.ALERT_SCHEMA)
 
 

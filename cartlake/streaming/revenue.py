@@ -17,7 +17,7 @@ from cartlake.operators.dedup import dedup_by_key
 from cartlake.operators.keys import KeySet
 from cartlake.plans.upserts import silver_upsert, upserted_table
 from cartlake.reports.grains import with_category
-from cartlake.sources.tables import Table
+from cartlake.sources.tables import DatedTable, Table
 from cartlake.streaming.batches import add_to_totals, for_each_batch
 
 DAILY_SCHEMA = "order_date date, order_count long, guest_orders long, order_amount decimal(18,2)"
@@ -68,12 +68,12 @@ def maintain_window_totals(items: DataFrame, products: DataFrame, output: str, w
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counted = Table(spark, f"{output}/counted_items")
+        counted = DatedTable(spark, f"{output}/counted_items", "drop_date")
         delivered = batch.where(F.isnotnull("order_item_id")).fillna(0)
         earliest_first = delivered.select("order_item_id", "drop_date", "product_id", "quantity", "price")
         fresh = dedup_by_key(earliest_first, "order_item_id")
         if counted.exists:
-            resent = KeySet.of(delivered, "order_item_id").keep(counted.read().select("order_item_id"))
+            resent = KeySet.of(delivered, "order_item_id").find(counted.read()).select("order_item_id")
             fresh = fresh.join(resent, "order_item_id", "left_anti")
         staged = counted.stage(fresh)
         weekly = (

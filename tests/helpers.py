@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cartlake.plans.silver import clean
 from cartlake.shop import BRONZE, SILVER, raw_schema
@@ -72,6 +72,20 @@ def failing_publish(table: str, times: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[str]]:
+    """Collect the physical plan of every Parquet write, of tables and of scratch data alike."""
+    parquet, plans = DataFrameWriter.parquet, []
+
+    def recording(self: DataFrameWriter, *args, **kwargs) -> None:
+        plans.append(self._df._jdf.queryExecution().sparkPlan().toString())
+        parquet(self, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet files of a shop."""
     with duckdb.connect() as connection:

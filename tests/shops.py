@@ -27,6 +27,7 @@ SCHEMAS = {f"raw_{name}": columns | {"drop_date": _DAY} for name, columns in _DE
     | dict.fromkeys(("first_name", "last_name", "email", "address", "city", "state", "zip_code"), _TEXT)
     | {"join_date": _DAY, "ingestion_timestamp": pa.timestamp("us", "UTC"), "source_file": _TEXT},
     "landing_lines": {"file_path": _TEXT, "line_no": _ID, "line_text": _TEXT},
+    "landing_history": {"file_path": _TEXT, "line_no": _ID, "line_text": _TEXT, "landed_on": _DAY},
 }
 
 _NAMES = [
@@ -129,7 +130,14 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "priced_order_items": [(*row[:-1], amount(), row[-1]) for row in rows(item, 900)],
         "customer_profiles": rows(profile, 90),
     }
-    return tables | {"landing_lines": _landing_lines(tables)}
+    lines = _landing_lines(tables)
+    return tables | {"landing_lines": lines, "landing_history": [(*line, _landed_on(*line[:2])) for line in lines]}
+
+
+def _landed_on(path: str, line_no: int) -> dt.date:
+    """Newer drops land before older ones, no products land in April, and some lines claim to be later than their file."""
+    month = 7 if "02-05" in path else 4 if "02-09" in path and "products" not in path else 6
+    return dt.date(2024, month, 30) + dt.timedelta(line_no % 3 == 0)
 
 
 def _landing_lines(tables: dict[str, list[tuple]]) -> list[tuple]:

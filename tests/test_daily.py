@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -129,7 +130,7 @@ def test_the_single_streams_run_side_by_side_on_a_landing_folder(spark, command,
     places = f"--landing {landing} --warehouse {warehouse}"
     assert command(f"bronze dimensions {places}")[0] == command(f"silver dimensions --warehouse {warehouse}")[0] == 0
     jobs = live.JOBS.keys() - {"warehouse"}
-    assert set(concurrently(spark, lambda job: main(f"stream {job} {places}".split()), jobs)) == {0}
+    assert set(concurrently(spark, lambda job: main(f"stream {job} {places} --complete".split()), jobs)) == {0}
     expected = {
         "bronze/orders": 3,
         "live/silver_orders/orders": 3,
@@ -141,7 +142,7 @@ def test_the_single_streams_run_side_by_side_on_a_landing_folder(spark, command,
     }
     tables = tables_in(spark, warehouse)
     assert {name: tables[name].row_count for name in expected} == expected
-    assert column(spark.read.parquet(f"{warehouse}/live/payment_matches/matches"), "wait_days") == [0, 1]
+    assert column(tables["live/payment_matches/matches"].read(), "wait_days") == [0, 1]
 
 
 def test_appended_drops_can_be_compacted(spark, command, warehouse, tmp_path):
@@ -175,6 +176,7 @@ def test_the_warehouse_stream_equals_a_reload_after_a_crash_and_an_old_drop(spar
     assert command(stream) == (0, [])
     command(f"run --landing {landing} --warehouse {reloaded}")
     found, expected = tables_in(spark, streamed), tables_in(spark, reloaded)
+    del expected["logs/runs"]
     assert list(found) == list(expected)
     for name, table in expected.items():
         rows = table.read().drop("ingestion_timestamp")
@@ -196,6 +198,55 @@ def test_only_real_changes_of_a_dimension_reach_the_streamed_fact_table(spark, c
     assert column(Table(spark, path).read(), "product_list_price") == [6.0]
 
 
+def test_streamed_facts_publish_no_dimension_and_dimensions_read_no_bronze(
+    spark, command, landing, warehouse, tmp_path, monkeypatch
+):
+    def versions_after(files):
+        land(tmp_path / "landing", files)
+        command(f"stream warehouse --landing {landing} --warehouse {warehouse}")
+        return [Table(spark, f"{warehouse}/gold/dim_{name}").version for name in ("customers", "products", "dates")]
+
+    read, opened = Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table, *args: opened.append(table.path) or read(table, *args))
+    assert versions_after({}) == versions_after({"fact/payments_2024-02-02.csv": "h\n2,1,,5.0\n"}) == [1, 1, 1]
+    assert versions_after({"dim/products_2024-01-01.csv": "h\n1,Old pot,Kitchen,1.0\n2,Pan,Kitchen,3.0\n"}) == [1, 2, 1]
+    assert column(Table(spark, f"{warehouse}/gold/dim_products").read(), "product_price") == [3.0, 4.5]
+    assert not [path for path in opened if "/bronze/" in path]
+
+
+@pytest.mark.parametrize("loader", ["run", "stream warehouse"])
+def test_withdrawn_drops_leave_what_the_first_day_did_also_after_a_stop(spark, command, landing, warehouse, loader):
+    def contents():
+        tables = {name: table for name, table in tables_in(spark, warehouse).items() if name != "logs/runs"}
+        return {name: values(table.read().drop("ingestion_timestamp")) for name, table in tables.items()}
+
+    command(f"{loader} --landing {landing} --warehouse {warehouse}")
+    first_day = contents()
+    bad = {"fact/orders_2024-02-02.csv": "h\n1,2024-03-09,1,99.0\n", "fact/payments_2024-02-02.csv": "h\n2,1,,5.0\n"}
+    command(f"{loader} --landing {land(Path(landing), bad)} --warehouse {warehouse}")
+    withdraw = f"withdraw --warehouse {warehouse} --first 2024-02-02 --last 2024-02-02"
+    with failing_publish("fact_orders"), pytest.raises(OSError):
+        command(withdraw)
+    assert command(withdraw)[0] == 0 and contents() == first_day
+    versions = [table.version for table in tables_in(spark, warehouse).values()]
+    assert command(withdraw) == (0, [])
+    assert [table.version for table in tables_in(spark, warehouse).values()] == versions
+
+
+def test_a_run_logs_its_rows_and_exported_gold_is_plain_parquet(spark, command, landing, warehouse, tmp_path):
+    land(Path(landing), {"fact/orders_2024-02-02.csv": "h\n1,2024-02-01,1,9.0\n"})
+    command(f"run --landing {landing} --warehouse {warehouse}")
+    logged = read_layer_table(spark, f"{warehouse}/logs", "runs").where("table_name = 'orders'")
+    assert values(logged, "layer", "rows_read", "rows_written") == [("bronze", 2, 2), ("silver", 2, 1)]
+    publish, exported = f"publish --warehouse {warehouse} --to {tmp_path}/out", f"{tmp_path}/out/fact_orders"
+    assert command(publish) == command(publish)
+    assert values(spark.read.parquet(exported), "order_id", "order_year_month") == [(1, "2024-02")]
+    facts = Table(spark, f"{warehouse}/gold/fact_orders")
+    facts.replace(facts.read().limit(0))
+    command(publish)
+    assert spark.read.parquet(exported).isEmpty() and spark.read.parquet(exported).columns == facts.read().columns
+
+
 def test_a_run_with_narrow_ids_and_dates_as_text_gives_the_same_facts(cramped, landing, tmp_path):
     narrow = json.loads(json.dumps(DEFAULT_CONFIG.document).replace('"long"', '"integer"'))
     narrow["facts"]["orders"]["order_date"] = "string"

@@ -92,6 +92,14 @@ def test_a_second_export_of_a_day_replaces_its_drops(spark, tmp_path):
     assert sorted(f"fact/{path.name}" for path in tmp_path.glob("_superseded/*/fact/*")) == sorted(drops)
 
 
+@pytest.mark.parametrize("name", ["two\nlines", "two\rlines"])
+def test_a_value_with_a_line_break_is_refused(spark, tmp_path, name):
+    products = raw(spark, "products", (1, name, "toys", 1.0, "2024-01-01"))
+    with pytest.raises(ValueError, match="product_name"):
+        export_drops(spark, {"products": products}, str(tmp_path), day("2024-02-01"))
+    assert not (tmp_path / "dim").exists()
+
+
 def test_a_failed_export_leaves_the_earlier_drop_and_no_debris(spark, tmp_path):
     orders, drop = raw(spark, "orders", (1, None, 7, 1.0, "2024-01-01")), "fact/orders_2024-02-01.csv"
     assert write_drop(orders, str(tmp_path), drop) == 1

@@ -63,6 +63,16 @@ def test_counted_keys_spare_a_large_table_its_shuffle(cramped):
     assert not KeySet.of(batch.selectExpr("string(id) AS id"), "id").is_broadcast
 
 
+def test_keys_are_broadcast_only_within_their_bytes_and_ranges_leave_out_the_gaps(spark):
+    session = spark.newSession()
+    session.conf.set("spark.cartlake.keyBroadcastBytes", "3200")
+    assert [KeySet.stored(session.range(count), "id").is_broadcast for count in (100, 101)] == [True, False]
+    wanted = [-5, 0, *range(1000, 50_000, 2000), *range(90_000, 90_500)]
+    near = column(spark.range(-9, 100_000).where(KeySet.of(frame(spark, "id long", *zip(wanted)), "id").ranges), "id")
+    assert set(wanted) <= set(near) and len(near) < 10_000
+    assert spark.range(9).where(KeySet.of(frame(spark, "id long", (None,)), "id").ranges).isEmpty()
+
+
 def test_each_event_gets_the_version_in_force(cramped):
     rng = random.Random(9)
     days = [day("1969-06-01") + dt.timedelta(offset) for offset in range(0, 700, 16)]

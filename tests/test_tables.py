@@ -102,9 +102,9 @@ def test_a_layer_also_reads_plain_parquet_but_no_unpublished_write(spark, tmp_pa
     assert read_layer_table(spark, str(tmp_path), "absent") is None
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
+@pytest.mark.parametrize("broadcast_limit", [0, 10_000])
 def test_a_merge_replaces_all_rows_of_a_key_and_leaves_other_partitions(spark, table, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(keys, "DEFAULT_KEY_BROADCAST_BYTES", broadcast_limit)
     untouched = table.folders(["none", "b", "c"])
     delta = [(1, "b", 7), (1, "b", 8), (1, "b", 9), (5, "c", 1)]
     for _ in range(2):
@@ -136,9 +136,10 @@ def test_the_change_feed_compares_whole_sets_of_rows(spark):
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(root.removeprefix("file:") in file for file in files)
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={"spark.checkpoint.dir": "hdfs:///s/"})
+    assert scratch_folder(cluster, "step").startswith("hdfs:///s/cartlake/step-")
+    files, root = materialize(spark.range(3)).inputFiles(), scratch_folder(spark, "step").rpartition("/")[0]
+    assert files and all(urlparse(root).path in file for file in files)
 
 
 def test_a_scope_removes_its_own_scratch_data_also_of_other_threads(spark):
