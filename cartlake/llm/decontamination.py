@@ -16,7 +16,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm import arrays
 from cartlake.llm.columns import whole_text
-from cartlake.llm.edit_distance import SampledWalk, infix_distance
+from cartlake.llm.edit_distance import SampledWalk, infix_distance, may_be_within
 from cartlake.operators.joins import stack
 from cartlake.operators.keys import KeySet
 from cartlake.sources.scratch import materialize
@@ -36,7 +36,10 @@ _SPACE = ord(" ")
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256))
 _THREE_BYTE_LEAD = 0xE0
 _FILTER_BITS = 20
-_TRIALS = 1000
+_MOST_CHARACTER_BYTES = 4
+_COLLISIONS_AT_ONCE = 1 << 16
+# Recall is measured on so many edited items. A longer item is only easier to find than its first part.
+_TRIALS, _TRIAL_CHARS = 1000, 1000
 _MOST_HASHES = 256
 _MATCH = pa.schema({"doc_id": pa.int64(), "item_id": pa.int64(), "distance": pa.int64(), "item_chars": pa.int64()})
 
@@ -138,7 +141,7 @@ class FoldedTexts:
 
 @dataclass(frozen=True)
 class HashTable:
-    """The ascending ``keys`` of one hash over the items, each with the item and the offset of its walk."""
+    """The ascending ``keys`` of one hash, each with an item and the first and last of its ``offsets`` there."""
 
     coins: np.ndarray
     sampled: np.ndarray
@@ -154,20 +157,25 @@ class HashTable:
         owner = items.owner(anchors)
         keys, last = walk.keys(items.data, anchors)
         inside = np.flatnonzero(last < items.bounds[owner + 1] - 1)
-        order = inside[np.argsort(keys[inside])]
-        occupied = np.zeros(1 << max(_FILTER_BITS, (4 * len(order)).bit_length()), bool)
-        occupied[_slots(keys[order], occupied)] = True
-        offsets = (anchors - items.bounds[owner])[order]
-        return cls(walk.coins, walk.sampled, keys[order], owner[order].astype("i4"), offsets.astype("i4"), occupied)
-
-    def collisions(self, texts: FoldedTexts) -> np.ndarray:
-        """Rows of a text, an item that collides with it, and the position at which the item would begin."""
+        order = inside[np.argsort(keys[inside], kind="stable")]
+        keys, owner, offsets = keys[order], owner[order], (anchors - items.bounds[owner])[order]
+        first = arrays.run_starts(keys) | arrays.run_starts(owner)
+        extremes = np.column_stack([offsets[first], offsets[np.roll(first, -1)]])
+        occupied = np.zeros(1 << max(_FILTER_BITS, (4 * len(keys)).bit_length()), bool)
+        occupied[_slots(keys, occupied)] = True
+        return cls(walk.coins, walk.sampled, keys[first], owner[first].astype("i4"), extremes.astype("i4"), occupied)
+
+    def collisions(self, texts: FoldedTexts) -> Iterator[np.ndarray]:
+        """Rows of a text, an item that collides with it, and the first and last place where that would begin."""
         keys, _ = SampledWalk(self.coins, self.sampled).keys(texts.data, texts.anchors)
         likely = np.flatnonzero(self.occupied[_slots(keys, self.occupied)])
         first = np.searchsorted(self.keys, keys[likely])
         counts = np.searchsorted(self.keys, keys[likely], "right") - first
-        entries, anchors = arrays.ranges(first, counts), np.repeat(texts.anchors[likely], counts)
-        return np.column_stack([texts.owner(anchors), self.items[entries], anchors - self.offsets[entries]])
+        for some in starmap(slice, arrays.portions(counts, _COLLISIONS_AT_ONCE)):
+            entries = arrays.ranges(first[some], counts[some])
+            anchors = texts.anchors[likely[some]].repeat(counts[some])
+            begins = anchors[:, None] - self.offsets[entries, ::-1]
+            yield np.column_stack([texts.owner(anchors), self.items[entries], begins])
 
 
 class ItemIndex:
@@ -175,6 +183,7 @@ class ItemIndex:
 
     def __init__(self, ids: list[int | None], texts: list[str], allowed: list[int], tables: list[dict]) -> None:
         self.ids, self.texts, self.allowed = ids, texts, allowed
+        self._bytes = [len(text.encode()) for text in texts]
         self.tables = [HashTable(**table) for table in tables]
 
     @staticmethod
@@ -189,29 +198,30 @@ class ItemIndex:
         random, tables = np.random.default_rng(search.seed), []
         for length in sorted(set(steps.tolist()) - {0}):
             tried = random.choice(np.flatnonzero(steps == length), _TRIALS)
-            trials = FoldedTexts(pa.array([_edited(texts[item], allowed[item], random) for item in tried]))
+            trials = FoldedTexts(pa.array([_edited(texts[item][:_TRIAL_CHARS], search, random) for item in tried]))
             tables += _tables_for_recall(items, steps == length, trials, tried, length, search, random)
         return listed["item_id"].to_pylist(), texts, allowed, [vars(table) for table in tables]
 
     def matches(self, texts: FoldedTexts) -> dict[tuple[int, int], int]:
         """The edit distance of each text and item that match."""
         found: dict[tuple[int, int], int] = {}
-        for text, item, start, end in self._windows(texts):
-            to_beat = found.get((text, item), self.allowed[item] + 1)
-            if to_beat and (distance := infix_distance(self.texts[item], texts.decode(start, end))) < to_beat:
-                found[text, item] = distance
+        for hits in (hits for table in self.tables for hits in table.collisions(texts)):
+            for text, item, start, end in self._windows(texts, hits):
+                to_beat = found.get((text, item), self.allowed[item] + 1)
+                if to_beat and may_be_within(self.texts[item], window := texts.decode(start, end), to_beat - 1):
+                    if (distance := infix_distance(self.texts[item], window)) < to_beat:
+                        found[text, item] = distance
         return found
 
-    def _windows(self, texts: FoldedTexts) -> list[list[int]]:
+    def _windows(self, texts: FoldedTexts, hits: np.ndarray) -> list[list[int]]:
         """The colliding windows, widened by the edits allowed. Those of an item are merged where they overlap."""
-        hits = np.concatenate([np.empty((0, 3), int), *[table.collisions(texts) for table in self.tables]])
         windows: list[list[int]] = []
-        for text, item, begin in np.unique(hits, axis=0).tolist():
-            slack = 4 * self.allowed[item]
-            start = max(begin - slack, texts.bounds[text])
-            end = min(begin + len(self.texts[item].encode()) + slack, texts.bounds[text + 1] - 1)
+        for text, item, earliest, latest in np.unique(hits, axis=0).tolist():
+            slack = _MOST_CHARACTER_BYTES * self.allowed[item]
+            start = max(earliest - slack, texts.bounds[text])
+            end = min(latest + self._bytes[item] + slack, texts.bounds[text + 1] - 1)
             if windows and windows[-1][:2] == [text, item] and start <= windows[-1][3]:
-                windows[-1][3] = end
+                windows[-1][3] = max(windows[-1][3], end)
             else:
                 windows.append([text, item, start, end])
         return windows
@@ -233,14 +243,14 @@ def _tables_for_recall(
         if len(tables) == _MOST_HASHES:
             raise ValueError(f"recall stays at {found.mean():.2f}; allow fewer edits or take fewer steps: {search}")
         tables.append(HashTable.build(SampledWalk.draw(steps, search.samples, random), items, chosen))
-        trial, item, _ = tables[-1].collisions(trials).T
-        found[trial[item == tried[trial]]] = True
+        for trial, item, *_ in map(np.transpose, tables[-1].collisions(trials)):
+            found[trial[item == tried[trial]]] = True
     return tables
 
 
-def _edited(text: str, edits: int, random: np.random.Generator) -> str:
-    """``text`` after random insertions, deletions and substitutions of its own characters."""
-    characters = list(text)
+def _edited(text: str, search: Search, random: np.random.Generator) -> str:
+    """``text`` after as many random insertions, deletions and substitutions as are allowed."""
+    characters, edits = list(text), len(text) * search.max_edit_percent // 100
     for at in np.sort(random.choice(len(text), edits, replace=False))[::-1]:
         other = text[random.integers(len(text))]
         characters[at] = (other + text[at], "", other)[random.integers(3)]
@@ -256,6 +266,8 @@ def _search_batches(parts: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iter
     for batch in arrays.small_batches(batches):
         doc_ids = batch["doc_id"].to_pylist()
         found = index.matches(FoldedTexts(batch["text"]))
-        rows = [(doc_ids[text], index.ids[item], edits, len(index.texts[item])) for (text, item), edits in found.items()]
+        rows = [
+            (doc_ids[text], index.ids[item], edits, len(index.texts[item])) for (text, item), edits in found.items()
+        ]
         if rows:
             yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], _MATCH)

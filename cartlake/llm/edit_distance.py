@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
@@ -43,6 +44,13 @@ class SampledWalk:
         return keys, at
 
 
+def may_be_within(pattern: str, text: str, edits: int) -> bool:
+    """A quick test that every match passes: an edit spoils at most one of the pattern's disjoint pieces."""
+    size = max(len(pattern) // (3 * edits // 2 + 1), 1)
+    missing = (start for start in range(0, len(pattern), size) if pattern[start : start + size] not in text)
+    return next(islice(missing, edits, None), None) is None
+
+
 def infix_distance(pattern: str, text: str) -> int:
     """The fewest insertions, deletions and substitutions that turn ``pattern`` into a part of ``text``.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import whole_text, words
@@ -80,7 +80,9 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree(), *,
     spelled = _variant_tokens(keyed, founders, tree).withColumnRenamed("variant", "founder")
     differing = merges.select(*_GROUP, F.explode("differing").alias("position"))
     fields = differing.groupBy(*_GROUP).agg(F.collect_set("position").alias("fields"))
-    template = F.transform("tokens", lambda token, at: F.when(F.array_contains("fields", at), WILDCARD).otherwise(token))
+    template = F.transform(
+        "tokens", lambda token, at: F.when(F.array_contains("fields", at), WILDCARD).otherwise(token)
+    )
     described = groups.join(spelled, list(_GROUP)).join(fields, list(_GROUP), "left")
     return described.select(F.concat_ws(" ", template).alias("template"), "n_documents")
 
@@ -139,7 +141,9 @@ def _merge(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*_VARIANT).orderBy(F.desc("count"), "founder"))
     nominated = votes.withColumn("rank", rank).where(F.col("rank") <= _NOMINEES).join(variants, list(_VARIANT))
     compared = balanced_join(nominated, variants.toDF(*_GROUP, "founding"), _GROUP).withColumn(
-        "differing", F.array_compact(F.transform("tokens", lambda token, at: F.when(token != F.get("founding", at), at)))
+        "differing", F.array_compact(
+            F.transform("tokens", lambda token, at: F.when(token != F.get("founding", at), at))
+        )
     )
     similar = compared.where((F.size("tokens") - F.size("differing")) / F.size("tokens") >= tree.similarity)
     earliest = similar.groupBy(*_VARIANT).agg(F.min(F.struct("founder", "differing")).alias("choice"))

@@ -84,7 +84,8 @@ class Mixture:
         passes = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
         counts = materialize(self.usage().groupBy("doc_id").agg(passes.alias("passes")).where("passes > 0"))
         # Hashing the short side spares the texts a sort.
-        joined = docs.alias("docs").join(counts.alias("counts").hint("shuffle_hash"), F.expr("docs.doc_id = counts.doc_id"))
+        hashed = counts.alias("counts").hint("shuffle_hash")
+        joined = docs.alias("docs").join(hashed, F.expr("docs.doc_id = counts.doc_id"))
         return joined.select(F.inline(F.array_repeat(F.struct("docs.*"), F.col("counts.passes"))))
 
 

@@ -107,7 +107,8 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         shapes = shapes * 256 + _KINDS[data[place]]
     stride = np.uint64(FEATURES.bit_length())
     keys = [np.arange(len(texts), dtype=np.uint64) << stride | _CONSTANT]
-    for hashes, longest, bits, first in ((words, 2, _WORD_BITS, 0), (arrays.scramble(shapes), 3, _SHAPE_BITS, _FIRST_SHAPE)):
+    families = ((words, 2, _WORD_BITS, 0), (arrays.scramble(shapes), 3, _SHAPE_BITS, _FIRST_SHAPE))
+    for hashes, longest, bits, first in families:
         grams, base = hashes, (owner << stride) + first
         for length in range(1, longest):
             grams = grams[:-1] * arrays.ODD + hashes[length:]
@@ -208,4 +209,6 @@ def _score_batches(weights: Broadcast, batches: Iterable[pa.RecordBatch]) -> Ite
     for batch in arrays.small_batches(batches):
         features, bounds = text_features(batch["text"])
         terms = weights.value.take(features) * _indicator_values(features, bounds)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "score": _sigmoid(np.add.reduceat(terms, bounds[:-1], dtype=float))})
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "score": _sigmoid(np.add.reduceat(terms, bounds[:-1], dtype=float))}
+        )

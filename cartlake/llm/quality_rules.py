@@ -44,8 +44,8 @@ class Rule:
         """Whether the struct ``measures`` fails the rule."""
 
         def excess(bound: float) -> Column:
-            ratio = Fraction(bound).limit_denominator(1_000_000)
-            return measures[self.measure] * ratio.denominator - ratio.numerator * (measures[self.per] if self.per else 1)
+            ratio, whole = Fraction(bound).limit_denominator(1_000_000), measures[self.per] if self.per else 1
+            return measures[self.measure] * ratio.denominator - ratio.numerator * whole
 
         too_low = F.lit(False) if self.at_least is None else excess(self.at_least) < 0
         return too_low if self.at_most is None else too_low | (excess(self.at_most) > 0)

@@ -72,7 +72,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_report(docs: DataFrame, annotated: DataFrame) -> DataFrame:
-    """Each document's finds by pattern, counted and hashed, and all its spans, with a tagger fitted on ``annotated``."""
+    """Each document's finds by pattern, counted and hashed, and all its spans; the tagger learns ``annotated``."""
     fixed = F.col("pattern_spans")
     counts = [(F.size(fixed) - F.size(F.array_remove(fixed["kind"], kind))).cast("long") for kind in PATTERN_KINDS]
     return find_personal_data(docs, Tagger.fit(annotated)).select(

@@ -73,7 +73,9 @@ class SecretFilter:
         reviewed = findings.where(F.col("is_secret").isNotNull())
         sample = reviewed.orderBy(F.xxhash64("value", "before", "after", "path", "is_secret")).limit(max_findings)
         label = F.col("is_secret").cast("double").alias("label")
-        examples, count = materialize_counted(sample.select(label, *[value.alias(name) for name, value in features.items()]))
+        examples, count = materialize_counted(
+            sample.select(label, *[value.alias(name) for name, value in features.items()])
+        )
         if not count:
             return cls("1D", dictionary)
         # On labels 0 and 1, variance splits as Gini impurity does, and each leaf holds its share of secrets.
@@ -109,11 +111,11 @@ def scan_secrets(
 
 
 def secret_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Each possible secret: ``doc_id``, ``path``, ``start`` in code points, ``value``, and the text ``before`` and ``after``.
+    """Each possible secret: ``doc_id``, ``path``, ``start``, ``value``, and the text ``before`` and ``after``.
 
-    ``path`` names the column that says where a document came from. A null text or path is empty, and
-    long texts are searched whole. Repeated rows give their candidates once, null ids come back, no
-    rows give none, and other columns are ignored.
+    ``start`` counts code points, and ``path`` names the column that says where a document came from.
+    A null text or path is empty, and long texts are searched whole. Repeated rows give their
+    candidates once, null ids come back, no rows give none, and other columns are ignored.
     """
     origin = F.lit("") if path is None else whole_text(path)
     texts = docs.select("doc_id", origin.alias("path"), whole_text()).where(F.col("text").rlike(_CANDIDATE))

@@ -10,7 +10,7 @@ send no message and can be left out of the graph.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,23 +84,21 @@ class Tokens:
             setting[np.append(echoed, echoed + distance)] |= 2
         self._shapes = np.column_stack([first, last, measured, setting]).view(np.uint32).ravel().astype(np.uint64)
 
-    def features(self) -> np.ndarray:
-        """The 64-bit key of each template for each token. Context ends with the token's text."""
+    def features(self) -> Iterator[np.ndarray]:
+        """For one template after the other, the 64-bit key of each token. Context ends with the token's text."""
         margin = max(abs(distance) for template in _TEMPLATES for part in template for distance in part)
         places = np.arange(len(self.starts)) + margin * self.owner
         width = len(self.starts) + margin * len(self.bounds)
         padded = np.zeros((2, width + 2 * margin), np.uint64)
         padded[0, places + margin] = self._words
         padded[1, places + margin] = self._shapes
-        keys = np.empty((len(_TEMPLATES), len(places)), np.uint64)
         for number, template in enumerate(_TEMPLATES):
             key = np.full(width, number + 1 << 40, np.uint64)
             for values, distances in zip(padded, template, strict=True):
                 for distance in distances:
                     key += values[margin + distance : margin + distance + width]
                     key *= arrays.ODD
-            keys[number] = key[places]
-        return keys
+            yield key[places]
 
     def mentions(self) -> tuple[np.ndarray, np.ndarray]:
         """The name-like tokens and their groups: those of one text that begin alike, in any case."""
@@ -139,13 +137,15 @@ class SkipChain:
         cls, batches: Sequence[tuple[Tokens, np.ndarray]], n_labels: int, epochs: int = 4, rate: float = 0.5
     ) -> SkipChain:
         """Maximise the likelihood of labelled tokens by AdaGrad, with loopy marginals in the gradient."""
-        features = [tokens.features() for tokens, _ in batches]
+        features = [np.array([*tokens.features()]) for tokens, _ in batches]
         seen = np.concatenate([np.empty(0, np.uint64), *[keys.ravel() for keys in features]])
         keys, counts = np.unique(seen, return_counts=True)
         keys = np.append(np.uint64(0), keys[np.argsort(counts, kind="stable")][np.sort(counts) >= _MIN_SIGHTINGS])
         slots = np.zeros(1 << _SLOT_BITS, np.int32)
         np.maximum.at(slots, _slot(keys), np.arange(len(keys), dtype=np.int32))
-        model = cls(slots, keys, np.zeros((len(keys), n_labels), np.float32), np.zeros((2, n_labels, n_labels), np.float32))
+        model = cls(
+            slots, keys, np.zeros((len(keys), n_labels), np.float32), np.zeros((2, n_labels, n_labels), np.float32)
+        )
         graphs = [
             (model._rows(keys), tokens.edges(np.arange(len(labels)), tokens.mentions()), labels)
             for keys, (tokens, labels) in zip(features, batches, strict=True)
@@ -169,7 +169,7 @@ class SkipChain:
         ``beam`` of favouring an entity; those similar to them; and the surroundings of both. A token
         is cued if a narrow beam reaches it too, so that its label does not rest on repetition alone.
         """
-        scores, (mentioned, groups) = self._scores(self._rows(tokens.features())), tokens.mentions()
+        scores, (mentioned, groups) = self._scores(map(self._rows, tokens.features())), tokens.mentions()
         evidence = np.ascontiguousarray((scores + self.pairwise[0].diagonal() / 2).T[1:]).max(0, initial=-np.inf)
 
         def within(width: float) -> np.ndarray:
@@ -186,7 +186,7 @@ class SkipChain:
         rows *= self.keys.take(rows) == keys
         return rows
 
-    def _scores(self, rows: np.ndarray) -> np.ndarray:
+    def _scores(self, rows: Iterable[np.ndarray]) -> np.ndarray:
         return sum(self.unary.take(template_rows, 0) for template_rows in rows)
 
     def _gradients(self, rows: np.ndarray, edges: Sequence[Edges], labels: np.ndarray) -> tuple[np.ndarray, ...]:

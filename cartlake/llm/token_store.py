@@ -66,7 +66,7 @@ class TokenStore:
         end_id: int = 0,
         shard_bytes: int = SHARD_BYTES,
     ) -> TokenStore:
-        """Encode ``docs`` into a new ``folder``, with ``end_id`` after each, in shards of about ``shard_bytes`` of text.
+        """Encode ``docs`` into a new ``folder``, each followed by ``end_id``; a shard has ``shard_bytes`` of text.
 
         The tokenizer is a file of the ``tokenizers`` library, by default ``byte_bpe_50k.json`` in the
         folder ``$TOKENIZER_DIR``; executors need no copy. A null text is empty and gives the end id

@@ -32,7 +32,9 @@ def test_junk_copies_and_leaks_never_reach_the_token_store(spark, tmp_path):
 
 
 def test_every_stage_takes_odd_rows_and_keeps_the_columns(cramped, tmp_path):
-    texts = [*enumerate(ODD_TEXTS), (None, prose(1, 40)), (20, prose(2, 40)), (20, prose(2, 40)), (21, prose(3, 30_000))]
+    texts = [
+        *enumerate(ODD_TEXTS), (None, prose(1, 40)), (20, prose(2, 40)), (20, prose(2, 40)), (21, prose(3, 30_000))
+    ]
     folder = corpus_folder(cramped, tmp_path, texts)
     docs = cramped.read.parquet(f"{folder}/documents.parquet")
     *filtered, receipt = [materialize(stage(cramped, docs, folder)) for _, stage in corpus_pipeline.STAGES]

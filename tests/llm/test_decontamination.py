@@ -16,7 +16,7 @@ from cartlake.llm.decontamination import (
     drop_contaminated,
     find_benchmark_items,
 )
-from cartlake.llm.edit_distance import SampledWalk, infix_distance
+from cartlake.llm.edit_distance import SampledWalk, infix_distance, may_be_within
 from tests.helpers import frame, values
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
@@ -49,6 +49,7 @@ def benchmark(spark, *items):
 @given(st.text("abé", min_size=1, max_size=80), st.text("abé", max_size=120))
 def test_the_bit_parallel_distance_equals_the_full_table(pattern, text):
     assert infix_distance(pattern, text) == table_distance(pattern, text)
+    assert may_be_within(pattern, text, infix_distance(pattern, text))
 
 
 def test_walks_fall_in_step_again_after_an_insertion():
@@ -64,7 +65,9 @@ def test_recall_against_brute_force_reaches_its_target_without_false_matches():
     items = [prose(seed, dice.randint(12, 50)) for seed in range(60)]
     index = ItemIndex(*ItemIndex.parts(pa.table({"item_id": range(60), "text": items}), search))
     planted = [with_typos(items[n % 60], len(items[n % 60]) * dice.randint(0, 14) // 100, dice) for n in range(400)]
-    texts = [f"{prose(1000 + n, 20)}{dice.choice([' ', ''])}{item} {prose(2000 + n, 9)}" for n, item in enumerate(planted)]
+    texts = [
+        f"{prose(1000 + n, 20)}{dice.choice([' ', ''])}{item} {prose(2000 + n, 9)}" for n, item in enumerate(planted)
+    ]
     distances = {(n, n % 60): table_distance(items[n % 60], folded(text)) for n, text in enumerate(texts)}
     true = {pair: distance for pair, distance in distances.items() if distance <= len(items[pair[1]]) // 10}
     found = index.matches(FoldedTexts(pa.array(texts)))
@@ -72,9 +75,19 @@ def test_recall_against_brute_force_reaches_its_target_without_false_matches():
     assert len(found) >= search.recall * len(true)
 
 
+def test_long_and_repetitive_items_cost_no_more_than_their_length():
+    items = ["na " * 5000, prose(1, 30_000)]
+    index = ItemIndex(*ItemIndex.parts(pa.table({"item_id": [0, 1], "text": items}), Search()))
+    assert index.matches(
+        FoldedTexts(pa.array(["na " * 100_000, "na " * 4000, prose(1, 40_000)]))
+    ) == {(0, 0): 0, (2, 1): 0}
+
+
 def test_odd_rows_on_both_sides_and_a_benchmark_in_several_blocks(spark):
     item, unspaced = prose(1, 30), "".join(map(chr, range(0x4E00, 0x4E40)))
-    items = [(1, item), (1, item), (2, item.upper()), (3, None), (4, " ?! "), (5, "Zq 7"), (None, prose(2, 9)), (6, unspaced)]
+    items = [
+        (1, item), (1, item), (2, item.upper()), (3, None), (4, " ?! "), (5, "Zq 7"), (None, prose(2, 9)), (6, unspaced)
+    ]
     rows = [
         *enumerate(ODD_TEXTS),
         (10, item),

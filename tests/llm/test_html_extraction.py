@@ -88,7 +88,9 @@ def test_furniture_odd_pages_and_copies(spark):
     cases = [(f"http://news.example/{n}", marked(prose(n, 30), n), prose(n, 30)) for n in range(6)]
     cases += [("http://lone.example/", marked("Short 😀.", 0), f"Short 😀.\n{prose(990, 7)}")]
     cases += [(f"http://mirror.example/{n}", f"{n}<article>{prose(1, 50)}</article>", prose(1, 50)) for n in range(6)]
-    cases += [(None, None, ""), ("", "", ""), ("no url", "plain text", "plain text"), ("http://e.example", "<nav>x", "")]
+    cases += [
+        (None, None, ""), ("", "", ""), ("no url", "plain text", "plain text"), ("http://e.example", "<nav>x", "")
+    ]
     cases += [("http://long.example", paragraphs(long_text), long_text)]
     cases = [(n or None, *case) for n, case in enumerate(cases)]
     cases.append(cases[3])

@@ -20,7 +20,9 @@ def shingles(text, width):
 
 
 def all_links(sets, percent):
-    return {(a, b) for (a, x), (b, y) in combinations(sorted(sets, key=lambda entry: entry[0]), 2) if linked(x, y, percent)}
+    return {
+        (a, b) for (a, x), (b, y) in combinations(sorted(sets, key=lambda entry: entry[0]), 2) if linked(x, y, percent)
+    }
 
 
 def linked(x, y, percent):
@@ -49,7 +51,9 @@ def corpus():
     return [(3 * number - 50, text) for number, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(4, 85), Similarity(5, 80, task_shingles=3000)], ids=["roomy", "split"])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(4, 85), Similarity(5, 80, task_shingles=3000)], ids=["roomy", "split"]
+)
 def test_groups_equal_brute_force(cramped, corpus, similarity):
     rows = [*corpus, corpus[5], (corpus[6][0], "another text under a used id")]
     sets = [(doc_id, shingles(text, similarity.shingle_words)) for doc_id, text in rows]

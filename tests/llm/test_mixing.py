@@ -26,7 +26,9 @@ def reshared(sizes, weights, total):
     while True:
         left = Fraction(total) - sum(2 * sizes[source] for source in full)
         weight = sum(weights[source] for source in sizes.keys() - full)
-        targets = {source: 2 * size if source in full else left * weights[source] / weight for source, size in sizes.items()}
+        targets = {
+            source: 2 * size if source in full else left * weights[source] / weight for source, size in sizes.items()
+        }
         if not (over := {source for source, size in sizes.items() if targets[source] > 2 * size}):
             return targets
         full |= over

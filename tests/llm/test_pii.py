@@ -37,7 +37,9 @@ def plain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(digits(match))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (form, passes) in kinds.items() for m in re.finditer(form, text) if passes(m[0])]
+    return [
+        (kind, *m.span()) for kind, (form, passes) in kinds.items() for m in re.finditer(form, text) if passes(m[0])
+    ]
 
 
 def story(seed, titled):

@@ -62,9 +62,12 @@ def test_one_class_or_none_gives_a_constant(spark):
 
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.01")
-    scores, labels = values(quality_scores(spark, folder)), dict(values(read_table(spark, folder, "labels").drop("toxic")))
+    scores = values(quality_scores(spark, folder))
+    labels = dict(values(read_table(spark, folder, "labels").drop("toxic")))
     held_out = {doc_id for doc_id, *_ in scores if zlib.crc32(str(doc_id).encode()) % 4 == 2}
-    assert all(flag == (doc_id in held_out) and predicted == (score >= 0.7) for doc_id, flag, score, predicted in scores)
+    assert all(
+        flag == (doc_id in held_out) and predicted == (score >= 0.7) for doc_id, flag, score, predicted in scores
+    )
     assert np.mean([row[3] == labels[row[0]] for row in scores if row[0] in held_out & labels.keys()]) > 0.95
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
     flipped = [(doc_id, 1 - label if doc_id in held_out else label) for doc_id, label in labels.items()]

@@ -64,8 +64,8 @@ def test_the_query_is_one_native_pass_that_agrees_with_the_labels(spark, data_di
     found = quality_rules(spark, folder)
     assert_native(found)
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
-    rows = found.join(read_table(spark, folder, "documents"), "doc_id").join(read_table(spark, folder, "labels"), "doc_id")
-    for row in rows.collect():
+    labelled = read_table(spark, folder, "documents").join(read_table(spark, folder, "labels"), "doc_id")
+    for row in found.join(labelled, "doc_id").collect():
         assert tuple(row[name] for name in COUNTS) == counted(row.text)
         assert row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words)
         assert row.kept == (row.quality == 1 and not row.base_failed)
