@@ -108,13 +108,16 @@ class Baskets:
         classes = signed.groupBy("hash0", "hash1").agg(F.min("item").alias("item"), F.count("*").alias("count"))
         classes = materialize(classes)
         places = keep_matching(self._bulk.drop("size"), classes, "item")
-        delegates = materialize(balanced_join(places, places.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
+        delegates = materialize(
+            balanced_join(places, places.groupBy("basket").agg(F.count("*").alias("size")), "basket")
+        )
         largest = materialize(keep_matching(self._largest_bulk_baskets(1), classes, "item"))
         met = self._tiled_partners(drop_matching(delegates, largest, "basket", "item"), delegates).distinct()
         partners = delegates.withColumnRenamed("item", "partner")
         further = drop_matching(balanced_join(met, largest, "item"), partners, "basket", "partner")
-        weighed = balanced_join(further, classes.withColumnRenamed("item", "partner"), "partner").select("item", "count")
-        totals = weighed.union(largest.select("item", F.col("size") - 1)).groupBy("item").agg(F.sum("count").alias("count"))
+        weighed = balanced_join(further, classes.withColumnRenamed("item", "partner"), "partner")
+        counts = weighed.select("item", "count").union(largest.select("item", F.col("size") - 1))
+        totals = counts.groupBy("item").agg(F.sum("count").alias("count"))
         by_class = classes.drop("count").join(totals, "item").drop("item")
         return balanced_join(signed, by_class, ["hash0", "hash1"]).select("item", "count")
 

@@ -52,7 +52,9 @@ def past_high_water(orders: DataFrame, table: DatedTable, lookback_days: int = 0
     return orders.where(F.col("order_date") > cutoff)
 
 
-def due_orders(table: DatedTable, orders: DataFrame, *, lookback_days: int = 0, full_refresh: bool = False) -> DataFrame:
+def due_orders(
+    table: DatedTable, orders: DataFrame, *, lookback_days: int = 0, full_refresh: bool = False
+) -> DataFrame:
     """The silver orders that :func:`load` would read."""
     return orders if full_refresh or not table.exists else past_high_water(orders, table, lookback_days)
 
@@ -127,7 +129,9 @@ def _stored_with_any(stored: DataFrame, changed: list[DataFrame]) -> DataFrame:
         return F.struct(F.lit(place).alias("place"), value.cast("long").alias("value"))
 
     places = range(len(changed))
-    wanted = KeySet.of(stack(changed[place].select(F.inline(F.array(entry(place)))) for place in places), "place", "value")
+    wanted = KeySet.of(
+        stack(changed[place].select(F.inline(F.array(entry(place)))) for place in places), "place", "value"
+    )
     if not is_small(stored):
         ranges = concurrently(stored.sparkSession, lambda keys: KeySet(keys, is_broadcast=False).ranges, changed)
         stored = stored.where(reduce(or_, ranges))

@@ -274,7 +274,9 @@ def gold_plain_export(spark: SparkSession, folder: str, first_run: dt.date = MID
     layer, target = scratch_folder(spark, "gold"), scratch_folder(spark, "export")
     for tables in _silver_runs(spark, folder, first_run):
         builds = [partial(gold.refresh_dimension, spark, tables, layer, name) for name in gold.DIMENSIONS]
-        together(spark, partial(fact_loads.load, fact_loads.fact_table(spark, layer), tables, full_refresh=True), *builds)
+        together(
+            spark, partial(fact_loads.load, fact_loads.fact_table(spark, layer), tables, full_refresh=True), *builds
+        )
         export.export_gold(spark, layer, target)
     return export.gold_receipts(spark, target)
 
@@ -288,7 +290,9 @@ def bad_drop_rollback(
     raw = {name: stamp_lineage(rows, name, load.started_at) for name, rows in shop.raw_tables().items()}
     together(
         spark,
-        lambda: fact_loads.load(fact_loads.fact_table(spark, gold_layer), silver.store_silver(spark, raw, silver_layer)),
+        lambda: fact_loads.load(
+            fact_loads.fact_table(spark, gold_layer), silver.store_silver(spark, raw, silver_layer)
+        ),
         lambda: reload_tables(spark, "bronze", bronze_layer, raw, raw.get, load),
     )
     return withdraw_drops(spark, *layers, FACTS, first, last)

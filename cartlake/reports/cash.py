@@ -71,10 +71,8 @@ def with_allocated_cash(items: DataFrame, payments: DataFrame) -> DataFrame:
         before={"before": value, "items_before": is_item},
         overall={"whole": value, "all_items": is_item, "paid": cents("payment_amount")},
     )
-    before, own, whole = (
-        F.when(F.col("whole") > 0, by_value).otherwise(evenly)
-        for by_value, evenly in zip((running.before, value, running.whole), (running.items_before, 1, running.all_items))
-    )
+    by_value, evenly = (running.before, value, running.whole), (running.items_before, 1, running.all_items)
+    before, own, whole = (F.when(running.whole > 0, usual).otherwise(even) for usual, even in zip(by_value, evenly))
     share = prorate(running.paid, before + own, whole) - prorate(running.paid, before, whole)
     return running.where(F.isnotnull("order_item_id")).select(*items.columns, money(share).alias("allocated_amount"))
 

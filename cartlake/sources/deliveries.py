@@ -26,7 +26,7 @@ class Deliveries:
 
     @classmethod
     def new_to(cls, table: Table, bronze: DataFrame) -> Deliveries:
-        """The days of ``bronze``, which may be all history or only recent drops, that ``table`` has not seen as they are."""
+        """The days of ``bronze``, all history or only recent drops, that ``table`` has not seen as they are."""
         total = F.sum(F.xxhash64(*bronze.drop(*LINEAGE.names).columns).cast("decimal(28)"))
         found = bronze.groupBy("drop_date").agg(F.hex(F.xxhash64(total, F.count("*")))).collect()
         seen = table.notes.get("drops", {})
@@ -44,4 +44,6 @@ class Deliveries:
 
     def notes(self, table: Table) -> Notes:
         """What to publish with the change that applies these days to ``table``."""
-        return {"drops": table.notes.get("drops", {}) | {str(day): checksum for day, checksum in self.checksums.items()}}
+        return {
+            "drops": table.notes.get("drops", {}) | {str(day): checksum for day, checksum in self.checksums.items()}
+        }

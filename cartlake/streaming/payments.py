@@ -18,7 +18,9 @@ from cartlake.sources.tables import DatedTable, Staged, Table
 from cartlake.streaming.batches import batch_note, for_each_batch, interleave, lacks_batch
 
 SIDES = ("clean", "dirty")
-MATCH_SCHEMA = "order_id long, order_drop date, payment_id long, payment_drop date, payment_amount double, wait_days int"
+MATCH_SCHEMA = (
+    "order_id long, order_drop date, payment_id long, payment_drop date, payment_amount double, wait_days int"
+)
 ALERT_SCHEMA = "order_id long, first_drop date, deadline date"
 _CLOCKS = ("orders_clock", "payments_clock")
 _NEVER = "1900-01-01"
@@ -153,13 +155,15 @@ def _ledger(spark: SparkSession, output: str) -> DatedTable:
 
 
 def _judge(alerts: DatedTable, ledger: DatedTable, clocks: dict[str, str], days: int, *touched: DataFrame) -> None:
-    """Judge the ledger rows ``touched``, and those whose deadline the payments' clock passes on its way to ``clocks``."""
+    """Judge the ledger rows ``touched``, and those that fall due as time moves on to ``clocks``."""
     before, now = (dt.date.fromisoformat(notes.get("payments_clock", _NEVER)) for notes in (alerts.notes, clocks))
     fallen_due = ledger.between(*[_around(clock, dt.timedelta(days))[0] for clock in (before, now)])
     deadline = F.date_add("first_drop", days).alias("deadline")
     due = stack([ledger.read(fallen_due).where(deadline >= before), *touched]).where(deadline < now)
     unpaid = due.where(F.isnull("first_paid") | (F.col("first_paid") > deadline))
-    restate(alerts, KeySet.of(due, "order_id"), unpaid.select("order_id", "first_drop", deadline).distinct(), notes=clocks)
+    restate(
+        alerts, KeySet.of(due, "order_id"), unpaid.select("order_id", "first_drop", deadline).distinct(), notes=clocks
+    )
 
 
 def _around(day: dt.date, reach: dt.timedelta) -> tuple[dt.date, dt.date]:

@@ -135,7 +135,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
 
 
 def _landed_on(path: str, line_no: int) -> dt.date:
-    """Newer drops land before older ones, no products land in April, and some lines claim to be later than their file."""
+    """Newer drops overtake older ones, no products land in April, and some lines are later than their file."""
     month = 7 if "02-05" in path else 4 if "02-09" in path and "products" not in path else 6
     return dt.date(2024, month, 30) + dt.timedelta(line_no % 3 == 0)
 

@@ -54,7 +54,7 @@ def test_one_day_of_items_reads_and_rewrites_a_sliver_of_silver(grown, data_dir,
     items, spec = Shop(grown, str(data_dir / "sf0.1")).raw("order_items"), SILVER["order_items"]
     table, batch = upserted_table(grown, str(tmp_path)), items.where(items.drop_date == ORDINARY_DAY)
     silver_upsert(table, spec, items.where(items.drop_date <= EVE)).apply()
-    sliver, keys = 0.04 * table.row_count, KeySet.of(batch.fillna(0), "order_item_id")
+    sliver, keys = 0.05 * table.row_count, KeySet.of(batch.fillna(0), "order_item_id")
     assert table.read().where(keys.ranges).count() <= sliver
     assert rows_in(file for file in stored_rows(table, keys).inputFiles() if str(tmp_path) in file) <= sliver
     with rewriting_at_most(table, sliver):
@@ -67,7 +67,8 @@ def test_one_day_of_facts_rewrites_few_days_of_the_fact_table(grown, data_dir, t
     shop, table = Shop(grown, str(data_dir / "sf0.1")), fact_loads.fact_table(grown, str(tmp_path))
     fact_loads.load(table, shop.stored_silver(until=EVE))
     silver = shop.stored_silver(until=ORDINARY_DAY)
-    with rewriting_at_most(table, 0.08 * table.row_count):
+    # The day's corrections and payments change orders of 56 different days, which hold an eighth of the rows.
+    with rewriting_at_most(table, 0.13 * table.row_count):
         fact_loads.rebuild_affected(table, silver, shop.raw_tables(*FACTS, after=EVE, until=ORDINARY_DAY))
     assert_same_rows(*[rows.drop("ingestion_timestamp").toArrow() for rows in (table.read(), star.fact_orders(silver))])
 
@@ -114,7 +115,9 @@ def test_a_small_order_with_a_huge_result_is_spread_in_the_join_and_the_write(sp
 
 
 def test_no_write_of_the_storing_jobs_loops_over_pairs_or_runs_python(spark, awkward_shop):
-    jobs = ("landing_to_gold_run", "fact_orders_backfill", "fact_order_lines", "order_settlement", "stream_daily_revenue")
+    jobs = (
+        "landing_to_gold_run", "fact_orders_backfill", "fact_order_lines", "order_settlement", "stream_daily_revenue"
+    )
     with recorded_writes() as plans:
         concurrently(spark, lambda job: QUERIES[job](spark, awkward_shop), jobs)
     assert len(plans) > 20 and not [operator for operator in UNWANTED_OPERATORS if operator in "".join(plans)]

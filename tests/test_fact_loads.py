@@ -37,7 +37,7 @@ def test_the_grain_is_items_by_payments(spark):
 
 
 def test_the_text_of_small_dimensions_goes_through_no_shuffle(spark, awkward_shop):
-    plan = executed_plan(star.fact_orders(Shop(spark, awkward_shop).stored_silver())).splitlines()
+    plan = executed_plan(star.fact_orders(Shop(spark, awkward_shop).stored_silver(), F.col("order_date"))).splitlines()
     (shuffle,) = [number for number, line in enumerate(plan) if "Exchange hashpartitioning" in line]
     shuffled = plan[shuffle + 1]
     assert "order_item_id" in shuffled and "product_name" not in shuffled and "customer_email" not in shuffled

@@ -78,7 +78,11 @@ def test_a_basket_with_the_whole_catalogue_is_never_paired(spark):
 
 
 def test_two_overlapping_giant_baskets_are_counted_without_listing_pairs(spark):
-    giants = [spark.range(start, start + 100_000).selectExpr(f"{start}L AS basket", "id AS item") for start in (0, 60_000)]
+    giants = [
+        spark.range(start, start + 100_000).selectExpr(f"{start}L AS basket", "id AS item") for start in (0, 60_000)
+    ]
     members = giants[0].union(giants[1]).union(members_of(spark, {1: [1, 2, 159_999]}))
     ranked = Baskets(members).page_rank(1, 0.85)
-    assert values(ranked.groupBy("neighbours").count()) == [(99_999, 119_997), (100_000, 2), (100_001, 1), (159_999, 40_000)]
+    assert values(ranked.groupBy("neighbours").count()) == [
+        (99_999, 119_997), (100_000, 2), (100_001, 1), (159_999, 40_000)
+    ]

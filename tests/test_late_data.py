@@ -39,7 +39,9 @@ def test_matches_and_alerts_do_not_depend_on_when_rows_arrive(spark, awkward_sho
     for is_second in (False, True):
         due = [F.expr(condition).eqNullSafe(True) == is_second for condition in HELD_BACK[case]]
         streams = feed(spark, tmp_path, {name: rows.where(now) for (name, rows), now in zip(tables.items(), due)})
-        drain(payments.match_payments(**streams, output=matched), payments.raise_unpaid_alerts(**streams, output=alerted))
+        drain(
+            payments.match_payments(**streams, output=matched), payments.raise_unpaid_alerts(**streams, output=alerted)
+        )
     payments.close_alerts(spark, alerted)
     assert_defined(awkward_shop, payments.payment_matches(spark, matched).read(), "order_payment_matches")
     assert_defined(awkward_shop, payments.unpaid_alerts(spark, alerted).read(), "unpaid_order_alerts")
@@ -47,7 +49,9 @@ def test_matches_and_alerts_do_not_depend_on_when_rows_arrive(spark, awkward_sho
 
 def test_no_alert_is_raised_while_the_payments_may_still_come(spark, tmp_path):
     def alerts_after(orders, paid):
-        streams = feed(spark, tmp_path, {"orders": raw(spark, "orders", *orders), "payments": raw(spark, "payments", *paid)})
+        streams = feed(
+            spark, tmp_path, {"orders": raw(spark, "orders", *orders), "payments": raw(spark, "payments", *paid)}
+        )
         drain(payments.raise_unpaid_alerts(**streams, output=f"{tmp_path}/out"))
         return column(payments.unpaid_alerts(spark, f"{tmp_path}/out").read(), "order_id")
 

@@ -37,7 +37,9 @@ def items(spark):
 def payments(spark):
     """Payments numbered from 1, each given as order, day and amount."""
     schema = "payment_id long, order_id long, payment_date date, payment_amount double"
-    return lambda *rows: frame(spark, schema, *[(n, order, on(at), paid) for n, (order, at, paid) in enumerate(rows, 1)])
+    return lambda *rows: frame(
+        spark, schema, *[(n, order, on(at), paid) for n, (order, at, paid) in enumerate(rows, 1)]
+    )
 
 
 @pytest.fixture
@@ -96,14 +98,17 @@ def test_an_open_order_counts_only_while_it_was_watched(orders, payments):
 
 
 def test_lifetime_value_counts_undated_orders_and_breaks_ties_by_name(members, orders, items, payments, catalogue):
-    placed, lines = orders((0, 1, 1.0), (9, 1, 2.0), (11, 1, 4.0), (None, 1, 8.0)), items((1, 1, 1, 3.0), (2, 20, 1, 3.0))
+    placed = orders((0, 1, 1.0), (9, 1, 2.0), (11, 1, 4.0), (None, 1, 8.0))
+    lines = items((1, 1, 1, 3.0), (2, 20, 1, 3.0))
     found = customers.lifetime_value(members, placed, lines, payments((4, 0, 8.0)), catalogue)
     columns = ("customer_id", "order_count", "order_amount", "paid_amount", "longest_gap_days", "top_category")
     assert values(found, *columns)[:2] == [(1, 4, 15, 8, 9, "garden"), (2, 0, 0, 0, None, None)]
 
 
 def test_tied_buyers_share_the_lower_rfm_score(orders):
-    scored = customers.rfm_scores(orders(*[(n, n, spend) for n, spend in enumerate((1.0, 2.0, 2.0, 2.0, 9.0), 1)]), on(5))
+    scored = customers.rfm_scores(
+        orders(*[(n, n, spend) for n, spend in enumerate((1.0, 2.0, 2.0, 2.0, 9.0), 1)]), on(5)
+    )
     expected = [(1, 1, 1, 1), (2, 2, 1, 2), (3, 3, 1, 2), (4, 4, 1, 2), (5, 5, 1, 5)]
     assert values(scored, "customer_id", "r_score", "f_score", "m_score") == expected
 
