@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Loads and streams repeat their plans. These keep the compiled code, also across the sessions that streams start.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
 

@@ -48,6 +48,10 @@ class Files:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self, path: str) -> int:
+        """The bytes of all files under ``path``."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it exists."""
         self._fs.mkdirs(self._path(path))

@@ -238,9 +238,9 @@ class Table:
 class DatedTable(Table):
     """A table that is stored by the day in the column ``date``, so that a change copies only the days it touches.
 
-    While the table and what is about to be loaded are small, it is stored by month instead: copying a
-    month then costs less than handling thirty files. Once it has grown, each month is split into days
-    when it is next rewritten.
+    While the table's folder and what is about to be loaded are small, it is stored by month instead:
+    copying a month then costs less than handling thirty files. Once it has grown, each month is split
+    into days when it is next rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, date: str) -> None:
@@ -269,7 +269,7 @@ class DatedTable(Table):
     def _is_daily(self) -> bool:
         if any(len(label) > 7 for label in self.partitions):
             return True
-        size = self._expected_bytes + (estimated_bytes(self.read()) if self.partitions else 0)
+        size = self._expected_bytes + (self._files.size(self.path) if self.exists else 0)
         return size >= int(self.spark.conf.get(DAY_PARTITION_BYTES, str(DEFAULT_DAY_PARTITION_BYTES)))
 
 
