@@ -30,7 +30,7 @@ from cartlake.llm import arrays
 from cartlake.llm.columns import whole_text
 from cartlake.llm.metric_join import REGION_SHINGLES, join_regions
 from cartlake.operators.components import connected_components
-from cartlake.operators.joins import balanced_join, lookup
+from cartlake.operators.joins import balanced_join
 from cartlake.operators.keys import KeySet
 from cartlake.sources.scratch import materialize
 
@@ -64,7 +64,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     members, links = _join(docs, similarity, spanning=True)
     links = materialize(links)
-    labels = materialize(connected_components(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), links))
+    labels = materialize(
+        connected_components(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), links)
+    )
     least = labels.groupBy("component").agg(F.min("node").alias("component_id"))
     groups = balanced_join(labels, least, "component").select(F.col("node").alias("class_id"), "component_id")
     return balanced_join(members, groups, "class_id", "left").select(
@@ -113,18 +115,15 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 def _join(docs: DataFrame, similarity: Similarity, *, spanning: bool) -> tuple[DataFrame, DataFrame]:
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     probe_share = _PROBE_MARGIN * (100 - similarity.percent) / 100
-    probed = materialize(_shingled(texts, similarity, probe_share).withColumn("node", F.monotonically_increasing_id()))
+    probed = _shingled(texts, similarity, probe_share)
     classes = (
         probed.where("size > 0 AND doc_id IS NOT NULL")
         .groupBy(*_FINGERPRINT)
         .agg(F.min("doc_id").alias("class_id"), F.min_by("node", "doc_id").alias("delegate"))
     )
     members = materialize(balanced_join(probed.drop("shingles"), classes, _FINGERPRINT, "left"))
-    linkable = materialize(_linkable(members, probed, similarity.percent).select("doc_id", *_FINGERPRINT, "node"))
-    whole = _shingled(KeySet.stored(linkable, "doc_id").keep(texts), similarity, 1)
-    identity = F.struct("doc_id", *_FINGERPRINT).alias("identity")
-    named = lookup(whole.select(identity, "doc_id", "size", "shingles"), linkable.select(identity, "node"), "identity")
-    sets = materialize(named.where("node IS NOT NULL").drop("identity"))
+    linkable = KeySet.stored(_linkable(members, probed, similarity.percent), "doc_id")
+    sets = _shingled(linkable.keep(texts), similarity, 1)
     regions = _first_regions(sets, similarity.percent)
     links = join_regions(regions, sets, similarity.percent, spanning=spanning, capacity=similarity.task_shingles)
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
@@ -132,9 +131,10 @@ def _join(docs: DataFrame, similarity: Similarity, *, spanning: bool) -> tuple[D
 
 
 def _shingled(texts: DataFrame, similarity: Similarity, share: float) -> DataFrame:
-    """Each set's size and fingerprint, and its ``shingles`` in the lowest ``share`` of all hashes."""
+    """Store each set's ``node``, size and fingerprint, and its ``shingles`` in the lowest ``share`` of hashes."""
     schema = "doc_id long, size long, print_high long, print_low long, shingles array<long>"
-    return texts.mapInArrow(partial(_shingle_batches, similarity.shingle_words, share), schema)
+    sets = texts.mapInArrow(partial(_shingle_batches, similarity.shingle_words, share), schema)
+    return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _shingle_batches(shingle_words: int, share: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
