@@ -24,7 +24,7 @@ from cartlake.operators.keys import KeySet
 from cartlake.sources.scratch import materialize, materialize_measured
 
 REGION_SHINGLES = 1 << 20
-_REGION_SETS = 512
+_REGION_SETS = 256
 _PIVOTS = 8
 _COMPARED_DIRECTLY = 8
 # A split must leave at most this share of the pairs, which also makes the recursion end.
