@@ -75,6 +75,12 @@ def test_recall_against_brute_force_reaches_its_target_without_false_matches():
     assert len(found) >= search.recall * len(true)
 
 
+def test_an_item_of_one_word_is_still_found_and_its_lower_recall_is_logged(caplog):
+    index = ItemIndex(*ItemIndex.parts(pa.table({"item_id": [1], "text": ["абвгдежзик"]}), Search()))
+    assert index.matches(FoldedTexts(pa.array(["и АБВГДЕЖЗИК", "абвгдежзи"]))) == {(0, 0): 0, (1, 0): 1}
+    assert "recall of 0." in caplog.text
+
+
 def test_long_and_repetitive_items_cost_no_more_than_their_length():
     items = ["na " * 5000, prose(1, 30_000)]
     index = ItemIndex(*ItemIndex.parts(pa.table({"item_id": [0, 1], "text": items}), Search()))
