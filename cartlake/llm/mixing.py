@@ -48,9 +48,8 @@ class SizedCorpus:
         its own, also if its id is null or repeated. Other columns are ignored.
         """
         size = word_count(whole_text()) if size is None else F.greatest(size.cast("long"), F.lit(0))
-        rows = materialize(
-            docs.select("doc_id", "source", size.alias("size"), F.monotonically_increasing_id().alias("row_id"))
-        )
+        measured = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size"))
+        rows = materialize(measured.withColumn("row_id", F.monotonically_increasing_id()))
         totals = rows.groupBy("source").agg(F.sum("size"))
         listed = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
         if len(listed) > MAX_SOURCES:
