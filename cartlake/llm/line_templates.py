@@ -57,7 +57,7 @@ def drop_template_lines(
     doomed = balanced_join(lines, _recurring(lines, min_documents), _GROUP)
     if keep_first:
         doomed = doomed.where(F.struct(*_DOCUMENT) != F.col("first_document"))
-    by_document = doomed.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("dropped"))
+    by_document = doomed.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("dropped"))
     # Hashing the short side spares the texts a sort.
     marked = keyed.join(by_document.hint("shuffle_hash"), list(_DOCUMENT), "left").select(
         "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("dropped", F.array()).alias("dropped")
@@ -77,7 +77,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree(), *,
     lines, merges = _parse(keyed, tree, min_documents)
     groups = _recurring(lines, min_documents)
     founders = balanced_join(lines, groups.select("leaf", F.col("founder").alias("variant")), _VARIANT, "left_semi")
-    spelled = _variant_tokens(keyed, founders, tree).withColumnRenamed("variant", "founder")
+    spelled = _variant_tokens(keyed, founders, tree).withColumnRenamed("variant", "founder").distinct()
     differing = merges.select(*_GROUP, F.explode("differing").alias("position"))
     fields = differing.groupBy(*_GROUP).agg(F.collect_set("position").alias("fields"))
     template = F.transform(
@@ -131,10 +131,10 @@ def _merge(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     """The variants that join a ``founder``, with the positions ``differing`` from it.
 
     A variant nominates the earlier ones that were first to have most of its tokens, and joins the
-    earliest nominee that is similar enough and shares more with it than the path to their leaf.
+    earliest nominee that is similar enough. The path to the leaf, which all share, counts as one token.
     """
     hashes = F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, token))
-    fields = variants.select(*_VARIANT, F.explode(F.slice(hashes, tree.leading_tokens + 1, F.size("tokens"))))
+    fields = variants.select(*_VARIANT, F.explode(F.slice(hashes, max(tree.leading_tokens, 1), F.size("tokens"))))
     firsts = fields.groupBy("col").agg(F.min("variant").alias("founder"), F.count("*").alias("holders"))
     shared = balanced_join(fields, firsts.where("holders > 1").drop("holders"), "col").where("founder < variant")
     votes = shared.groupBy(*_VARIANT, "founder").count()

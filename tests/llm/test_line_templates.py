@@ -61,5 +61,12 @@ def test_the_first_document_can_keep_its_lines(spark):
     ]
 
 
+def test_a_field_right_after_the_path_is_variable_and_repeated_rows_count_once(spark):
+    rows = [(n, f"Filed under topic {topic}") for n, topic in enumerate(["news", "sport", "art"])]
+    docs = documents(spark, rows * 2)
+    assert values(drop_template_lines(docs), "text", "n_dropped") == [("", 1)] * 6
+    assert values(recurring_templates(docs)) == [("Filed under topic <*>", 3)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_template_lines(documents(spark, [])).isEmpty()
