@@ -38,7 +38,7 @@ from cartlake.sources.scratch import materialize
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SHARD_BYTES = 1 << 20
 
-# So much text shares one dictionary of distinct words.
+# So much text is looked up among the known words at once.
 _ENCODED_AT_ONCE = 24 << 20
 _SHARD = pa.schema(
     {"part": pa.int32(), "shard": pa.int32(), "n_tokens": pa.int64()}
@@ -74,7 +74,7 @@ class TokenStore:
         ordered by text and all written, and no rows give an empty store. Other columns are ignored.
         """
         source = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-        tokenizer = docs.sparkSession.sparkContext.broadcast(source.read_text("utf-8"))
+        tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": source.read_text("utf-8")})
         ordered = (
             docs.select(F.col("doc_id").cast("long"), whole_text())
             .repartitionByRange("doc_id")
@@ -112,7 +112,10 @@ class TokenStore:
 def _compress(
     tokenizer: Broadcast, end_id: int, shard_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, number = Encoder(tokenizer.value), 0
+    # A worker holds on to a broadcast value, so the words that its encoder knows outlast the task.
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
+    encoder, number = tokenizer.value["encoder"], 0
     for shards in _gathered(arrays.small_batches(batches, shard_bytes)):
         for docs, (ids, bounds) in zip(shards, encoder.encode([docs["text"] for docs in shards]), strict=True):
             ended = np.insert(ids, bounds[1:], end_id)

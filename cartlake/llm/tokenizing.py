@@ -24,14 +24,17 @@ class Encoder:
     """The ids that a tokenizer gives with ``add_special_tokens=False``, without truncation or padding.
 
     Byte-level BPE never merges across the start of a word, so such a tokenizer gets the texts in
-    pieces, and only the distinct ones. Any other tokenizer gets each distinct text whole.
+    pieces, and only the distinct ones. Any other tokenizer gets each distinct text whole. Pieces are
+    remembered from one call to the next, up to ``remembered_ids`` ids in all.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered_ids: int = 4 << 20) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        self._remembered_ids = remembered_ids
+        self._known, self._ids, self._lengths = pa.array([""], pa.large_string()), np.empty(0, "u4"), np.zeros(1, int)
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         splitter = tokenizer.pre_tokenizer
         self._by_word = (
@@ -46,10 +49,15 @@ class Encoder:
     def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each column of texts, their ids end to end, and the bounds of each text's ids."""
         cut = [self._cut(texts) for texts in columns]
-        coded = pc.dictionary_encode(pa.chunked_array([pieces for pieces, _ in cut], pa.large_string()))
-        ids, lengths = self._encode_distinct(coded.chunks[-1].dictionary)
+        coded = pc.dictionary_encode(pa.chunked_array([self._known, *[pieces for pieces, _ in cut]]))
+        known = coded.chunks[-1].dictionary
+        new_ids, new_lengths = self._encode_distinct(known.slice(len(self._known)))
+        ids, lengths = np.concatenate([self._ids, *new_ids]), np.concatenate([self._lengths, *new_lengths])
         starts = arrays.bounds_of(lengths)
-        for chunk, (_, first_pieces) in zip(coded.chunks, cut, strict=True):
+        # Frequent words turn up early, so the first ones are those worth remembering.
+        kept = int(np.searchsorted(starts, self._remembered_ids, "right")) - 1
+        self._known, self._ids, self._lengths = known.slice(0, kept), ids[: starts[kept]], lengths[:kept]
+        for chunk, (_, first_pieces) in zip(coded.chunks[1:], cut, strict=True):
             pieces = chunk.indices.to_numpy().astype(np.int64)
             counts = lengths[pieces]
             yield ids[arrays.ranges(starts[pieces], counts)], arrays.bounds_of(counts)[first_pieces]
@@ -72,10 +80,10 @@ class Encoder:
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return pieces, np.searchsorted(cuts, bounds)
 
-    def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces and their number in each. Plain words go straight to the tokenizer's model."""
+    def _encode_distinct(self, pieces: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Blocks of the pieces' ids, and of their number in each. Plain words go straight to the BPE model."""
         alphabet, tokenize, encode = _byte_alphabet(), self._tokenizer.model.tokenize, self._tokenizer.encode
-        blocks, ends = [], []
+        blocks, lengths = [], []
         for first in range(0, len(pieces), _PIECES_AT_ONCE):
             some = pieces.slice(first, _PIECES_AT_ONCE)
             data, bounds = arrays.text_bytes(some)
@@ -89,8 +97,8 @@ class Encoder:
                     ids += encode(raw[start:end].decode(), add_special_tokens=False).ids
                 counts.append(len(ids))
             blocks.append(np.array(ids, np.uint32))
-            ends.append(np.diff(counts, prepend=0))
-        return np.concatenate(blocks), np.concatenate(ends)
+            lengths.append(np.diff(counts, prepend=0))
+        return blocks, lengths
 
 
 def _byte_alphabet() -> np.ndarray:

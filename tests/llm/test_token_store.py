@@ -29,7 +29,7 @@ def tokenizer_file(name=DEFAULT_TOKENIZER):
 @pytest.fixture(scope="module", params=[DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def encoders(request):
     definition = tokenizer_file(request.param).read_text("utf-8")
-    return Encoder(definition), Tokenizer.from_str(definition)
+    return Encoder(definition, remembered_ids=300), Tokenizer.from_str(definition)
 
 
 @settings(deadline=None, database=None, max_examples=500)
