@@ -32,7 +32,6 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*+:)?(?://)?(?:[^/?#@]*+@)?(?:www\.)?([^/?#:]*+)"
 _BLOCKS = pa.list_(pa.struct({"text": pa.string(), "zone": pa.int8(), "slot": pa.int64(), "is_links": pa.bool_()}))
 # A block's words stand between two tokens for its slot and one for its end.
 _FRAME_TOKENS = 3
-_PAGE_OVERHEAD_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -51,13 +50,14 @@ class Boilerplate:
 
 
 def extract_main_text(
-    pages: DataFrame, boilerplate: Boilerplate = Boilerplate(), *, shard_bytes: int = 2 << 20
+    pages: DataFrame, boilerplate: Boilerplate = Boilerplate(), *, shard_pages: int = 128, shard_bytes: int = 8 << 20
 ) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the first two, the main ``text`` and its ``n_chars``.
 
     ``n_repeated_blocks`` counts what the suffix array removed, and ``n_furniture_blocks`` what the
-    markup did. Blocks are joined by line feeds. A host with more than ``shard_bytes`` of HTML is dealt
-    at random into shards of that size, each of which shows the host's templates in a suffix array of its own.
+    markup did. Blocks are joined by line feeds. A host with more than ``shard_pages`` pages or
+    ``shard_bytes`` of HTML is dealt at random into shards of that size, each of which shows the host's
+    templates in a suffix array of its own.
 
     Null HTML gives an empty text, pages without a URL form one host, and a page is read whole
     however long. Copies of a page count as one page and all keep their text. Null ids come back, no
@@ -65,7 +65,7 @@ def extract_main_text(
     """
     host = F.xxhash64(F.regexp_extract(F.lower(whole_text("url")), _HOST, 1))
     hosted = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("text"))
-    shards = F.ceil(F.sum(F.octet_length("text") + _PAGE_OVERHEAD_BYTES) / shard_bytes)
+    shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("text")) / shard_bytes))
     large = materialize(hosted.groupBy("host").agg(shards.alias("shards")).where("shards > 1"))
     shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
     dealt = lookup(hosted, large, "host").withColumn("shard", shard).drop("shards")

@@ -65,12 +65,12 @@ def test_blocks_of_broken_markup(html, blocks):
     assert [block.text for block in page_blocks(html)] == blocks
 
 
-@pytest.mark.parametrize("shard_bytes", [2 << 20, 60_000], ids=["whole", "sharded"])
-def test_repeats_alone_reveal_the_boilerplate_of_a_host(cramped, shard_bytes):
+@pytest.mark.parametrize("limit", [{"shard_pages": 1000}, {"shard_pages": 60}, {"shard_bytes": 60_000}], ids=str)
+def test_repeats_alone_reveal_the_boilerplate_of_a_host(cramped, limit):
     articles = [f"{prose(n, 6)}\n{prose(100 + n, 40)}\n{prose(500 + n // 2, 20)}" for n in range(150)]
     articles += articles[:2]
     rows = [(n, f"https://{'www.' * (n % 2)}Shop.example/{n}", unmarked(text, n)) for n, text in enumerate(articles)]
-    found = extract_main_text(pages_of(cramped, rows), shard_bytes=shard_bytes)
+    found = extract_main_text(pages_of(cramped, rows), **limit)
     columns = ("page_id", "text", "n_repeated_blocks", "n_furniture_blocks")
     assert values(found, *columns) == [(n, text, 3, 0) for n, text in enumerate(articles)]
 
