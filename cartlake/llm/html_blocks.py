@@ -37,18 +37,25 @@ _STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 
 
 class Block(NamedTuple):
-    """A run of text. ``slot`` is a hash of the containers around it, the same on all pages of a layout."""
+    """A run of text in the container numbered ``box``, whose inner containers have numbers up to ``last_box``.
+
+    ``slot`` is a hash of the containers around the block, the same on all pages of a layout.
+    """
 
     text: str
     zone: int
     slot: int
     is_links: bool
+    is_headline: bool
+    box: int
+    last_box: int
 
 
 class _Element(NamedTuple):
     tag: str
     zone: int
     slot: int
+    box: int
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -66,14 +73,14 @@ def page_blocks(page: str) -> list[Block]:
         elif tag:
             reader.open(tag, attributes)
     reader.text(page[at:])
-    reader.end_block()
-    return reader.blocks
+    return reader.finish()
 
 
 class _Reader:
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._open = [_Element("", UNMARKED, 0)]
+        self._blocks: list[tuple] = []
+        self._open = [_Element("", UNMARKED, 0, 0)]
+        self._boxes, self._last_box = 0, {}
         self._depth: Counter[str] = Counter()
         self._runs: list[tuple[str, _Element, bool]] = []
 
@@ -83,7 +90,7 @@ class _Reader:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _PARAGRAPHS or tag in _CONTAINERS:
-            self.end_block()
+            self._end_block()
             if tag != "br":
                 self.close("p")
             if tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
@@ -92,23 +99,30 @@ class _Reader:
             return
         parent = self._open[-1]
         values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
-        slot = parent.slot
+        slot, box = parent.slot, parent.box
         if tag in _CONTAINERS:
+            self._boxes = box = self._boxes + 1
             name = re.sub(r"\d+", "", f"{tag}.{values.get('class', '')}#{values.get('id', '')}")
             slot = zlib.crc32(name.encode(), slot)
-        self._open.append(_Element(tag, _zone(tag, values, parent.zone), slot))
+        self._open.append(_Element(tag, _zone(tag, values, parent.zone), slot, box))
         self._depth[tag] += 1
 
     def close(self, tag: str) -> None:
         while self._depth[tag]:
-            closed = self._open.pop().tag
-            self._depth[closed] -= 1
-            if closed in _PARAGRAPHS or closed in _CONTAINERS:
-                self.end_block()
-            if closed == tag:
+            closed = self._open.pop()
+            if closed.tag in _PARAGRAPHS or closed.tag in _CONTAINERS:
+                self._end_block()
+            if closed.tag in _CONTAINERS:
+                self._last_box[closed.box] = self._boxes
+            self._depth[closed.tag] -= 1
+            if closed.tag == tag:
                 break
 
-    def end_block(self) -> None:
+    def finish(self) -> list[Block]:
+        self._end_block()
+        return [Block(*block, self._last_box.get(block[-1], self._boxes)) for block in self._blocks]
+
+    def _end_block(self) -> None:
         runs, self._runs = self._runs, []
         shown = [element for run, element, _ in runs if run.strip()]
         if shown:
@@ -117,7 +131,8 @@ class _Reader:
             runs = [(run, linked) for run, element, linked in runs if element.zone <= max(home.zone, ARTICLE)]
             text = " ".join("".join(run for run, _ in runs).split())
             link_chars = sum(len(run.strip()) for run, linked in runs if linked)
-            self.blocks.append(Block(text, home.zone, home.slot, 2 * link_chars > len(text)))
+            is_headline = self._depth["h1"] > 0
+            self._blocks.append((text, home.zone, home.slot, 2 * link_chars > len(text), is_headline, home.box))
 
 
 def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:

@@ -5,7 +5,8 @@ them, and concatenated. The suffix array shows the long substrings that distinct
 covered by them are the host's boilerplate, and the unique runs are kept.
 
 Repetition cannot reveal what stands on one page only, such as reader comments or the menu of a
-host with a single page, so what the markup itself declares to be furniture is removed afterwards.
+host with a single page, so what the markup declares to be furniture is removed afterwards, and so
+is what lies outside the article.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from cartlake.llm import arrays
 from cartlake.llm.columns import whole_text
-from cartlake.llm.html_blocks import ARTICLE, UNMARKED, page_blocks
+from cartlake.llm.html_blocks import ARTICLE, UNMARKED, Block, page_blocks
 from cartlake.llm.suffix_array import repeat_spread
 from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*+:)?(?://)?(?:[^/?#@]*+@)?(?:www\.)?([^/?#:]*+)"
-_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "zone": pa.int8(), "slot": pa.int64(), "is_links": pa.bool_()}))
+_BLOCK_TYPES = (pa.string(), pa.int8(), pa.int64(), pa.bool_(), pa.bool_(), pa.int32(), pa.int32())
+_BLOCKS = pa.list_(pa.struct(zip(Block._fields, _BLOCK_TYPES, strict=True)))
 # A block's words stand between two tokens for its slot and one for its end.
 _FRAME_TOKENS = 3
 
@@ -84,7 +86,7 @@ def _parse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _extract_shard(rules: Boilerplate, pages: pa.Table) -> pa.Table:
     texts, *details = pc.list_flatten(pages["blocks"]).combine_chunks().flatten()
-    zone, slot, is_links = (column.to_numpy(zero_copy_only=False) for column in details)
+    zone, slot, is_links, *outline = (column.to_numpy(zero_copy_only=False) for column in details)
     bounds = arrays.bounds_of(pc.list_value_length(pages["blocks"]).to_numpy())
     page, size = arrays.owners(bounds), pc.binary_length(texts).to_numpy()
 
@@ -106,6 +108,8 @@ def _extract_shard(rules: Boilerplate, pages: pa.Table) -> pa.Table:
         repeated[own] &= ~(in_article[own] | ((place[own] == fullest) & ~is_template[own]))
 
     kept = content & ~repeated
+    unmarked = np.flatnonzero(kept & ~in_article)
+    kept[unmarked] = _within_story(*[values[unmarked] for values in (page, place, size, *outline)])
     text = pc.binary_join(arrays.list_array(texts.filter(kept), arrays.bounds_of(kept)[bounds]), "\n")
     counts = {
         "n_chars": pc.utf8_length(text).cast(pa.int64()),
@@ -115,6 +119,34 @@ def _extract_shard(rules: Boilerplate, pages: pa.Table) -> pa.Table:
     return pa.table({"page_id": pages["page_id"], "url": pages["url"], "text": text, **counts})
 
 
+def _within_story(
+    page: np.ndarray,
+    place: np.ndarray,
+    size: np.ndarray,
+    is_headline: np.ndarray,
+    box: np.ndarray,
+    last_box: np.ndarray,
+) -> np.ndarray:
+    """Which unique blocks of pages without a marked article lie between the headline and the end of the story.
+
+    The story's slot is the one, from the headline on, whose fullest container has most text over the
+    host's pages; comments and teasers come in many small ones. A page without a headline keeps all.
+    """
+    within, merit, headed = np.ones(len(page), bool), np.zeros(place.max(initial=0) + 1), []
+    for own in np.split(np.arange(len(page)), np.flatnonzero(np.diff(page)) + 1):
+        if len(headlines := own[is_headline[own]]):
+            fullest = np.zeros_like(merit)
+            np.maximum.at(fullest, place[own], np.bincount(box[own], size[own])[box[own]])
+            merit += fullest
+            headed.append((own, headlines))
+    for own, headlines in headed:
+        below = place[own[own >= headlines[-1]]]
+        story = own[place[own] == below[merit[below].argmax()]]
+        nested = (box[own] >= box[story[0]]) & (box[own] <= last_box[story[-1]])
+        within[own] = nested | ((own >= headlines[0]) & (own <= story[-1]))
+    return within
+
+
 def _coverage(
     texts: pa.Array, slots: np.ndarray, page_bounds: np.ndarray, rules: Boilerplate
 ) -> tuple[np.ndarray, np.ndarray]:

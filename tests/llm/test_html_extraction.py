@@ -75,6 +75,21 @@ def test_repeats_alone_reveal_the_boilerplate_of_a_host(cramped, limit):
     assert values(found, *columns) == [(n, text, 3, 0) for n, text in enumerate(articles)]
 
 
+def test_unique_teasers_and_comments_outside_an_unmarked_story_go(spark):
+    def page(n, story):
+        comments = "".join(f"<div class='y'><p>{prose(3000 + 10 * n + k, 25)}</p></div>" for k in range(n))
+        return (
+            f"<div class='t'>{prose(2000 + n, 12)}</div><div><h1>{story[0]}</h1><div class='l'>{story[1]}</div>"
+            f"<div class='s'><p>{story[2]}</p><table><tr><td>{story[3]}</table></div>{comments}{n} readers</div>"
+        )
+
+    stories = [
+        [prose(10 * n + part, size) for part, size in enumerate((5, 15, 90 if n % 4 else 8, 3))] for n in range(9)
+    ]
+    rows = [(n, "http://blog.example/", page(n, story)) for n, story in enumerate(stories)]
+    assert values(extract_main_text(pages_of(spark, rows)), "page_id", "text") == [*enumerate(map("\n".join, stories))]
+
+
 def test_furniture_odd_pages_and_copies(spark):
     def marked(text, n):
         return (
