@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cartlake.llm import arrays
 from cartlake.llm.columns import whole_text
 from cartlake.llm.pii_patterns import Span, pattern_spans
+from cartlake.llm.sampling import bounded_sample
 from cartlake.llm.skip_chain import SkipChain, Tokens
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -42,7 +43,7 @@ class Tagger:
         texts of up to ``max_chars`` characters. Null spans are none; without any, nothing is tagged.
         """
         usable = annotated.select(whole_text(), "spans").where(F.length("text") <= max_chars)
-        sample = usable.orderBy(F.xxhash64("text", "spans")).limit(max_texts).toArrow()
+        sample = bounded_sample(usable, max_texts, "text", "spans").toArrow()
         kinds = tuple(sorted({span["kind"] for spans in sample["spans"].to_pylist() for span in _complete(spans)}))
         batches = []
         for batch in arrays.small_batches(sample.combine_chunks().to_batches(), _TRAINING_BATCH_BYTES):

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm import arrays
 from cartlake.llm.columns import whole_text
+from cartlake.llm.sampling import bounded_sample
 from cartlake.sources.scratch import materialize_measured
 
 # Features are numbered: word n-grams, then shape n-grams, then the constant.
@@ -65,7 +66,7 @@ class QualityModel:
         share. ``cost`` is the penalty for a margin error.
         """
         usable = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1) AND doc_id IS NOT NULL")
-        sample = usable.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(max_labels)
+        sample = bounded_sample(usable, max_labels, "doc_id", "label").distinct()
         labelled = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
         examples, seen = materialize_measured(
             labelled.select(F.xxhash64("text").alias("draw"), "label", "text").mapInArrow(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import whole_text
+from cartlake.llm.sampling import bounded_sample
 from cartlake.sources.scratch import materialize_counted
 
 # Words that identifiers, placeholders and prose are made of, and random keys are not.
@@ -71,7 +72,7 @@ class SecretFilter:
         """
         features = finding_features(dictionary)
         reviewed = findings.where(F.col("is_secret").isNotNull())
-        sample = reviewed.orderBy(F.xxhash64("value", "before", "after", "path", "is_secret")).limit(max_findings)
+        sample = bounded_sample(reviewed, max_findings, "value", "before", "after", "path", "is_secret")
         label = F.col("is_secret").cast("double").alias("label")
         examples, count = materialize_counted(
             sample.select(label, *[value.alias(name) for name, value in features.items()])
