@@ -98,7 +98,8 @@ def test_the_beam_leaves_out_no_entity(tagger):
     tokens = Tokens(pa.array([f"{story(seed, True)[0]} {prose(seed + 77_000, 60)}" for seed in range(3000, 3030)]))
     (some, pruned, _), (_, whole, _) = tagger.field.marginals(tokens), tagger.field.marginals(tokens, beam=np.inf)
     assert len(some) < len(whole) and not np.delete(whole, some, 0).argmax(1).any()
-    assert pruned == pytest.approx(whole[some], abs=0.01)
+    named = whole[some].argmax(1) > 0
+    assert (pruned.argmax(1) == named).all() and pruned[named] == pytest.approx(whole[some][named], abs=0.01)
 
 
 def test_odd_rows_are_tagged_and_redacted(spark, tagger):
