@@ -65,8 +65,9 @@ def test_one_day_of_items_reads_and_rewrites_a_sliver_of_silver(grown, data_dir,
 
 def test_one_day_of_facts_rewrites_few_days_of_the_fact_table(grown, data_dir, tmp_path):
     shop, table = Shop(grown, str(data_dir / "sf0.1")), fact_loads.fact_table(grown, str(tmp_path))
-    fact_loads.load(table, shop.stored_silver(until=EVE))
-    silver = shop.stored_silver(until=ORDINARY_DAY)
+    silver = shop.stored_silver(until=EVE)
+    fact_loads.load(table, silver)
+    silver |= shop.stored_silver(*FACTS, until=ORDINARY_DAY)
     # The day's corrections and payments change orders of 56 different days, which hold an eighth of the rows.
     with rewriting_at_most(table, 0.13 * table.row_count):
         fact_loads.rebuild_affected(table, silver, shop.raw_tables(*FACTS, after=EVE, until=ORDINARY_DAY))
