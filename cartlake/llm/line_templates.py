@@ -5,15 +5,15 @@ number of tokens and its leading tokens. In its leaf it joins an earlier line th
 and the positions in which a group's lines differ become variable fields of their template.
 
 Drain reads one line after another. Here the lines of a leaf are ordered by hash, and each token
-names the first line that has it in that position. So a line is compared with only a few others,
-no leaf is ever gathered in one task, and everything is built-in functions, sums and joins.
+names the first line that has it in that position. A line is compared with those that its tokens
+name, so no leaf is ever gathered in one task, and everything is built-in functions, sums and joins.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import whole_text, words
@@ -22,10 +22,11 @@ from cartlake.operators.keys import KeySet
 from cartlake.sources.scratch import materialize
 
 WILDCARD = "<*>"
+# Two documents do not share a line of so many tokens by chance.
+PASSAGE_TOKENS = 13
 
 _VARIABLE_MARK = "[0-9@]|://"
 _VARIABLE_TOKEN = rf"(?<!\S)\S*?(?:{_VARIABLE_MARK})\S*+"
-_NOMINEES = 3
 _DOCUMENT = ("doc_key", "text_key")
 _VARIANT = ("leaf", "variant")
 _GROUP = ("leaf", "founder")
@@ -40,12 +41,18 @@ class TemplateTree:
 
 
 def drop_template_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), *, min_documents: int = 3, keep_first: bool = False
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    *,
+    min_documents: int = 3,
+    passage_tokens: int = PASSAGE_TOKENS,
+    keep_first: bool = False,
 ) -> DataFrame:
     """Remove the lines whose template recurs in ``min_documents`` documents or more.
 
-    Returns per row ``doc_id``, the remaining ``text``, ``n_lines`` before and ``n_dropped``. With
-    ``keep_first``, the document of least id keeps its lines of each template.
+    Returns per row ``doc_id``, the remaining ``text``, ``n_lines`` before and ``n_dropped``. A line of
+    ``passage_tokens`` or more that fewer documents share is a copied passage, and stays only in the
+    document of least id. With ``keep_first``, that document keeps its lines of every template.
 
     Lines end at line feeds. Blank lines always stay, and a line of nothing but variable tokens, such
     as a row of numbers, must recur literally. A null text is empty; long texts and lines are parsed
@@ -53,10 +60,10 @@ def drop_template_lines(
     give none, and other columns are ignored.
     """
     keyed = _keyed(docs)
-    lines, _ = _parse(keyed, tree, min_documents)
-    doomed = balanced_join(lines, _recurring(lines, min_documents), _GROUP)
-    if keep_first:
-        doomed = doomed.where(F.struct(*_DOCUMENT) != F.col("first_document"))
+    lines, _ = _parse(keyed, tree, min_documents, passage_tokens)
+    is_later = F.struct(*_DOCUMENT) != F.col("first_document")
+    goes = is_later if keep_first else is_later | (F.col("n_documents") >= min_documents)
+    doomed = balanced_join(lines, _recurring(lines), _GROUP).where(goes)
     by_document = doomed.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("dropped"))
     # Hashing the short side spares the texts a sort.
     marked = keyed.join(by_document.hint("shuffle_hash"), list(_DOCUMENT), "left").select(
@@ -71,11 +78,17 @@ def drop_template_lines(
     )
 
 
-def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree(), *, min_documents: int = 3) -> DataFrame:
+def recurring_templates(
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    *,
+    min_documents: int = 3,
+    passage_tokens: int = PASSAGE_TOKENS,
+) -> DataFrame:
     """Each ``template`` that :func:`drop_template_lines` removes, with its ``n_documents``, for review."""
     keyed = _keyed(docs)
-    lines, merges = _parse(keyed, tree, min_documents)
-    groups = _recurring(lines, min_documents)
+    lines, merges = _parse(keyed, tree, min_documents, passage_tokens)
+    groups = _recurring(lines)
     founders = balanced_join(lines, groups.select("leaf", F.col("founder").alias("variant")), _VARIANT, "left_semi")
     spelled = _variant_tokens(keyed, founders, tree).withColumnRenamed("variant", "founder").distinct()
     differing = merges.select(*_GROUP, F.explode("differing").alias("position"))
@@ -107,13 +120,17 @@ def _descend(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return split.withColumns({"leaf": leaf, "variant": F.xxhash64("tokens")})
 
 
-def _parse(keyed: DataFrame, tree: TemplateTree, min_documents: int) -> tuple[DataFrame, DataFrame]:
-    """The lines of all leaves large enough to recur, each with its group's ``founder``; and the merges."""
-    placed = materialize(_descend(_split_lines(keyed), tree).select(*_DOCUMENT, "line_no", *_VARIANT))
-    leaves = placed.groupBy("leaf").agg(
+def _parse(
+    keyed: DataFrame, tree: TemplateTree, min_documents: int, passage_tokens: int
+) -> tuple[DataFrame, DataFrame]:
+    """The lines of all leaves that reach their ``quorum`` to recur, with their groups' ``founder``; and the merges."""
+    quorum = F.when(F.size("tokens") >= passage_tokens, min(2, min_documents)).otherwise(min_documents)
+    descended = _descend(_split_lines(keyed), tree)
+    placed = materialize(descended.select(*_DOCUMENT, "line_no", *_VARIANT, quorum.alias("quorum")))
+    leaves = placed.groupBy("leaf", "quorum").agg(
         F.count("*").alias("n_lines"), (F.min("variant") != F.max("variant")).alias("mixed")
     )
-    large = leaves.where(F.col("n_lines") >= min_documents).drop("n_lines")
+    large = leaves.where("n_lines >= quorum").select("leaf", "mixed")
     lines = materialize(balanced_join(placed, large, "leaf"))
     merges = materialize(_merge(materialize(_variant_tokens(keyed, lines.where("mixed"), tree)), tree))
     grouped = balanced_join(lines, merges.drop("differing"), _VARIANT, "left")
@@ -128,29 +145,46 @@ def _variant_tokens(keyed: DataFrame, lines: DataFrame, tree: TemplateTree) -> D
 
 
 def _merge(variants: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The variants that join a ``founder``, with the positions ``differing`` from it.
-
-    A variant nominates the earlier ones that were first to have most of its tokens, and joins the
-    earliest nominee that is similar enough. The path to the leaf, which all share, counts as one token.
-    """
-    hashes = F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, token))
-    fields = variants.select(*_VARIANT, F.explode(F.slice(hashes, max(tree.leading_tokens, 1), F.size("tokens"))))
-    firsts = fields.groupBy("col").agg(F.min("variant").alias("founder"), F.count("*").alias("holders"))
-    shared = balanced_join(fields, firsts.where("holders > 1").drop("holders"), "col").where("founder < variant")
-    votes = shared.groupBy(*_VARIANT, "founder").count()
-    rank = F.row_number().over(Window.partitionBy(*_VARIANT).orderBy(F.desc("count"), "founder"))
-    nominated = votes.withColumn("rank", rank).where(F.col("rank") <= _NOMINEES).join(variants, list(_VARIANT))
-    compared = balanced_join(nominated, variants.toDF(*_GROUP, "founding"), _GROUP).withColumn(
-        "differing", F.array_compact(
-            F.transform("tokens", lambda token, at: F.when(token != F.get("founding", at), at))
-        )
+    """The variants that join a ``founder``, their earliest similar nominee, with the positions ``differing``."""
+    nominated = _nominees(variants, tree).join(variants, list(_VARIANT))
+    differing = F.transform("tokens", lambda token, at: F.when(token != F.get("founding", at), at))
+    compared = balanced_join(nominated, variants.toDF(*_GROUP, "founding"), _GROUP)
+    similar = compared.withColumn("differing", F.array_compact(differing)).where(
+        (F.size("tokens") - F.size("differing")) / F.size("tokens") >= tree.similarity
     )
-    similar = compared.where((F.size("tokens") - F.size("differing")) / F.size("tokens") >= tree.similarity)
     earliest = similar.groupBy(*_VARIANT).agg(F.min(F.struct("founder", "differing")).alias("choice"))
     return earliest.select(*_VARIANT, "choice.*")
 
 
-def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
-    holders = lines.select(*_GROUP, *_DOCUMENT).distinct().groupBy(*_GROUP)
+def _nominees(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each variant with every earlier one that was first to have one of its tokens and may be its ``founder``.
+
+    A nominee shares the tokens that name it, and at most also those that name earlier nominees. That
+    rules out the nominees that cannot be similar enough, and those after one that is sure to be.
+    """
+    # All lines of a leaf share its path, so the path's last token stands for the others.
+    implied = max(tree.leading_tokens - 1, 0)
+
+    def suffices(tokens: Column) -> Column:
+        return (implied + tokens) / F.col("n_tokens") >= tree.similarity
+
+    hashes = F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, token))
+    fields = variants.select(
+        *_VARIANT, F.size("tokens").alias("n_tokens"), F.explode(F.slice(hashes, implied + 1, F.size("tokens")))
+    )
+    firsts = fields.groupBy("col").agg(F.min("variant").alias("founder"), F.count("*").alias("holders"))
+    shared = balanced_join(fields, firsts.where("holders > 1").drop("holders"), "col").where("founder < variant")
+    in_order = Window.partitionBy(*_VARIANT).orderBy("founder")
+    bounds = {
+        "at_most": F.sum("count").over(in_order),
+        "best_earlier": F.max("count").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+    }
+    votes = shared.groupBy(*_VARIANT, "n_tokens", "founder").count().withColumns(bounds)
+    is_open = F.isnull("best_earlier") | ~suffices(F.col("best_earlier"))
+    return votes.where(suffices(F.col("at_most")) & is_open).select(*_VARIANT, "founder")
+
+
+def _recurring(lines: DataFrame) -> DataFrame:
+    holders = lines.select(*_GROUP, "quorum", *_DOCUMENT).distinct().groupBy(*_GROUP, "quorum")
     counted = holders.agg(F.count("*").alias("n_documents"), F.min(F.struct(*_DOCUMENT)).alias("first_document"))
-    return counted.where(F.col("n_documents") >= min_documents)
+    return counted.where("n_documents >= quorum").drop("quorum")

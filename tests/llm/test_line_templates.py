@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.llm.line_templates import drop_template_lines, recurring_templates
 from tests.helpers import values
-from tests.llm.corpus import ODD_TEXTS, assert_native, documents, prose
+from tests.llm.corpus import ODD_TEXTS, assert_native, documents, prose, reworded
 
 
 @pytest.fixture(scope="module")
@@ -68,5 +70,34 @@ def test_a_field_right_after_the_path_is_variable_and_repeated_rows_count_once(s
     assert values(recurring_templates(docs)) == [("Filed under topic <*>", 3)]
 
 
+def test_a_long_line_of_two_documents_stays_only_in_the_first(spark):
+    passage, edited = prose(1, 60), f"In other news {prose(2, 60)}"
+    rows = [
+        (1, f"{passage}\nGood morning"),
+        (2, f"{prose(3, 60)}\n{passage}\nGood morning\n{edited}"),
+        (3, f"In other news {reworded(prose(2, 60), 5, 0)}\n{prose(4, 60)}"),
+    ]
+    assert values(drop_template_lines(documents(spark, rows, "quorum")), "doc_id", "text") == [
+        rows[0],
+        (2, f"{prose(3, 60)}\nGood morning\n{edited}"),
+        (3, prose(4, 60)),
+    ]
+
+
+def test_a_crowded_leaf_equals_reading_its_lines_one_by_one(cramped):
+    dice = random.Random(0)
+    lines = sorted({" ".join(["one", "shared", "path", *dice.choices("abc", k=17)]) for _ in range(400)})
+    docs = documents(cramped, enumerate(lines))
+    tokens, first_with, founders = [line.split() for line in lines], {}, {}
+    for arrival, n in values(docs.select(F.xxhash64(F.split("text", " ")), "doc_id")):
+        nominees = sorted({first_with.setdefault(field, (arrival, n)) for field in enumerate(tokens[n])})
+        similar = (other for _, other in nominees if sum(map(str.__eq__, tokens[n], tokens[other])) >= 12)
+        founders[n] = next(similar, n)
+    sizes = Counter(founders.values())
+    expected = [(n, "" if sizes[founders[n]] >= 3 else line) for n, line in enumerate(lines)]
+    assert values(drop_template_lines(docs, passage_tokens=21), "doc_id", "text") == expected
+    assert 20 < sum(not text for _, text in expected) < len(lines) - 20
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_template_lines(documents(spark, [])).isEmpty()
