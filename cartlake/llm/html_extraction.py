@@ -2,7 +2,8 @@
 
 A host's pages are turned into token streams, of words and of the places in the layout that hold
 them, and concatenated. The suffix array shows the long substrings that distinct pages share. Blocks
-covered by them are the host's boilerplate, and the unique runs are kept.
+covered by them are the host's boilerplate, and the unique runs are kept. A large host is dealt into
+shards with a suffix array each, and Spark matches their runs to find the repeats between them.
 
 Repetition cannot reveal what stands on one page only, such as reader comments or the menu of a
 host with a single page, so what the markup declares to be furniture is removed afterwards, and so
@@ -11,6 +12,7 @@ is what lies outside the article.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,15 +20,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from cartlake.llm import arrays
 from cartlake.llm.columns import whole_text
 from cartlake.llm.html_blocks import ARTICLE, UNMARKED, Block, page_blocks
-from cartlake.llm.suffix_array import repeat_spread
-from cartlake.operators.joins import lookup
+from cartlake.llm.suffix_array import repeat_spread, runs_over
+from cartlake.operators.joins import balanced_join, lookup
 from cartlake.sources.scratch import materialize
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*+:)?(?://)?(?:[^/?#@]*+@)?(?:www\.)?([^/?#:]*+)"
@@ -34,6 +36,8 @@ _BLOCK_TYPES = (pa.string(), pa.int8(), pa.int64(), pa.bool_(), pa.bool_(), pa.i
 _BLOCKS = pa.list_(pa.struct(zip(Block._fields, _BLOCK_TYPES, strict=True)))
 # A block's words stand between two tokens for its slot and one for its end.
 _FRAME_TOKENS = 3
+_WHOLE_HOST = -1
+_RUNS = pa.schema(dict.fromkeys(("host", "shard", "run", "page_min", "page_max"), pa.int64()) | {"open": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -58,8 +62,8 @@ def extract_main_text(
 
     ``n_repeated_blocks`` counts what the suffix array removed, and ``n_furniture_blocks`` what the
     markup did. Blocks are joined by line feeds. A host with more than ``shard_pages`` pages or
-    ``shard_bytes`` of HTML is dealt at random into shards of that size, each of which shows the host's
-    templates in a suffix array of its own.
+    ``shard_bytes`` of HTML is dealt at random into shards of that size. Repeats of unmarked text are
+    found across all of them; the shares of a slot and of a template are those within each shard.
 
     Null HTML gives an empty text, pages without a URL form one host, and a page is read whole
     however long. Copies of a page count as one page and all keep their text. Null ids come back, no
@@ -69,13 +73,23 @@ def extract_main_text(
     hosted = pages.select("page_id", "url", host.alias("host"), whole_text("html").alias("text"))
     shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("text")) / shard_bytes))
     large = materialize(hosted.groupBy("host").agg(shards.alias("shards")).where("shards > 1"))
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
+    shard = F.coalesce(F.pmod(F.xxhash64("page_id", "url"), F.col("shards")), F.lit(_WHOLE_HOST))
     dealt = lookup(hosted, large, "host").withColumn("shard", shard).drop("shards")
     parsed = dealt.mapInArrow(_parse_batches, dealt.drop("text").schema.add("blocks", from_arrow_type(_BLOCKS)))
     result = pages.select("page_id", "url").schema.add("text", "string")
     for count in ("n_chars", "n_repeated_blocks", "n_furniture_blocks"):
         result.add(count, "long")
-    return parsed.groupBy("host", "shard").applyInArrow(lambda shard: _extract_shard(boilerplate, shard), result)
+    # Every pass over the shards reads this one shuffle, so the pages are parsed and moved once.
+    grouped = parsed.repartition("host", "shard").groupBy("host", "shard")
+    informed = grouped.cogroup(_repeats_between(grouped, boilerplate.min_run).groupBy("host", "shard"))
+    return informed.applyInArrow(lambda shard, repeats: _extract_shard(boilerplate, shard, repeats), result)
+
+
+def _repeats_between(shards: GroupedData, min_run: int) -> DataFrame:
+    """Each ``run`` that a ``shard`` of a ``host`` would keep as unique, although a page of another shard has it."""
+    runs = shards.applyInArrow(lambda shard: _list_runs(min_run, shard), from_arrow_schema(_RUNS))
+    merged = runs.groupBy("host", "run").agg((F.min("page_min") != F.max("page_max")).alias("is_repeat"))
+    return balanced_join(runs.where("open AND page_min = page_max"), merged.where("is_repeat"), ["host", "run"])
 
 
 def _parse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,16 +98,63 @@ def _parse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.drop_columns("text").append_column("blocks", blocks)
 
 
-def _extract_shard(rules: Boilerplate, pages: pa.Table) -> pa.Table:
+class _Stream:
+    """The ``tokens`` of a shard's pages end to end, each with its ``page``. Copies have equal ``prints``.
+
+    A word is a different token in each zone, so that a repeat lies in the same zones on all its pages.
+    """
+
+    def __init__(self, texts: pa.Array, zone: np.ndarray, slot: np.ndarray, page_bounds: np.ndarray) -> None:
+        data, text_bounds = arrays.spaced_bytes(texts)
+        starts, ends = arrays.word_spans(data)
+        self.word_bounds = np.searchsorted(starts, text_bounds)
+        n_words = np.diff(self.word_bounds)
+        frames, word_zone = arrays.bounds_of(n_words + _FRAME_TOKENS), np.repeat(zone, n_words)
+        self.word_places = arrays.ranges(frames[:-1] + _FRAME_TOKENS - 1, n_words)
+        self.unmarked_places = self.word_places[word_zone == UNMARKED]
+        self.tokens = np.repeat(slot.astype(np.uint64), n_words + _FRAME_TOKENS)
+        self.tokens[self.word_places] = arrays.hash_spans(data, starts, ends) + word_zone.astype(np.uint64)
+
+        bounds = frames[page_bounds]
+        digests = [hashlib.blake2b(self.tokens[start:end], digest_size=8).digest() for start, end in pairwise(bounds)]
+        self.prints, self.page = np.frombuffer(b"".join(digests), "<i8"), arrays.owners(bounds)
+        # Each page ends in a token of its own, so that no repeat runs on into the next page.
+        filled = np.diff(bounds) > 0
+        self.tokens[bounds[1:][filled] - 1] = self.prints[filled].view(np.uint64)
+
+
+def _block_columns(pages: pa.Table) -> tuple[pa.Array, list[np.ndarray], np.ndarray]:
+    """The texts of all blocks, their other fields, and the bounds of each page's blocks."""
     texts, *details = pc.list_flatten(pages["blocks"]).combine_chunks().flatten()
-    zone, slot, is_links, *outline = (column.to_numpy(zero_copy_only=False) for column in details)
     bounds = arrays.bounds_of(pc.list_value_length(pages["blocks"]).to_numpy())
+    return texts, [column.to_numpy(zero_copy_only=False) for column in details], bounds
+
+
+def _list_runs(min_run: int, pages: pa.Table) -> pa.Table:
+    """The distinct runs of a shard's unmarked text, with the least and greatest print of their pages.
+
+    A run is ``open`` if a page without a marked article has it; elsewhere the markup removes it anyway.
+    """
+    if pages["shard"][0].as_py() == _WHOLE_HOST:
+        return _RUNS.empty_table()
+    texts, (zone, slot, *_), bounds = _block_columns(pages)
+    stream = _Stream(texts, zone, slot, bounds)
+    starts, runs = runs_over(stream.tokens, stream.unmarked_places, min_run)
+    page, lacks_article = stream.page[starts], np.diff(arrays.bounds_of(zone == ARTICLE)[bounds]) == 0
+    found = pa.table({"run": runs, "page": stream.prints[page], "open": lacks_article[page]})
+    merged = found.group_by("run", use_threads=False).aggregate([("page", "min"), ("page", "max"), ("open", "any")])
+    origin = [pa.repeat(pages[name][0], len(merged)) for name in ("host", "shard")]
+    return pa.table([*origin, *merged.select(["run", "page_min", "page_max", "open_any"]).columns], schema=_RUNS)
+
+
+def _extract_shard(rules: Boilerplate, pages: pa.Table, repeats: pa.Table) -> pa.Table:
+    texts, (zone, slot, is_links, *outline), bounds = _block_columns(pages)
     page, size = arrays.owners(bounds), pc.binary_length(texts).to_numpy()
 
     def per_page(values: np.ndarray) -> np.ndarray:
         return np.diff(arrays.bounds_of(values)[bounds])
 
-    shared, is_template = _coverage(texts, slot, bounds, rules)
+    shared, is_template = _coverage(_Stream(texts, zone, slot, bounds), repeats["run"].to_numpy(), rules)
     place = np.unique(slot, return_inverse=True)[1]
     place_shared = np.bincount(place, shared * size) / np.bincount(place, size)
     in_article = zone == ARTICLE
@@ -147,28 +208,17 @@ def _within_story(
     return within
 
 
-def _coverage(
-    texts: pa.Array, slots: np.ndarray, page_bounds: np.ndarray, rules: Boilerplate
-) -> tuple[np.ndarray, np.ndarray]:
+def _coverage(stream: _Stream, repeated_elsewhere: np.ndarray, rules: Boilerplate) -> tuple[np.ndarray, np.ndarray]:
     """Per block, the share of its words in repeats, and whether all are in repeats on most of the pages."""
-    data, text_bounds = arrays.spaced_bytes(texts)
-    starts, ends = arrays.word_spans(data)
-    word_bounds = np.searchsorted(starts, text_bounds)
-    n_words = np.diff(word_bounds)
-    frames = arrays.bounds_of(n_words + _FRAME_TOKENS)
-    word_places = arrays.ranges(frames[:-1] + _FRAME_TOKENS - 1, n_words)
-    stream = np.repeat(slots.astype(np.uint64), n_words + _FRAME_TOKENS)
-    stream[word_places] = arrays.hash_spans(data, starts, ends)
-
-    bounds, first_with = frames[page_bounds], {}
-    original = [first_with.setdefault(stream[start:end].tobytes(), len(first_with)) for start, end in pairwise(bounds)]
-    pages = np.repeat(np.array(original, np.int64), np.diff(bounds))
-    # Each page ends in a token of its own, so that no repeat runs on into the next page.
-    last = bounds[1:][np.diff(bounds) > 0] - 1
-    stream[last] = ~last.astype(np.uint64)
-    spread = repeat_spread(stream, pages, rules.min_run)[word_places]
+    prints, original = np.unique(stream.prints, return_inverse=True)
+    spread = repeat_spread(stream.tokens, original[stream.page], rules.min_run)
+    if len(repeated_elsewhere):
+        starts, runs = runs_over(stream.tokens, stream.unmarked_places, rules.min_run)
+        covered = starts[np.isin(runs, repeated_elsewhere), None] + np.arange(rules.min_run)
+        spread[covered] = np.maximum(spread[covered], 2)
 
     def share_on(page_count: float) -> np.ndarray:
-        return np.diff(arrays.bounds_of(spread >= page_count)[word_bounds]) / n_words
+        words = arrays.bounds_of(spread[stream.word_places] >= page_count)[stream.word_bounds]
+        return np.diff(words) / np.diff(stream.word_bounds)
 
-    return share_on(2), share_on(max(rules.template_pages, rules.template_share * len(first_with))) == 1
+    return share_on(2), share_on(max(rules.template_pages, rules.template_share * len(prints))) == 1

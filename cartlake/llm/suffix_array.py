@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from cartlake.llm.arrays import distinct, run_starts
+from cartlake.llm.arrays import ODD, distinct, run_starts
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,3 +36,18 @@ def repeat_spread(tokens: np.ndarray, pages: np.ndarray, min_run: int) -> np.nda
     for offset in range(1, min_run):
         np.maximum(spread[offset:], starting[:-offset], out=spread[offset:])
     return spread
+
+
+def runs_over(tokens: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and 64-bit hash of each run of ``length`` tokens that holds one of ``places``.
+
+    The hash names the run's interval in every suffix array, so those of several streams can be matched.
+    """
+    holds = np.zeros(max(len(tokens) - length + 1, 0), bool)
+    for offset in range(length):
+        holds[places[(places >= offset) & (places < len(holds) + offset)] - offset] = True
+    starts = np.flatnonzero(holds)
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in range(length):
+        hashes = hashes * ODD + tokens[starts + offset]
+    return starts, hashes.view(np.int64)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from cartlake.llm.html_blocks import page_blocks
 from cartlake.llm.html_extraction import extract_main_text
 from cartlake.llm.suffix_array import repeat_spread, suffix_array
-from tests.helpers import frame, values
+from tests.helpers import executed_plan, frame, values
 from tests.llm.corpus import prose, with_clashes
 
 TOKENS = st.lists(st.integers(0, 2), max_size=60)
@@ -75,6 +75,28 @@ def test_repeats_alone_reveal_the_boilerplate_of_a_host(cramped, limit):
     assert values(found, *columns) == [(n, text, 3, 0) for n, text in enumerate(articles)]
 
 
+@pytest.mark.parametrize("shard_pages", [1, 7, 1000])
+def test_a_repeat_on_two_pages_is_found_in_whichever_shards_they_lie(cramped, shard_pages):
+    def page(n, advert):
+        return f"<div class='a'>{prose(advert, 25)}</div><div class='b'>{prose(n, 40)}</div>"
+
+    cases = [(n, f"http://big.example/{n}", page(n, 1000 + n // 2), prose(n, 40)) for n in range(60)]
+    cases += [(100 + n, f"http://big.example/copy/{n}", *cases[0][2:]) for n in range(9)]
+    cases += [(200 + n, "http://big.example/", None, "") for n in range(3)]
+    cases += [
+        (300 + n, "http://other.example/", page(300 + n, 1000 + n), f"{prose(1000 + n, 25)}\n{prose(300 + n, 40)}")
+        for n in range(20)
+    ]
+    found = extract_main_text(pages_of(cramped, [case[:3] for case in cases]), shard_pages=shard_pages)
+    assert values(found, "page_id", "text") == [(n, text) for n, _, _, text in cases]
+
+
+def test_pages_are_parsed_and_shuffled_once(spark):
+    rows = [(n, f"http://big.example/{n}", unmarked(prose(n, 30), n)) for n in range(20)]
+    plan = executed_plan(extract_main_text(pages_of(spark, rows), shard_pages=4))
+    assert plan.count("MapInArrow") == 1 and "ReusedExchange" in plan
+
+
 def test_unique_teasers_and_comments_outside_an_unmarked_story_go(spark):
     def page(n, story):
         comments = "".join(f"<div class='y'><p>{prose(3000 + 10 * n + k, 25)}</p></div>" for k in range(n))
