@@ -68,7 +68,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in BASE_RULES]))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assessed = assess_quality(read_table(spark, folder, "documents"))
-    return assessed.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "broken_rules")
+    broken = F.concat_ws(",", "broken_rules").alias("broken_rules")
+    return assessed.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", broken)
 
 
 def personal_data_report(docs: DataFrame, annotated: DataFrame) -> DataFrame:
