@@ -168,10 +168,11 @@ def _linkable(members: DataFrame, probed: DataFrame, percent: int) -> DataFrame:
 
 
 def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
-    """``region``, ``node`` and ``size``, such that any two linked sets share a region.
+    """``region``, ``node``, ``size`` and ``centrality``, such that any two linked sets share a region.
 
     With shingles ordered by rarity and pivot, two sets meet at the pivot of the first that they share.
-    They then have at most its ``reach`` in common: the shingles from that one on.
+    They then have at most its ``reach`` in common: the shingles from that one on. An original has
+    none of the rare shingles that edits make, so of all its copies it has the greatest share in reach.
     """
     held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     pivots = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("region"))
@@ -187,4 +188,5 @@ def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
     )
     smallest = entries.groupBy("region").agg(F.min("size").alias("smallest"))
     can_link = (100 + percent) * F.col("reach") >= percent * (F.col("size") + F.col("smallest"))
-    return balanced_join(entries, smallest, "region").where(can_link)
+    members = balanced_join(entries, smallest, "region").where(can_link)
+    return members.withColumn("centrality", F.col("reach") / F.col("size"))

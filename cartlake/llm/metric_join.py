@@ -6,7 +6,8 @@ from its own. So the sets in that window are copied to the later cell, and the c
 on their own, recursively (Jacox and Samet, TODS 2008; Silva and Reed, SIGMOD 2012).
 
 Spark does the recursion until a region fits a task, and the task does the rest. A region that pivots
-cannot separate, such as one large group of near copies, is dealt over tasks in tiles.
+cannot separate, such as one large group of near copies, is dealt over tasks in tiles. Copies may link
+with their original and not with each other, so one pivot is the region's most central set; the rest are random.
 """
 
 from __future__ import annotations
@@ -83,11 +84,14 @@ def join_regions(
 ) -> DataFrame:
     """Links ``a``, ``b`` between the documents of each region that are ``percent`` similar or more.
 
-    ``members`` has ``region``, ``node`` and ``size``; ``sets`` has ``node``, ``doc_id`` and ``shingles``.
+    ``members`` has ``region``, ``node``, ``size`` and ``centrality``, which only steers the choice of a pivot;
+    ``sets`` has ``node``, ``doc_id`` and ``shingles``.
+
     A task gets about ``capacity`` shingles. Links may repeat. With ``spanning``, those are left out
     whose ends are connected by others, so that a group of near copies costs linear work.
     """
-    members = members.select("region", "node", (F.col("size") + capacity // _REGION_SETS).alias("weight"))
+    weight = F.col("size") + capacity // _REGION_SETS
+    members = members.select("region", "node", weight.alias("weight"), F.col("centrality").cast("double"))
     leaves, links = [], []
     crowded = F.col("load") > capacity
     while True:
@@ -103,7 +107,7 @@ def join_regions(
         leaves.append(_tiles(stuck if spanning else stuck.withColumn("ball", F.lit(None).cast("long")), capacity))
         links.append(stuck.select(F.col("doc_id").alias("a"), F.explode("linked").alias("b")))
         cells = placed.where("separated").withColumn("cell", F.explode("cells"))
-        members = cells.select(F.xxhash64("region", "cell").alias("region"), "node", "weight")
+        members = cells.select(F.xxhash64("region", "cell").alias("region"), "node", "weight", "centrality")
     filled = balanced_join(stack(leaves), sets.select("node", "doc_id", "shingles"), "node")
     joined = filled.groupBy("region").applyInArrow(lambda leaf: _join_leaf(percent, spanning, leaf), "a long, b long")
     return stack([joined, *links]).where("a != b")
@@ -137,14 +141,15 @@ def _place_by_pivots(crowded: DataFrame, sets: DataFrame, percent: int, capacity
     """
     slices = _slices(F.col("load"), capacity)
     draw = F.xxhash64("node", "region")
-    lanes = crowded.groupBy("region", "load", "n_sets", F.pmod(draw, F.lit(_PIVOTS)))
-    pivots = lanes.agg(F.min_by("node", draw).alias("node")).select(
-        "region", "node", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
-    )
+    region = ("region", "load", "n_sets")
+    drawn = crowded.groupBy(*region, F.pmod(draw, F.lit(_PIVOTS - 1))).agg(F.min_by("node", draw).alias("node"))
+    central = crowded.groupBy(*region).agg(F.max_by("node", F.struct("centrality", draw)).alias("node"))
+    chosen = central.union(drawn.select(*central.columns)).distinct()
+    pivots = chosen.select("region", "node", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
     dealt = stack([crowded.withColumn("slice", F.pmod(F.xxhash64("node"), slices)), pivots])
     wanted = KeySet.stored(crowded, "node").keep(sets.select("node", "doc_id", "shingles"))
     schema = (
-        "region long, node long, doc_id long, weight long, load long, n_sets long, "
+        "region long, node long, doc_id long, weight long, centrality double, load long, n_sets long, "
         "cells array<long>, linked array<long>, ball long"
     )
     groups = balanced_join(dealt, wanted, "node").groupBy("region", "slice")
@@ -169,7 +174,7 @@ def _place_slice(percent: int, rows: pa.Table) -> pa.Table:
         for member in region[sets.compare(pivot, region)[1]]:
             linked[member].append(ids[pivot])
             ball[member] = nodes[leader[pivot]]
-    kept = {name: rows[name] for name in ("region", "node", "doc_id", "weight", "load", "n_sets")}
+    kept = {name: rows[name] for name in ("region", "node", "doc_id", "weight", "centrality", "load", "n_sets")}
     lists = pa.list_(pa.int64())
     added = {"cells": pa.array(cells, lists), "linked": pa.array(linked, lists), "ball": pa.array(ball, pa.int64())}
     return pa.table(kept | added).take(region)

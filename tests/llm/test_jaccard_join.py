@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake.llm import metric_join
 from cartlake.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from cartlake.llm.metric_join import Sets, join_regions
 from tests.helpers import frame, values
@@ -83,11 +84,28 @@ def test_pivots_separate_clusters_and_near_copies_cost_linear_links(spark):
     sets = [(node, [-1 - node, *range(100 * (node % 3), 100 * (node % 3) + 40)]) for node in range(1500)]
     stored = frame(spark, "node long, shingles array<long>", *sets).withColumn("doc_id", F.col("node"))
     members = stored.select(F.lit(0).cast("long").alias("region"), "node", F.lit(41).cast("long").alias("size"))
+    members = members.withColumn("centrality", F.lit(1))
     links = values(join_regions(members, stored, 80, spanning=True, capacity=4000))
     assert components(range(1500), links) == {node: node % 3 for node in range(1500)}
     assert len(links) <= 8 * 1500
 
 
+def test_copies_that_link_only_with_their_original_are_not_compared_with_each_other(spark, monkeypatch):
+    original, tiles, tiled = prose(1, 200), metric_join._tiles, []
+    texts = [reworded(original, 3, seed) for seed in range(1500)]
+    assert not linked(shingles(texts[0], 4), shingles(texts[1], 4), 85)
+    texts.insert(700, original)
+
+    def recording(*arguments):
+        tiled.append(tiles(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(metric_join, "_tiles", recording)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), Similarity(4, 85))
+    assert values(groups, "component_id") == [(0,)] * len(texts)
+    assert tiled and sum(rows.count() for rows in tiled) < len(texts)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = [(7, prose(1, 200)), (3, reworded(prose(1, 200), 2, 0)), (5, prose(2, 50)), (8, None), (9, None)]
     assert values(drop_near_duplicates(documents(spark, rows, "component_id"))) == [(*row, "extra") for row in rows[1:]]
