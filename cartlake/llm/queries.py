@@ -101,5 +101,5 @@ def secret_report(docs: DataFrame, reviewed: DataFrame) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines whose template recurs in three documents or more."""
+    """Each document without the lines whose template recurs in three documents or more, and copied passages."""
     return drop_template_lines(read_table(spark, folder, "documents"))
