@@ -3,7 +3,7 @@
 A host's pages are turned into token streams, of words and of the places in the layout that hold
 them, and concatenated. The suffix array shows the long substrings that distinct pages share. Blocks
 covered by them are the host's boilerplate, and the unique runs are kept. A large host is dealt into
-shards with a suffix array each, and Spark matches their runs to find the repeats between them.
+shards with a suffix array each. Spark adds up their counts, so each is judged by the whole host.
 
 Repetition cannot reveal what stands on one page only, such as reader comments or the menu of a
 host with a single page, so what the markup declares to be furniture is removed afterwards, and so
@@ -13,22 +13,36 @@ is what lies outside the article.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cartlake.llm import arrays
 from cartlake.llm.columns import whole_text
+from cartlake.llm.host_totals import (
+    TALLY_ROWS,
+    Tally,
+    Topic,
+    host_totals,
+    received,
+    sums_by,
+    tally_rows,
+    totals_of,
+    with_page_counts,
+)
 from cartlake.llm.html_blocks import ARTICLE, UNMARKED, Block, page_blocks
 from cartlake.llm.suffix_array import repeat_spread, runs_over
-from cartlake.operators.joins import balanced_join, lookup
+from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*+:)?(?://)?(?:[^/?#@]*+@)?(?:www\.)?([^/?#:]*+)"
@@ -37,7 +51,9 @@ _BLOCKS = pa.list_(pa.struct(zip(Block._fields, _BLOCK_TYPES, strict=True)))
 # A block's words stand between two tokens for its slot and one for its end.
 _FRAME_TOKENS = 3
 _WHOLE_HOST = -1
-_RUNS = pa.schema(dict.fromkeys(("host", "shard", "run", "page_min", "page_max"), pa.int64()) | {"open": pa.bool_()})
+_INSIDE, _OUTSIDE = 1, 2
+# Shared text is summed in whole parts of a byte, so that rounding does not depend on the shards.
+_BYTE_PARTS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -62,8 +78,8 @@ def extract_main_text(
 
     ``n_repeated_blocks`` counts what the suffix array removed, and ``n_furniture_blocks`` what the
     markup did. Blocks are joined by line feeds. A host with more than ``shard_pages`` pages or
-    ``shard_bytes`` of HTML is dealt at random into shards of that size. Repeats of unmarked text are
-    found across all of them; the shares of a slot and of a template are those within each shard.
+    ``shard_bytes`` of HTML is dealt at random into shards of that size. That only spreads the work:
+    every count and share is that of the whole host, so the result is the same for any size of shard.
 
     Null HTML gives an empty text, pages without a URL form one host, and a page is read whole
     however long. Copies of a page count as one page and all keep their text. Null ids come back, no
@@ -74,22 +90,42 @@ def extract_main_text(
     shards = F.ceil(F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("text")) / shard_bytes))
     large = materialize(hosted.groupBy("host").agg(shards.alias("shards")).where("shards > 1"))
     shard = F.coalesce(F.pmod(F.xxhash64("page_id", "url"), F.col("shards")), F.lit(_WHOLE_HOST))
-    dealt = lookup(hosted, large, "host").withColumn("shard", shard).drop("shards")
+    dealt = lookup(hosted, large, "host").withColumn("shard", shard)
     parsed = dealt.mapInArrow(_parse_batches, dealt.drop("text").schema.add("blocks", from_arrow_type(_BLOCKS)))
     result = pages.select("page_id", "url").schema.add("text", "string")
     for count in ("n_chars", "n_repeated_blocks", "n_furniture_blocks"):
         result.add(count, "long")
     # Every pass over the shards reads this one shuffle, so the pages are parsed and moved once.
-    grouped = parsed.repartition("host", "shard").groupBy("host", "shard")
-    informed = grouped.cogroup(_repeats_between(grouped, boilerplate.min_run).groupBy("host", "shard"))
-    return informed.applyInArrow(lambda shard, repeats: _extract_shard(boilerplate, shard, repeats), result)
+    moved = parsed.repartition("host", "shard")
+    return _per_shard(moved, _totals(moved, boilerplate), boilerplate, _Shard.extract, result)
 
 
-def _repeats_between(shards: GroupedData, min_run: int) -> DataFrame:
-    """Each ``run`` that a ``shard`` of a ``host`` would keep as unique, although a page of another shard has it."""
-    runs = shards.applyInArrow(lambda shard: _list_runs(min_run, shard), from_arrow_schema(_RUNS))
-    merged = runs.groupBy("host", "run").agg((F.min("page_min") != F.max("page_max")).alias("is_repeat"))
-    return balanced_join(runs.where("open AND page_min = page_max"), merged.where("is_repeat"), ["host", "run"])
+def _totals(pages: DataFrame, rules: Boilerplate) -> DataFrame:
+    """What each shard of a large host must know of the others. Each pass builds on the totals of those before."""
+    # A generator drops the small hosts, since a filter would be pushed below the shuffle and parse all pages again.
+    large = pages.withColumn("shards", F.explode(F.array_compact(F.array("shards"))))
+
+    def extended(known: DataFrame, tallies: Callable[[_Shard], Iterable[Tally]]) -> DataFrame:
+        rows = _per_shard(large, known, rules, lambda shard: tally_rows(shard.pages, tallies(shard)), TALLY_ROWS)
+        return known.unionByName(host_totals(rows))
+
+    shards = large.groupBy("host", "shard")
+    census = shards.applyInArrow(lambda own: tally_rows(own, _Shard(rules, own).tally_pages()), TALLY_ROWS)
+    known = with_page_counts(host_totals(census))
+    for tallies in (_Shard.tally_runs, _Shard.tally_shares, _Shard.tally_merit):
+        known = extended(known, tallies)
+    return known
+
+
+def _per_shard(
+    pages: DataFrame, totals: DataFrame, rules: Boilerplate, work: Callable[[_Shard], pa.Table], schema: StructType
+) -> DataFrame:
+    """``work`` on each shard with its totals. A shard that was dealt no page gives no rows."""
+
+    def run(own: pa.Table, told: pa.Table) -> pa.Table:
+        return work(_Shard(rules, own, told)) if len(own) else to_arrow_schema(schema).empty_table()
+
+    return pages.groupBy("host", "shard").cogroup(totals.groupBy("host", "shard")).applyInArrow(run, schema)
 
 
 def _parse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +147,7 @@ class _Stream:
         n_words = np.diff(self.word_bounds)
         frames, word_zone = arrays.bounds_of(n_words + _FRAME_TOKENS), np.repeat(zone, n_words)
         self.word_places = arrays.ranges(frames[:-1] + _FRAME_TOKENS - 1, n_words)
-        self.unmarked_places = self.word_places[word_zone == UNMARKED]
+        self.outer_places = self.word_places[word_zone != ARTICLE]
         self.tokens = np.repeat(slot.astype(np.uint64), n_words + _FRAME_TOKENS)
         self.tokens[self.word_places] = arrays.hash_spans(data, starts, ends) + word_zone.astype(np.uint64)
 
@@ -123,102 +159,184 @@ class _Stream:
         self.tokens[bounds[1:][filled] - 1] = self.prints[filled].view(np.uint64)
 
 
-def _block_columns(pages: pa.Table) -> tuple[pa.Array, list[np.ndarray], np.ndarray]:
-    """The texts of all blocks, their other fields, and the bounds of each page's blocks."""
-    texts, *details = pc.list_flatten(pages["blocks"]).combine_chunks().flatten()
-    bounds = arrays.bounds_of(pc.list_value_length(pages["blocks"]).to_numpy())
-    return texts, [column.to_numpy(zero_copy_only=False) for column in details], bounds
-
-
-def _list_runs(min_run: int, pages: pa.Table) -> pa.Table:
-    """The distinct runs of a shard's unmarked text, with the least and greatest print of their pages.
+class _Shard:
+    """A small host, or some pages of a large one with the ``totals`` known so far.
 
-    A run is ``open`` if a page without a marked article has it; elsewhere the markup removes it anyway.
+    Of a page's copies, only the first in the first shard that has any adds to a total.
     """
-    if pages["shard"][0].as_py() == _WHOLE_HOST:
-        return _RUNS.empty_table()
-    texts, (zone, slot, *_), bounds = _block_columns(pages)
-    stream = _Stream(texts, zone, slot, bounds)
-    starts, runs = runs_over(stream.tokens, stream.unmarked_places, min_run)
-    page, lacks_article = stream.page[starts], np.diff(arrays.bounds_of(zone == ARTICLE)[bounds]) == 0
-    found = pa.table({"run": runs, "page": stream.prints[page], "open": lacks_article[page]})
-    merged = found.group_by("run", use_threads=False).aggregate([("page", "min"), ("page", "max"), ("open", "any")])
-    origin = [pa.repeat(pages[name][0], len(merged)) for name in ("host", "shard")]
-    return pa.table([*origin, *merged.select(["run", "page_min", "page_max", "open_any"]).columns], schema=_RUNS)
-
-
-def _extract_shard(rules: Boilerplate, pages: pa.Table, repeats: pa.Table) -> pa.Table:
-    texts, (zone, slot, is_links, *outline), bounds = _block_columns(pages)
-    page, size = arrays.owners(bounds), pc.binary_length(texts).to_numpy()
-
-    def per_page(values: np.ndarray) -> np.ndarray:
-        return np.diff(arrays.bounds_of(values)[bounds])
-
-    shared, is_template = _coverage(_Stream(texts, zone, slot, bounds), repeats["run"].to_numpy(), rules)
-    place = np.unique(slot, return_inverse=True)[1]
-    place_shared = np.bincount(place, shared * size) / np.bincount(place, size)
-    in_article = zone == ARTICLE
-    repeated = is_template | (~in_article & (np.minimum(shared, place_shared[place]) >= rules.covered))
-
-    content = np.where(per_page(in_article)[page] > 0, in_article, (zone == UNMARKED) & ~is_links)
-    # A page with no run of its own is a copy of another, not a bare template.
-    is_copy = per_page(size * (content & ~repeated)) == 0
-    for copy in np.flatnonzero(is_copy & (per_page(content) > 0)):
-        own = slice(bounds[copy], bounds[copy + 1])
-        fullest = np.bincount(place[own], size[own] * content[own]).argmax()
-        repeated[own] &= ~(in_article[own] | ((place[own] == fullest) & ~is_template[own]))
-
-    kept = content & ~repeated
-    unmarked = np.flatnonzero(kept & ~in_article)
-    kept[unmarked] = _within_story(*[values[unmarked] for values in (page, place, size, *outline)])
-    text = pc.binary_join(arrays.list_array(texts.filter(kept), arrays.bounds_of(kept)[bounds]), "\n")
-    counts = {
-        "n_chars": pc.utf8_length(text).cast(pa.int64()),
-        "n_repeated_blocks": per_page(repeated),
-        "n_furniture_blocks": per_page(~repeated & ~kept),
-    }
-    return pa.table({"page_id": pages["page_id"], "url": pages["url"], "text": text, **counts})
-
-
-def _within_story(
-    page: np.ndarray,
-    place: np.ndarray,
-    size: np.ndarray,
-    is_headline: np.ndarray,
-    box: np.ndarray,
-    last_box: np.ndarray,
-) -> np.ndarray:
-    """Which unique blocks of pages without a marked article lie between the headline and the end of the story.
-
-    The story's slot is the one, from the headline on, whose fullest container has most text over the
-    host's pages; comments and teasers come in many small ones. A page without a headline keeps all.
-    """
-    within, merit, headed = np.ones(len(page), bool), np.zeros(place.max(initial=0) + 1), []
-    for own in np.split(np.arange(len(page)), np.flatnonzero(np.diff(page)) + 1):
-        if len(headlines := own[is_headline[own]]):
-            fullest = np.zeros_like(merit)
-            np.maximum.at(fullest, place[own], np.bincount(box[own], size[own])[box[own]])
-            merit += fullest
-            headed.append((own, headlines))
-    for own, headlines in headed:
-        below = place[own[own >= headlines[-1]]]
-        story = own[place[own] == below[merit[below].argmax()]]
-        nested = (box[own] >= box[story[0]]) & (box[own] <= last_box[story[-1]])
-        within[own] = nested | ((own >= headlines[0]) & (own <= story[-1]))
-    return within
-
-
-def _coverage(stream: _Stream, repeated_elsewhere: np.ndarray, rules: Boilerplate) -> tuple[np.ndarray, np.ndarray]:
-    """Per block, the share of its words in repeats, and whether all are in repeats on most of the pages."""
-    prints, original = np.unique(stream.prints, return_inverse=True)
-    spread = repeat_spread(stream.tokens, original[stream.page], rules.min_run)
-    if len(repeated_elsewhere):
-        starts, runs = runs_over(stream.tokens, stream.unmarked_places, rules.min_run)
-        covered = starts[np.isin(runs, repeated_elsewhere), None] + np.arange(rules.min_run)
-        spread[covered] = np.maximum(spread[covered], 2)
-
-    def share_on(page_count: float) -> np.ndarray:
-        words = arrays.bounds_of(spread[stream.word_places] >= page_count)[stream.word_bounds]
-        return np.diff(words) / np.diff(stream.word_bounds)
-
-    return share_on(2), share_on(max(rules.template_pages, rules.template_share * len(prints))) == 1
+
+    def __init__(self, rules: Boilerplate, pages: pa.Table, totals: pa.Table | None = None) -> None:
+        self.rules, self.pages, self.totals = rules, pages, totals
+        self.is_whole = pages["shard"][0].as_py() == _WHOLE_HOST
+        self.texts, *details = pc.list_flatten(pages["blocks"]).combine_chunks().flatten()
+        self.zone, slot, self.is_links, self.is_headline, self.box, self.last_box = (
+            column.to_numpy(zero_copy_only=False) for column in details
+        )
+        self.bounds = arrays.bounds_of(pc.list_value_length(pages["blocks"]).to_numpy())
+        self.page, self.size = arrays.owners(self.bounds), pc.binary_length(self.texts).to_numpy()
+        self.slots, self.place = np.unique(slot, return_inverse=True)
+        self.in_article = self.zone == ARTICLE
+        has_article = self._per_page(self.in_article)[self.page] > 0
+        self.content = np.where(has_article, self.in_article, (self.zone == UNMARKED) & ~self.is_links)
+
+    def tally_pages(self) -> Iterator[Tally]:
+        """The distinct pages, and whether each slot has text inside and outside of articles."""
+        for topic, prints in ((Topic.PRINTS, self._stream.prints), (Topic.OUTLINES, self._outlines)):
+            keys = arrays.distinct(prints)
+            yield Tally(topic, keys, np.ones_like(keys))
+        zones = sums_by(self.place, np.where(self.in_article, _INSIDE, _OUTSIDE), len(self.slots), np.bitwise_or)
+        yield Tally(Topic.SLOT_ZONES, self.slots, zones, least=_INSIDE | _OUTSIDE)
+
+    def tally_runs(self) -> Iterator[Tally]:
+        """The runs whose repeats matter, and those that may belong to a template.
+
+        A repeat within articles only bears on the share of a slot that holds other text too. A shard
+        nominates the runs on half of ``template_share`` of its pages. The shards that pass a template
+        over thus hold less than half the pages that it needs, and those that nominate it the rest.
+        """
+        stream, has_mixed_slot = self._stream, len(received(self.totals, Topic.SLOT_ZONES)[0]) > 0
+        runs, holders = self._holders(*self._runs)
+        outer = runs_over(stream.tokens, stream.outer_places, self.rules.min_run)
+        yield Tally(Topic.REPEATS, *((runs, holders) if has_mixed_slot else self._holders(*outer)), least=2)
+        common = holders >= max(1, self.rules.template_share / 2 * self._counted.sum())
+        yield Tally(Topic.NOMINEES, runs[common], holders[common], least=math.floor(self._template_pages / 2))
+
+    def tally_shares(self) -> Iterator[Tally]:
+        """The pages of every nominated run, however few, and each slot's text in all and in repeats."""
+        starts, runs = self._runs
+        nominated = totals_of(self.totals, Topic.NOMINEES, runs) > 0
+        yield Tally(Topic.TEMPLATES, *self._holders(starts[nominated], runs[nominated]))
+        yield from self._slot_tallies
+
+    def tally_merit(self) -> Iterator[Tally]:
+        """Each slot's claim to hold the story, if a page has no marked article."""
+        if (self.content & ~self.in_article).any():
+            yield self._merit
+
+    def extract(self) -> pa.Table:
+        """The result for each page."""
+        kept = self.content & ~self._repeated & self._within_story()
+        text = pc.binary_join(arrays.list_array(self.texts.filter(kept), arrays.bounds_of(kept)[self.bounds]), "\n")
+        counts = {
+            "n_chars": pc.utf8_length(text).cast(pa.int64()),
+            "n_repeated_blocks": self._per_page(self._repeated),
+            "n_furniture_blocks": self._per_page(~self._repeated & ~kept),
+        }
+        return pa.table({"page_id": self.pages["page_id"], "url": self.pages["url"], "text": text, **counts})
+
+    def _per_page(self, values: np.ndarray) -> np.ndarray:
+        return np.diff(arrays.bounds_of(values)[self.bounds])
+
+    def _of_host(self, own: Tally) -> np.ndarray:
+        return own.values if self.is_whole else totals_of(self.totals, own.topic, own.keys)
+
+    def _originals(self, topic: Topic, prints: np.ndarray) -> np.ndarray:
+        """Whether each page is the one that stands for all of the host's pages with its print."""
+        is_first = np.zeros(len(prints), bool)
+        is_first[np.unique(prints, return_index=True)[1]] = True
+        return is_first if self.is_whole else is_first & (totals_of(self.totals, topic, prints) > 0)
+
+    def _holders(self, starts: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ``runs``, and the number of counted pages with each."""
+        keys, run = np.unique(runs, return_inverse=True)
+        page, page_count = self._stream.page[starts], len(self.pages)
+        pairs = arrays.distinct((run * page_count + page)[self._counted[page]])
+        return keys, np.bincount(pairs // page_count, minlength=len(keys))
+
+    @cached_property
+    def _stream(self) -> _Stream:
+        return _Stream(self.texts, self.zone, self.slots[self.place], self.bounds)
+
+    @cached_property
+    def _runs(self) -> tuple[np.ndarray, np.ndarray]:
+        return runs_over(self._stream.tokens, self._stream.word_places, self.rules.min_run)
+
+    @cached_property
+    def _counted(self) -> np.ndarray:
+        return self._originals(Topic.PRINTS, self._stream.prints)
+
+    @cached_property
+    def _outlines(self) -> np.ndarray:
+        """Prints that also tell apart pages of equal words whose links, headlines or containers differ."""
+        marks = (np.arange(len(self.page)) - self.bounds[self.page]).astype(np.uint64)
+        for detail in (self.is_links, self.is_headline, self.box):
+            marks = arrays.scramble(marks * arrays.ODD + detail.astype(np.uint64))
+        return self._stream.prints + self._per_page(marks.view(np.int64))
+
+    @cached_property
+    def _template_pages(self) -> float:
+        page_count = self._counted.sum() if self.is_whole else received(self.totals, Topic.PAGES)[1][0]
+        return max(self.rules.template_pages, self.rules.template_share * page_count)
+
+    @cached_property
+    def _spread(self) -> np.ndarray:
+        """For each word, on how many distinct pages of the host a run around it is known to stand."""
+        stream, original = self._stream, np.unique(self._stream.prints, return_inverse=True)[1]
+        spread = repeat_spread(stream.tokens, original[stream.page], self.rules.min_run)
+        if not self.is_whole:
+            starts, runs = self._runs
+            holders = np.maximum(*(totals_of(self.totals, topic, runs) for topic in (Topic.REPEATS, Topic.TEMPLATES)))
+            starts, holders = starts[holders > 1], holders[holders > 1]
+            for offset in range(self.rules.min_run):
+                spread[starts + offset] = np.maximum(spread[starts + offset], holders)
+        return spread[stream.word_places]
+
+    def _share_on(self, page_count: float) -> np.ndarray:
+        """Per block, the share of its words in repeats on ``page_count`` pages or more."""
+        word_bounds = self._stream.word_bounds
+        return np.diff(arrays.bounds_of(self._spread >= page_count)[word_bounds]) / np.diff(word_bounds)
+
+    @cached_property
+    def _slot_tallies(self) -> list[Tally]:
+        parts = self.size.astype(np.int64) * _BYTE_PARTS * self._counted[self.page]
+        amounts = {Topic.SLOT_SHARED: np.ceil(self._share_on(2) * parts), Topic.SLOT_SIZE: parts}
+        return [Tally(topic, self.slots, sums_by(self.place, own, len(self.slots))) for topic, own in amounts.items()]
+
+    @cached_property
+    def _repeated(self) -> np.ndarray:
+        place, size, content, in_article = self.place, self.size, self.content, self.in_article
+        shared, is_template = self._share_on(2), self._share_on(self._template_pages) == 1
+        place_shared = np.divide(*map(self._of_host, self._slot_tallies))
+        repeated = is_template | (~in_article & (np.minimum(shared, place_shared[place]) >= self.rules.covered))
+        # A page with no run of its own is a copy of another, not a bare template.
+        is_copy = self._per_page(size * (content & ~repeated)) == 0
+        for copy in np.flatnonzero(is_copy & (self._per_page(content) > 0)):
+            own = slice(self.bounds[copy], self.bounds[copy + 1])
+            fullest = np.bincount(place[own], size[own] * content[own]).argmax()
+            repeated[own] &= ~(in_article[own] | ((place[own] == fullest) & ~is_template[own]))
+        return repeated
+
+    @cached_property
+    def _headed(self) -> list[np.ndarray]:
+        """The unique blocks of each page that has a headline among them, but no marked article."""
+        unmarked = np.flatnonzero(self.content & ~self._repeated & ~self.in_article)
+        by_page = np.split(unmarked, np.flatnonzero(np.diff(self.page[unmarked])) + 1)
+        return [own for own in by_page if self.is_headline[own].any()]
+
+    @cached_property
+    def _merit(self) -> Tally:
+        merit, counted = np.zeros(len(self.slots), np.int64), self._originals(Topic.OUTLINES, self._outlines)
+        for own in self._headed:
+            if counted[self.page[own[0]]]:
+                fullest, box = np.zeros_like(merit), self.box[own]
+                np.maximum.at(fullest, self.place[own], sums_by(box, self.size[own], box.max() + 1)[box])
+                merit += fullest
+        return Tally(Topic.MERIT, self.slots, merit)
+
+    def _within_story(self) -> np.ndarray:
+        """False for the blocks of pages without a marked article that lie before the headline or after the story.
+
+        The story's slot is the one, from the headline on, whose fullest container has most text over the
+        host's pages; comments and teasers come in many small ones. A page without a headline keeps all.
+        """
+        place, box, within = self.place, self.box, np.ones(len(self.page), bool)
+        if not self._headed:
+            return within
+        merit = self._of_host(self._merit)
+        for own in self._headed:
+            headlines = own[self.is_headline[own]]
+            below = place[own[own >= headlines[-1]]]
+            story = own[place[own] == below[merit[below].argmax()]]
+            nested = (box[own] >= box[story[0]]) & (box[own] <= self.last_box[story[-1]])
+            within[own] = nested | ((own >= headlines[0]) & (own <= story[-1]))
+        return within

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -91,6 +92,49 @@ def test_a_repeat_on_two_pages_is_found_in_whichever_shards_they_lie(cramped, sh
     assert values(found, "page_id", "text") == [(n, text) for n, _, _, text in cases]
 
 
+def test_a_flood_of_copies_does_not_hide_a_notice_in_every_article(cramped):
+    stories = [prose(n, 30) for n in range(100)] + [prose(0, 30)] * 5000
+    notice = prose(990, 12)
+    rows = [(n, f"http://big.example/{n}", f"<article><p>{story}<p>{notice}") for n, story in enumerate(stories)]
+    assert values(extract_main_text(pages_of(cramped, rows)), "page_id", "text") == [*enumerate(stories)]
+
+
+@pytest.mark.parametrize("shard_pages", [3, 40])
+def test_a_template_needs_its_share_of_the_whole_host(cramped, shard_pages):
+    rows, expected = [], []
+    for host, with_notice in enumerate([149, 150]):
+        for n in range(200):
+            text = prose(n, 30) + f"\n{prose(990, 12)}" * (n < with_notice)
+            rows.append((len(rows), f"http://{host}.example/{n}", f"<article>{paragraphs(text)}"))
+            expected.append(text if with_notice < 150 else prose(n, 30))
+    found = extract_main_text(pages_of(cramped, rows), shard_pages=shard_pages)
+    assert values(found, "page_id", "text") == [*enumerate(expected)]
+
+
+def test_texts_and_counts_do_not_depend_on_the_size_of_the_shards(cramped):
+    dice = random.Random(0)
+
+    def page(pool):
+        a, b, c, d, e = (prose(seed, 8 + seed % 20) for seed in dice.choices(range(pool), k=5))
+        headline = f"<h1>{prose(dice.randrange(10**6), 4)}</h1>"
+        return dice.choice(
+            [
+                f"<div class='a'>{a}</div>{headline}<div class='b'>{b}</div><div class='c'>{c}</div><aside>{d}",
+                f"<nav>{a}</nav><article><p>{b}<p>{c}<p>{d}<p class='{'ad' * (pool % 20 == 0)}'>{e}",
+                f"<article class='wide'><p>{a}<p>{b}</article><footer>{c}",
+            ]
+        )
+
+    hosts = {pool: [page(pool) for _ in range(40)] for pool in range(10, 130, 10)}
+    for own in hosts.values():
+        own += [*own[:3] * 10, *[html.replace("h1", "h2") for html in own[:9]], None]
+    hosted = [(f"http://{pool}.example/", html) for pool, own in hosts.items() for html in own]
+    pages = pages_of(cramped, [(n, *row) for n, row in enumerate(hosted)])
+    whole = values(extract_main_text(pages))
+    for shard_pages in (2, 25):
+        assert values(extract_main_text(pages, shard_pages=shard_pages)) == whole
+
+
 def test_pages_are_parsed_and_shuffled_once(spark):
     rows = [(n, f"http://big.example/{n}", unmarked(prose(n, 30), n)) for n in range(20)]
     plan = executed_plan(extract_main_text(pages_of(spark, rows), shard_pages=4))
