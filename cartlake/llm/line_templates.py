@@ -4,9 +4,10 @@ Tokens with a digit, an ``@`` or a URL scheme are masked. A line then descends t
 number of tokens and its leading tokens. In its leaf it joins an earlier line that it resembles,
 and the positions in which a group's lines differ become variable fields of their template.
 
-Drain reads one line after another. Here the lines of a leaf are ordered by hash, and each token
-names the first line that has it in that position. A line is compared with those that its tokens
-name, so no leaf is ever gathered in one task, and everything is built-in functions, sums and joins.
+Drain reads one line after another. Here the lines of a leaf are ordered by hash, and each joins the
+earliest of all that it resembles. It is compared with the first holders of its tokens, which settles
+large groups cheaply, and then with the still earlier lines that an exact prefix filter leaves. No
+leaf is ever gathered in one task, and everything is built-in functions, sums and joins.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ _VARIABLE_TOKEN = rf"(?<!\S)\S*?(?:{_VARIABLE_MARK})\S*+"
 _DOCUMENT = ("doc_key", "text_key")
 _VARIANT = ("leaf", "variant")
 _GROUP = ("leaf", "founder")
+_SKETCH = tuple(f"sketch_{bit}" for bit in range(8))
+_SLICE_HOLDERS = 1024
 
 
 @dataclass(frozen=True)
@@ -145,43 +148,105 @@ def _variant_tokens(keyed: DataFrame, lines: DataFrame, tree: TemplateTree) -> D
 
 
 def _merge(variants: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The variants that join a ``founder``, their earliest similar nominee, with the positions ``differing``."""
-    nominated = _nominees(variants, tree).join(variants, list(_VARIANT))
+    """The variants that join a ``founder``, the earliest that is similar, with the positions ``differing``."""
+    profiles = materialize(_profiles(variants, tree))
+    nominated = materialize(_earliest(_similar(_nominees(profiles, tree), variants, tree)))
+    rivals = materialize(_rivals(profiles, nominated, tree))
+    return _earliest(nominated.unionByName(_similar(rivals, variants, tree)))
+
+
+def _similar(pairs: DataFrame, variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``pairs`` whose variant resembles its ``founder``, with the positions ``differing``."""
     differing = F.transform("tokens", lambda token, at: F.when(token != F.get("founding", at), at))
-    compared = balanced_join(nominated, variants.toDF(*_GROUP, "founding"), _GROUP)
+    compared = balanced_join(balanced_join(pairs, variants, _VARIANT), variants.toDF(*_GROUP, "founding"), _GROUP)
     similar = compared.withColumn("differing", F.array_compact(differing)).where(
         (F.size("tokens") - F.size("differing")) / F.size("tokens") >= tree.similarity
     )
+    return similar.select(*_VARIANT, "founder", "differing")
+
+
+def _earliest(similar: DataFrame) -> DataFrame:
     earliest = similar.groupBy(*_VARIANT).agg(F.min(F.struct("founder", "differing")).alias("choice"))
     return earliest.select(*_VARIANT, "choice.*")
 
 
-def _nominees(variants: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each variant with every earlier one that was first to have one of its tokens and may be its ``founder``.
+def _implied(tree: TemplateTree) -> int:
+    """All lines of a leaf share its path, so the path's last token stands for this many others."""
+    return max(tree.leading_tokens - 1, 0)
 
-    A nominee shares the tokens that name it, and at most also those that name earlier nominees. That
-    rules out the nominees that cannot be similar enough, and those after one that is sure to be.
-    """
-    # All lines of a leaf share its path, so the path's last token stands for the others.
-    implied = max(tree.leading_tokens - 1, 0)
 
-    def suffices(tokens: Column) -> Column:
-        return (implied + tokens) / F.col("n_tokens") >= tree.similarity
+def _suffices(fields: Column, tree: TemplateTree) -> Column:
+    return (_implied(tree) + fields) / F.col("n_tokens") >= tree.similarity
+
 
+def _profiles(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The variants that share enough fields, which are tokens in their positions, to resemble any other.
+
+    ``firsts`` holds the first holder of each field, if it is earlier. With fields ordered by rarity, the
+    first that two similar lines have in common must leave enough others, so it is in the ``prefix`` of
+    both. Fields of two holders are left out there, since one of the two is their first holder.
+    """
     hashes = F.transform("tokens", lambda token, position: F.xxhash64("leaf", position, token))
-    fields = variants.select(
-        *_VARIANT, F.size("tokens").alias("n_tokens"), F.explode(F.slice(hashes, implied + 1, F.size("tokens")))
+    listed = F.posexplode(F.slice(hashes, _implied(tree) + 1, F.size("tokens"))).alias("position", "field")
+    fields = variants.select(*_VARIANT, F.size("tokens").alias("n_tokens"), listed)
+    counts = fields.groupBy("field").agg(F.min("variant").alias("first"), F.count("*").alias("holders"))
+    shared = balanced_join(fields, counts.where("holders > 1"), "field")
+    # Each word of the sketch has one bit of every field's hash, at the field's position modulo 64.
+    sketch = [F.expr(f"bit_xor(((field >> {bit}) & 1) << position) AS {name}") for bit, name in enumerate(_SKETCH)]
+    by_variant = shared.repartition(*_VARIANT).groupBy(*_VARIANT, "n_tokens")
+    profiles = by_variant.agg(
+        F.count("*").alias("n_shared"),
+        F.collect_list(F.when(F.col("first") < F.col("variant"), F.col("first"))).alias("firsts"),
+        F.sort_array(F.collect_list(F.struct("holders", "field", "first"))).alias("prefix"),
+        *sketch,
     )
-    firsts = fields.groupBy("col").agg(F.min("variant").alias("founder"), F.count("*").alias("holders"))
-    shared = balanced_join(fields, firsts.where("holders > 1").drop("holders"), "col").where("founder < variant")
+    prefix = F.filter("prefix", lambda field, at: (field["holders"] > 2) & _suffices(F.col("n_shared") - at, tree))
+    return profiles.where(_suffices(F.col("n_shared"), tree)).withColumn("prefix", prefix).drop("n_shared")
+
+
+def _nominees(profiles: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each variant with every earlier one that was first to have one of its tokens and may be its ``founder``.
+
+    A nominee shares the tokens that name it, and at most also those that name earlier nominees. That
+    rules out the nominees that cannot be similar enough, and those after one that is sure to be.
+    """
+    shared = profiles.select(*_VARIANT, "n_tokens", F.explode("firsts").alias("founder"))
     in_order = Window.partitionBy(*_VARIANT).orderBy("founder")
     bounds = {
         "at_most": F.sum("count").over(in_order),
         "best_earlier": F.max("count").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
     }
     votes = shared.groupBy(*_VARIANT, "n_tokens", "founder").count().withColumns(bounds)
-    is_open = F.isnull("best_earlier") | ~suffices(F.col("best_earlier"))
-    return votes.where(suffices(F.col("at_most")) & is_open).select(*_VARIANT, "founder")
+    is_open = F.isnull("best_earlier") | ~_suffices(F.col("best_earlier"), tree)
+    return votes.where(_suffices(F.col("at_most"), tree) & is_open).select(*_VARIANT, "founder")
+
+
+def _rivals(profiles: DataFrame, nominated: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each variant with every other possible ``founder`` before the one ``nominated``, or else before itself.
+
+    Two sketches differ in no more places than their lines do, which rules out most pairs unread. A
+    field's holders are cut into slices by their order. That spreads a common field over tasks, and
+    spares a variant the slices after its limit.
+    """
+
+    def slice_of(variant: str) -> Column:
+        return F.floor((F.col(variant) / 2.0**64 + 0.5) * F.col("holders") / _SLICE_HOLDERS)
+
+    lines = profiles.where(F.size("prefix") > 0)
+    limited = balanced_join(lines, nominated.drop("differing"), _VARIANT, "left")
+    limit = F.coalesce("founder", "variant").alias("limit")
+    seeking = limited.select(*_VARIANT, "n_tokens", *_SKETCH, limit, F.inline("prefix"))
+    slices = F.explode(F.sequence(slice_of("first"), slice_of("limit")))
+    seekers = seeking.where(F.col("first") < F.col("limit")).withColumn("slice", slices)
+    held = lines.select("leaf", F.col("variant").alias("founder"), *_SKETCH, F.inline("prefix"))
+    holders = held.where(F.col("first") < F.col("founder")).select(
+        *_GROUP, "field", slice_of("founder").alias("slice"), *[F.col(name).alias(f"other_{name}") for name in _SKETCH]
+    )
+    # Spark does not see that the lists were unfolded, and would broadcast a side by its stored size.
+    met = balanced_join(seekers, holders.hint("merge"), ["leaf", "field", "slice"])
+    unequal = F.expr(f"bit_count({' | '.join(f'({name} ^ other_{name})' for name in _SKETCH)})")
+    may_resemble = (F.col("n_tokens") - unequal) / F.col("n_tokens") >= tree.similarity
+    return met.where((F.col("founder") < F.col("limit")) & may_resemble).select(*_VARIANT, "founder").distinct()
 
 
 def _recurring(lines: DataFrame) -> DataFrame:

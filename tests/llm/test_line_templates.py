@@ -84,20 +84,33 @@ def test_a_long_line_of_two_documents_stays_only_in_the_first(spark):
     ]
 
 
+def compared_with_all_earlier(docs, lines):
+    """The text that stays of each document of one line, if the lines of their leaf are read one by one."""
+    tokens, read, founders = [line.split() for line in lines], [], {}
+    for _, n in values(docs.select(F.xxhash64(F.split("text", " ")), "doc_id")):
+        read.append(n)
+        founders[n] = next(m for m in read if sum(map(str.__eq__, tokens[n], tokens[m])) / len(tokens[n]) >= 0.6)
+    sizes = Counter(founders.values())
+    return [(n, "" if sizes[founders[n]] >= 3 else line) for n, line in enumerate(lines)]
+
+
 def test_a_crowded_leaf_equals_reading_its_lines_one_by_one(cramped):
     dice = random.Random(0)
     lines = sorted({" ".join(["one", "shared", "path", *dice.choices("abc", k=17)]) for _ in range(400)})
     docs = documents(cramped, enumerate(lines))
-    tokens, first_with, founders = [line.split() for line in lines], {}, {}
-    for arrival, n in values(docs.select(F.xxhash64(F.split("text", " ")), "doc_id")):
-        nominees = sorted({first_with.setdefault(field, (arrival, n)) for field in enumerate(tokens[n])})
-        similar = (other for _, other in nominees if sum(map(str.__eq__, tokens[n], tokens[other])) >= 12)
-        founders[n] = next(similar, n)
-    sizes = Counter(founders.values())
-    expected = [(n, "" if sizes[founders[n]] >= 3 else line) for n, line in enumerate(lines)]
+    expected = compared_with_all_earlier(docs, lines)
     assert values(drop_template_lines(docs, passage_tokens=21), "doc_id", "text") == expected
     assert 20 < sum(not text for _, text in expected) < len(lines) - 20
 
 
+@pytest.mark.parametrize(("letters", "length", "count"), [("abcdefghij", 6, 2000), ("abc", 17, 5000), ("ab", 150, 200)])
+def test_lines_meet_although_unrelated_ones_hold_their_tokens_first(cramped, letters, length, count):
+    dice = random.Random(0)
+    lines = sorted({" ".join(["one", "shared", "path", *dice.choices(letters, k=length)]) for _ in range(count)})
+    docs = documents(cramped, enumerate(lines))
+    found = drop_template_lines(docs, passage_tokens=1000)
+    assert values(found, "doc_id", "text") == compared_with_all_earlier(docs, lines)
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_template_lines(documents(spark, [])).isEmpty()
