@@ -8,9 +8,12 @@ run that stops can simply be repeated.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartlake.operators.cleaning import pick
 from cartlake.operators.joins import is_small, stack
@@ -59,18 +62,21 @@ def stored_rows(table: Table, keys: KeySet) -> DataFrame:
 def change_feed(before: DataFrame, after: DataFrame, *keys: str, ignoring: Collection[str] = ()) -> DataFrame:
     """The keys whose rows differ, with ``change_type``, ``rows_before`` and ``rows_after``.
 
-    Rows are compared by value, apart from the columns ``ignoring``, and nulls equal each other.
+    Rows are compared by value, apart from the columns ``ignoring``, and nulls equal each other. Each
+    is reduced to a 128-bit hash where it is read, so only sums per key are shuffled, however wide it is.
     """
-    compared = [name for name in before.columns if name not in ignoring]
-    sides = stack([before.withColumn("_before", F.lit(1)), after.withColumn("_after", F.lit(1))])
+    sides = stack([before.withColumn("_side", F.lit(-1)), after.withColumn("_side", F.lit(1))])
+    compared = [sides.schema[name] for name in before.columns if name not in ignoring]
+    side, hashes = F.col("_side"), {f"_hash{half}": _row_hash(compared, half) for half in (0, 1)}
+    # Sums of 32-bit words do not overflow, and unlike an exclusive or they count repeated rows.
+    words = [word for name in hashes for word in (F.shiftright(name, 32), F.shiftright(F.shiftleft(name, 32), 32))]
     per_key = (
-        sides.groupBy(*compared)
-        .agg(F.count("_before").alias("_before"), F.count("_after").alias("_after"))
+        sides.withColumns(hashes)
         .groupBy(*keys)
         .agg(
-            F.sum("_before").alias("rows_before"),
-            F.sum("_after").alias("rows_after"),
-            F.bool_or(F.col("_before") != F.col("_after")).alias("differs"),
+            F.count_if(side < 0).alias("rows_before"),
+            F.count_if(side > 0).alias("rows_after"),
+            reduce(or_, [F.sum(side * word) != 0 for word in words]).alias("differs"),
         )
     )
     change_type = (
@@ -156,6 +162,16 @@ def _stage_other_rows(table: Table, partitions: Sequence[str], replaced: KeySet)
     return [table.stage(replaced.drop(table.read(partitions)), arranged=replaced.is_broadcast)]
 
 
+def _row_hash(fields: Sequence[T.StructField], seed: int) -> Column:
+    """Spark's hash skips nulls, so their places are hashed too; within a nested value, its JSON tells them."""
+
+    def nulls(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        return F.to_json(value) if isinstance(field.dataType, T.StructType | T.ArrayType) else value.isNull()
+
+    return F.xxhash64(F.lit(seed), *map(nulls, fields), *[f"`{field.name}`" for field in fields])
+
+
 def _labels(partition: Column | str) -> Column:
     """Aggregate: the distinct partition labels, joined by spaces, since observed values must be scalars."""
     return F.array_join(F.collect_set(partition), " ")

@@ -157,9 +157,12 @@ def fact_drift_report(spark: SparkSession, folder: str, earlier_runs: Sequence[d
     """
     shop = Shop(spark, folder)
     table = fact_loads.fact_table(spark, f"{folder}/gold")
+    current = shop.stored_silver()
     if not table.exists:
-        table = shop.replayed_facts([*earlier_runs, None])
-    return reconciliation.fact_drift(table.read(), star.fact_orders(shop.silver_tables()))
+        absent = fact_loads.fact_table(spark, scratch_folder(spark, "gold"))
+        table = shop.replayed_facts(earlier_runs) if earlier_runs else absent
+        fact_loads.load(table, current)
+    return reconciliation.fact_drift(table.read(), star.fact_orders(current))
 
 
 def _both_sides(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -86,6 +87,26 @@ def recorded_writes() -> Iterator[list[str]]:
         yield plans
 
 
+def shuffles(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns in each shuffle that is planned for ``rows``."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#\d+", names)) for names in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
+@contextmanager
+def recorded_shuffles() -> Iterator[list[set[str]]]:
+    """Collect the :func:`shuffles` of every Parquet write."""
+    parquet, found = DataFrameWriter.parquet, []
+
+    def recording(self: DataFrameWriter, *args, **kwargs) -> None:
+        found.extend(shuffles(self._df))
+        parquet(self, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield found
+
+
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet files of a shop."""
     with duckdb.connect() as connection:
