@@ -24,6 +24,13 @@ _RANGE_BUCKETS = 4096
 _RANGES = 24
 
 
+def broadcast_capacity(rows: DataFrame) -> int:
+    """How many rows with these columns may be broadcast; negative if their width has no bound."""
+    limit = int(rows.sparkSession.conf.get(KEY_BROADCAST_BYTES, str(DEFAULT_KEY_BROADCAST_BYTES)))
+    is_bounded = all(isinstance(field.dataType, _FIXED_WIDTH) for field in rows.schema)
+    return limit // (_ENTRY_BYTES * (1 + len(rows.columns))) if is_bounded else -1
+
+
 @dataclass(frozen=True)
 class KeySet:
     """Some ``rows`` of key columns, and whether they are known to be few enough to broadcast.
@@ -50,9 +57,7 @@ class KeySet:
     @classmethod
     def counted(cls, keys: DataFrame, at_most: int) -> KeySet:
         """Distinct keys with a known bound on their number. Text, whose length has none, is shuffled."""
-        limit = int(keys.sparkSession.conf.get(KEY_BROADCAST_BYTES, str(DEFAULT_KEY_BROADCAST_BYTES)))
-        is_bounded = all(isinstance(key.dataType, _FIXED_WIDTH) for key in keys.schema)
-        fits = is_bounded and at_most * _ENTRY_BYTES * (1 + len(keys.columns)) <= limit
+        fits = at_most <= broadcast_capacity(keys)
         return cls(F.broadcast(keys) if fits else keys, is_broadcast=fits)
 
     def keep(self, rows: DataFrame) -> DataFrame:

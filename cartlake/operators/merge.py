@@ -17,11 +17,21 @@ from pyspark.sql import types as T
 
 from cartlake.operators.cleaning import pick
 from cartlake.operators.joins import is_small, stack
-from cartlake.operators.keys import KeySet
+from cartlake.operators.keys import KeySet, broadcast_capacity
 from cartlake.session import together
-from cartlake.sources.scratch import materialize_counted, materialize_measured
+from cartlake.sources.scratch import (
+    local_frame,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_parts,
+    scratch_folder,
+)
 from cartlake.sources.tables import Notes, Staged, Table
 
+# Groups of a table's partitions, each with the keys that were found in it.
+Finds = list[tuple[list[str], KeySet]]
+
 
 def merge_by_key(
     table: Table,
@@ -86,19 +96,42 @@ def change_feed(before: DataFrame, after: DataFrame, *keys: str, ignoring: Colle
 
 
 def restate(
-    table: Table, scope: KeySet, fresh: DataFrame, ignoring: Collection[str] = (), notes: Notes | None = None
+    table: Table,
+    scope: KeySet,
+    fresh: DataFrame,
+    ignoring: Collection[str] = (),
+    notes: Notes | None = None,
+    *,
+    arranged: bool = False,
 ) -> DataFrame:
     """Give the keys in ``scope`` the rows that ``fresh`` has for them; return the :func:`change_feed`.
 
     ``scope`` has one column and includes every key of ``fresh``, which is read twice. Keys without
-    a difference keep their stored rows.
+    a difference keep their stored rows. Rows that are ``arranged``, as for :meth:`Table.stage`, are
+    computed once and reach the table without a further shuffle.
     """
     (key,) = scope.rows.columns
-    before = stored_rows(table, scope) if table.exists else table.read_or_empty(fresh.schema)
-    feed, changes = materialize_counted(change_feed(before, fresh, key, ignoring=ignoring))
-    if changes or notes:
-        changed = KeySet.counted(feed.select(key), changes)
-        merge_by_key(table, changed.keep(fresh), key, scope=changed, notes=notes)
+    if arranged:
+        offered = Table(table.spark, scratch_folder(table.spark, "fresh"), table.partition_label())
+        offered.replace(fresh, arranged=True)
+        fresh = offered.read()
+    if scope.is_broadcast or not table.exists:
+        before = stored_rows(table, scope) if table.exists else table.read_or_empty(fresh.schema)
+        feed = change_feed(before, fresh, key, ignoring=ignoring)
+    else:
+        # Cutting the feed to the scope shuffles a short row per key, where cutting the table would shuffle it whole.
+        # It is stored first, or Spark might move the cut down to the table.
+        feed = scope.keep(materialize(change_feed(table.read().where(scope.ranges), fresh, key, ignoring=ignoring)))
+    feed, changes = materialize_counted(feed)
+    changed = KeySet.counted(feed.select(key), changes)
+    if changes and arranged and not changed.is_broadcast:
+        finds, (touched, kept) = together(
+            table.spark, lambda: _search(offered, changed), lambda: _stage_without(table, changed)
+        )
+        added = [table.stage(keys.keep(offered.read(group)), arranged=keys.is_broadcast) for group, keys in finds]
+        table.publish(*added, *kept, dropping=touched, notes=notes)
+    elif changes or notes:
+        merge_by_key(table, changed.keep(fresh), key, scope=changed, notes=notes, arranged=arranged)
     return feed
 
 
@@ -135,31 +168,64 @@ class Upsert:
         """Write the new and changed rows, and publish them together with ``notes``."""
         table, key = self._table, self._key
         rows = pick(self.changes.where("NOT before <=> after").select(key, "after.*"), *self._columns)
-        replaced = KeySet.counted(self.changes.where("before <> after").select(key), self.measured["outdated"])
-        touched = table.holding(self.measured["held"].split())
-        added, kept = together(
-            table.spark, lambda: table.stage(rows), lambda: _stage_other_rows(table, touched, replaced)
+        outdated = self.changes.where("before <> after").select(key, "_partition")
+        finds = _grouped(table, outdated, self.measured["outdated"], self.measured["held"].split())
+        added, (touched, kept) = together(
+            table.spark, lambda: table.stage(rows), lambda: _stage_other_rows(table, finds)
         )
         table.publish(added, *kept, dropping=touched, notes=notes)
 
 
-def _stage_without(table: Table, keys: KeySet) -> tuple[list[str], list[Staged]]:
-    """The partitions that hold any of ``keys``, and a copy of their other rows.
+def _search(table: Table, keys: KeySet) -> Finds:
+    """Where the table holds any of ``keys``. Only the columns that tell key and partition are read.
 
     Most keys of a load are new, so those found can often be broadcast even if all of them cannot.
     """
+    if not table.partitions:
+        return []
     placed = keys.find(table.read()).select(*keys.rows.columns, table.partition_label().alias("_partition"))
     found, measured = materialize_measured(placed.distinct(), held=_labels("_partition"))
-    replaced = KeySet.counted(found.drop("_partition"), measured["row_count"])
-    touched = table.holding(measured["held"].split())
-    return touched, _stage_other_rows(table, touched, replaced)
+    return _grouped(table, found, measured["row_count"], measured["held"].split())
 
 
-def _stage_other_rows(table: Table, partitions: Sequence[str], replaced: KeySet) -> list[Staged]:
-    """Copy ``partitions`` without the rows of the ``replaced`` keys."""
-    if not partitions:
-        return []
-    return [table.stage(replaced.drop(table.read(partitions)), arranged=replaced.is_broadcast)]
+def _grouped(table: Table, found: DataFrame, count: int, labels: Sequence[str]) -> Finds:
+    """Group the partitions of ``count`` keys with their ``_partition`` so that each group's keys can be broadcast.
+
+    The table's rows then stay where they are, however many keys there are in all. Partitions that
+    alone hold too many form the first group, which is shuffled.
+    """
+    keys, touched = found.drop("_partition"), table.holding(labels)
+    capacity = broadcast_capacity(keys)
+    if count <= capacity or len(touched) < 2:
+        return [(touched, KeySet.counted(keys, count))] if touched else []
+    held: dict[str, dict[str, int]] = {partition: {} for partition in touched}
+    for label, size in found.groupBy("_partition").count().collect():
+        for partition in table.holding([label]):
+            held[partition][label] = size
+    groups, sizes = [[], []], [0, 0]
+    for partition in touched:
+        size = sum(held[partition].values())
+        if size <= capacity < sizes[-1] + size:
+            groups.append([])
+            sizes.append(0)
+        at = -1 if size <= capacity else 0
+        groups[at].append(partition)
+        sizes[at] += size
+    members = {(label, at) for at, group in enumerate(groups) for partition in group for label in held[partition]}
+    numbers = F.broadcast(local_frame(table.spark, sorted(members), "_partition string, _group int"))
+    parts = materialize_parts(found.join(numbers, "_partition").drop("_partition"), "_group", len(groups))
+    return [(group, KeySet.counted(part, size)) for group, part, size in zip(groups, parts, sizes) if group]
+
+
+def _stage_without(table: Table, keys: KeySet) -> tuple[list[str], list[Staged]]:
+    """The partitions that hold any of ``keys``, and a copy of their other rows."""
+    return _stage_other_rows(table, _search(table, keys))
+
+
+def _stage_other_rows(table: Table, finds: Finds) -> tuple[list[str], list[Staged]]:
+    """The partitions of ``finds``, and a copy without the keys found; one group, and so one broadcast, at a time."""
+    kept = [table.stage(keys.drop(table.read(group)), arranged=keys.is_broadcast) for group, keys in finds]
+    return [partition for group, _ in finds for partition in group], kept
 
 
 def _row_hash(fields: Sequence[T.StructField], seed: int) -> Column:

@@ -23,7 +23,7 @@ from cartlake.operators.merge import merge_by_key, restate
 from cartlake.plans import star
 from cartlake.plans.silver import AMOUNTS, RULES
 from cartlake.session import concurrently
-from cartlake.sources.scratch import local_frame, materialize
+from cartlake.sources.scratch import local_frame
 from cartlake.sources.tables import DatedTable
 
 # The high-water mark of a table without any dated order.
@@ -82,9 +82,11 @@ def backfill(table: DatedTable, silver: star.Silver, first: dt.date, last: dt.da
         raise ValueError(f"the range {first} to {last} is empty")
     in_range = F.col("order_date").between(first, last)
     dated = silver["orders"].where(in_range)
-    fresh = materialize(star.fact_orders(star.restricted({**silver, "orders": dated}, KeySet.of(dated, "order_id"))))
-    orders = stack(rows.select("order_id") for rows in (table.read(table.between(first, last)).where(in_range), fresh))
-    return restate(table, KeySet.stored(orders, "order_id"), fresh, ignoring=LINEAGE.names)
+    due = KeySet.of(dated, "order_id")
+    current = star.restricted({**silver, "orders": dated}, due)
+    with_items = due.keep(current["order_items"].select("order_id"))
+    orders = stack([table.read(table.between(first, last)).where(in_range).select("order_id"), with_items])
+    return _restate(table, current, KeySet.stored(orders, "order_id"))
 
 
 def apply_changes(table: DatedTable, silver: star.Silver, arrivals: Mapping[str, DataFrame]) -> DataFrame:
@@ -96,8 +98,7 @@ def apply_changes(table: DatedTable, silver: star.Silver, arrivals: Mapping[str,
     if not table.exists:
         raise FileNotFoundError(f"there is no table at {table.path}")
     affected = affected_orders(table, arrivals)
-    fresh = materialize(star.fact_orders(star.restricted(silver, affected)))
-    return restate(table, affected, fresh, ignoring=LINEAGE.names)
+    return _restate(table, star.restricted(silver, affected), affected)
 
 
 def rebuild_affected(table: DatedTable, silver: star.Silver, arrivals: Mapping[str, DataFrame]) -> None:
@@ -148,6 +149,10 @@ def _rebuild(table: DatedTable, silver: star.Silver, orders: KeySet) -> int:
     return merge_by_key(table, _fact_rows(table, silver), "order_id", scope=orders, arranged=True)
 
 
+def _restate(table: DatedTable, silver: star.Silver, orders: KeySet) -> DataFrame:
+    return restate(table, orders, _fact_rows(table, silver), ignoring=LINEAGE.names, arranged=True)
+
+
 def _keys(bronze: DataFrame, column: str) -> DataFrame:
     """A key column of bronze rows as the fact table holds and names it."""
     if column == "date":

@@ -90,6 +90,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
+def materialize_parts(rows: DataFrame, part: str, parts: int) -> list[DataFrame]:
+    """Like :func:`materialize`, but cut by the numbers below ``parts`` in the column ``part``, which is dropped."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder, partitionBy=part)
+    stored = rows.sparkSession.read.schema(rows.schema).load(folder, "parquet")
+    return [stored.where(F.col(part) == number).drop(part) for number in range(parts)]
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: T.StructType | str) -> DataFrame:
     """A few rows, such as a job's statuses, as a relation that needs no Python workers."""
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()

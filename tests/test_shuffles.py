@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from cartlake.catalog import QUERIES
 from cartlake.operators import merge
-from cartlake.operators.keys import KEY_BROADCAST_BYTES
-from tests.helpers import frame, shuffles, values
+from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
+from cartlake.sources.tables import DatedTable
+from tests.helpers import frame, recorded_shuffles, shuffles, values
 
 
 @pytest.fixture
@@ -42,3 +45,21 @@ def test_the_drift_report_neither_cleans_again_nor_shuffles_fact_rows(spark, awk
     report = QUERIES["fact_drift_report"](spark, awkward_shop, earlier_runs=())
     assert not [file for file in report.inputFiles() if "/raw_" in file]
     assert not with_fact_rows(shuffles(report))
+
+
+def test_many_keys_are_merged_month_by_month_without_shuffling_the_rows_that_stay(large, tmp_path):
+    schema, table = "k long, on date, v string", DatedTable(large, str(tmp_path), "on")
+    rows = {key: (key, dt.date(2023, 1 + key % 4, 1 + key % 9), "old") for key in range(60)}
+    table.replace(frame(large, schema, *rows.values()))
+    moved = {key: (key, None, "new") for key in range(20)}
+    with recorded_shuffles() as shuffled:
+        merge.merge_by_key(table, frame(large, schema, *moved.values()), "k", arranged=True)
+    assert not [names for names in shuffled if "v" in names]
+    assert values(table.read()) == sorted((rows | moved).values())
+
+    # The undated rows alone now hold too many keys, and the months are about to be split into days.
+    large.conf.set("spark.cartlake.dayPartitionBytes", "0")
+    table, fresh = DatedTable(large, str(tmp_path), "on"), [rows[key] for key in range(25)]
+    feed = merge.restate(table, KeySet.of(large.range(40).toDF("k"), "k"), frame(large, schema, *fresh), arranged=True)
+    assert values(feed.groupBy("change_type").count()) == [("delete", 15), ("update", 20)]
+    assert values(table.read()) == [*fresh, *[rows[key] for key in range(40, 60)]]
