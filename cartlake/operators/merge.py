@@ -66,7 +66,12 @@ def merge_by_key(
 def stored_rows(table: Table, keys: KeySet) -> DataFrame:
     """The table's rows with one of ``keys``."""
     rows = table.read()
-    return keys.find(rows if is_small(rows) else table.read(table.partitions_of(keys.find(rows))))
+    if is_small(rows):
+        return keys.keep(rows)
+    if keys.is_broadcast:
+        return keys.find(table.read(table.partitions_of(keys.find(rows))))
+    finds = [materialize(found.keep(table.read(group))) for group, found in _search(table, keys)]
+    return stack([table.read([]), *finds])
 
 
 def change_feed(before: DataFrame, after: DataFrame, *keys: str, ignoring: Collection[str] = ()) -> DataFrame:

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,7 +120,17 @@ def affected_orders(table: DatedTable, arrivals: Mapping[str, DataFrame]) -> Key
 
 
 def _stored_with_any(stored: DataFrame, changed: list[DataFrame]) -> DataFrame:
-    """The orders with a value from one of the single columns ``changed``, all found in one scan."""
+    """The orders with a value from one of the single columns ``changed``.
+
+    A small table is scanned once. A large one is searched column by column, so that the many keys
+    of one do not force the others through a shuffle.
+    """
+
+    def search(keys: DataFrame) -> DataFrame:
+        return KeySet.of(keys, *keys.columns).find(stored.select("order_id", *keys.columns)).select("order_id")
+
+    if not is_small(stored):
+        return stack(concurrently(stored.sparkSession, search, changed))
 
     def entry(place: int) -> Column:
         (field,) = changed[place].schema
@@ -133,9 +141,6 @@ def _stored_with_any(stored: DataFrame, changed: list[DataFrame]) -> DataFrame:
     wanted = KeySet.of(
         stack(changed[place].select(F.inline(F.array(entry(place)))) for place in places), "place", "value"
     )
-    if not is_small(stored):
-        ranges = concurrently(stored.sparkSession, lambda keys: KeySet(keys, is_broadcast=False).ranges, changed)
-        stored = stored.where(reduce(or_, ranges))
     return wanted.keep(stored.select("order_id", F.inline(F.array(*map(entry, places)))))
 
 

@@ -63,3 +63,14 @@ def test_many_keys_are_merged_month_by_month_without_shuffling_the_rows_that_sta
     feed = merge.restate(table, KeySet.of(large.range(40).toDF("k"), "k"), frame(large, schema, *fresh), arranged=True)
     assert values(feed.groupBy("change_type").count()) == [("delete", 15), ("update", 20)]
     assert values(table.read()) == [*fresh, *[rows[key] for key in range(40, 60)]]
+
+
+def test_a_large_batch_finds_its_stored_rows_without_shuffling_them(large, tmp_path):
+    table = DatedTable(large, str(tmp_path), "on")
+    rows = [(key, dt.date(2023, 1 + key % 4, 1), "stored") for key in range(60)]
+    table.replace(frame(large, "id long, on date, v string", *rows))
+    with recorded_shuffles() as shuffled:
+        found = merge.stored_rows(table, KeySet.of(large.range(44, 500), "id"))
+    assert not [names for names in shuffled + shuffles(found) if "v" in names]
+    assert values(found) == rows[44:]
+    assert merge.stored_rows(table, KeySet.of(large.range(100, 500), "id")).isEmpty()
