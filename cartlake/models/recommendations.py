@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.joins import balanced_join, stack
 from cartlake.operators.ordered import sum_before
+from cartlake.operators.skew import hot_groups
 from cartlake.reports.grains import known
 from cartlake.sources.scratch import materialize
 
@@ -69,23 +70,24 @@ def taste_segments(histories: DataFrame, segments: int, passes: int) -> DataFram
     """
     start = F.pmod(F.xxhash64("customer_id"), F.lit(segments))
     histories = materialize(histories.select("customer_id", "item", start.alias("segment")))
+    resellers = hot_groups(histories, "customer_id")
     for _ in range(passes):
         owned = histories.where(F.isnotnull("item"))
         # One row per segment, so the parameter bounds this broadcast.
-        sizes = F.broadcast(owned.groupBy("segment").agg(F.count("*").alias("purchases")))
-        tastes = _buyers(owned).join(sizes, "segment").withColumnRenamed("segment", "option")
+        sizes = F.broadcast(owned.groupBy(F.col("segment").alias("option")).agg(F.count("*").alias("purchases")))
         others = F.col("buyers") - (F.col("option") == F.col("segment")).cast("int")
         mean_size = owned.agg(F.count("*") / segments).scalar()
         # The log-likelihood ratio against a product new to the segment, with one imagined buyer per mean size.
         evidence = F.ceil(F.log1p(others * mean_size / F.col("purchases")) * _UNIT)
-        choices = (
-            balanced_join(owned, tastes, "item")
+        choices = stack(
+            options.join(sizes, "option")
             .where(others > 0)
             .select("customer_id", "option", evidence.alias("evidence"))
             .groupBy("customer_id", "option")
             .agg(F.sum("evidence").alias("evidence"))
             .groupBy("customer_id")
             .agg((F.max(F.col("evidence") * segments + F.col("option")) % segments).alias("choice"))
+            for options in _options(owned, segments, resellers)
         )
         moved = balanced_join(histories, choices, "customer_id", "left")
         histories = materialize(moved.select("customer_id", "item", F.coalesce("choice", "segment").alias("segment")))
@@ -102,6 +104,25 @@ def _buyers(owned: DataFrame) -> DataFrame:
     return owned.groupBy("segment", "item").agg(F.count("*").alias("buyers"))
 
 
+def _options(owned: DataFrame, segments: int, resellers: DataFrame | None) -> list[DataFrame]:
+    """Each purchase with every segment, its ``option``, in which the item has ``buyers``; resellers apart.
+
+    An item's counts travel as short lists and become rows only in the task that holds the buyer, where
+    they are summed without a shuffle. A reseller's purchases stay spread, and sum up well in any task.
+    """
+    entry = F.struct(F.col("segment").cast("byte" if segments <= 128 else "int").alias("option"), "buyers")
+    tastes = _buyers(owned).groupBy("item").agg(F.sort_array(F.collect_list(entry)).alias("taste"))
+    tastes = tastes.selectExpr("item", "taste.option AS options", "CAST(taste.buyers AS array<int>) AS counts")
+    ordinary = owned if resellers is None else owned.join(resellers, "customer_id", "left_anti")
+    parts = [balanced_join(ordinary, tastes, "item").repartition("customer_id")]
+    if resellers is not None:
+        parts.append(balanced_join(owned.join(resellers, "customer_id", "left_semi"), tastes, "item"))
+    return [
+        part.select("*", F.posexplode("options").alias("at", "option")).withColumn("buyers", F.expr("counts[at]"))
+        for part in parts
+    ]
+
+
 def _places_needed(histories: DataFrame, picks: int) -> DataFrame:
     """For each buyer, so many first places of any ranking that ``picks`` remain whatever they own."""
     lists = histories.groupBy("customer_id", "segment").agg((F.count("item") + picks - 1).alias("last"))

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from cartlake.catalog import QUERIES
+from cartlake.models import recommendations
 from cartlake.operators import merge
 from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
 from cartlake.sources.tables import DatedTable
@@ -74,3 +75,12 @@ def test_a_large_batch_finds_its_stored_rows_without_shuffling_them(large, tmp_p
     assert not [names for names in shuffled + shuffles(found) if "v" in names]
     assert values(found) == rows[44:]
     assert merge.stored_rows(table, KeySet.of(large.range(100, 500), "id")).isEmpty()
+
+
+def test_buyers_weigh_their_segments_without_shuffling_the_evidence(large):
+    histories = large.range(600).selectExpr("id % 100 AS customer_id", "pmod(hash(id), 40) AS item").distinct()
+    with recorded_shuffles() as shuffled:
+        gathered = recommendations.taste_segments(histories, segments=128, passes=1)
+    assert not [names for names in shuffled if {"customer_id", "option"} <= names]
+    large.conf.set("spark.cartlake.hotGroupRows", "5")
+    assert values(gathered) == values(recommendations.taste_segments(histories, segments=128, passes=1))
