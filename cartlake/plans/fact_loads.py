@@ -66,9 +66,10 @@ def load(table: DatedTable, silver: star.Silver, *, lookback_days: int = 0, full
     if full_refresh or not table.exists:
         return table.replace(_fact_rows(table, silver), arranged=True)
     orders = past_high_water(silver["orders"], table, lookback_days)
-    recent = star.restricted({**silver, "orders": orders}, KeySet.of(orders, "order_id"))
+    due = KeySet.of(orders, "order_id")
+    recent = star.restricted({**silver, "orders": orders}, due)
     # An order without items has no rows to replace its stored ones with, so it is not taken.
-    return _rebuild(table, recent, KeySet.of(recent["order_items"], "order_id"))
+    return _rebuild(table, recent, KeySet.of(recent["order_items"], "order_id") if due.is_broadcast else None)
 
 
 def backfill(table: DatedTable, silver: star.Silver, first: dt.date, last: dt.date) -> DataFrame:
@@ -149,7 +150,7 @@ def _fact_rows(table: DatedTable, silver: star.Silver) -> DataFrame:
     return star.fact_orders(silver, table.partition_label())
 
 
-def _rebuild(table: DatedTable, silver: star.Silver, orders: KeySet) -> int:
+def _rebuild(table: DatedTable, silver: star.Silver, orders: KeySet | None) -> int:
     """Knowing the orders beforehand lets the merge write their new rows while it clears their old ones."""
     return merge_by_key(table, _fact_rows(table, silver), "order_id", scope=orders, arranged=True)
 

@@ -7,11 +7,14 @@ import datetime as dt
 import pytest
 
 from cartlake.catalog import QUERIES
+from cartlake.definitions import definition
 from cartlake.models import recommendations
 from cartlake.operators import merge
 from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
+from cartlake.plans import fact_loads
+from cartlake.shop import Shop
 from cartlake.sources.tables import DatedTable
-from tests.helpers import frame, recorded_shuffles, shuffles, values
+from tests.helpers import assert_same_rows, day, frame, recorded_shuffles, recorded_writes, run_sql, shuffles, values
 
 
 @pytest.fixture
@@ -84,3 +87,13 @@ def test_buyers_weigh_their_segments_without_shuffling_the_evidence(large):
     assert not [names for names in shuffled if {"customer_id", "option"} <= names]
     large.conf.set("spark.cartlake.hotGroupRows", "5")
     assert values(gathered) == values(recommendations.taste_segments(histories, segments=128, passes=1))
+
+
+def test_a_lookback_over_many_orders_stores_no_copy_of_their_items(large, awkward_shop, tmp_path):
+    shop, table = Shop(large, awkward_shop), fact_loads.fact_table(large, str(tmp_path))
+    runs = [shop.stored_silver(until=until) for until in (day("2023-06-30"), day("2023-09-30"), None)]
+    with recorded_writes() as plans:
+        for silver in runs:
+            fact_loads.load(table, silver, lookback_days=30)
+    assert not [plan for plan in plans if "item_total" in plan and "payment_id" not in plan]
+    assert_same_rows(table.read().toArrow(), run_sql(awkward_shop, definition("fact_orders_lookback")))
