@@ -18,8 +18,8 @@ from cartlake.quality import quarantine
 from cartlake.session import concurrently
 from cartlake.sources.csv_drops import DIALECT, drop_path, write_drop
 from cartlake.sources.files import STAGING, Files
-from cartlake.sources.scratch import local_frame, write_measured
-from cartlake.sources.tables import require_layer_table
+from cartlake.sources.scratch import local_frame
+from cartlake.sources.tables import require_layer_table, write_table_files
 
 RECEIPT_SCHEMA = "drop_path string, header string, row_count long, empty_fields long, text_chars long"
 EXPORT_MONTH = "order_year_month"
@@ -82,9 +82,9 @@ def export_gold(spark: SparkSession, gold: str, target: str) -> dict[str, int]:
         rows = tables[name]
         # Without rows, a partitioned write would leave no file to tell the columns.
         if name != "fact_orders" or rows.isEmpty():
-            return write_measured(rows, folder)["row_count"]
+            return write_table_files(rows, folder)
         monthly = rows.withColumn(EXPORT_MONTH, F.coalesce(month_text("order_date"), F.lit("undated")))
-        return write_measured(monthly, folder, EXPORT_MONTH)["row_count"]
+        return write_table_files(monthly, folder, EXPORT_MONTH)
 
     with files.temporary_folder(f"{target}/{STAGING}") as staging:
         counts = concurrently(spark, lambda name: write(name, f"{staging}/{name}"), STAR)

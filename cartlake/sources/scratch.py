@@ -58,14 +58,16 @@ def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="cartlake-")
 
 
-def write_measured(rows: DataFrame, folder: str, *partition_by: str, **measures: Column) -> dict[str, Any]:
+def write_measured(
+    rows: DataFrame, folder: str, *partition_by: str, compression: str | None = None, **measures: Column
+) -> dict[str, Any]:
     """Write Parquet to a new folder; return ``row_count`` and the aggregates ``measures``.
 
     They are taken from the rows as these are written, so they cost no further pass.
     """
     audit = Observation()
     observed = rows.observe(audit, F.expr("count(*) AS row_count"), *[m.alias(name) for name, m in measures.items()])
-    observed.write.parquet(folder, partitionBy=list(partition_by) or None)
+    observed.write.parquet(folder, partitionBy=list(partition_by) or None, compression=compression)
     return audit.get
 
 

@@ -50,6 +50,11 @@ def arrange(rows: DataFrame, partition: Column, lane: Column | None = None) -> D
     return placed.hint("rebalance", "_target", "_lane").drop("_target", "_lane")
 
 
+def write_table_files(rows: DataFrame, folder: str, *partition_by: str) -> int:
+    """Write Parquet that is meant to be kept, and so is worth compressing well; return the number of rows."""
+    return write_measured(rows, folder, *partition_by, compression="zstd")["row_count"]
+
+
 @dataclass(frozen=True)
 class Staged:
     """Rows that are written but not yet part of the table; one folder for each partition."""
@@ -156,13 +161,13 @@ class Table:
         """
         folder = f"data-{uuid.uuid4().hex}"
         if self._partition_by is None:
-            count = write_measured(rows, f"{self.path}/{folder}")["row_count"]
+            count = write_table_files(rows, f"{self.path}/{folder}")
             return Staged(rows.schema, {_NO_PARTITION: folder} if count else {}, count)
         labelled = rows.withColumn(_PARTITION, self.partition_label())
         if not arranged:
             labelled = arrange(labelled, F.col(_PARTITION))
         labelled = labelled.sortWithinPartitions(_PARTITION, rows.columns[0])
-        count = write_measured(labelled, f"{self.path}/{folder}", _PARTITION)["row_count"]
+        count = write_table_files(labelled, f"{self.path}/{folder}", _PARTITION)
         names = self._files.names(f"{self.path}/{folder}/{_PARTITION}=*")
         return Staged(rows.schema, {name.split("=", 1)[1]: f"{folder}/{name}" for name in names}, count)
 
@@ -196,8 +201,8 @@ class Table:
 
         def rewrite(label: str) -> Staged:
             folder = f"data-{uuid.uuid4().hex}"
-            measured = write_measured(self.read([label]).hint("rebalance"), f"{self.path}/{folder}")
-            return Staged(self._schema, {label: folder}, measured["row_count"])
+            count = write_table_files(self.read([label]).hint("rebalance"), f"{self.path}/{folder}")
+            return Staged(self._schema, {label: folder}, count)
 
         scattered = [label for label in self.partitions if len(self._folders[label]) >= min_folders]
         if scattered:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from cartlake.catalog import QUERIES
@@ -11,9 +12,9 @@ from cartlake.definitions import definition
 from cartlake.models import recommendations
 from cartlake.operators import merge
 from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
-from cartlake.plans import fact_loads
+from cartlake.plans import export, fact_loads, gold
 from cartlake.shop import Shop
-from cartlake.sources.tables import DatedTable
+from cartlake.sources.tables import DatedTable, Table
 from tests.helpers import assert_same_rows, day, frame, recorded_shuffles, recorded_writes, run_sql, shuffles, values
 
 
@@ -97,3 +98,11 @@ def test_a_lookback_over_many_orders_stores_no_copy_of_their_items(large, awkwar
             fact_loads.load(table, silver, lookback_days=30)
     assert not [plan for plan in plans if "item_total" in plan and "payment_id" not in plan]
     assert_same_rows(table.read().toArrow(), run_sql(awkward_shop, definition("fact_orders_lookback")))
+
+
+def test_gold_and_its_export_are_compressed_with_zstandard(spark, tmp_path):
+    for name in gold.STAR:
+        Table(spark, f"{tmp_path}/gold/{name}").replace(frame(spark, "order_date date", (day("2023-01-01"),)))
+    export.export_gold(spark, f"{tmp_path}/gold", f"{tmp_path}/export")
+    footers = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
+    assert [footer.row_group(0).column(0).compression for footer in footers if footer.num_rows] == ["ZSTD"] * 8
