@@ -23,12 +23,13 @@ def balanced_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], ho
     Adaptive execution broadcasts a side that it measures to be small, and otherwise splits
     oversized partitions. But it silently leaves them whole when a side is already partitioned by
     the key, as every deduplicated table is, or when the next step groups by that key. Joining on
-    the key's hash as well gives the join shuffles of its own, which it is always free to split.
+    whether the key's hash is 0 as well gives the join shuffles of its own, which it is always free
+    to split. Unlike the hash itself, that flag compresses to almost nothing.
 
     An inner join may have hot keys on either side, any other join on the left only.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*[_hashable(left.schema[key], right.schema[key]) for key in keys])
+    route = F.hash(*[_hashable(left.schema[key], right.schema[key]) for key in keys]) == 0
     unused = "_route".ljust(1 + max(map(len, [*left.columns, *right.columns])), "_")
     joined = left.withColumn(unused, route).join(right.withColumn(unused, route), [*keys, unused], how)
     added = [] if how in ("left_semi", "left_anti") else [name for name in right.columns if name not in keys]

@@ -10,7 +10,7 @@ import pytest
 from cartlake.catalog import QUERIES
 from cartlake.definitions import definition
 from cartlake.models import recommendations
-from cartlake.operators import merge
+from cartlake.operators import joins, merge
 from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
 from cartlake.plans import export, fact_loads, gold
 from cartlake.shop import Shop
@@ -106,3 +106,14 @@ def test_gold_and_its_export_are_compressed_with_zstandard(spark, tmp_path):
     export.export_gold(spark, f"{tmp_path}/gold", f"{tmp_path}/export")
     footers = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
     assert [footer.row_group(0).column(0).compression for footer in footers if footer.num_rows] == ["ZSTD"] * 8
+
+
+def test_balancing_a_join_adds_little_to_its_shuffles(large):
+    def shuffled_bytes(rows):
+        rows.collect()
+        stages = rows._jdf.queryExecution().executedPlan().context().stageCache().values().toList()
+        metrics = [stages.apply(at).shuffle().metrics() for at in range(stages.size())]
+        return sum(each.apply("shuffleBytesWritten").value() for each in metrics)
+
+    left, right = large.range(100_000), large.range(99_990, 200_000)
+    assert shuffled_bytes(joins.balanced_join(left, right, "id")) < 1.4 * shuffled_bytes(left.join(right, "id"))
