@@ -13,9 +13,20 @@ from cartlake.models import recommendations
 from cartlake.operators import joins, merge
 from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
 from cartlake.plans import export, fact_loads, gold
+from cartlake.quality import quarantine
 from cartlake.shop import Shop
 from cartlake.sources.tables import DatedTable, Table
-from tests.helpers import assert_same_rows, day, frame, recorded_shuffles, recorded_writes, run_sql, shuffles, values
+from tests.helpers import (
+    assert_same_rows,
+    day,
+    frame,
+    raw,
+    recorded_shuffles,
+    recorded_writes,
+    run_sql,
+    shuffles,
+    values,
+)
 
 
 @pytest.fixture
@@ -117,3 +128,18 @@ def test_balancing_a_join_adds_little_to_its_shuffles(large):
 
     left, right = large.range(100_000), large.range(99_990, 200_000)
     assert shuffled_bytes(joins.balanced_join(left, right, "id")) < 1.4 * shuffled_bytes(left.join(right, "id"))
+
+
+@pytest.mark.parametrize("orphans", [3, 30])
+def test_rows_are_only_shuffled_to_set_aside_very_many_orphans(large, tmp_path, orphans):
+    drop = "2023-01-01"
+    valid = [(key, drop, 1, 1.0, drop) for key in (None, *range(40))]
+    orders = raw(large, "orders", *valid, (40, drop, None, 1.0, drop))
+    parents = [*range(40 + orphans), None]
+    payments = raw(large, "payments", *[(key, parent, drop, 1.0, drop) for key, parent in enumerate(parents)])
+    with recorded_shuffles() as shuffled:
+        kept = quarantine.validate(payments, "payments", orders, str(tmp_path))
+    assert any("payment_amount" in names for names in shuffled + shuffles(kept)) == (orphans > 10)
+    assert values(kept) == values(payments.where("order_id < 40"))
+    set_aside = values(Table(large, f"{tmp_path}/payments").read(), "payment_id", "reason")
+    assert set_aside == [(key, quarantine.ORPHANED) for key in range(40, len(parents))]
