@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import types as T
 from cartlake.operators.cleaning import pick
 from cartlake.operators.skew import broadcast_largest, hot_group_rows
 from cartlake.session import estimated_bytes, shuffle_partitions
+from cartlake.sources.scratch import local_frame
 
 _SIGHTINGS_PER_SIDE = 10
 
@@ -90,33 +92,65 @@ def measure_fan_out(required: DataFrame, optional: DataFrame, key: str) -> DataF
     return broadcast_largest(seen.select(key, "result", *shape), "result")
 
 
+def assign_tasks(parents: DataFrame, key: str, partition: Column, tasks: int) -> DataFrame:
+    """Add a ``_task`` below ``tasks``, so that all get equally many rows and each gets few values of ``partition``.
+
+    The partitions are laid end to end and cut into equal lengths, so a large one spans many tasks.
+    """
+    labelled = parents.withColumn("_label", F.coalesce(partition.cast("string"), F.lit("")))
+    sizes = dict(sorted(labelled.groupBy("_label").count().collect()))
+    *starts, total = accumulate(sizes.values(), initial=0)
+    schema = "_label string, _start long, _size long"
+    spans = F.broadcast(local_frame(parents.sparkSession, zip(sizes, starts, sizes.values()), schema))
+    position = F.col("_start") + F.pmod(F.xxhash64(key), F.col("_size"))
+    task = F.call_function("div", position * tasks, F.lit(max(total, 1))).cast("int")
+    return labelled.join(spans, "_label").select(*parents.columns, task.alias("_task"))
+
+
 def join_children(
-    parents: DataFrame, required: DataFrame, optional: DataFrame, key: str, grid: DataFrame | None
+    parents: DataFrame,
+    required: DataFrame,
+    optional: DataFrame,
+    key: str,
+    grid: DataFrame | None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``parents`` joined to ``required`` and left-joined to ``optional``, in one shuffle stage.
 
     Keys in ``grid``, which :func:`measure_fan_out` gives, are salted so that every combination of
     their rows meets in exactly one cell. The cells are dealt over all shuffle partitions even if
     the inputs are small, since Spark would size the join by those and not by its result.
+
+    Given a number of ``tasks``, all rows have their key's ``_task`` from :func:`assign_tasks` and meet
+    there. A salted key's further cells go to the tasks that follow.
     """
-    if grid is None:
+    if grid is None and tasks is None:
         return parents.join(required, key).join(optional, key, "left")
+    columns = [name for name in (*parents.columns, *required.columns, *optional.columns) if name not in (key, "_task")]
+    on = [key, "_cell"] if tasks is None else [key, "_cell", "_task"]
     height, width = F.col("_height"), F.col("_width")
     last_cell = height * width - 1
 
     def spread(rows: DataFrame, cells: Column, *marks: Column) -> DataFrame:
         shaped = rows.join(grid, key, "left").fillna({"_height": 1, "_width": 1})
         copied = shaped.select(*rows.columns, F.explode(cells).alias("_cell"), *marks)
-        return copied.repartition(shuffle_partitions(rows.sparkSession), key, "_cell")
+        if tasks is None:
+            return copied.repartition(shuffle_partitions(rows.sparkSession), *on)
+        task = ((F.col("_task") + F.col("_cell")) % tasks).cast("int")
+        return copied.withColumn("_task", task).repartitionById(tasks, "_task")
 
+    # The outer join goes first: after an inner one, Spark no longer sees that rows dealt by id are in place.
+    if grid is None:
+        parents, required, optional = (rows.repartitionById(tasks, "_task") for rows in (parents, required, optional))
+        return pick(required.join(parents.join(optional, [key, "_task"], "left"), [key, "_task"]), key, *columns)
     row_start = F.pmod(F.xxhash64(*required.columns), height) * width
     column = F.pmod(F.xxhash64(*optional.columns), width)
     parents = spread(parents, F.sequence(F.lit(0), last_cell), (width > 1).alias("_sliced"))
     required = spread(required, F.sequence(row_start, row_start + width - 1))
     optional = spread(optional, F.sequence(column, last_cell, width), F.lit(True).alias("_matched"))
-    joined = parents.join(required, [key, "_cell"]).join(optional, [key, "_cell"], "left")
     # A key is only sliced if it has optional rows, so an empty slice is no missing match.
-    return joined.where(~F.col("_sliced") | F.col("_matched")).drop("_cell", "_sliced", "_matched")
+    matched = parents.join(optional, on, "left").where(~F.col("_sliced") | F.col("_matched"))
+    return pick(required.join(matched, on), key, *columns)
 
 
 def _hashable(left: T.StructField, right: T.StructField) -> Column:

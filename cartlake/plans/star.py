@@ -12,17 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.cleaning import LINEAGE, pick, project_rename
-from cartlake.operators.joins import is_small, join_children, lookup, measure_fan_out
+from cartlake.operators.joins import assign_tasks, balanced_join, is_small, join_children, lookup, measure_fan_out
 from cartlake.operators.keys import KeySet
-from cartlake.session import concurrently
+from cartlake.session import concurrently, shuffle_partitions
 from cartlake.sources.scratch import materialize
-from cartlake.sources.tables import LANES, arrange
+from cartlake.sources.tables import arrange
 
 Silver = Mapping[str, DataFrame]
 
 _FACTS = ("orders", "order_items", "payments")
 SOURCES = ("customers", "products", "dates", *_FACTS)
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "full_name", "email", "join_date")
+# A task sorts the fact rows that it writes, at about 400 bytes each.
+_ROWS_PER_TASK = 400_000
 
 # The columns of fact_orders, in the order that its readers rely on, with their default types.
 FACT_COLUMNS = {
@@ -114,7 +116,8 @@ def lookup_date(rows: DataFrame, dates: DataFrame) -> DataFrame:
     return lookup(rows, details, "order_date")
 
 
-_LOOKUPS = {"customers": lookup_customer, "dates": lookup_date, "products": lookup_product}
+# Dates come before customers, whose longer text is then spared a shuffle.
+_LOOKUPS = {"dates": lookup_date, "customers": lookup_customer, "products": lookup_product}
 
 
 def restricted(silver: Silver, orders: KeySet) -> Silver:
@@ -136,19 +139,30 @@ def fact_orders(silver: Silver, partition: Column | None = None) -> DataFrame:
     An order with i items and p payments gives i * max(p, 1) rows, in a single stage on
     ``order_id``; one with very many is spread over the cluster, in the join and in the write. A
     dimension that Spark will broadcast is looked up last, so that its text goes through no shuffle.
-    A larger one is looked up first, before the rows multiply. The keys of items and payments are
-    sampled beforehand, so these should be stored tables.
+    A larger one is looked up first, before the rows multiply. Many items are sent, with their
+    payments, to the task that will write their order, so the wide rows are never shuffled. The
+    inputs are sampled and counted beforehand, so these should be stored tables.
     """
     headers, lines = order_headers(silver["orders"]), order_lines(silver["order_items"])
     payments = order_payments(silver["payments"])
     grid = measure_fan_out(lines, payments, "order_id")
 
+    tasks = None
+    if partition is not None and not is_small(silver["order_items"]):
+        spark = lines.sparkSession
+        fewest = spark.sparkContext.defaultParallelism if grid is None else shuffle_partitions(spark)
+        tasks = max(fewest, max(lines.count(), payments.count()) // _ROWS_PER_TASK)
+        headers = assign_tasks(headers, "order_id", partition, tasks)
+        lines, payments = (
+            balanced_join(rows, headers.select("order_id", "_task"), "order_id") for rows in (lines, payments)
+        )
+
     small = {name for name in _LOOKUPS if is_small(silver[name])}
     headers = _look_up(headers, silver, {"customers", "dates"} - small)
     lines = _look_up(lines, silver, {"products"} - small)
-    rows = join_children(headers, lines, payments, "order_id", grid)
-    if partition is not None:
-        lanes = F.lit(1 if is_small(silver["order_items"]) else LANES)
+    rows = join_children(headers, lines, payments, "order_id", grid, tasks)
+    if partition is not None and tasks is None:
+        lanes = F.lit(1)
         if grid is not None:
             rows, lanes = rows.join(grid, "order_id", "left"), F.greatest(F.col("_height") * F.col("_width"), lanes)
         rows = arrange(rows, partition, F.pmod(F.hash("order_item_id", "payment_id"), lanes))
@@ -156,6 +170,7 @@ def fact_orders(silver: Silver, partition: Column | None = None) -> DataFrame:
 
 
 def _look_up(rows: DataFrame, silver: Silver, dimensions: set[str]) -> DataFrame:
-    for name in sorted(dimensions):
-        rows = _LOOKUPS[name](rows, silver[name])
+    for name, look_up in _LOOKUPS.items():
+        if name in dimensions:
+            rows = look_up(rows, silver[name])
     return rows

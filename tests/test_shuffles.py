@@ -27,6 +27,7 @@ from tests.helpers import (
     shuffles,
     values,
 )
+from tests.test_costs import files_of
 
 
 @pytest.fixture
@@ -143,3 +144,14 @@ def test_rows_are_only_shuffled_to_set_aside_very_many_orphans(large, tmp_path,
     assert values(kept) == values(payments.where("order_id < 40"))
     set_aside = values(Table(large, f"{tmp_path}/payments").read(), "payment_id", "reason")
     assert set_aside == [(key, quarantine.ORPHANED) for key in range(40, len(parents))]
+
+
+@pytest.mark.parametrize("hot_rows", ["20", "100000000"])
+def test_a_full_build_shuffles_no_fact_rows_and_writes_few_files(large, awkward_shop, hot_rows):
+    large.conf.set("spark.cartlake.hotGroupRows", hot_rows)
+    with recorded_shuffles() as shuffled:
+        table = Shop(large, awkward_shop).replayed_facts([None])
+    assert not [names for names in shuffled if "payment_id" in names and names & {"order_item_id", "customer_id"}]
+    assert_same_rows(table.read().toArrow(), run_sql(awkward_shop, definition("fact_orders")))
+    if hot_rows != "20":
+        assert len(files_of(table.folders())) < len(table.partitions) + large.sparkContext.defaultParallelism
