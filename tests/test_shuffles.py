@@ -155,3 +155,12 @@ def test_a_full_build_shuffles_no_fact_rows_and_writes_few_files(large, awkward_
     assert_same_rows(table.read().toArrow(), run_sql(awkward_shop, definition("fact_orders")))
     if hot_rows != "20":
         assert len(files_of(table.folders())) < len(table.partitions) + large.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("query", ["bad_drop_rollback"])
+def test_jobs_that_store_the_fact_table_shuffle_none_of_its_rows(large, awkward_shop, query):
+    large.conf.unset(KEY_BROADCAST_BYTES)
+    with recorded_shuffles() as shuffled:
+        result = QUERIES[query](large, awkward_shop)
+    assert not with_fact_rows(shuffled + shuffles(result))
+    assert_same_rows(result.toArrow(), run_sql(awkward_shop, definition(query)))
