@@ -157,7 +157,7 @@ def test_a_full_build_shuffles_no_fact_rows_and_writes_few_files(large, awkward_
         assert len(files_of(table.folders())) < len(table.partitions) + large.sparkContext.defaultParallelism
 
 
-@pytest.mark.parametrize("query", ["bad_drop_rollback", "fact_orders_backfill"])
+@pytest.mark.parametrize("query", ["bad_drop_rollback", "fact_orders_backfill", "gold_build_and_test"])
 def test_jobs_that_store_the_fact_table_shuffle_none_of_its_rows(large, awkward_shop, query):
     large.conf.unset(KEY_BROADCAST_BYTES)
     with recorded_shuffles() as shuffled:
