@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +26,15 @@ SETTINGS = {
 }
 MAX_CONCURRENT_ACTIONS = 8
 
+TASK_BYTES = "spark.cartlake.taskBytes"
+DEFAULT_TASK_BYTES = 16 << 20
+
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Rows take about this many times more bytes in a shuffle than in Parquet.
+_SHUFFLE_GROWTH = 4
+_sizing = Lock()
+
 
 def start_session(name: str = "cartlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings; master and sizing are left to ``spark-submit``."""
@@ -47,6 +57,27 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return concurrently(spark, lambda action: action(), actions)
 
 
+def fit_tasks(stored: DataFrame) -> DataFrame:
+    """Return ``stored``, after making its session's tasks small enough to sort and group it in memory.
+
+    A row of ids and amounts takes ten bytes in Parquet and over a hundred in a sort, so Spark's default
+    sizes make tasks that spill. For a table beyond ``spark.cartlake.taskBytes``, scans and shuffle reads
+    are cut to that size, and shuffles get partitions in proportion to the table. The settings stay,
+    since the rows are computed later, and finer ones are left as they are.
+    """
+    spark, size = stored.sparkSession, estimated_bytes(stored)
+    limit = int(spark.conf.get(TASK_BYTES, str(DEFAULT_TASK_BYTES)))
+    if 0 < limit < size:
+        with _sizing:
+            for name in _TASK_SIZES:
+                if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name)) > limit:
+                    spark.conf.set(name, str(limit))
+            partitions = size * _SHUFFLE_GROWTH // limit
+            if partitions > int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_partitions(spark)):
+                spark.conf.set(_INITIAL_PARTITIONS, str(partitions))
+    return stored
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's degree of parallelism for shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

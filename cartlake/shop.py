@@ -15,7 +15,7 @@ from cartlake.config import DEFAULT_CONFIG, Kind, TableSpec
 from cartlake.operators.cleaning import conform_to_schema
 from cartlake.plans import fact_loads
 from cartlake.plans.silver import clean, store_silver
-from cartlake.session import concurrently, together
+from cartlake.session import concurrently, fit_tasks, together
 from cartlake.sources import landing_lines
 from cartlake.sources.csv_drops import FOLDERS
 from cartlake.sources.files import Files
@@ -50,7 +50,7 @@ class Shop:
         schema = raw_schema(BRONZE[name])
         if self._is_warehouse:
             return conform_to_schema(self.stored("bronze", name), schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/raw_{name}.parquet")
+        return fit_tasks(self.spark.read.schema(schema).parquet(f"{self.folder}/raw_{name}.parquet"))
 
     def raw_tables(
         self, *names: str, after: dt.date | None = None, until: dt.date | None = None

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartlake.functions.dates import month_text
-from cartlake.session import concurrently, estimated_bytes
+from cartlake.session import concurrently, estimated_bytes, fit_tasks
 from cartlake.sources.files import Files
 from cartlake.sources.scratch import local_frame, write_measured
 
@@ -286,9 +286,9 @@ def read_layer_table(spark: SparkSession, layer: str, name: str) -> DataFrame |
     path = f"{layer}/{name}"
     table = Table(spark, path)
     if table.exists:
-        return table.read()
+        return fit_tasks(table.read())
     if Files(spark, path).last_name(f"{path}/{{*.parquet,*=*}}"):
-        return spark.read.parquet(path)
+        return fit_tasks(spark.read.parquet(path))
     return None
 
 

@@ -14,11 +14,13 @@ from cartlake.operators import joins, merge
 from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
 from cartlake.plans import export, fact_loads, gold
 from cartlake.quality import quarantine
+from cartlake.session import estimated_bytes
 from cartlake.shop import Shop
 from cartlake.sources.tables import DatedTable, Table
 from tests.helpers import (
     assert_same_rows,
     day,
+    executed_plan,
     frame,
     raw,
     recorded_shuffles,
@@ -164,3 +166,15 @@ def test_jobs_that_store_the_fact_table_shuffle_none_of_its_rows(large, awkward_
         result = QUERIES[query](large, awkward_shop)
     assert not with_fact_rows(shuffled + shuffles(result))
     assert_same_rows(result.toArrow(), run_sql(awkward_shop, definition(query)))
+
+
+@pytest.mark.parametrize("query", ["referential_integrity_report"])
+def test_shuffles_get_more_partitions_as_tables_outgrow_a_task(large, awkward_shop, query):
+    size = estimated_bytes(Shop(large, awkward_shop).raw("order_items"))
+    assert large.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+    large.conf.set("spark.cartlake.taskBytes", str(size // 5))
+    report = QUERIES[query](large, awkward_shop)
+    assert ", 20), ENSURE_REQUIREMENTS" in executed_plan(report)
+    assert large.conf.get("spark.sql.files.maxPartitionBytes") == str(size // 5)
+    assert large.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(size // 5)
+    assert_same_rows(report.toArrow(), run_sql(awkward_shop, definition(query)))
