@@ -168,7 +168,7 @@ def test_jobs_that_store_the_fact_table_shuffle_none_of_its_rows(large, awkward_
     assert_same_rows(result.toArrow(), run_sql(awkward_shop, definition(query)))
 
 
-@pytest.mark.parametrize("query", ["referential_integrity_report"])
+@pytest.mark.parametrize("query", ["referential_integrity_report", "revenue_cube"])
 def test_shuffles_get_more_partitions_as_tables_outgrow_a_task(large, awkward_shop, query):
     size = estimated_bytes(Shop(large, awkward_shop).raw("order_items"))
     assert large.conf.get("spark.sql.files.maxPartitionBytes", None) is None
