@@ -8,14 +8,17 @@ meet in one, they meet in tiles of about ``bulk_size`` that are spread over the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import balanced_join, drop_matching, keep_matching, stack
-from cartlake.sources.scratch import materialize, materialize_counted
+from cartlake.operators.keys import broadcast_capacity
+from cartlake.sources.scratch import materialize, materialize_counted, materialize_parts
 
 BULK_SIZE = 128
 _ITERATIONS_PER_CHECKPOINT = 5
+# Each block of scores costs a job in every iteration.
+_MAX_SCORE_BLOCKS = 8
 
 
 class Baskets:
@@ -61,11 +64,13 @@ class Baskets:
         edges = pairs.unionByName(pairs.toDF("partner", "item", "shared"))
         weights = self.members.where(F.col("size") > 1).groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"))
         weights, items = materialize_counted(weights)
-        hops = [materialize(hop) for hop in self._hops(edges, weights)]
         scores = weights.select(F.col("item").alias("source"), F.lit(1 / max(items, 1)).alias("score"))
+        pools = self._bulk.select("basket").distinct().count() if self._has_bulk else 0
+        blocks = _score_blocks(items + pools, broadcast_capacity(scores))
+        hops = [_Hop(links, blocks) for links in self._hops(edges, weights)]
         for iteration in range(1, iterations + 1):
             for hop in hops:
-                scores = _pass_on(scores, hop)
+                scores = hop.pass_on(scores)
             scores = scores.withColumn("score", (1 - damping) / max(items, 1) + damping * F.col("score"))
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
                 scores = materialize(scores)
@@ -166,10 +171,45 @@ def _count_pairs(meetings: DataFrame) -> DataFrame:
     return meetings.groupBy("item", "partner").agg(F.count("*").alias("shared"))
 
 
-def _pass_on(scores: DataFrame, links: DataFrame) -> DataFrame:
-    """What each target of ``links`` receives, named as the source of the next hop."""
-    sources = [name for name in ("source", "from_pool") if name in links.columns]
-    targets = [name for name in ("target", "to_pool") if name in links.columns]
-    received = F.sum(F.col("score") * F.col("share")).alias("score")
-    totals = balanced_join(links, scores, sources).groupBy(*targets).agg(received)
-    return totals.withColumnsRenamed({"target": "source", "to_pool": "from_pool"})
+def _score_blocks(sources: int, capacity: int) -> int | None:
+    """Into how many broadcasts the scores must be cut, or None if they are better shuffled."""
+    return -(-sources // capacity) if 0 < sources <= capacity * _MAX_SCORE_BLOCKS else None
+
+
+class _Hop:
+    """Stored ``links`` that scores follow again and again.
+
+    Links far outnumber scores, so they stay in place: cut into ``blocks`` by source, and ordered by
+    target. Each block's scores are broadcast in turn, and it sends on about one sum per target.
+    Without ``blocks``, links and scores meet in a shuffle.
+    """
+
+    def __init__(self, links: DataFrame, blocks: int | None) -> None:
+        self._sources = [name for name in ("source", "from_pool") if name in links.columns]
+        self._targets = [name for name in ("target", "to_pool") if name in links.columns]
+        source = F.col("source").cast(links.schema["source"].dataType)
+        self._block = None if blocks is None else F.pmod(F.xxhash64(source), F.lit(blocks))
+        if blocks is None:
+            self._parts = [materialize(links)]
+        else:
+            placed = links.hint("rebalance", "target").withColumn("block", self._block)
+            self._parts = materialize_parts(placed.sortWithinPartitions("block", "target"), "block", blocks)
+
+    def pass_on(self, scores: DataFrame) -> DataFrame:
+        """What each target receives, named as the source of the next hop."""
+        if self._block is None:
+            joined = [balanced_join(self._parts[0], scores, self._sources)]
+        elif len(self._parts) == 1:
+            joined = [self._parts[0].join(F.broadcast(scores), self._sources)]
+        else:
+            scores = materialize(scores)
+            joined = [
+                links.join(F.broadcast(scores.where(self._block == block)), self._sources)
+                for block, links in enumerate(self._parts)
+            ]
+        sums = [self._total(rows, F.col("score") * F.col("share")) for rows in joined]
+        totals = sums[0] if len(sums) == 1 else self._total(stack(map(materialize, sums)), F.col("score"))
+        return totals.withColumnsRenamed({"target": "source", "to_pool": "from_pool"})
+
+    def _total(self, rows: DataFrame, score: Column) -> DataFrame:
+        return rows.groupBy(*self._targets).agg(F.sum(score).alias("score"))

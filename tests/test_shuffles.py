@@ -11,6 +11,7 @@ from cartlake.catalog import QUERIES
 from cartlake.definitions import definition
 from cartlake.models import recommendations
 from cartlake.operators import joins, merge
+from cartlake.operators.baskets import Baskets
 from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
 from cartlake.plans import export, fact_loads, gold
 from cartlake.quality import quarantine
@@ -178,3 +179,18 @@ def test_shuffles_get_more_partitions_as_tables_outgrow_a_task(large, awkward_sh
     assert large.conf.get("spark.sql.files.maxPartitionBytes") == str(size // 5)
     assert large.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(size // 5)
     assert_same_rows(report.toArrow(), run_sql(awkward_shop, definition(query)))
+
+
+def test_page_rank_shuffles_its_links_once_however_often_it_iterates(large):
+    members = large.range(90).selectExpr("id % 30 AS basket", "CAST(pmod(hash(id), 12) AS long) AS item").distinct()
+    baskets = Baskets(members)
+
+    def ranked(iterations, broadcast_bytes):
+        large.conf.set(KEY_BROADCAST_BYTES, broadcast_bytes)
+        with recorded_shuffles() as shuffled:
+            ranks = baskets.page_rank(iterations, 0.85)
+        return sum("share" in names for names in shuffled + shuffles(ranks)), dict(values(ranks, "item", "score"))
+
+    (once, _), (_, expected) = ranked(1, "320"), ranked(3, "0")
+    for broadcast_bytes in ("320", "32000"):
+        assert ranked(3, broadcast_bytes) == (once, pytest.approx(expected, rel=1e-12))
