@@ -6,6 +6,7 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartlake.catalog import QUERIES
 from cartlake.definitions import definition
@@ -13,10 +14,11 @@ from cartlake.models import recommendations
 from cartlake.operators import joins, merge
 from cartlake.operators.baskets import Baskets
 from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
-from cartlake.plans import export, fact_loads, gold
+from cartlake.plans import export, fact_loads, gold, rollback
+from cartlake.plans.silver import clean
 from cartlake.quality import quarantine
 from cartlake.session import estimated_bytes
-from cartlake.shop import Shop
+from cartlake.shop import SILVER, Shop
 from cartlake.sources.tables import DatedTable, Table
 from tests.helpers import (
     assert_same_rows,
@@ -194,3 +196,45 @@ def test_page_rank_shuffles_its_links_once_however_often_it_iterates(large):
     (once, _), (_, expected) = ranked(1, "320"), ranked(3, "0")
     for broadcast_bytes in ("320", "32000"):
         assert ranked(3, broadcast_bytes) == (once, pytest.approx(expected, rel=1e-12))
+
+
+def shuffled_rows(rows):
+    """How many rows the largest shuffle of ``rows`` moves."""
+    rows.collect()
+    stages = rows._jdf.queryExecution().executedPlan().context().stageCache().values().toList()
+    metrics = [stages.apply(at).plan().metrics().get("shuffleRecordsWritten") for at in range(stages.size())]
+    return max((each.get().value() for each in metrics if each.isDefined()), default=0)
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The rows of every Parquet write."""
+    parquet, frames = DataFrameWriter.parquet, []
+
+    def recording(self, *args, **kwargs):
+        parquet(self, *args, **kwargs)
+        frames.append(self._df)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames
+
+
+def test_withdrawing_many_scattered_ids_shuffles_few_other_rows(large, written, tmp_path):
+    good = [(key, key // 3, 1, 1, 2.0, "2023-01-01") for key in (*range(1, 3000), -5)]
+    bad = [(key or None, 7, 1, 1, 9.0, "2023-01-02") for key in range(0, 3500, 100)]
+    spec, table = SILVER["order_items"], Table(large, str(tmp_path))
+    withdrawn, remaining = (raw(large, "order_items", *rows) for rows in (bad, good))
+    table.replace(clean(spec, withdrawn.union(remaining)))
+    written.clear()
+    rollback._revert_silver(table, spec, withdrawn, remaining)
+    assert max(shuffled_rows(rows) for rows in written if shuffles(rows)) < 300
+    assert values(table.read(), *spec.schema.names) == values(clean(spec, remaining), *spec.schema.names)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "48", "320"])
+def test_a_search_for_many_keys_is_exact_however_coarse_its_sieve(large, broadcast_bytes):
+    large.conf.set(KEY_BROADCAST_BYTES, broadcast_bytes)
+    keys = KeySet.of(frame(large, "k int", *zip([None, *range(-90, 90, 3)])), "k")
+    stored = frame(large, "k long", *zip([None, 2**40, *range(-100, 100)] * 2))
+    assert values(keys.find(stored)) == values(keys.keep(stored))
+    assert values(keys.omit(stored)) == values(keys.drop(stored))
