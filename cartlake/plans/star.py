@@ -124,10 +124,10 @@ def restricted(silver: Silver, orders: KeySet) -> Silver:
     """``silver`` with only some orders. Each table is searched once, and the finds are stored.
 
     Searching for very many orders would shuffle the items and payments, as :func:`fact_orders` does
-    anyway. These are then only cut to the ranges of the keys, and its join drops the rest.
+    anyway. These are then only sifted where they are read, and its join drops the rest.
     """
     if not orders.is_broadcast:
-        nearby = {name: silver[name].where(orders.ranges) for name in ("order_items", "payments")}
+        nearby = {name: orders.near(silver[name]) for name in ("order_items", "payments")}
         return {**silver, **nearby, "orders": materialize(orders.find(silver["orders"]))}
     found = concurrently(orders.rows.sparkSession, lambda name: materialize(orders.find(silver[name])), _FACTS)
     return {**silver, **dict(zip(_FACTS, found))}

@@ -14,7 +14,7 @@ from cartlake.models import recommendations
 from cartlake.operators import joins, merge
 from cartlake.operators.baskets import Baskets
 from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
-from cartlake.plans import export, fact_loads, gold, rollback
+from cartlake.plans import export, fact_loads, gold, rollback, star
 from cartlake.plans.silver import clean
 from cartlake.quality import quarantine
 from cartlake.session import estimated_bytes
@@ -238,3 +238,13 @@ def test_a_search_for_many_keys_is_exact_however_coarse_its_sieve(large, broadca
     stored = frame(large, "k long", *zip([None, 2**40, *range(-100, 100)] * 2))
     assert values(keys.find(stored)) == values(keys.keep(stored))
     assert values(keys.omit(stored)) == values(keys.drop(stored))
+
+
+def test_rebuilding_many_scattered_orders_leaves_other_items_out_of_the_join(large):
+    children = large.range(9000).selectExpr("id div 3 AS order_id")
+    silver = {"orders": large.range(3000).toDF("order_id"), "order_items": children, "payments": children}
+    due = KeySet.of(large.range(0, 3000, 30).toDF("order_id"), "order_id")
+    cut = star.restricted(silver, due)
+    for name in ("order_items", "payments"):
+        assert not shuffles(cut[name])
+        assert due.keep(cut[name]).count() == 300 and cut[name].count() < 2500
