@@ -15,6 +15,7 @@ from cartlake.operators.cleaning import pick
 from cartlake.operators.skew import broadcast_largest, hot_group_rows
 from cartlake.session import estimated_bytes, shuffle_partitions
 from cartlake.sources.scratch import local_frame
+from cartlake.sources.tables import LABEL
 
 _SIGHTINGS_PER_SIDE = 10
 
@@ -96,15 +97,16 @@ def assign_tasks(parents: DataFrame, key: str, partition: Column, tasks: int) ->
     """Add a ``_task`` below ``tasks``, so that all get equally many rows and each gets few values of ``partition``.
 
     The partitions are laid end to end and cut into equal lengths, so a large one spans many tasks.
+    Each row also gets its partition as text, in the column ``LABEL``.
     """
-    labelled = parents.withColumn("_label", F.coalesce(partition.cast("string"), F.lit("")))
-    sizes = dict(sorted(labelled.groupBy("_label").count().collect()))
+    labelled = parents.withColumn(LABEL, F.coalesce(partition.cast("string"), F.lit("")))
+    sizes = dict(sorted(labelled.groupBy(LABEL).count().collect()))
     *starts, total = accumulate(sizes.values(), initial=0)
-    schema = "_label string, _start long, _size long"
+    schema = f"{LABEL} string, _start long, _size long"
     spans = F.broadcast(local_frame(parents.sparkSession, zip(sizes, starts, sizes.values()), schema))
     position = F.col("_start") + F.pmod(F.xxhash64(key), F.col("_size"))
     task = F.call_function("div", position * tasks, F.lit(max(total, 1))).cast("int")
-    return labelled.join(spans, "_label").select(*parents.columns, task.alias("_task"))
+    return labelled.join(spans, LABEL).select(*labelled.columns, task.alias("_task"))
 
 
 def join_children(
@@ -121,13 +123,14 @@ def join_children(
     their rows meets in exactly one cell. The cells are dealt over all shuffle partitions even if
     the inputs are small, since Spark would size the join by those and not by its result.
 
-    Given a number of ``tasks``, all rows have their key's ``_task`` from :func:`assign_tasks` and meet
-    there. A salted key's further cells go to the tasks that follow.
+    Given a number of ``tasks``, all rows have their key's ``_task`` and ``LABEL`` from :func:`assign_tasks`
+    and meet in that task, in the order of label and key. A salted key's further cells go to the tasks that follow.
     """
     if grid is None and tasks is None:
         return parents.join(required, key).join(optional, key, "left")
-    columns = [name for name in (*parents.columns, *required.columns, *optional.columns) if name not in (key, "_task")]
-    on = [key, "_cell"] if tasks is None else [key, "_cell", "_task"]
+    shared = [key] if tasks is None else [LABEL, key]
+    on = [*shared, *([] if grid is None else ["_cell"]), *([] if tasks is None else ["_task"])]
+    columns = [*shared, *[name for name in (*parents.columns, *required.columns, *optional.columns) if name not in on]]
     height, width = F.col("_height"), F.col("_width")
     last_cell = height * width - 1
 
@@ -142,7 +145,7 @@ def join_children(
     # The outer join goes first: after an inner one, Spark no longer sees that rows dealt by id are in place.
     if grid is None:
         parents, required, optional = (rows.repartitionById(tasks, "_task") for rows in (parents, required, optional))
-        return pick(required.join(parents.join(optional, [key, "_task"], "left"), [key, "_task"]), key, *columns)
+        return pick(required.join(parents.join(optional, on, "left"), on), *columns)
     row_start = F.pmod(F.xxhash64(*required.columns), height) * width
     column = F.pmod(F.xxhash64(*optional.columns), width)
     parents = spread(parents, F.sequence(F.lit(0), last_cell), (width > 1).alias("_sliced"))
@@ -150,7 +153,7 @@ def join_children(
     optional = spread(optional, F.sequence(column, last_cell, width), F.lit(True).alias("_matched"))
     # A key is only sliced if it has optional rows, so an empty slice is no missing match.
     matched = parents.join(optional, on, "left").where(~F.col("_sliced") | F.col("_matched"))
-    return pick(required.join(matched, on), key, *columns)
+    return pick(required.join(matched, on), *columns)
 
 
 def _hashable(left: T.StructField, right: T.StructField) -> Column:

@@ -12,18 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.cleaning import LINEAGE, pick, project_rename
+from cartlake.operators.common_rows import CommonRows
 from cartlake.operators.joins import assign_tasks, balanced_join, is_small, join_children, lookup, measure_fan_out
 from cartlake.operators.keys import KeySet
 from cartlake.session import concurrently, shuffle_partitions
 from cartlake.sources.scratch import materialize
-from cartlake.sources.tables import arrange
+from cartlake.sources.tables import LABEL, arrange
 
 Silver = Mapping[str, DataFrame]
 
 _FACTS = ("orders", "order_items", "payments")
 SOURCES = ("customers", "products", "dates", *_FACTS)
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "full_name", "email", "join_date")
-# A task sorts the fact rows that it writes, at about 400 bytes each.
+# A task sorts the orders, items and payments of the fact rows that it writes.
 _ROWS_PER_TASK = 400_000
 
 # The columns of fact_orders, in the order that its readers rely on, with their default types.
@@ -96,10 +97,14 @@ def order_payments(payments: DataFrame) -> DataFrame:
     return payments.select("order_id", "payment_id", "payment_date", "payment_amount")
 
 
+def product_details(products: DataFrame) -> DataFrame:
+    """What a product contributes to its fact rows."""
+    return dim_products(products).withColumnRenamed("product_price", "product_list_price")
+
+
 def lookup_product(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's name, category and list price; null for an unlisted one."""
-    details = dim_products(products).withColumnRenamed("product_price", "product_list_price")
-    return lookup(rows, details, "product_id")
+    return lookup(rows, product_details(products), "product_id")
 
 
 def lookup_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
@@ -139,34 +144,40 @@ def fact_orders(silver: Silver, partition: Column | None = None) -> DataFrame:
     An order with i items and p payments gives i * max(p, 1) rows, in a single stage on
     ``order_id``; one with very many is spread over the cluster, in the join and in the write. A
     dimension that Spark will broadcast is looked up last, so that its text goes through no shuffle.
-    A larger one is looked up first, before the rows multiply. Many items are sent, with their
-    payments, to the task that will write their order, so the wide rows are never shuffled. The
-    inputs are sampled and counted beforehand, so these should be stored tables.
+    A larger one is looked up first, before the rows multiply, except for the best-selling products.
+    Many items are sent, with their payments, to the task that will write their order, and joined in
+    the order of writing. The wide rows are then neither shuffled nor sorted, and bring their
+    ``LABEL`` for :meth:`Table.stage`. The inputs are sampled and counted beforehand, so these
+    should be stored tables.
     """
     headers, lines = order_headers(silver["orders"]), order_lines(silver["order_items"])
     payments = order_payments(silver["payments"])
     grid = measure_fan_out(lines, payments, "order_id")
 
-    tasks = None
+    small = {name for name in _LOOKUPS if is_small(silver[name])}
+    tasks = best_sellers = None
     if partition is not None and not is_small(silver["order_items"]):
-        spark = lines.sparkSession
+        spark, line_count = lines.sparkSession, lines.count()
         fewest = spark.sparkContext.defaultParallelism if grid is None else shuffle_partitions(spark)
-        tasks = max(fewest, max(lines.count(), payments.count()) // _ROWS_PER_TASK)
+        tasks = max(fewest, max(line_count, payments.count()) // _ROWS_PER_TASK)
+        if "products" not in small:
+            best_sellers = CommonRows.of(product_details(silver["products"]), "product_id", lines, line_count)
         headers = assign_tasks(headers, "order_id", partition, tasks)
         lines, payments = (
-            balanced_join(rows, headers.select("order_id", "_task"), "order_id") for rows in (lines, payments)
+            balanced_join(rows, headers.select("order_id", LABEL, "_task"), "order_id") for rows in (lines, payments)
         )
 
-    small = {name for name in _LOOKUPS if is_small(silver[name])}
     headers = _look_up(headers, silver, {"customers", "dates"} - small)
-    lines = _look_up(lines, silver, {"products"} - small)
+    lines = best_sellers.look_up_rare(lines) if best_sellers else _look_up(lines, silver, {"products"} - small)
     rows = join_children(headers, lines, payments, "order_id", grid, tasks)
+    if best_sellers:
+        rows = best_sellers.look_up_common(rows)
     if partition is not None and tasks is None:
         lanes = F.lit(1)
         if grid is not None:
             rows, lanes = rows.join(grid, "order_id", "left"), F.greatest(F.col("_height") * F.col("_width"), lanes)
         rows = arrange(rows, partition, F.pmod(F.hash("order_item_id", "payment_id"), lanes))
-    return pick(_look_up(rows, silver, small), *FACT_COLUMNS)
+    return pick(_look_up(rows, silver, small), *FACT_COLUMNS, *([] if tasks is None else [LABEL]))
 
 
 def _look_up(rows: DataFrame, silver: Silver, dimensions: set[str]) -> DataFrame:

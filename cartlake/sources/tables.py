@@ -34,6 +34,8 @@ Notes = Mapping[str, Any]
 _PARTITION = "part"
 _NO_PARTITION = "none"
 LANES = 4
+# The column in which arranged rows may bring the label of their partition.
+LABEL = "_partition_label"
 
 DAY_PARTITION_BYTES = "spark.cartlake.dayPartitionBytes"
 DEFAULT_DAY_PARTITION_BYTES = 256 << 20
@@ -157,13 +159,17 @@ class Table:
 
         A partition's files are sorted by the first column, so that a search for keys can skip most pages.
         Rows that come from :func:`arrange`, or straight from this table's files, are ``arranged``
-        and need no shuffle.
+        and need no shuffle. If they bring their ``LABEL`` and Spark knows them to be in order, they
+        need no sort either.
         """
         folder = f"data-{uuid.uuid4().hex}"
         if self._partition_by is None:
             count = write_table_files(rows, f"{self.path}/{folder}")
             return Staged(rows.schema, {_NO_PARTITION: folder} if count else {}, count)
-        labelled = rows.withColumn(_PARTITION, self.partition_label())
+        if arranged and LABEL in rows.columns:
+            rows, labelled = rows.drop(LABEL), rows.withColumnRenamed(LABEL, _PARTITION)
+        else:
+            labelled = rows.withColumn(_PARTITION, self.partition_label())
         if not arranged:
             labelled = arrange(labelled, F.col(_PARTITION))
         labelled = labelled.sortWithinPartitions(_PARTITION, rows.columns[0])

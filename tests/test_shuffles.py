@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from cartlake.definitions import definition
 from cartlake.models import recommendations
 from cartlake.operators import joins, merge
 from cartlake.operators.baskets import Baskets
+from cartlake.operators.common_rows import CommonRows
 from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
 from cartlake.plans import export, fact_loads, gold, rollback, star
 from cartlake.plans.silver import clean
@@ -248,3 +250,23 @@ def test_rebuilding_many_scattered_orders_leaves_other_items_out_of_the_join(lar
     for name in ("order_items", "payments"):
         assert not shuffles(cut[name])
         assert due.keep(cut[name]).count() == 300 and cut[name].count() < 2500
+
+
+@pytest.mark.parametrize("hot_rows", ["20", "100000000"])
+def test_fact_rows_are_joined_in_the_order_of_writing(large, written, awkward_shop, hot_rows):
+    large.conf.set("spark.cartlake.hotGroupRows", hot_rows)
+    mark = QUERIES["high_water_mark"](large, awkward_shop)
+    plan = large._jvm.PythonSQLUtils.explainString(written[-1]._jdf.queryExecution(), "formatted")
+    sorts = re.findall(r"\) Sort\nInput (.*)", plan)
+    assert sorts and not [names for names in sorts if "product_name" in names and "customer_email" in names]
+    assert_same_rows(mark.toArrow(), run_sql(awkward_shop, definition("high_water_mark")))
+
+
+def test_rows_with_the_most_used_keys_are_looked_up_without_a_shuffle(large):
+    names = [(1, "twice"), (2, None), (None, "no key"), *[(key, f"name {key}") for key in (1, *range(10, 900, 10))]]
+    dimension = frame(large, "k long, name string", *names)
+    rows = large.range(1000).selectExpr("id", "IF(id % 10 = 0, nullif(id, 0), 1 + id % 2) AS k")
+    split = CommonRows.of(dimension, "k", rows, 1000)
+    found = split.look_up_common(split.look_up_rare(rows))
+    assert shuffled_rows(found) <= 100
+    assert values(found) == values(joins.lookup(rows, dimension, "k"))
