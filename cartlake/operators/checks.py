@@ -7,10 +7,13 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartlake.config import Check
 from cartlake.operators.joins import stack
 
+_RUN_LENGTH = 8
+
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """What fails ``unique``: each non-null value that occurs more than once, with its ``row_count``."""
@@ -40,7 +43,19 @@ def check_report(tables: Mapping[str, DataFrame], checks: Iterable[Check]) -> Da
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).agg(F.count("*").alias("row_count"))
+    """Each value with its ``row_count``. Neighbouring integers share a row of counters in the shuffle."""
+    value, data_type = F.col(column), rows.select(column).schema[0].dataType
+    if not isinstance(data_type, T.IntegralType):
+        return rows.groupBy(column).agg(F.count("*").alias("row_count"))
+    start, offset = value.bitwiseAND(-_RUN_LENGTH), F.coalesce(value.bitwiseAND(_RUN_LENGTH - 1), F.lit(0))
+    counters = F.array(*[F.count_if(offset == at) for at in range(_RUN_LENGTH)])
+    return (
+        rows.groupBy(start.alias("start"))
+        .agg(counters.alias("counters"))
+        .select("start", F.posexplode("counters").alias("offset", "row_count"))
+        .where(F.col("row_count") > 0)
+        .select((F.col("start") + F.col("offset")).cast(data_type).alias(column), "row_count")
+    )
 
 
 def _failures(rows: DataFrame, column: str, names: list[str]) -> DataFrame:

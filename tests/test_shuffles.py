@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cartlake.catalog import QUERIES
+from cartlake.config import Check
 from cartlake.definitions import definition
 from cartlake.models import recommendations
-from cartlake.operators import joins, merge
+from cartlake.operators import checks, joins, merge
 from cartlake.operators.baskets import Baskets
 from cartlake.operators.common_rows import CommonRows
 from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
@@ -252,6 +253,18 @@ def test_rebuilding_many_scattered_orders_leaves_other_items_out_of_the_join(lar
         assert due.keep(cut[name]).count() == 300 and cut[name].count() < 2500
 
 
+@pytest.mark.parametrize(("data_type", "limit"), [("long", 2**63), ("int", 2**31), ("byte", 2**7)])
+def test_neighbouring_ids_are_checked_together_and_exactly(large, data_type, limit):
+    assert shuffled_rows(checks.repeated_values(large.range(0, 8000, 1, 2), "id")) == 1000
+    counts = {-limit: 2, -9: 1, -8: 3, -1: 2, 0: 2, 1: 1, 7: 5, 8: 2, limit - 1: 2}
+    rows = frame(large, f"id {data_type}", *zip([None] * 3), *[(key,) for key in counts for _ in range(counts[key])])
+    repeated = checks.repeated_values(rows, "id")
+    assert values(repeated) == [(key, count) for key, count in counts.items() if count > 1]
+    assert repeated.dtypes[0] == rows.dtypes[0]
+    report = checks.check_report({"t": rows}, [Check("t", "id", name) for name in ("unique", "not_null")])
+    assert values(report, "check_name", "failures") == [("not_null", 3), ("unique", 7)]
+
+
 @pytest.mark.parametrize("hot_rows", ["20", "100000000"])
 def test_fact_rows_are_joined_in_the_order_of_writing(large, written, awkward_shop, hot_rows):
     large.conf.set("spark.cartlake.hotGroupRows", hot_rows)
