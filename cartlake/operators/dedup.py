@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlake.operators.checks import repeated_values
+from cartlake.operators.joins import is_small
+from cartlake.operators.keys import sieve_for
+
 
 def dedup_by_key(rows: DataFrame, *keys: str, newest: str | None = None) -> DataFrame:
     """Keep one whole row per key.
@@ -21,6 +25,18 @@ def dedup_by_key(rows: DataFrame, *keys: str, newest: str | None = None) -> Data
     return survivors.selectExpr(*[f"`{name}`" if name in keys else f"_survivor.`{name}`" for name in rows.columns])
 
 
+def dedup_stored(rows: DataFrame, key: str, *also_per: str, newest: str | None = None) -> DataFrame:
+    """Like :func:`dedup_by_key`, for stored rows whose ``key`` is filled and mostly occurs once.
+
+    The keys of a large table are counted first. Rows that are then known to be alone with theirs
+    stay where they are read, and only the others are shuffled.
+    """
+    sieve = None if is_small(rows) or rows.schema[key].nullable else sieve_for(repeated_values(rows, key))
+    if sieve is None:
+        return dedup_by_key(rows, key, *also_per, newest=newest)
+    return sieve.rejected(rows).union(dedup_by_key(sieve.passed(rows), key, *also_per, newest=newest))
+
+
 def surviving_values(schema: T.StructType, *keys: str, newest: str | None = None) -> list[Column]:
     """What :func:`dedup_by_key` keeps, as one aggregate for each column that is no key."""
     survivor = _survivor(schema, keys, newest)

@@ -20,7 +20,7 @@ from cartlake.config import DEFAULT_CONFIG, Config, Kind, TableSpec
 from cartlake.functions.money import line_total, repair_line_total
 from cartlake.functions.names import compose_full_name, split_name
 from cartlake.operators import cleaning
-from cartlake.operators.dedup import dedup_by_key
+from cartlake.operators.dedup import dedup_by_key, dedup_stored
 from cartlake.plans.runs import Outcome, Run, reload_tables
 from cartlake.quality import quarantine as validation
 from cartlake.sources.tables import Table, read_layer_table, require_layer_table
@@ -145,20 +145,26 @@ def versions(spec: TableSpec, bronze: DataFrame) -> DataFrame:
     return cleaning.pick(rows, *[name for name in dict.fromkeys(needed) if name in present])
 
 
-def survivors(spec: TableSpec, bronze: DataFrame, *also_per: str) -> DataFrame:
-    """The version that stands for each key, or for each key and ``also_per``, with derived columns."""
+def survivors(spec: TableSpec, bronze: DataFrame, *also_per: str, stored: bool = False) -> DataFrame:
+    """The version that stands for each key, or for each key and ``also_per``, with derived columns.
+
+    Facts that are ``stored`` are scanned several times, which spares most of them the shuffle.
+    Dimensions gain nothing from that, since they are often resent whole.
+    """
     rules = RULES[spec.name]
     newest = recency_column(bronze)
-    rows = dedup_by_key(versions(spec, bronze), rules.key, *also_per, newest=None if newest in also_per else newest)
+    dedup = dedup_stored if stored and spec.kind is Kind.FACT else dedup_by_key
+    rows = dedup(versions(spec, bronze), rules.key, *also_per, newest=None if newest in also_per else newest)
     return rules.finish(rows)
 
 
-def clean(spec: TableSpec, bronze: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+def clean(spec: TableSpec, bronze: DataFrame, at: dt.datetime | None = None, *, stored: bool = False) -> DataFrame:
     """The silver rows of a bronze table. A table without :data:`RULES` is only filled and typed.
 
-    Facts are stamped again with ``at``; dimensions keep the time of their bronze load.
+    Facts are stamped again with ``at``; dimensions keep the time of their bronze load. For ``stored``,
+    see :func:`survivors`.
     """
-    rows = survivors(spec, bronze) if spec.name in RULES else cleaning.fill_nulls_by_type(bronze)
+    rows = survivors(spec, bronze, stored=stored) if spec.name in RULES else cleaning.fill_nulls_by_type(bronze)
     if spec.kind is Kind.DIMENSION and "ingestion_timestamp" in bronze.columns:
         rows = rows.withColumn("source_table", F.lit(spec.name))
     else:
@@ -189,7 +195,7 @@ def run_silver(
             return None
         if quarantine and name in validation.RULES:
             rows = validation.validate(rows, name, require_layer_table(spark, bronze, "orders"), quarantine)
-        return clean(specs[name], rows, run.started_at)
+        return clean(specs[name], rows, run.started_at, stored=True)
 
     def rows_read(name: str) -> int:
         table = Table(spark, f"{bronze}/{name}")
@@ -203,5 +209,9 @@ def store_silver(
 ) -> dict[str, DataFrame]:
     """Clean bronze rows that are at hand into the layer ``silver`` and return the stored tables."""
     specs, run = config.silver(), Run()
-    reload_tables(spark, "silver", silver, bronze, lambda name: clean(specs[name], bronze[name], run.started_at), run)
+
+    def rows_of(name: str) -> DataFrame:
+        return clean(specs[name], bronze[name], run.started_at, stored=True)
+
+    reload_tables(spark, "silver", silver, bronze, rows_of, run)
     return {name: Table(spark, f"{silver}/{name}").read_or_empty(silver_schema(specs[name])) for name in bronze}

@@ -18,7 +18,7 @@ from cartlake.operators.baskets import Baskets
 from cartlake.operators.common_rows import CommonRows
 from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
 from cartlake.plans import export, fact_loads, gold, rollback, star
-from cartlake.plans.silver import clean
+from cartlake.plans.silver import clean, store_silver
 from cartlake.quality import quarantine
 from cartlake.session import estimated_bytes
 from cartlake.shop import SILVER, Shop
@@ -283,3 +283,12 @@ def test_rows_with_the_most_used_keys_are_looked_up_without_a_shuffle(large):
     found = split.look_up_common(split.look_up_rare(rows))
     assert shuffled_rows(found) <= 100
     assert values(found) == values(joins.lookup(rows, dimension, "k"))
+
+
+def test_storing_silver_shuffles_few_facts_that_came_only_once(large, written, tmp_path):
+    first = [(key, key // 3, 1, 1, 2.0, "2023-01-01") for key in range(4000)]
+    later = [(key or None, 7, None, 1, price, "2023-01-02") for key in range(0, 4000, 200) for price in (8.0, 9.0)]
+    spec, bronze = SILVER["order_items"], raw(large, "order_items", *first, *later, first[1])
+    items = store_silver(large, {"order_items": bronze}, str(tmp_path))["order_items"]
+    assert max(shuffled_rows(rows) for rows in written if shuffles(rows)) < 800
+    assert values(items, *spec.schema.names) == values(clean(spec, bronze), *spec.schema.names)
