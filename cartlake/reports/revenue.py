@@ -109,21 +109,31 @@ def cube(orders: DataFrame, items: DataFrame, products: DataFrame, dates: DataFr
     """Lines, distinct orders, units and revenue by year, month, weekday and category, with all totals.
 
     An order lies on one day, so its count adds up over the calendar, though not over categories.
-    Orders are therefore counted once per category and once in total, and only the daily sums, not
-    the lines, are expanded into the cube.
+    An order therefore counts in each of its categories, and towards the total only in the first.
+    Only the daily sums, not the lines or orders, are expanded into the cube.
     """
     per_order = (
         with_category(items, products)
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
+        .groupBy("order_id", "category")
         .agg(
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("units"),
             F.sum(cents("item_total")).alias("revenue"),
         )
-        .withColumns({"product_category": F.coalesce("category", F.lit(TOTAL)), "order_count": F.lit(1)})
+        .withColumn("is_first", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1)
+    )
+    sums = {name: F.sum(name).alias(name) for name in ("line_count", "order_count", "units", "revenue")}
+    counts = F.stack(F.lit(2), "category", "in_category", F.lit(TOTAL), "in_total")
+    daily = (
+        per_order.join(orders, "order_id")
+        .groupBy("order_date", "category")
+        .agg(
+            F.count("*").alias("in_category"),
+            F.count_if("is_first").alias("in_total"),
+            *[sums[name] for name in ("line_count", "units", "revenue")],
+        )
+        .select("*", counts.alias("product_category", "order_count"))
     )
-    sums = [F.sum(name).alias(name) for name in ("line_count", "order_count", "units", "revenue")]
-    daily = per_order.join(orders, "order_id").groupBy("order_date", "product_category").agg(*sums)
     calendar = ("order_year", "order_month", "order_day_of_week")
     labels = {name: F.coalesce(F.col(name).cast("string"), F.lit(NO_MATCH)) for name in calendar}
     levels = [[*kept, "product_category"] for size in range(4) for kept in combinations(calendar, size)]
@@ -131,7 +141,7 @@ def cube(orders: DataFrame, items: DataFrame, products: DataFrame, dates: DataFr
         lookup_date(daily, dates)
         .withColumns(labels)
         .groupingSets(levels, *calendar, "product_category")
-        .agg(*sums)
+        .agg(*sums.values())
         .fillna(TOTAL, calendar)
         .withColumn("revenue", money("revenue"))
     )

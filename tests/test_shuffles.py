@@ -20,6 +20,7 @@ from cartlake.operators.keys import KEY_BROADCAST_BYTES, KeySet
 from cartlake.plans import export, fact_loads, gold, rollback, star
 from cartlake.plans.silver import clean, store_silver
 from cartlake.quality import quarantine
+from cartlake.reports import revenue
 from cartlake.session import estimated_bytes
 from cartlake.shop import SILVER, Shop
 from cartlake.sources.tables import DatedTable, Table
@@ -285,6 +286,16 @@ def test_rows_with_the_most_used_keys_are_looked_up_without_a_shuffle(large):
     assert values(found) == values(joins.lookup(rows, dimension, "k"))
 
 
+def test_the_cube_holds_an_order_once_for_each_of_its_categories(large):
+    orders = large.range(2000).selectExpr("id AS order_id", "DATE '2023-01-01' AS order_date")
+    items = large.range(4000).selectExpr("id div 2 AS order_id", "id % 3 AS product_id", "1 quantity", "1D item_total")
+    products = frame(large, "product_id long, category string", (0, "toys"), (1, "toys"))
+    cube = revenue.cube(orders, items, products, clean(SILVER["dates"], raw(large, "dates")))
+    assert shuffled_rows(cube) <= 4000
+    counts = set(values(cube, "product_category", "line_count", "order_count"))
+    assert counts == {("ALL", 4000, 2000), ("toys", 2667, 2000), ("UNKNOWN", 1333, 1333)}
+
+
 def test_storing_silver_shuffles_few_facts_that_came_only_once(large, written, tmp_path):
     first = [(key, key // 3, 1, 1, 2.0, "2023-01-01") for key in range(4000)]
     later = [(key or None, 7, None, 1, price, "2023-01-02") for key in range(0, 4000, 200) for price in (8.0, 9.0)]
