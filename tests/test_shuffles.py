@@ -23,7 +23,10 @@ from cartlake.quality import quarantine
 from cartlake.reports import revenue
 from cartlake.session import estimated_bytes
 from cartlake.shop import SILVER, Shop
+from cartlake.sources import landing_lines
+from cartlake.sources.scratch import materialize
 from cartlake.sources.tables import DatedTable, Table
+from cartlake.streaming import replay
 from tests.helpers import (
     assert_same_rows,
     day,
@@ -303,3 +306,13 @@ def test_storing_silver_shuffles_few_facts_that_came_only_once(large, written, t
     items = store_silver(large, {"order_items": bronze}, str(tmp_path))["order_items"]
     assert max(shuffled_rows(rows) for rows in written if shuffles(rows)) < 800
     assert values(items, *spec.schema.names) == values(clean(spec, bronze), *spec.schema.names)
+
+
+def test_a_replay_dates_its_files_and_not_each_of_their_lines(spark, monkeypatch, tmp_path):
+    paths = ["fact/orders.csv", *[f"fact/orders_2024-02-0{number}.csv" for number in (1, 5, 9)]]
+    rows = [(path, number, "text") for path in paths for number in (1, 2)]
+    lines, deliveries = materialize(frame(spark, landing_lines.SCHEMA, *rows)), []
+    monkeypatch.setattr(replay, "restore_landing", lambda delivered, _: deliveries.append(delivered))
+    replay.replay_drops(lines, str(tmp_path))
+    assert list(map(values, deliveries)) == [rows[:4], rows[4:6], rows[6:]]
+    assert not [each for each in deliveries if "regexp_extract" in executed_plan(each)]
